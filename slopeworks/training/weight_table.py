@@ -1,0 +1,109 @@
+"""Training and scoring with the weights kept as a table, for models of any width.
+
+A vocabulary grows with the text, and so does a model with a weight for each word. Once that is too
+wide to broadcast, every step joins the examples' entries with the weights instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slopeworks.functions.losses import SQUARED, Loss
+from slopeworks.functions.numbers import double_sql
+from slopeworks.model import INTERCEPT_INDEX, MAX_BROADCAST_WIDTH, LinearModel
+from slopeworks.operators.examples import Examples, NoExamplesError
+from slopeworks.operators.joins import hot_keys, salted_lookup
+from slopeworks.sources.folders import checkpointed
+from slopeworks.training.descent import fit, minimize
+from slopeworks.training.objectives import COUNT_INDEX, LOSS_INDEX, Evaluation, sums_by_index
+from slopeworks.training.settings import Settings
+
+
+@dataclass(frozen=True)
+class WeightTable:
+    """A linear model as rows of ``feature_index`` and ``weight``, one per feature, and an intercept."""
+
+    weights: DataFrame
+    intercept: float
+
+    @classmethod
+    def zeros(cls, spark: SparkSession, width: int) -> WeightTable:
+        return cls(spark.range(width).selectExpr("int(id) AS feature_index", "0D AS weight"), 0.0)
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: LinearModel) -> WeightTable:
+        columns = {"feature_index": np.arange(model.width, dtype=np.int32), "weight": model.weights}
+        return cls(spark.createDataFrame(pa.table(columns)), float(model.intercept))
+
+    def moved(
+        self,
+        gradient: WeightTable,
+        rate: float,
+        update: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ) -> WeightTable:
+        """The model one step on, checkpointed. ``update`` must treat each weight on its own."""
+
+        @F.arrow_udf("double")
+        def updated(weights: pa.Array, slopes: pa.Array) -> pa.Array:
+            return pa.array(update(weights.to_numpy(), slopes.fill_null(0.0).to_numpy()))
+
+        slopes = gradient.weights.withColumnRenamed("weight", "slope")
+        weights = self.weights.join(slopes, "feature_index", "left").select(
+            "feature_index", updated("weight", "slope").alias("weight")
+        )
+        return WeightTable(checkpointed(weights), self.intercept - rate * gradient.intercept)
+
+    def scored(self, examples: Examples, row_id: str, hot: Sequence[int] | None = None) -> DataFrame:
+        """Sparse examples, each with its own ``row_id``, and their ``score``.
+
+        Common features are salted in the join; ``hot`` names them if they are known already.
+        """
+        entries = _entries(examples.rows, row_id)
+        hot = hot_keys(entries, "feature_index") if hot is None else hot
+        products = salted_lookup(entries, self.weights, "feature_index", row_id, hot)
+        sums = products.groupBy(row_id).agg(F.expr("sum(value * weight) AS score"))
+        score = F.expr(f"coalesce(score, 0D) + {double_sql(self.intercept)}")
+        return examples.rows.join(sums, row_id, "left").withColumn("score", score)
+
+
+def _entries(rows: DataFrame, row_id: str) -> DataFrame:
+    pairs = "inline(arrays_zip(features.indices, features.values)) AS (feature_index, value)"
+    return rows.selectExpr(row_id, pairs)
+
+
+def fit_any_width(examples: Examples, settings: Settings, loss: Loss = SQUARED) -> WeightTable:
+    """Train with broadcast weights if the width allows it, and by joins if not."""
+    if examples.width > MAX_BROADCAST_WIDTH:
+        return fit_by_joins(examples, settings, loss)
+    model = fit(examples, settings, loss=loss, final_loss=False).model
+    return WeightTable.of(examples.rows.sparkSession, model)
+
+
+def fit_by_joins(examples: Examples, settings: Settings, loss: Loss = SQUARED) -> WeightTable:
+    """Train without ever holding the weights or the gradient in one place."""
+    numbered = examples.as_sparse().rows.select(
+        F.monotonically_increasing_id().alias("row_id"), "label", "features"
+    )
+    stored = Examples(checkpointed(numbered), examples.width)
+    hot = hot_keys(_entries(stored.rows, "row_id"), "feature_index")
+
+    def objective(model: WeightTable) -> Evaluation:
+        sums = checkpointed(sums_by_index(model.scored(stored, "row_id", hot), loss))
+        totals = dict(sums.where("feature_index < 0").collect())
+        if not totals:
+            raise NoExamplesError
+        count = totals[COUNT_INDEX]
+        slopes = sums.where("feature_index >= 0").selectExpr(
+            "feature_index", f"total / {double_sql(count)} AS weight"
+        )
+        gradient = WeightTable(slopes, totals[INTERCEPT_INDEX] / count)
+        return Evaluation(int(count), totals[LOSS_INDEX] / count, gradient)
+
+    start = WeightTable.zeros(examples.rows.sparkSession, examples.width)
+    return minimize(objective, settings, start, final_loss=False).model
