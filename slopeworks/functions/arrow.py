@@ -20,10 +20,12 @@ def sum_by(positions: np.ndarray, values: np.ndarray, length: int) -> np.ndarray
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Dense or sparse vectors as the rows of a matrix. Repeated sparse indices add up."""
-    if not pa.types.is_struct(vectors.type):
-        return vectors.flatten().to_numpy().reshape(-1, width)
-    rows, indices, values = sparse_entries(vectors)
-    return sum_by(rows * width + indices, values, len(vectors) * width).reshape(-1, width)
+    if pa.types.is_struct(vectors.type):
+        rows, indices, values = sparse_entries(vectors)
+        entries = sum_by(rows * width + indices, values, len(vectors) * width)
+    else:
+        entries = vectors.flatten().to_numpy()
+    return entries.reshape(len(vectors), width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +55,9 @@ def high_losses(rows: DataFrame, factor: float) -> DataFrame:
     """The rows whose squared loss is above ``factor`` times the mean, with their ``loss_ratio``."""
     (mean,) = rows.selectExpr(f"avg({SQUARED_LOSS})").first()
     mean = double_sql(mean or float("inf"))
-    outliers = rows.where(f"{SQUARED_LOSS} > {double_sql(factor)} * {mean}")
+    # Passing through a generator keeps the optimizer from copying the score into the filter.
+    once = rows.withColumn("score", F.expr("explode(array(score))"))
+    outliers = once.where(f"{SQUARED_LOSS} > {double_sql(factor)} * {mean}")
     return outliers.withColumn("loss_ratio", F.expr(f"{SQUARED_LOSS} / {mean}"))
 
 
@@ -101,7 +102,7 @@ def calibration(rows: DataFrame, tiebreak: str, bands: int = 10) -> DataFrame:
         "k + 1 AS band",
         f"least(first + size, {start_of('k + 1')}) - greatest(first, {start_of('k')}) AS share",
     )
-    return shares.groupBy("band").agg(
+    return shares.where("share > 0").groupBy("band").agg(
         F.expr("sum(share) AS row_count"),
         F.expr("min(min_score) AS min_score"),
         F.expr("max(max_score) AS max_score"),

@@ -118,11 +118,13 @@ class Moments:
         return coefficients, np.vecdot(self.mean, coefficients) + model.intercept
 
     def loss(self, model: LinearModel) -> float:
-        """The mean of ``(w·x + b - y)² / 2``. A diverged model gives infinity or NaN."""
+        """The mean of ``(w·x + b - y)² / 2``. It is 0 if the residuals are only rounding noise."""
         with np.errstate(all="ignore"):
             coefficients, bias = self._residual(model)
             spread = np.matvec(self.root, coefficients)
-            return (np.vecdot(spread, spread) + bias * bias) / 2
+            squares = np.vecdot(spread, spread) + bias * bias
+            noise = 8 * _EPSILON * np.vecdot(self.deviation + abs(self.mean), abs(coefficients))
+            return np.where(np.sqrt(squares) < noise, 0.0, squares) / 2
 
     def gradient(self, model: LinearModel) -> LinearModel:
         """The derivative of :meth:`loss` by the weights and the intercept."""

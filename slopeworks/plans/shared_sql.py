@@ -62,7 +62,9 @@ def shrunk(value: str, amount: str) -> str:
     return f"sign({value}) * greatest(0, abs({value}) - {amount}) + 0e0"
 
 
-WORDS = "regexp_extract_all(lower(line), '[a-z0-9_]+')"
+# Unicode lower-cases a dotted capital I to an i and a combining dot, which DuckDB leaves out.
+LOWER_LINE = "lower(replace(line, 'İ', 'i' || chr(775)))"
+WORDS = f"regexp_extract_all({LOWER_LINE}, '[a-z0-9_]+')"
 SCORE = "(list_dot_product(w, x) + b)"
 CHECKED_SCORE = (
     f"if({sound_dense('features', 20)},"

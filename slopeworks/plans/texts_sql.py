@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from slopeworks.plans.shared_sql import WORDS, query, sparse_descent, tokens
+from slopeworks.plans.shared_sql import LOWER_LINE, WORDS, query, sparse_descent, tokens
 
 _TOKENS = tokens("text_lines")
 
-_PIECES = """pieces AS (
+_PIECES = f"""pieces AS (
     SELECT *, regexp_split_to_array(trimmed, '[^a-z0-9_]+') AS words
-    FROM (SELECT *, regexp_replace(lower(line), '[^a-z0-9_]+$', '') AS trimmed FROM text_lines)
+    FROM (SELECT *, regexp_replace({LOWER_LINE}, '[^a-z0-9_]+$', '') AS trimmed FROM text_lines)
     WHERE line = '' OR trimmed != '')"""
 
 _PLACED_WORDS = """

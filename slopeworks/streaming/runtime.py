@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from slopeworks.sources.console import print_rows
 from slopeworks.sources.folders import Folder
 
 STREAM_DEFAULTS = {
@@ -19,6 +20,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress report would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sketches start small, so a task can hash many more than the default 128 before it must sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # All results are emitted as updates, so none waits for a batch without data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -87,6 +90,9 @@ class BatchLog:
             with self.part(batch).publishing() as draft:
                 rows.write.parquet(draft.path)
 
+    def print(self, batch: int) -> None:
+        print_rows(self.part(batch).read(self.schema), header=False)
+
     def part(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"
 

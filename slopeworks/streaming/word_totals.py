@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopeworks.operators.joins import shuffle_partitions
 from slopeworks.operators.words import count_words
-from slopeworks.sources.console import print_rows
 from slopeworks.sources.folders import Folder
 from slopeworks.sources.keyed_table import KeyedTable
 from slopeworks.streaming.runtime import BatchLog, for_each_batch
@@ -34,7 +33,7 @@ class WordTotals:
         def emit(changed: DataFrame, batch: int) -> None:
             self.updates.append(changed, batch)
             if echo:
-                print_rows(self.updates.part(batch).read(COUNTS), header=False)
+                self.updates.print(batch)
 
         return for_each_batch(count_words(lines), self._checkpoint, emit)
 
@@ -79,8 +78,15 @@ class RunningCounts:
         self._totals = KeyedTable(folder / "totals", COUNTS, _sum_by_word)
         self.updates = BatchLog(folder / "updates", "word string, running_count bigint")
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        return for_each_batch(lines.select("line"), self._checkpoint, self.add_batch)
+    def start(self, lines: DataFrame, echo: bool = False) -> StreamingQuery:
+        """With ``echo``, the totals are also printed."""
+
+        def emit(new_lines: DataFrame, batch: int) -> None:
+            self.add_batch(new_lines, batch)
+            if echo:
+                self.updates.print(batch)
+
+        return for_each_batch(lines.select("line"), self._checkpoint, emit)
 
     def add_batch(self, lines: DataFrame, batch: int) -> None:
         if self.updates.part(batch).exists():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from slopeworks.sources.tables import small_table
 from slopeworks.training.descent import fit_moments
 from slopeworks.training.settings import Settings
 
+_log = logging.getLogger(__name__)
+
 AD_SETTINGS = Settings(step_size=0.0001, max_iterations=1000, threshold=0.001)
 """Spend is not scaled, so the step is small."""
 
@@ -46,8 +50,10 @@ def run_ad_regression(
     bad_lines = parts["bad"].count if "bad" in parts else 0
     if bad_lines:
         quarantine.publish(parsed.where("fault IS NOT NULL").select(*QUARANTINE_COLUMNS))
+        complaint = f"{bad_lines} lines cannot be read; see {quarantine.path}"
         if strict:
-            raise ValueError(f"{bad_lines} lines cannot be read; see {quarantine.path}")
+            raise ValueError(complaint)
+        _log.warning(complaint)
     if "train" not in parts or "test" not in parts:
         raise NoExamplesError("test" if "train" in parts else "training")
 

@@ -24,6 +24,7 @@ from slopeworks.training.settings import Settings
 _log = logging.getLogger(__name__)
 
 _FIT_COLUMNS = "weights array<double>, intercept double, iterations int, final_loss double"
+_RUN_COLUMNS = f"setting_id bigint, {_FIT_COLUMNS}, reason string, outcome string"
 
 _SETTING_COLUMNS = {
     "penalty": "penalty",
@@ -88,7 +89,7 @@ def fit_requested_runs(examples: Examples, requests: DataFrame) -> DataFrame:
     The examples are scanned once, and the runs are spread over the tasks that read the settings.
     """
     moments = moments_of(examples)
-    schema = StructType.fromDDL(f"setting_id bigint, {_FIT_COLUMNS}, reason string, outcome string")
+    schema = StructType.fromDDL(_RUN_COLUMNS)
     fields = to_arrow_schema(schema)
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +110,14 @@ def store_runs(runs: DataFrame, folder: Folder) -> DataFrame:
     return stored.where("outcome = 'trained'").drop("outcome", "reason")
 
 
+def load_run(folder: Folder, setting_id: int) -> LinearModel:
+    """The model that :func:`store_runs` stored for a setting, ready for scoring."""
+    run = folder.read(_RUN_COLUMNS).where(F.col("setting_id") == setting_id).first()
+    if run is None or run.outcome != "trained":
+        raise ValueError(f"setting {setting_id} has no model: {run.reason if run else 'unknown id'}")
+    return LinearModel.of(run.weights, run.intercept)
+
+
 def _run(moments: Moments, request: dict) -> dict:
     given = {name: request[column] for column, name in _SETTING_COLUMNS.items()}
     try:

@@ -7,6 +7,7 @@ import pytest
 
 from slopeworks.session import open_session
 from slopeworks.sources.folders import Folder
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,17 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sf0.01", "awkward"])
+def tables(request, data_root, awkward_tables):
+    """A folder with all input tables: the usual ones, and small ones full of odd and repeated rows."""
+    return awkward_tables if request.param == "awkward" else data_root / request.param
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))
