@@ -1,4 +1,4 @@
-"""The command line: ``python -m slopeworks <command>``, or the same arguments to ``spark-submit``."""
+"""The command line: ``python -m slopeworks <command>``."""
 
 from __future__ import annotations
 
@@ -55,12 +55,15 @@ def ingest_csv(spark: SparkSession, args: Namespace) -> None:
 
 def word_count(spark: SparkSession, args: Namespace) -> None:
     """Count the words of text files or of literal lines."""
-    lines = text.read_lines(spark, *args.files) if args.files else text.literal_lines(spark, args.line)
+    if args.files:
+        lines = text.read_lines(spark, *args.files)
+    else:
+        lines = text.literal_lines(spark, args.line)
     _deliver(count_words(lines, keep_empty=True), args.output)
 
 
 def stream_word_count(spark: SparkSession, args: Namespace) -> None:
-    """Keep running word totals for the lines from a socket or of the files that land in a folder."""
+    """Keep running word totals for a socket, or for the files that land in a folder."""
     if args.folder:
         lines = text.stream_folder_lines(spark, args.folder)
     else:
@@ -157,7 +160,7 @@ def _parser() -> ArgumentParser:
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
-    """The checked arguments. Wrong ones end the program with a usage message before Spark starts."""
+    """The checked arguments. Wrong ones end in a usage message before Spark starts."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.run is word_count and bool(args.files) == bool(args.line):

@@ -13,6 +13,20 @@ def sparse_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.
     return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
+def with_intercept(vectors: pa.StructArray, width: int) -> tuple[np.ndarray, ...]:
+    """Row offsets, indices and values, with an entry of 1 at index ``width`` added to every row.
+
+    The intercept is then one more weight, and no row is empty.
+    """
+    indices, values = vectors.field("indices"), vectors.field("values")
+    offsets = np.cumulative_sum(indices.value_lengths().to_numpy(), include_initial=True)
+    return (
+        offsets + np.arange(len(offsets)),
+        np.insert(indices.flatten().to_numpy(), offsets[1:], width),
+        np.insert(values.flatten().to_numpy(), offsets[1:], 1.0),
+    )
+
+
 def sum_by(positions: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
     """A vector of doubles with each value added at its position."""
     return np.bincount(positions, values, length).astype(np.float64, copy=False)

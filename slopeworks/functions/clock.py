@@ -14,9 +14,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def epoch_micros(clock_time: str) -> Column:
     """Microseconds since the start of 1970."""
-    return F.expr(
-        f"bigint(cast({clock_time} - {_EPOCH} AS decimal(20, 6)) * 1000000)"
-    )
+    return F.expr(f"bigint(cast({clock_time} - {_EPOCH} AS decimal(20, 6)) * 1000000)")
 
 
 def as_instant(clock_time: str) -> Column:

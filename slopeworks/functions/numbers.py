@@ -1,4 +1,4 @@
-"""Finite numbers and strict parsing of numeric text."""
+"""Numeric literals, finite numbers and strict parsing of numeric text."""
 
 from __future__ import annotations
 
@@ -22,6 +22,11 @@ def array_sql(values: Iterable[float]) -> str:
     return f"cast(split('{','.join(repr(float(v)) for v in values)}', ',') AS array<double>)"
 
 
+def evaluated_once(value: Column) -> Column:
+    """The same value from a generator, which the optimizer will not copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def is_finite(*columns: str) -> Column:
     """True if none of the columns is null, NaN or infinite. Never null, and reaches the scan."""
     return F.expr(

@@ -21,7 +21,7 @@ from slopeworks.model import MAX_BROADCAST_WIDTH
 SPARSE_TYPE = "struct<size: int, indices: array<int>, values: array<double>>"
 
 MAX_UNROLLED_WIDTH = 90
-"""Up to here a vector is handled entry by entry, within the limits of whole-stage code generation."""
+"""Up to here a vector is handled entry by entry, which whole-stage code generation can compile."""
 
 
 def _all_finite_sql(values: str) -> str:

@@ -54,9 +54,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """Per file: its data lines, the bad ones by first fault, and whether a strict run accepts it."""
-    judged = _parse(lines).selectExpr("file_id", "line_no", "if(line_no = 1, NULL, fault) AS fault")
-    return judged.groupBy("file_id").agg(
+    """Per file: its data lines, the bad ones by first fault, and whether a strict run takes it."""
+    checked = _parse(lines).withColumn("fault", F.expr("if(line_no = 1, NULL, fault)"))
+    return checked.groupBy("file_id").agg(
         F.expr("count_if(line_no != 1) AS data_lines"),
         *(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in FAULTS),
         F.expr("min(if(fault IS NULL, NULL, line_no)) AS first_bad_line"),
@@ -65,7 +65,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 class AdCsvTable:
-    """Typed advertising rows, a quarantine of bad lines, and a record of how far each file is loaded.
+    """Typed advertising rows, a quarantine of bad lines, and how far each file has been loaded.
 
     A load writes all three into one new folder, which appears at once. So a load that fails leaves
     nothing behind, and one that is repeated adds nothing.
@@ -98,7 +98,8 @@ class AdCsvTable:
         )
         with (self._loads / f"load={len(done) + 1}").publishing() as draft:
             draft.write_parts(routed, by="part")
-            marks = draft.read(self._place).groupBy("file_id").agg(F.expr("max(line_no) AS line_no"))
+            written = draft.read(self._place)
+            marks = written.groupBy("file_id").agg(F.expr("max(line_no) AS line_no"))
             marks.write.parquet((draft / "_files" / "marks").path)
 
     def rows(self) -> DataFrame:

@@ -41,7 +41,8 @@ def split_name(market_id: str = "market_id", cut: int = LAST_TRAINING_MARKET) ->
 def store_split(examples: Examples, folder: Folder, cut: int = LAST_TRAINING_MARKET) -> DataFrame:
     """Write the folders ``split=train`` and ``split=test`` in one pass, and return their rows."""
     columns = ("report_id", "market_id", "label", "features")
-    return folder.publish(examples.rows.select(*columns, split_name(cut=cut).alias("split")), "split")
+    rows = examples.rows.select(*columns, split_name(cut=cut).alias("split"))
+    return folder.publish(rows, "split")
 
 
 class ScoreTable:

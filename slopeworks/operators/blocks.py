@@ -1,7 +1,7 @@
 """Repeated passes over wide sparse examples under squared loss.
 
-The rows are packed once into blocks of flat arrays. A pass then broadcasts the weights, runs two
-scatter-adds per block and sums one vector per task in a tree; no row is parsed or shuffled again.
+The rows are packed once into blocks of flat arrays. A pass then broadcasts the weights, gathers
+and scatters over each block, and sums one vector per task in a tree. No row is ever shuffled.
 """
 
 from __future__ import annotations
@@ -15,13 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopeworks.functions.arrow import sparse_entries, sum_by
+from slopeworks.functions.arrow import with_intercept
 from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators.examples import Examples, NoExamplesError
+from slopeworks.session import cached, preferring
 
+ROWS_PER_BLOCK = 1024
 SUM_FAN_IN = 16
 
-_BLOCK_TYPES = {"rows": np.int32, "indices": np.int32, "values": np.float64, "labels": np.float64}
+# Batches that stay in the processor's cache make a pass about twice as fast as 64 MiB ones.
+_PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
+_BLOCK_TYPES = {"offsets": np.int32, "indices": np.int32, "values": float, "labels": float}
 _BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
 _VECTOR_SCHEMA = "vector binary"
 
@@ -40,21 +45,23 @@ class SparseBlocks:
 
         Without labels, the gradient is the loss's second derivative applied to the model.
         """
-        shared = self._blocks.sparkSession.sparkContext.broadcast(model.weights)
-        intercept = model.intercept
-
-        def task_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            local = LinearModel(shared.value, intercept)
-            return _total(_block_sums(local, use_labels, *block) for block in _unpack(batches))
-
+        spark = self._blocks.sparkSession
+        # Sent as bytes: an unpickled array has a dtype of its own, which makes `np.add.at` slow.
+        shared = spark.sparkContext.broadcast(np.append(model.weights, model.intercept).tobytes())
+        per_task = self._blocks.mapInArrow(
+            lambda batches: _task_sums(batches, np.frombuffer(shared.value), use_labels),
+            _VECTOR_SCHEMA,
+        )
         try:
-            sums = _tree_sum(self._blocks.mapInArrow(task_sums, _VECTOR_SCHEMA), self._tasks)
+            with preferring(spark, _PASS_SETTINGS):
+                sums = _tree_sum(per_task, self._tasks, model.width + 3)
         finally:
             shared.destroy()
-        if sums is None:
+        count = int(sums[-1])
+        if count == 0:
             raise NoExamplesError
-        count = sums[-1]
-        return int(count), sums[-2] / count, LinearModel(sums[:-3] / count, sums[-3] / count)
+        means = sums / count
+        return count, means[-2], LinearModel(means[:-3], means[-3])
 
 
 @contextmanager
@@ -62,25 +69,23 @@ def packed(examples: Examples, keep: bool = True) -> Iterator[SparseBlocks]:
     """Pack the examples. With ``keep``, the blocks are cached until the ``with`` block ends."""
     if examples.width > MAX_BROADCAST_WIDTH:
         raise ValueError(f"a model of {examples.width} weights is too wide to broadcast")
-    rows = examples.as_sparse().rows.selectExpr("features", "label")
-    blocks = rows.mapInArrow(_pack, _BLOCK_SCHEMA)
-    if keep:
-        blocks.persist()
-    try:
+    rows, width = examples.as_sparse().rows.selectExpr("features", "label"), examples.width
+    blocks = rows.mapInArrow(lambda batches: _pack(batches, width), _BLOCK_SCHEMA)
+    with cached(blocks, keep):
         yield SparseBlocks(blocks, blocks.rdd.getNumPartitions())
-    finally:
-        blocks.unpersist()
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        arrays = (*sparse_entries(batch["features"]), batch["label"].to_numpy())
-        yield pa.record_batch(
-            {
-                name: [array.astype(dtype, copy=False).tobytes()]
-                for (name, dtype), array in zip(_BLOCK_TYPES.items(), arrays)
-            }
-        )
+        for first in range(0, batch.num_rows, ROWS_PER_BLOCK):
+            rows = batch.slice(first, ROWS_PER_BLOCK)
+            arrays = (*with_intercept(rows["features"], width), rows["label"].to_numpy())
+            yield pa.record_batch(
+                {
+                    name: [array.astype(dtype, copy=False).tobytes()]
+                    for (name, dtype), array in zip(_BLOCK_TYPES.items(), arrays)
+                }
+            )
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -92,31 +97,32 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             ]
 
 
-def _block_sums(model, use_labels, rows, indices, values, labels) -> np.ndarray:
-    """One block's summed gradient by the weights, then by the intercept, its loss and its rows."""
-    residuals = sum_by(rows, model.weights.take(indices) * values, len(labels)) + model.intercept
-    if use_labels:
-        residuals -= labels
-    sums = sum_by(indices, residuals.take(rows) * values, model.width + 3)
-    sums[-3:] = residuals.sum(), residuals @ residuals / 2, len(labels)
-    return sums
-
+def _task_sums(
+    batches: Iterable[pa.RecordBatch], weights: np.ndarray, use_labels: bool
+) -> Iterator[pa.RecordBatch]:
+    """One vector: a task's summed gradient, then its summed loss and its row count."""
+    sums = np.zeros(len(weights) + 2)
+    for offsets, indices, values, labels in _unpack(batches):
+        residuals = np.add.reduceat(weights.take(indices) * values, offsets[:-1])
+        if use_labels:
+            residuals -= labels
+        np.add.at(sums, indices, np.repeat(residuals, np.diff(offsets)) * values)
+        sums[-2:] += residuals @ residuals / 2, len(labels)
+    yield pa.record_batch({"vector": [sums.tobytes()]})
 
-def _total(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = sum(vectors)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"vector": [total.tobytes()]})
 
+def _tree_sum(vectors: DataFrame, tasks: int, length: int) -> np.ndarray:
+    """The sum of one vector per task, with at most ``SUM_FAN_IN`` meeting in any one place."""
 
-def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _total(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["vector"])
+    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        cells = (cell for batch in batches for cell in batch["vector"])
+        return sum((np.frombuffer(cell.as_buffer()) for cell in cells), np.zeros(length))
 
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"vector": [total(batches).tobytes()]})
 
-def _tree_sum(vectors: DataFrame, tasks: int) -> np.ndarray | None:
-    """The sum of one vector per task, with about ``SUM_FAN_IN`` of them meeting in any one place."""
     while tasks > SUM_FAN_IN:
         tasks = math.ceil(tasks / SUM_FAN_IN)
-        regrouped = vectors.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
-        vectors = regrouped.mapInArrow(_add_vectors, _VECTOR_SCHEMA)
-    parts = [np.frombuffer(row.vector) for row in vectors.collect()]
-    return sum(parts) if parts else None
+        numbered = vectors.withColumn("task", F.spark_partition_id())
+        vectors = numbered.repartitionById(tasks, "task").mapInArrow(add_up, _VECTOR_SCHEMA)
+    return total(vectors.toArrow().to_batches())

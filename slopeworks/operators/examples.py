@@ -86,7 +86,7 @@ def require_rows(examples: Examples, which: str) -> Examples:
 
 
 def is_held_out(id_column: str, every: int = 4) -> Column:
-    """True for one id in ``every``. Copies of a row share their id, so they never straddle a split."""
+    """True for one id in ``every``. Copies share their id, so they never straddle a split."""
     return F.expr(f"{id_column} % {every} = 0")
 
 
@@ -124,13 +124,13 @@ def validate(rows: DataFrame, width: int, quarantine: Folder, strict: bool = Fal
     With ``strict``, a rejected row or an empty table is an error, raised after that write.
     """
     accepted = Observation()
-    judged = rows.withColumn("verdict", verdict(width, has_sparse_features(rows))).observe(
+    checked = rows.withColumn("verdict", verdict(width, has_sparse_features(rows))).observe(
         accepted,
         F.expr("count(*) AS total"),
         F.expr("count_if(verdict = 'ok') AS good"),
         F.expr("min(if(verdict = 'ok', example_id, NULL)) AS first_good"),
     )
-    rejected = quarantine.publish(judged.where("verdict != 'ok'"))
+    rejected = quarantine.publish(checked.where("verdict != 'ok'"))
     total, good, first_good = (accepted.get[name] for name in ("total", "good", "first_good"))
     if strict and good < total:
         raise ValueError(f"{total - good} of {total} examples were rejected; see {quarantine.path}")

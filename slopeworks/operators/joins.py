@@ -26,7 +26,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(facts: DataFrame, key: str) -> list[int]:
-    """Hashes of the commonest keys. They come from a sample, and steer only where rows are joined."""
+    """Hashes of the commonest keys, from a sample. They steer only where rows are joined."""
     sample = facts.sample(fraction=HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({key}) AS hashed")
     commonest = sample.groupBy("hashed").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return [row.hashed for row in commonest]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopeworks.functions.losses import LOGISTIC
-from slopeworks.functions.numbers import double_sql
+from slopeworks.functions.numbers import double_sql, evaluated_once
 from slopeworks.operators.examples import NoExamplesError
 from slopeworks.operators.ordering import with_totals_before
 
@@ -55,14 +55,13 @@ def high_losses(rows: DataFrame, factor: float) -> DataFrame:
     """The rows whose squared loss is above ``factor`` times the mean, with their ``loss_ratio``."""
     (mean,) = rows.selectExpr(f"avg({SQUARED_LOSS})").first()
     mean = double_sql(mean or float("inf"))
-    # Passing through a generator keeps the optimizer from copying the score into the filter.
-    once = rows.withColumn("score", F.expr("explode(array(score))"))
+    once = rows.withColumn("score", evaluated_once(F.col("score")))
     outliers = once.where(f"{SQUARED_LOSS} > {double_sql(factor)} * {mean}")
     return outliers.withColumn("loss_ratio", F.expr(f"{SQUARED_LOSS} / {mean}"))
 
 
 def calibration(rows: DataFrame, tiebreak: str, bands: int = 10) -> DataFrame:
-    """Scores against labels in equally filled ``band``s, numbered from 1 by score, then ``tiebreak``.
+    """Scores against labels in equally filled bands, numbered from 1 by score, then ``tiebreak``.
 
     The bands are exact, yet the table is not sorted. A first pass counts rows in narrow score bins.
     In the second, a bin that lies inside one band collapses into one row, and only the rows of the
@@ -114,7 +113,7 @@ def calibration(rows: DataFrame, tiebreak: str, bands: int = 10) -> DataFrame:
 
 
 def classifier_metrics(rows: DataFrame) -> DataFrame:
-    """Confusion counts at score 0, ``log_loss`` and the exact ``auc``; positive labels are positive.
+    """Confusion counts, ``log_loss`` and the exact ``auc``; above 0 counts as positive.
 
     The area under the ROC curve is the share of positive-negative pairs in which the positive
     scores higher, ties counting half. It comes from a running count of negatives by score, so no

@@ -146,7 +146,7 @@ class Moments:
         )
 
     def curvature(self) -> float:
-        """The largest eigenvalue of the loss's second derivative, ``mean(zzᵀ)`` for ``z = (x, 1)``."""
+        """The top eigenvalue of the loss's second derivative, ``mean(zzᵀ)`` for ``z = (x, 1)``."""
         mean = np.append(self.mean[:-1], 1.0)
         second = np.pad(self.covariance[:-1, :-1], (0, 1)) + np.outer(mean, mean)
         return float(np.linalg.eigvalsh(second)[-1])

@@ -40,7 +40,7 @@ def summarize_features(rows: DataFrame, width: int) -> DataFrame:
 
 
 def correlate_features(examples: Examples) -> DataFrame:
-    """The correlation of every two features, the label counting as the last; null for a constant."""
+    """The correlation of every two features, the label being the last; null for a constant."""
     moments = moments_of(examples)
     varies = moments.deviation > 0
     pairs = [
@@ -64,14 +64,15 @@ def curvature(examples: Examples) -> tuple[int, float]:
 
 
 def _lanczos(blocks: SparseBlocks, width: int) -> tuple[int, float]:
-    """The top eigenvalue from a few distributed matrix-vector products; the matrix is never built."""
+    """The top eigenvalue from a few distributed products with the matrix, which is never built."""
     vector = np.random.default_rng(0).standard_normal(width + 1)
     # The intercept's direction is usually much of the answer, so it gets a head start.
     vector[-1] = np.linalg.norm(vector) / 4
     vector /= np.linalg.norm(vector)
     previous, diagonal, beside = np.zeros(width + 1), [], [0.0]
     for _ in range(MAX_EIGENVALUE_PASSES):
-        count, _, image = blocks.squared_loss(LinearModel(vector[:-1], vector[-1]), use_labels=False)
+        direction = LinearModel(vector[:-1], vector[-1])
+        count, _, image = blocks.squared_loss(direction, use_labels=False)
         product = np.append(image.weights, image.intercept)
         diagonal.append(vector @ product)
         product -= diagonal[-1] * vector + beside[-1] * previous

@@ -13,7 +13,7 @@ from slopeworks.operators.moments import Moments
 
 
 def dense_score(model: LinearModel, vector: str = "features") -> Column:
-    """``w·x + b`` for sound dense vectors. The model is part of the expression; nothing is joined."""
+    """``w·x + b`` for sound dense vectors. The model is in the expression; nothing is joined."""
     return F.expr(f"{weighted_sum_sql(vector, model.weights)} + {double_sql(model.intercept)}")
 
 

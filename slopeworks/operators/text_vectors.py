@@ -61,7 +61,8 @@ def _vectors(rows: DataFrame, hits: Column, width: int, distinct: bool) -> Examp
     if distinct:
         indices, values = "hits", "array_repeat(1D, size(hits))"
     else:
-        run_ends = "array_remove(transform(hits, (hit, i) -> if(hit = get(hits, i + 1), 0, i + 1)), 0)"
+        end_or_zero = "(hit, i) -> if(hit = get(hits, i + 1), 0, i + 1)"
+        run_ends = f"array_remove(transform(hits, {end_or_zero}), 0)"
         ordered = ordered.withColumn("ends", F.expr(run_ends))
         indices = "array_distinct(hits)"
         values = "transform(ends, (last, i) -> double(last - coalesce(get(ends, i - 1), 0)))"

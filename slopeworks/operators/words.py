@@ -15,7 +15,7 @@ SKETCH_BITS = 14
 
 
 def tokenize(lines: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
-    """One row per occurrence: the ``keep`` columns, ``position`` in the line from 0, and ``word``."""
+    """One row per occurrence: the ``keep`` columns, its ``position`` from 0, and the ``word``."""
     split = words_keeping_empty() if keep_empty else words()
     return lines.select(*keep, F.posexplode(split).alias("position", "word"))
 
@@ -69,11 +69,12 @@ def share_shift(stored: DataFrame, streamed: DataFrame) -> DataFrame:
     )
     # The subquery reads the same shuffle as the rows, so the text is split only once.
     scale = counts.selectExpr("sum(batch_count + 1) / sum(stream_count + 1)").scalar()
-    return counts.withColumn("share_ratio", F.expr("(stream_count + 1) / (batch_count + 1)") * scale)
+    ratio = F.expr("(stream_count + 1) / (batch_count + 1)") * scale
+    return counts.withColumn("share_ratio", ratio)
 
 
 def vocabulary_growth(lines: DataFrame, day: str) -> DataFrame:
-    """Per day: the exact ``word_total``, and estimates of ``distinct_words`` and ``distinct_so_far``.
+    """Per day: the exact ``word_total``, and estimated ``distinct_words`` and ``distinct_so_far``.
 
     A merged theta sketch keeps the smallest hashes, so it depends only on the set of words, not on
     their order or repeats. Task sketches are merged in two levels, and the closing window sees one
@@ -81,9 +82,12 @@ def vocabulary_growth(lines: DataFrame, day: str) -> DataFrame:
     """
     shards = (
         tokenize(lines, day)
-        .withColumn("shard", F.expr("spark_partition_id() % 256"))
+        .selectExpr(day, "spark_partition_id() % 256 AS shard", "xxhash64(word) AS hashed")
         .groupBy(day, "shard")
-        .agg(F.expr("count(*) AS total"), F.expr(f"theta_sketch_agg(word, {SKETCH_BITS}) AS sketch"))
+        .agg(
+            F.expr("count(*) AS total"),
+            F.expr(f"theta_sketch_agg(hashed, {SKETCH_BITS}) AS sketch"),
+        )
     )
     merged = f"theta_union_agg(sketch, {SKETCH_BITS})"
     days = shards.groupBy(day).agg(F.expr("sum(total) AS total"), F.expr(f"{merged} AS sketch"))

@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopeworks.functions.losses import EXPONENTIAL, POISSON
 from slopeworks.model import LinearModel
+from slopeworks.operators import metrics
 from slopeworks.operators.ad_csv import CHANNELS, AdCsvTable, validate_files
-from slopeworks.operators.ad_reports import ScoreTable, is_test_market, market_examples, store_split
+from slopeworks.operators.ad_reports import (
+    ScoreTable,
+    is_test_market,
+    market_examples,
+    store_split,
+    with_market_id,
+)
 from slopeworks.operators.examples import Examples, NoExamplesError, assemble
 from slopeworks.operators.moments import moments_of
 from slopeworks.operators.ordering import with_totals_before
-from slopeworks.operators.scoring import stored_model_loss
-from slopeworks.plans.inputs import TERMS, term_table
+from slopeworks.operators.scoring import scored, stored_model_loss
+from slopeworks.plans.inputs import TERMS, stored_model, term_table
 from slopeworks.sources.folders import workspace
 from slopeworks.sources.models import sound_models
 from slopeworks.sources.tables import read_table, small_table
-from slopeworks.training.ad_regression import AD_SETTINGS, run_ad_regression
+from slopeworks.training.ad_regression import AD_SETTINGS, TEST_MARKETS, run_ad_regression
 from slopeworks.training.descent import fit, fit_moments
-from slopeworks.training.least_squares import optimum, standard_errors
+from slopeworks.training.estimator import GradientDescent
+from slopeworks.training.least_squares import influential_rows, optimum, standard_errors
 from slopeworks.training.many_models import fit_per_group
 from slopeworks.training.selection import feature_subsets, learning_curve
 from slopeworks.training.settings import Settings
@@ -32,7 +41,7 @@ def _market_examples(spark: SparkSession, data_dir: str) -> Examples:
 
 
 def ad_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the CSV lines, train on markets up to 150 until the loss settles, and test on the rest."""
+    """Parse the CSV lines, train on markets up to 150 until the loss settles, test on the rest."""
     lines = read_table(spark, data_dir, "ad_csv_lines")
     return run_ad_regression(lines, workspace(spark, "ad-regression") / "quarantine")
 
@@ -49,6 +58,12 @@ def ad_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_files(read_table(spark, data_dir, "ad_csv_lines"))
 
 
+def parse_quoted_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a market in the reports, the id that it is read as or null, and its rows."""
+    spellings = read_table(spark, data_dir, "ad_reports").groupBy("market").count()
+    return with_market_id(spellings).selectExpr("market", "market_id", "count AS row_count")
+
+
 def ad_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reports as labeled vectors in a training and a test folder, split by market."""
     stored = store_split(_market_examples(spark, data_dir), workspace(spark, "ad-split"))
@@ -56,6 +71,15 @@ def ad_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("report_id", "market_id", "split", "label", *entries)
 
 
+def holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored model, and the loss of its channel weights alone per test market."""
+    model = stored_model(spark, data_dir, len(CHANNELS))
+    test = _market_examples(spark, data_dir).where(is_test_market())
+    loss = metrics.holdout_loss(scored(test, model.without_intercept()), divisor=TEST_MARKETS)
+    weights = {f"w_{name}": F.lit(weight) for name, weight in zip(CHANNELS, model.weights)}
+    return loss.withColumns(weights | {"intercept": F.lit(model.intercept)})
+
+
 def ad_holdout_loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stored advertising models by their loss on the test markets."""
     try:
@@ -104,6 +128,12 @@ def ad_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [(*row, train.loss(best)) for row in rows], schema)
 
 
+def ad_influential_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training reports that move the fitted model most, and so deserve a second look."""
+    found = influential_rows(_market_examples(spark, data_dir).where(~is_test_market()))
+    return found.select("report_id", "label", "score", "leverage", "cooks_distance")
+
+
 def ad_channel_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels matter: the best possible fit of every subset of them, and its test loss."""
     subsets = feature_subsets(_market_examples(spark, data_dir), is_test_market())
@@ -117,7 +147,10 @@ def ad_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     curve = learning_curve(examples, "market_id", (10, 25, 50, 100, 150), AD_SETTINGS)
     return small_table(
         spark,
-        [(cut, t.train_rows, t.fit.iterations, t.fit.loss, t.test_loss) for cut, t in curve.items()],
+        [
+            (cut, trial.train_rows, trial.fit.iterations, trial.fit.loss, trial.test_loss)
+            for cut, trial in curve.items()
+        ],
         "cut int, train_rows bigint, iterations int, train_loss double, test_loss double",
     )
 
@@ -151,3 +184,17 @@ def fit_custom_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = assemble(reports, CHANNELS, unit=100).where("label >= 0")
     done = fit(examples, Settings(step_size=0.02), loss=POISSON, prediction=EXPONENTIAL)
     return term_table(spark, done.model, f"{TERMS}, final_loss double", [done.loss])
+
+
+def fit_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the test markets from the same regression, fitted as a Spark ML estimator."""
+    reports = _market_examples(spark, data_dir).rows
+    trainer = GradientDescent(
+        numFeatures=len(CHANNELS),
+        stepSize=AD_SETTINGS.step_size,
+        maxIter=AD_SETTINGS.max_iterations,
+        tol=AD_SETTINGS.threshold,
+    )
+    model = trainer.fit(reports.where(~is_test_market()))
+    predicted = model.transform(reports.where(is_test_market()))
+    return predicted.select("report_id", "market_id", "label", "prediction")

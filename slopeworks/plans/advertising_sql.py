@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from slopeworks.plans.shared_sql import CSV, MEAN_LOSS, descent, models, query, quoted_id
+from slopeworks.plans.shared_sql import CSV, MEAN_LOSS, SCORE, descent, models, query, quoted_id
 
 _CHANNELS = ("tv", "radio", "newspaper")
 
 _ADS = f"""ads AS MATERIALIZED (
-    SELECT *, {quoted_id("market")} AS market_id, [tv, radio, newspaper] AS x, label AS y
+    SELECT *, row_number() OVER () AS place, {quoted_id("market")} AS market_id,
+           [tv, radio, newspaper] AS x, label AS y
     FROM ad_reports
     WHERE isfinite(tv) AND isfinite(radio) AND isfinite(newspaper) AND isfinite(label))"""
 
@@ -19,11 +20,11 @@ def _until_converged(**parts: str) -> str:
 
 
 def _residuals(target: str, others: tuple[str, ...]) -> str:
-    """A subquery with what least squares on ``others``, over the training rows, leaves of a column.
+    """A subquery with ``e``, what least squares on ``others`` over the training rows leaves over.
 
     Each regressor in turn is projected out of the rest, so no matrix is inverted.
     """
-    columns = [*others, target]
+    kept, columns = "place, report_id, trains, label", [*others, target]
     stages = ["left0 AS (SELECT *, 1e0 AS intercept, market_id <= 150 AS trains FROM ads)"]
     for i, pivot in enumerate(others):
         rest = ", ".join(
@@ -31,8 +32,8 @@ def _residuals(target: str, others: tuple[str, ...]) -> str:
             f" FROM left{i} WHERE trains) AS {name}"
             for name in columns[i + 1 :]
         )
-        stages.append(f"left{i + 1} AS MATERIALIZED (SELECT trains, label, {rest} FROM left{i})")
-    return f"({query(*stages, f'SELECT trains, label, {target} AS e FROM left{len(others)}')})"
+        stages.append(f"left{i + 1} AS MATERIALIZED (SELECT {kept}, {rest} FROM left{i})")
+    return f"({query(*stages, f'SELECT {kept}, {target} AS e FROM left{len(others)}')})"
 
 
 AD_REGRESSION = query(
@@ -64,6 +65,10 @@ CSV_FAULTS_BY_FILE = query(
        GROUP BY file_id""",
 )
 
+MARKET_SPELLINGS = f"""
+    SELECT market, {quoted_id("market")} AS market_id, count(*) AS row_count
+    FROM ad_reports GROUP BY market"""
+
 REPORTS_BY_SPLIT = query(
     _ADS,
     """SELECT report_id, market_id, if(market_id <= 150, 'train', 'test') AS split, label,
@@ -71,6 +76,15 @@ REPORTS_BY_SPLIT = query(
        FROM ads WHERE market_id IS NOT NULL""",
 )
 
+LOSS_PER_TEST_MARKET = query(
+    _ADS,
+    models(3),
+    """SELECT count(*) AS test_rows,
+              sum(pow(list_dot_product(w, x) - y, 2) / 2 / 50) AS holdout_loss,
+              w[1] AS w_tv, w[2] AS w_radio, w[3] AS w_newspaper, b AS intercept
+       FROM stored, ads WHERE market_id > 150 GROUP BY w, b""",
+)
+
 HOLDOUT_LOSS_BY_MODEL = query(
     _ADS,
     models(3),
@@ -86,7 +100,8 @@ CURRENT_REPORT_SCORES = """
            CASE WHEN isfinite(tv) AND isfinite(radio) AND isfinite(newspaper)
                 THEN 0.09375 * tv + 0.0625 * radio + 0.015625 * newspaper + 1 END AS score
     FROM (
-        SELECT report_id, false AS corrected, 0 AS revision, false AS withdrawn, tv, radio, newspaper
+        SELECT report_id, false AS corrected, 0 AS revision, false AS withdrawn,
+               tv, radio, newspaper
         FROM ad_reports
         UNION ALL
         SELECT report_id, true, revision, withdrawn, tv, radio, newspaper FROM ad_corrections)
@@ -107,6 +122,22 @@ LEAST_SQUARES = query(
     ),
 )
 
+_LEVERAGE_BY_AXIS = " UNION ALL ".join(
+    f"""SELECT place, e * e / sum(e * e) OVER () AS h
+        FROM {_residuals(term, _TERMS[:i])} WHERE trains"""
+    for i, term in enumerate(_TERMS)
+)
+
+INFLUENTIAL_REPORTS = query(
+    _ADS,
+    f"leverages AS (SELECT place, sum(h) AS leverage FROM ({_LEVERAGE_BY_AXIS}) GROUP BY place)",
+    f"""SELECT report_id, label, label - e AS score, leverage,
+               e * e * leverage / pow(1 - leverage, 2)
+                   / (4 * sum(e * e) OVER () / (count(*) OVER () - 4)) AS cooks_distance
+        FROM {_residuals("y", _TERMS)} JOIN leverages USING (place)
+        QUALIFY cooks_distance > 4 / count(*) OVER ()""",
+)
+
 LOSS_BY_CHANNEL_SUBSET = query(
     _ADS,
     " UNION ALL ".join(
@@ -124,8 +155,11 @@ LEARNING_CURVE = query(
         runs="SELECT unnest([10, 25, 50, 100, 150]) AS run",
         train="SELECT run, x, y FROM runs, ads WHERE market_id <= run",
     ),
-    f"tests AS (SELECT run, {MEAN_LOSS} AS test_loss FROM fitted, ads WHERE market_id > 150 GROUP BY run)",
-    """SELECT run AS cut, row_count AS train_rows, t AS iterations, final_loss AS train_loss, test_loss
+    f"""tests AS (
+        SELECT run, {MEAN_LOSS} AS test_loss
+        FROM fitted, ads WHERE market_id > 150 GROUP BY run)""",
+    """SELECT run AS cut, row_count AS train_rows, t AS iterations, final_loss AS train_loss,
+              test_loss
        FROM fitted LEFT JOIN tests USING (run)""",
 )
 
@@ -157,10 +191,18 @@ POISSON_WEIGHTS = query(
     _ADS,
     descent(
         "0.02 / sqrt(t)",
-        train="SELECT 0 AS run, [tv / 100, radio / 100, newspaper / 100] AS x, y FROM ads WHERE y >= 0",
+        train="""SELECT 0 AS run, [tv / 100, radio / 100, newspaper / 100] AS x, y
+                 FROM ads WHERE y >= 0""",
         width=3,
         slope="exp(s) - y",
         loss="exp(s) - y * s",
     ),
     "SELECT feature_index, weight, final_loss FROM terms",
 )
+
+TEST_MARKET_PREDICTIONS = query(
+    _ADS,
+    _until_converged(train="SELECT 0 AS run, x, y FROM ads WHERE market_id <= 150"),
+    f"""SELECT report_id, market_id, label, {SCORE} AS prediction
+        FROM fitted, ads WHERE market_id > 150""",
+)

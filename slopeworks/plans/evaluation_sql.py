@@ -25,7 +25,8 @@ DENSE_PREDICTIONS = query(
 )
 
 _STORED_SPARSE = f"""{models(65536)},
-    weights0 AS MATERIALIZED (SELECT unnest(range(65536))::INT AS feature, unnest(w) AS w FROM stored),
+    weights0 AS MATERIALIZED (
+        SELECT unnest(range(65536))::INT AS feature, unnest(w) AS w FROM stored),
     intercept0 AS (SELECT model_id, b FROM stored)"""
 
 SPARSE_PREDICTIONS = query(
@@ -47,7 +48,8 @@ LOSS_BY_MODEL = query(
     f"""losses AS (
         SELECT model_id, count(*) AS row_count, {MEAN_LOSS} AS mean_loss
         FROM models, dense GROUP BY model_id)""",
-    """SELECT losses.*, mean_loss + 0.2 * list_sum(list_transform(w, lambda v: abs(v))) AS l1_objective,
+    """SELECT losses.*,
+              mean_loss + 0.2 * list_sum(list_transform(w, lambda v: abs(v))) AS l1_objective,
               mean_loss + 0.2 * list_dot_product(w, w) / 2 AS l2_objective
        FROM losses JOIN models USING (model_id)""",
 )

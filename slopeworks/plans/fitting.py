@@ -1,4 +1,4 @@
-"""Jobs that train a model. Unless one says otherwise, it takes ten steps from zeros at rate η/√t."""
+"""Jobs that train a model: unless one says otherwise, ten steps from zeros at the rate η/√t."""
 
 from __future__ import annotations
 
@@ -122,8 +122,9 @@ def fit_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run that stops after step 4, and a second that finishes it from the saved state."""
     folder, settings = workspace(spark, "resumable-fit"), Settings(step_size=0.3)
-    paused = fit_resumably(dense_examples(spark, data_dir), settings, Journal(folder), pause_after=4)
-    finished = fit_resumably(dense_examples(spark, data_dir), settings, Journal(folder))
+    examples = dense_examples(spark, data_dir)
+    paused = fit_resumably(examples, settings, Journal(folder), pause_after=4)
+    finished = fit_resumably(examples, settings, Journal(folder))
     schema = "feature_index int, weight_at_stop double, weight double"
     return small_table(spark, paired_terms(paused, finished), schema)
 
@@ -147,6 +148,13 @@ def fit_sparse_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.where("weight != 0 OR feature_index < 0")
 
 
+def fit_sparse_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five steps of a logistic classifier on the sparse features: is the label positive?"""
+    examples = sparse_examples(spark, data_dir).with_signed_labels()
+    done = fit(examples, Settings(step_size=2.0, max_iterations=5), loss=LOGISTIC, final_loss=False)
+    return term_table(spark, done.model)
+
+
 def fit_mixed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One regression on a table that holds both dense and sparse vectors."""
     rows = from_mixed(read_table(spark, data_dir, "mixed_examples"), MIXED_WIDTH)

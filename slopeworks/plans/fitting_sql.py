@@ -25,7 +25,8 @@ _WEIGHTS_AND_LOSS = "SELECT feature_index, weight, final_loss FROM terms"
 _VALID_SETTINGS = """
     SELECT * FROM (
         SELECT setting_id AS run, coalesce(penalty, 'none') AS penalty,
-               coalesce(reg_constant, 0.0001) AS reg_constant, coalesce(step_size, 0.1) AS step_size,
+               coalesce(reg_constant, 0.0001) AS reg_constant,
+               coalesce(step_size, 0.1) AS step_size,
                coalesce(rate_method, 'inv_sqrt') AS rate_method, coalesce(decay, 0.75) AS decay,
                coalesce(max_iterations, 10) AS max_iterations, threshold
         FROM solver_settings)
@@ -52,7 +53,8 @@ WEIGHTS_AFTER_ONE_STEP = query(
     models(20),
     descent(
         "4e-1",
-        runs="SELECT *, run AS penalty, 2e-1 AS reg_constant FROM unnest(['none', 'l1', 'l2']) u(run)",
+        runs="""SELECT run, run AS penalty, 2e-1 AS reg_constant
+                FROM unnest(['none', 'l1', 'l2']) penalties(run)""",
         steps="1",
         update=BY_PENALTY,
         from_stored=True,
@@ -122,22 +124,30 @@ STANDARDIZED_WEIGHTS = query(
         train="""SELECT 0 AS run, list_transform(x, lambda v, j: (v - center[j]) * scale[j]) AS x, y
                  FROM dense, units""",
     ),
-    "restored AS (SELECT list_transform(w, lambda v, j: v * scale[j]) AS w, b, center FROM fitted, units)",
+    """restored AS (
+        SELECT list_transform(w, lambda v, j: v * scale[j]) AS w, b, center FROM fitted, units)""",
     f"""SELECT feature_index, weight
         FROM {terms_of("restored", intercept="b - list_dot_product(w, center)")}""",
 )
 
+_SPARSE_WEIGHTS = """
+    SELECT -1 AS feature_index, b AS weight FROM intercept
+    UNION ALL SELECT feature, w FROM weights"""
+
 SPARSE_RIDGE_WEIGHTS = query(
-    SPARSE,
-    sparse_descent("0.5 / sqrt(t)", "w - h * (g + 0.2 * w)"),
-    "SELECT feature AS feature_index, w AS weight FROM weights UNION ALL SELECT -1, b FROM intercept",
+    SPARSE, sparse_descent("0.5 / sqrt(t)", "w - h * (g + 0.2 * w)"), _SPARSE_WEIGHTS
 )
 
 SPARSE_LASSO_WEIGHTS = query(
     SPARSE,
     sparse_descent("0.5 / sqrt(t)", shrunk("w - h * g", "h * 0.001")),
-    """SELECT feature AS feature_index, w AS weight FROM weights WHERE w != 0
-       UNION ALL SELECT -1, b FROM intercept""",
+    f"{_SPARSE_WEIGHTS} WHERE w != 0",
+)
+
+SPARSE_LOGISTIC_WEIGHTS = query(
+    SPARSE,
+    sparse_descent("2 / sqrt(t)", "w - h * g", 5, slope="1 / (1 + exp(-s)) - (y > 0)::INT"),
+    _SPARSE_WEIGHTS,
 )
 
 MIXED_VECTOR_WEIGHTS = query(

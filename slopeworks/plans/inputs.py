@@ -1,4 +1,4 @@
-"""The example sets and stored models that the ready-made jobs share, and the form of their results."""
+"""The examples and stored models that the ready-made jobs share, and the form of their results."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def stored_model(spark: SparkSession, data_dir: str, width: int = DENSE_WIDTH) -
 def term_table(
     spark: SparkSession, model: LinearModel, schema: str = TERMS, extra: Sequence = ()
 ) -> DataFrame:
-    """One row per term of a model, the intercept at index -1, each ending in the ``extra`` values."""
+    """One row per term of a model, the intercept at index -1, each ending in ``extra``."""
     return small_table(spark, ((*term, *extra) for term in model.terms()), schema)
 
 

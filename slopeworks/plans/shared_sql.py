@@ -132,7 +132,7 @@ def descent(
     """Gradient descent on dense vectors, for each ``run`` in ``runs`` on its rows in ``train``.
 
     Defines ``path`` (run, t, w, b) with the model after each step, ``fitted`` with the last model
-    and the run's settings, ``row_count`` and ``final_loss``, and ``terms`` with its weights as rows.
+    and the run's settings, ``row_count`` and ``final_loss``, and ``terms`` with a row per weight.
     """
     start = "w, b FROM runs, stored" if from_stored else f"repeat([0e0], {width}), 0e0 FROM runs"
     gradient = ", ".join(f"avg(r * x[{j}])" for j in range(1, width + 1))
@@ -151,7 +151,8 @@ def descent(
                        any_value(b) AS b, [{gradient}] AS g, avg(r) AS g_b, avg({loss}) AS loss
                 FROM (
                     SELECT *, {slope} AS r
-                    FROM (SELECT *, {SCORE} AS s FROM path JOIN train USING (run) WHERE {step_rows}))
+                    FROM (
+                        SELECT *, {SCORE} AS s FROM path JOIN train USING (run) WHERE {step_rows}))
                 GROUP BY ALL
             ) JOIN runs USING (run))
         WHERE t <= {steps} AND (t = 1 OR {threshold} IS NULL
@@ -165,12 +166,13 @@ def descent(
     terms AS (FROM {terms_of("fitted")})"""
 
 
-def sparse_gradient(t: int) -> str:
+def sparse_gradient(t: int, slope: str = "s - y") -> str:
     """``slopes<t>`` and ``residuals<t>`` at the model in ``weights<t>`` and ``intercept<t>``."""
     return f"""
     residuals{t} AS MATERIALIZED (
-        SELECT id, coalesce(dot, 0) + b - y AS r FROM intercept{t}, examples LEFT JOIN (
-            SELECT id, sum(value * w) AS dot FROM entries JOIN weights{t} USING (feature) GROUP BY id
+        SELECT id, coalesce(dot, 0) + b AS s, {slope} AS r FROM intercept{t}, examples LEFT JOIN (
+            SELECT id, sum(value * w) AS dot
+            FROM entries JOIN weights{t} USING (feature) GROUP BY id
         ) USING (id)),
     slopes{t} AS MATERIALIZED (
         SELECT feature, w, coalesce(total, 0) / (SELECT count(*) FROM examples) AS g
@@ -180,7 +182,7 @@ def sparse_gradient(t: int) -> str:
         ) USING (feature))"""
 
 
-def sparse_descent(rate: str, update: str, steps: int = 10) -> str:
+def sparse_descent(rate: str, update: str, steps: int = 10, slope: str = "s - y") -> str:
     """Descent on ``examples`` and their ``entries``, ending in ``weights`` and ``intercept``."""
     parts = [
         "weights0 AS (SELECT feature, 0e0 AS w FROM all_features)",
@@ -189,9 +191,10 @@ def sparse_descent(rate: str, update: str, steps: int = 10) -> str:
     for t in range(steps):
         h = f"(SELECT {rate} AS h FROM (SELECT {t + 1} AS t))"
         parts += [
-            sparse_gradient(t),
+            sparse_gradient(t, slope),
             f"weights{t + 1} AS MATERIALIZED (SELECT feature, {update} AS w FROM slopes{t}, {h})",
             f"""intercept{t + 1} AS MATERIALIZED (
                 SELECT b - h * (SELECT avg(r) FROM residuals{t}) AS b FROM intercept{t}, {h})""",
         ]
-    return ",\n".join([*parts, f"weights AS (FROM weights{steps})", f"intercept AS (FROM intercept{steps})"])
+    parts += [f"weights AS (FROM weights{steps})", f"intercept AS (FROM intercept{steps})"]
+    return ",\n".join(parts)

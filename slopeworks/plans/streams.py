@@ -152,15 +152,16 @@ def stream_online_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_terms(trainer.history(), "batch_day", "batch_rows", "loss_before")
 
 
-def stream_train_and_serve(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_train_and_serve(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
     """Two streams side by side: one trains and publishes models, the other scores with the newest.
 
-    Each delivery reaches the scorer before the trainer, as a request comes before its outcome. So
-    every example is scored by a model that has not seen it, and ``model_step`` tells which.
+    Each delivery reaches the scorer before the trainer, as a request precedes its outcome. So an
+    example is scored by a model that has not seen it, and ``model_step`` tells which. The first
+    delivery finds no model yet and gets no scores.
     """
     folder = workspace(spark, "train-and-serve")
     trainer = OnlineTrainer(folder / "trainer", ONLINE_SETTINGS)
-    scorer = NewestModelScores(folder / "scorer", trainer, DENSE_WIDTH)
+    scorer = NewestModelScores(folder / "scorer", trainer)
     rows = read_table(spark, data_dir, "dense_examples").drop("source_id", "observed_at")
     delivery = time_spans(rows, "arrived_at", deliveries)
     with (

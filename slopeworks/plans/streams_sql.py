@@ -30,11 +30,14 @@ TOTALS_AT_STOP_AND_END = query(
        FROM tokens GROUP BY word""",
 )
 
-TOTALS_OF_DISTINCT_LINES = query(tokens("(SELECT DISTINCT line_id, line FROM stream_lines)"), _COUNTS)
+TOTALS_OF_DISTINCT_LINES = query(
+    tokens("(SELECT DISTINCT line_id, line FROM stream_lines)"), _COUNTS
+)
 
 TOTALS_FROM_STORED_START = query(
     tokens(
-        "(SELECT true AS stored, line FROM text_lines UNION ALL SELECT false, line FROM stream_lines)"
+        """(SELECT true AS stored, line FROM text_lines
+            UNION ALL SELECT false, line FROM stream_lines)"""
     ),
     """SELECT word, count(*) FILTER (stored) AS start_count, count(*) AS count
        FROM tokens GROUP BY word""",
@@ -53,7 +56,7 @@ TOP_WORDS_BY_WINDOW = query(
                count(*) AS count
         FROM tokens, unnest([0, 2, 4]) hours(back) GROUP BY ALL)""",
     """SELECT window_start,
-              (row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word))::INT AS rank,
+              row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word)::INT AS rank,
               word, count
        FROM counts QUALIFY rank <= 10""",
 )
@@ -67,9 +70,10 @@ CSV_ROUTES_BY_FILE = query(
 
 SCORES_BY_LIVE_MODEL = query(
     models(20),
-    "live AS (SELECT * FROM models QUALIFY model_id = max(model_id) OVER (PARTITION BY valid_from))",
+    "live AS (FROM models QUALIFY model_id = max(model_id) OVER (PARTITION BY valid_from))",
     f"""SELECT example_id, model_id, {CHECKED_SCORE} AS score
-        FROM dense_examples ASOF LEFT JOIN live ON coalesce(observed_at, arrived_at) >= valid_from""",
+        FROM dense_examples
+        ASOF LEFT JOIN live ON coalesce(observed_at, arrived_at) >= valid_from""",
 )
 
 LOSS_BY_HOUR = query(

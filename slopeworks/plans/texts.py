@@ -33,6 +33,12 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.tokenize(read_table(spark, data_dir, "text_lines"), "file_id", "line_no")
 
 
+def tokenize_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with the empty words that the word count includes."""
+    lines = read_table(spark, data_dir, "text_lines")
+    return words.tokenize(lines, "file_id", "line_no", keep_empty=True)
+
+
 def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored word count that takes in each day's text as a load of its own."""
     table = words.daily_count_table(workspace(spark, "daily-word-counts"))
@@ -63,7 +69,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a vocabulary and a labeled word-count vector for each rated text, and list the entries."""
+    """Store a vocabulary and a labeled word-count vector per rated text, and list the entries."""
     folder = workspace(spark, "word-vectors")
     lines = labeled(read_table(spark, data_dir, "labeled_lines"))
     vocabulary = build_vocabulary(lines, MIN_LINES_PER_WORD, folder / "vocabulary")

@@ -21,6 +21,8 @@ WORD_COUNTS_WITH_EMPTY = query(
 
 WORD_POSITIONS = f"{_PLACED_WORDS} FROM (SELECT *, {WORDS} AS words FROM text_lines)"
 
+WORD_POSITIONS_WITH_EMPTY = query(_PIECES, f"{_PLACED_WORDS} FROM pieces")
+
 WORD_COUNTS_WITH_DAYS = query(
     _TOKENS,
     """SELECT word, count(*) AS count, min(loaded_on) AS first_day, max(loaded_on) AS last_day
@@ -30,7 +32,7 @@ WORD_COUNTS_WITH_DAYS = query(
 TOP_WORDS_BY_COLLECTION = query(
     _TOKENS,
     """SELECT collection_id,
-              (row_number() OVER (PARTITION BY collection_id ORDER BY count DESC, word))::INT AS rank,
+              row_number() OVER (PARTITION BY collection_id ORDER BY count DESC, word)::INT AS rank,
               word, count, count / sum(count) OVER (PARTITION BY collection_id) AS share
        FROM (SELECT collection_id, word, count(*) AS count FROM tokens GROUP BY ALL)
        QUALIFY rank <= 10""",
@@ -54,7 +56,8 @@ WORD_SHARE_RATIOS = query(
         FROM (SELECT word, count(*) AS n FROM tokens GROUP BY word) a
         FULL JOIN (SELECT word, count(*) AS n FROM streamed GROUP BY word) b USING (word))""",
     """SELECT *, ((stream_count + 1) / (sum(stream_count) OVER () + count(*) OVER ()))
-                 / ((batch_count + 1) / (sum(batch_count) OVER () + count(*) OVER ())) AS share_ratio
+                 / ((batch_count + 1) / (sum(batch_count) OVER () + count(*) OVER ()))
+                 AS share_ratio
        FROM counts""",
 )
 
@@ -77,7 +80,8 @@ WEIGHT_PER_WORD = query(
     _VOCABULARY,
     "all_features AS (SELECT word AS feature FROM vocabulary)",
     """entries AS MATERIALIZED (
-        SELECT DISTINCT id, word AS feature, 1e0 AS value FROM tokens JOIN vocabulary USING (word))""",
+        SELECT DISTINCT id, word AS feature, 1e0 AS value
+        FROM tokens JOIN vocabulary USING (word))""",
     sparse_descent("5e-1", "w - h * (g + 0.01 * w)"),
     """SELECT feature AS word, w AS weight FROM weights
        UNION ALL SELECT '(intercept)', b FROM intercept""",

@@ -1,10 +1,9 @@
-"""Jobs that choose settings and judge training runs. One id in four is held out for testing."""
+"""Jobs that choose settings and assess training runs. One id in four is held out for testing."""
 
 from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import astuple
-from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +14,13 @@ from slopeworks.operators.examples import NoExamplesError, is_held_out
 from slopeworks.operators.metrics import classifier_metrics
 from slopeworks.operators.profiles import curvature
 from slopeworks.operators.scoring import scored
-from slopeworks.plans.inputs import TERMS, dense_examples, sparse_examples
+from slopeworks.plans.inputs import TERMS, dense_examples, explode_terms, sparse_examples
 from slopeworks.sources.folders import workspace
 from slopeworks.sources.models import ModelStore
 from slopeworks.sources.tables import read_table, small_table
 from slopeworks.training import selection
 from slopeworks.training.descent import fit
+from slopeworks.training.many_models import fit_per_group
 from slopeworks.training.settings import Settings
 
 
@@ -28,7 +28,9 @@ def grid_search_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve combinations of penalty, constant and step size, ranked by test loss."""
     grid = [
         Settings(penalty=penalty, reg_constant=reg_constant, step_size=step_size)
-        for penalty, reg_constant, step_size in product(("l1", "l2"), (0.002, 0.02, 0.2), (0.1, 0.4))
+        for penalty in ("l1", "l2")
+        for reg_constant in (0.002, 0.02, 0.2)
+        for step_size in (0.1, 0.4)
     ]
     ranked = selection.grid_search(dense_examples(spark, data_dir), is_held_out("example_id"), grid)
     return small_table(
@@ -49,7 +51,8 @@ def cross_validate_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for run, trials in results.items():
         mean = fmean(trial.test_loss for trial in trials)
-        rows += [(run.reg_constant, i, t.test_rows, t.test_loss, mean) for i, t in enumerate(trials)]
+        for fold, trial in enumerate(trials):
+            rows.append((run.reg_constant, fold, trial.test_rows, trial.test_loss, mean))
     schema = "reg_constant double, fold int, test_rows bigint, test_loss double, cv_loss double"
     return small_table(spark, rows, schema)
 
@@ -65,6 +68,24 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weight_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model from each day's arrivals alone, to see which weights drift."""
+    examples = dense_examples(spark, data_dir).with_column("day", F.expr("date(arrived_at)"))
+    fits = fit_per_group(examples, "day", Settings(step_size=0.3))
+    return explode_terms(fits, "day", "row_count", "final_loss")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the test loss rises when the model is trained without each feature."""
+    examples, settings = dense_examples(spark, data_dir), Settings(step_size=0.4)
+    full, without = selection.drop_each_feature(examples, is_held_out("example_id"), settings)
+    rows = [
+        (index, trial.test_loss, trial.test_loss - full.test_loss)
+        for index, trial in enumerate(without)
+    ]
+    return small_table(spark, rows, "feature_index int, test_loss double, loss_increase double")
+
+
 def l1_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How features enter a lasso model as its penalty is lowered in five stages."""
     settings = Settings(step_size=0.4, max_iterations=4, penalty="l1")
@@ -79,7 +100,7 @@ def l1_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Losses and gradient size after every step, to judge convergence and overfitting."""
+    """Losses and gradient size after every step, to watch convergence and overfitting."""
     examples = dense_examples(spark, data_dir)
     return small_table(
         spark,
@@ -107,7 +128,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a logistic classifier, and judge it by confusion counts, log loss and exact AUC."""
+    """Train a logistic classifier, and rate it by confusion counts, log loss and exact AUC."""
     examples = dense_examples(spark, data_dir).with_signed_labels()
     is_test = is_held_out("example_id")
     done = fit(examples.where(~is_test), Settings(step_size=1.0), loss=LOGISTIC, final_loss=False)

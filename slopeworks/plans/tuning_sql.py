@@ -67,10 +67,35 @@ NEXT_DAY_LOSS = query(
         train="SELECT run, x, y FROM runs, dense WHERE arrived_at::DATE < run",
     ),
     _tests("arrived_at::DATE = run"),
-    """SELECT run AS test_day, row_count AS train_rows, test_rows, final_loss AS train_loss, test_loss
+    """SELECT run AS test_day, row_count AS train_rows, test_rows, final_loss AS train_loss,
+              test_loss
        FROM fitted JOIN tests USING (run)""",
 )
 
+WEIGHTS_PER_DAY = query(
+    DENSE,
+    descent(
+        "0.3 / sqrt(t)",
+        runs="SELECT DISTINCT arrived_at::DATE AS run FROM dense",
+        train="SELECT arrived_at::DATE AS run, x, y FROM dense",
+    ),
+    "SELECT run AS day, feature_index, weight, row_count, final_loss FROM terms",
+)
+
+LOSS_WITHOUT_EACH_FEATURE = query(
+    DENSE,
+    descent(
+        "0.4 / sqrt(t)",
+        runs="SELECT range::INT AS run FROM range(-1, 20)",
+        train=TRAINING_ROWS,
+        update=f"if(j = run + 1, 0e0, {PLAIN})",
+    ),
+    _tests(),
+    """SELECT run AS feature_index, test_loss,
+              test_loss - (SELECT test_loss FROM tests WHERE run = -1) AS loss_increase
+       FROM tests WHERE run >= 0""",
+)
+
 _STAGE = "((t + 3) // 4)"
 _STAGE_CONSTANT = f"[1e0, 5e-1, 2e-1, 5e-2, 1e-2][{_STAGE}]"
 
@@ -103,9 +128,11 @@ PROMOTION = query(
     descent("0.4 / sqrt(t)", train=TRAINING_ROWS, steps="5", from_stored=True),
     _tests(of="path"),
     """SELECT model_id AS old_model_id, old_loss, new_loss, new_loss < old_loss AS promoted,
-              if(promoted, (SELECT max(model_id) + 1 FROM weight_vectors), model_id) AS live_model_id
+              if(promoted, (SELECT max(model_id) + 1 FROM weight_vectors), model_id)
+                  AS live_model_id
        FROM stored,
-            (SELECT arg_min(test_loss, t) AS old_loss, arg_max(test_loss, t) AS new_loss FROM tests)""",
+            (SELECT arg_min(test_loss, t) AS old_loss, arg_max(test_loss, t) AS new_loss
+             FROM tests)""",
 )
 
 CLASSIFIER_METRICS = query(

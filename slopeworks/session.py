@@ -1,10 +1,11 @@
-"""A Spark session with the settings that suit these jobs. The library also runs in any other."""
+"""Sessions, and settings and caches that last for one block. The library runs in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,5 +19,36 @@ SETTINGS = {
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master is left to ``spark-submit`` or ``settings``."""
     return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+        SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
     )
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session leaves unset."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def cached(rows: DataFrame, keep: bool = True) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. A lost executor's share is simply computed again."""
+    if not keep or rows.storageLevel.useMemory:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -19,6 +19,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from slopeworks.session import is_local
+
 
 class Folder:
     """A path on any file system that Spark can write to."""
@@ -116,7 +118,7 @@ class Folder:
 
 
 class Journal:
-    """The saved states of a job: small JSON documents, each at a position of one or more numbers."""
+    """The saved states of a job: small JSON documents, ordered by one or more numbers."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -138,7 +140,7 @@ def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="slopeworks-")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,4 +1,4 @@
-"""Replaying an archived table through a streaming job in the order in which it arrived, as a backfill."""
+"""Backfills: replaying an archived table through a streaming job in its order of arrival."""
 
 from __future__ import annotations
 
@@ -38,7 +38,8 @@ class Replay:
     def of(cls, rows: DataFrame, delivery: Column) -> Iterator[Replay]:
         """Prepare the deliveries. This copy of the rows is removed when the block ends."""
         with workspace(rows.sparkSession, "replay").draft() as copy:
-            parts = (copy / "waiting").write_parts(rows.withColumn("delivery", delivery), "delivery")
+            numbered = rows.withColumn("delivery", delivery)
+            parts = (copy / "waiting").write_parts(numbered, by="delivery")
             waiting = {int(number): part for number, part in parts.items()}
             yield cls(rows.schema, waiting, (copy / "inbox").create())
 

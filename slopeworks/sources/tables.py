@@ -35,7 +35,9 @@ SCHEMAS = {
         "setting_id bigint, penalty string, reg_constant double, step_size double,"
         " rate_method string, decay double, max_iterations int, threshold double"
     ),
-    "text_lines": "file_id bigint, line_no bigint, collection_id bigint, loaded_on date, line string",
+    "text_lines": (
+        "file_id bigint, line_no bigint, collection_id bigint, loaded_on date, line string"
+    ),
     "labeled_lines": "line_id bigint, label double, line string",
     "stream_lines": (
         "line_id bigint, sender_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz,"

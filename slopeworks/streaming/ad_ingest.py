@@ -14,7 +14,7 @@ from slopeworks.streaming.runtime import BatchLog, for_each_batch
 
 
 class AdCsvIngest:
-    """Appends good lines as labeled vectors to ``train`` and ``test``, and bad ones to ``quarantine``.
+    """Appends good lines as labeled vectors to ``train`` and ``test``, bad ones to ``quarantine``.
 
     A batch is parsed and written once. Each table then takes its part unless it has it already, so
     a stop at any point loads no line twice.

@@ -69,28 +69,28 @@ class OnlineTrainer:
             "moments": moments.to_dict(),
         }
 
-    def published(self, width: int) -> tuple[int, LinearModel]:
-        """The number of the last step and its model; at first step 0 and the starting zeros."""
-        if last := self._journal.last():
-            return last["step"], LinearModel.of(**last["model"])
-        return 0, LinearModel.zeros(width)
+    def published(self) -> tuple[int, LinearModel] | None:
+        """The number of the last step and its model, once there is one."""
+        last = self._journal.last()
+        return (last["step"], LinearModel.of(**last["model"])) if last else None
 
     def history(self) -> DataFrame:
-        """Per ``step``: ``batch_day``, ``batch_rows``, ``loss_before``, ``weights`` and ``intercept``."""
-        final = F.expr("max_by(struct(batch_day, batch_rows, loss_before, model.*), batch) AS final")
+        """Each step's day, rows and loss before it, and the ``weights`` and ``intercept`` after."""
+        columns = "batch_day, batch_rows, loss_before, model.*"
+        final = F.expr(f"max_by(struct({columns}), batch) AS final")
         return self._journal.read(_HISTORY).groupBy("step").agg(final).select("step", "final.*")
 
 
 class NewestModelScores:
     """Scores each batch of a stream with the model that a trainer has published last.
 
-    The two share only the trainer's folder, so they may run in different applications.
+    The two share only the trainer's folder, so they may run in different applications. Rows that
+    come before the first model are kept, with nulls for the step and the score.
     """
 
-    def __init__(self, folder: Folder, trainer: OnlineTrainer, width: int):
+    def __init__(self, folder: Folder, trainer: OnlineTrainer):
         self._checkpoint = folder / "checkpoint"
         self._trainer = trainer
-        self._width = width
         schema = "example_id bigint, model_step int, score double, loss double"
         self._scores = BatchLog(folder / "scores", schema)
 
@@ -99,9 +99,13 @@ class NewestModelScores:
         return for_each_batch(needed, self._checkpoint, self.add_batch)
 
     def add_batch(self, examples: DataFrame, batch: int) -> None:
-        step, model = self._trainer.published(self._width)
-        columns = ("example_id", f"{step} AS model_step", "score", "loss")
-        self._scores.append(predict(examples, model).selectExpr(*columns), batch)
+        if published := self._trainer.published():
+            step, model = published
+            rows, columns = predict(examples, model), (f"{step} AS model_step", "score", "loss")
+        else:
+            rows = examples
+            columns = ("int(NULL) AS model_step", "double(NULL) AS score", "double(NULL) AS loss")
+        self._scores.append(rows.selectExpr("example_id", *columns), batch)
 
     def scores(self) -> DataFrame:
         return self._scores.read().drop("batch")

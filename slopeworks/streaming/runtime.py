@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from slopeworks.session import is_local, preferring
 from slopeworks.sources.console import print_rows
 from slopeworks.sources.folders import Folder
 
@@ -27,28 +28,20 @@ STREAM_DEFAULTS = {
 }
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset while a stream starts and takes its own copy."""
-    missing = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def _start(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
-    with _stream_settings(checkpoint.spark):
+    """Start a stream, which takes its own copy of the session's settings as it does."""
+    spark, settings = checkpoint.spark, dict(STREAM_DEFAULTS)
+    if is_local(spark):
+        # Adaptive execution cannot merge state partitions, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, settings):
         return writer.start(checkpointLocation=checkpoint.path)
 
 
 def for_each_batch(
     stream: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of new or changed rows. After a stop, a batch may come again."""
+    """Call ``handle`` with each batch of new or changed rows. After a stop, one may come again."""
     return _start(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 

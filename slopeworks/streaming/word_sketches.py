@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopeworks.functions.text import words
 from slopeworks.operators.words import tokenize
+from slopeworks.session import cached
 from slopeworks.sources.folders import Folder, Journal
 from slopeworks.sources.tables import small_table
 from slopeworks.streaming.runtime import BatchLog, for_each_batch
-from slopeworks.training.objectives import cached
 
 SENDER_SKETCH_BITS = 13
 """A sender's HyperLogLog sketch takes at most 8 KiB and has a standard error of 1.15%."""
@@ -27,7 +27,7 @@ class SenderTotals:
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         tokens = lines.select("sender_id", F.posexplode_outer(words()).alias("position", "word"))
-        sketch = f"hll_sketch_agg(word, {SENDER_SKETCH_BITS})"
+        sketch = f"hll_sketch_agg(binary(word), {SENDER_SKETCH_BITS})"
         totals = tokens.groupBy("sender_id").agg(
             F.expr("count_if(position IS NULL OR position = 0) AS line_count"),
             F.expr("count(word) AS word_total"),

@@ -100,7 +100,8 @@ class RunningCounts:
             f"explode(sequence(count - added + 1, count, {OCCURRENCES_PER_SLICE})) AS first",
         ).repartition(shuffle_partitions(added), "word", "first")
         numbers = f"sequence(first, least(first + {OCCURRENCES_PER_SLICE - 1}, count))"
-        self.updates.append(slices.selectExpr("word", f"explode({numbers}) AS running_count"), batch)
+        occurrences = slices.selectExpr("word", f"explode({numbers}) AS running_count")
+        self.updates.append(occurrences, batch)
 
     def emitted(self) -> DataFrame:
         return self.updates.read().drop("batch")

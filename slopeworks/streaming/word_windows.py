@@ -39,15 +39,16 @@ class HourlyWordCounts:
 
     def start(self, lines: DataFrame) -> tuple[StreamingQuery, StreamingQuery]:
         """Start the counts and the side output."""
-        judged = lines.selectExpr(
+        checked = lines.selectExpr(
             "*",
-            "CASE WHEN sent_at IS NULL THEN 'no_clock' WHEN sent_at > received_at THEN 'clock_ahead'"
+            "CASE WHEN sent_at IS NULL THEN 'no_clock'"
+            " WHEN sent_at > received_at THEN 'clock_ahead'"
             f" WHEN received_at - sent_at > INTERVAL {self._max_delay} THEN 'late' END AS reason",
         )
-        on_time = judged.where("reason IS NULL")
+        on_time = checked.where("reason IS NULL")
         counts = _windowed_counts(on_time, "sent_at", "1 hour", "1 hour", self._max_delay)
         hourly = counts.withColumnRenamed("window_start", "hour_start")
-        others = judged.where("reason IS NOT NULL")
+        others = checked.where("reason IS NOT NULL")
         return (
             for_each_batch(hourly, self._folder / "checkpoint", self.updates.append),
             append_to(others, self._folder / "set_aside_checkpoint", self._folder / "set_aside"),

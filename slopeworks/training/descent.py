@@ -20,7 +20,7 @@ from slopeworks.training.settings import Settings
 
 @dataclass(frozen=True)
 class Step:
-    """The model after ``number`` steps. Its evaluation costs a pass, so it waits until asked for."""
+    """The model after ``number`` steps. Its evaluation costs a pass, so it waits to be needed."""
 
     number: int
     model: LinearModel
@@ -50,7 +50,7 @@ class Fit:
 
 
 def descend(start: Step, settings: Settings) -> Iterator[Step]:
-    """``start`` and each step that follows it. One pass serves both the stopping test and the next step."""
+    """``start`` and each step after it. One pass serves the stopping test and the next step."""
     step = start
     yield step
     while step.number < settings.max_iterations:

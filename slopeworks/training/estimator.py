@@ -46,7 +46,7 @@ class _SharedParams(HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, Def
         return self.getOrDefault(param) if self.isDefined(param) else None
 
     def _vectors(self, dataset: DataFrame) -> tuple[Column, bool]:
-        """The features, whether arrays, structs or Spark ML vectors, and whether they are sparse."""
+        """The features, from arrays, structs or Spark ML vectors, and whether they are sparse."""
         features = F.col(self.getFeaturesCol())
         kind = dataset.select(features).schema[0].dataType
         if isinstance(kind, ArrayType):
@@ -61,7 +61,14 @@ class _SharedParams(HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, Def
 
 
 class GradientDescent(
-    Estimator, _SharedParams, HasLabelCol, HasMaxIter, HasStepSize, HasRegParam, HasTol, HasHandleInvalid
+    Estimator,
+    _SharedParams,
+    HasLabelCol,
+    HasMaxIter,
+    HasStepSize,
+    HasRegParam,
+    HasTol,
+    HasHandleInvalid,
 ):
     """Fits a linear model by full-batch gradient descent; see :class:`Settings` for the meanings.
 
@@ -75,7 +82,7 @@ class GradientDescent(
     loss = _param("loss", "squared, logistic, hinge, huber or a Loss")
     numFeatures = _param("numFeatures", "the width; by default the commonest", TypeConverters.toInt)
     initialWeights = _param("initialWeights", "the weights to start at", TypeConverters.toListFloat)
-    initialIntercept = _param("initialIntercept", "the intercept to start at", TypeConverters.toFloat)
+    initialIntercept = _param("initialIntercept", "the first intercept", TypeConverters.toFloat)
 
     def __init__(self, **params):
         super().__init__()

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from slopeworks.functions.numbers import double_sql, evaluated_once
 from slopeworks.model import LinearModel
-from slopeworks.operators.moments import Moments
+from slopeworks.operators.examples import Examples
+from slopeworks.operators.moments import Moments, moments_of
+from slopeworks.operators.scoring import dense_score, scored
 
 MIN_EIGENVALUE = 1e-12
 """A correlation matrix with a smaller eigenvalue is singular as far as doubles can tell."""
@@ -24,10 +29,7 @@ def optimum(moments: Moments) -> LinearModel:
 
 def standard_errors(moments: Moments) -> LinearModel:
     """The classical standard error of each coefficient of the :func:`optimum`."""
-    freedom = moments.count - moments.width - 1
-    if freedom <= 0:
-        raise ValueError(f"standard errors need more than {moments.width + 1} rows")
-    variance_per_row = 2 * moments.loss(optimum(moments)) / freedom
+    variance_per_row = _residual_variance(moments) / moments.count
     inverse, mean = _inverse_covariance(moments), moments.mean[:-1]
     return LinearModel(
         np.sqrt(variance_per_row * np.diag(inverse)),
@@ -35,6 +37,33 @@ def standard_errors(moments: Moments) -> LinearModel:
     )
 
 
+def influential_rows(examples: Examples, factor: float = 4.0) -> DataFrame:
+    """Those of ``n`` narrow dense examples whose ``cooks_distance`` is above ``factor / n``.
+
+    Cook's distance tells how far leaving a row out would move the optimum. It follows from the
+    row's residual and its ``leverage``, so nothing is refitted and two scans are enough.
+    """
+    moments = moments_of(examples)
+    whitening = np.linalg.cholesky(_inverse_covariance(moments)).T
+    coordinates = (dense_score(LinearModel(axis, -axis @ moments.mean[:-1])) for axis in whitening)
+    leverage = sum((F.pow(coordinate, 2) for coordinate in coordinates), F.lit(1.0)) / moments.count
+    spread = double_sql((examples.width + 1) * _residual_variance(moments))
+    distance = f"try_divide(pow(score - label, 2) * leverage, {spread} * pow(1 - leverage, 2))"
+    return (
+        scored(examples, optimum(moments))
+        .withColumn("leverage", leverage)
+        .withColumn("cooks_distance", evaluated_once(F.expr(distance)))
+        .where(F.col("cooks_distance") > factor / moments.count)
+    )
+
+
+def _residual_variance(moments: Moments) -> float:
+    freedom = moments.count - moments.width - 1
+    if freedom <= 0:
+        raise ValueError(f"the residual variance needs more than {moments.width + 1} rows")
+    return 2 * moments.loss(optimum(moments)) * moments.count / freedom
+
+
 def _inverse_covariance(moments: Moments) -> np.ndarray:
     if not has_unique_optimum(moments):
         raise ValueError("the least-squares optimum is not unique")

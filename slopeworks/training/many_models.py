@@ -101,7 +101,7 @@ def fit_requested_runs(examples: Examples, requests: DataFrame) -> DataFrame:
 
 
 def store_runs(runs: DataFrame, folder: Folder) -> DataFrame:
-    """Store requested runs by ``outcome``, warn of the refused ones, and return the trained ones."""
+    """Store requested runs by ``outcome``, warn of refused ones, and return the trained ones."""
     tally = Observation()
     counted = runs.observe(tally, F.expr("count_if(outcome = 'refused') AS refused"))
     stored = folder.publish(counted, "outcome")
@@ -114,7 +114,8 @@ def load_run(folder: Folder, setting_id: int) -> LinearModel:
     """The model that :func:`store_runs` stored for a setting, ready for scoring."""
     run = folder.read(_RUN_COLUMNS).where(F.col("setting_id") == setting_id).first()
     if run is None or run.outcome != "trained":
-        raise ValueError(f"setting {setting_id} has no model: {run.reason if run else 'unknown id'}")
+        reason = run.reason if run else "unknown id"
+        raise ValueError(f"setting {setting_id} has no model: {reason}")
     return LinearModel.of(run.weights, run.intercept)
 
 
@@ -181,7 +182,8 @@ class OneVsRest:
                 [np.concatenate(winners), np.concatenate(highest)], ["predicted_label", "score"]
             )
 
-        return examples.rows.withColumn("best", best_class("features")).select("*", "best.*").drop("best")
+        classified = examples.rows.withColumn("best", best_class("features"))
+        return classified.select(*examples.rows.columns, "best.*")
 
 
 def _against_rest(members: Moments, everything: Moments) -> Moments:

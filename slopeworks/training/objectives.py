@@ -30,6 +30,7 @@ from slopeworks.operators import moments
 from slopeworks.operators.blocks import packed
 from slopeworks.operators.examples import Examples, NoExamplesError
 from slopeworks.operators.scoring import require_same_width, scored
+from slopeworks.session import cached
 
 LOSS_INDEX = -2
 COUNT_INDEX = -3
@@ -84,19 +85,6 @@ def _by_passes(
     return _over_blocks(examples, keep) if loss is SQUARED else _over_entries(examples, loss, keep)
 
 
-@contextmanager
-def cached(rows: DataFrame, keep: bool = True) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. A lost executor's share is simply computed again."""
-    if not keep or rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _over_blocks(examples: Examples, keep: bool) -> Iterator[Objective]:
     with packed(examples, keep) as blocks:
@@ -108,10 +96,8 @@ def _over_columns(
     examples: Examples, loss: Loss, prediction: Prediction | None, keep: bool
 ) -> Iterator[Objective]:
     width = examples.width
-    names = [f"x{i}" for i in range(width)]
-    flat = examples.rows.selectExpr(
-        "label", *(f"get(features, {i}) AS {name}" for i, name in enumerate(names))
-    )
+    names = [f"get(features, {i})" for i in range(width)]
+    flat = examples.rows.selectExpr("label", "features")
     if prediction is None:
         products = " + ".join(f"{name} * get(model, {i})" for i, name in enumerate(names))
         predicted = F.expr(f"{products} + get(model, {width})")

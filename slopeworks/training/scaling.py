@@ -15,7 +15,7 @@ from slopeworks.training.settings import Settings
 
 @dataclass(frozen=True, eq=False)
 class Standardizer:
-    """The map ``z = (x - center) * scale`` to mean 0 and deviation 1; a constant feature gives 0."""
+    """The map ``z = (x - center) * scale`` to mean 0 and deviation 1; a constant gives 0."""
 
     center: np.ndarray
     scale: np.ndarray
@@ -35,7 +35,7 @@ class Standardizer:
 
 
 def fit_on_standard_scale(examples: Examples, settings: Settings) -> LinearModel:
-    """A regression trained on standardized features and returned in original units, from one scan."""
+    """A regression trained on standardized features, in original units and from one scan."""
     moments = moments_of(examples)
     units = Standardizer.of(moments)
     return units.restore(fit_moments(units.apply(moments), settings).model)

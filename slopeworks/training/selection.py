@@ -77,7 +77,7 @@ def walk_forward(examples: Examples, period: Column, settings: Settings) -> dict
 def learning_curve(
     examples: Examples, column: str, cuts: Sequence[int], settings: Settings
 ) -> dict[int, Trial]:
-    """For each cut with rows up to it, a model from those rows, tested on the rows above all cuts."""
+    """For each cut with rows up to it, a model from those, tested on the rows above all cuts."""
     cuts = sorted(cuts)
     parts = moments_by(examples, F.expr(" + ".join(f"int({column} > {cut})" for cut in cuts)))
     curve = {}
@@ -100,6 +100,17 @@ def feature_subsets(
                 yield subset, float(narrowed.loss(best)), float(test.select(subset).loss(best))
 
 
+def drop_each_feature(
+    examples: Examples, is_test: Column, settings: Settings
+) -> tuple[Trial, list[Trial]]:
+    """A trial with all features, and for each feature one that is trained without it."""
+    train, test = split_moments(examples, is_test)
+    features = range(examples.width)
+    rests = ([other for other in features if other != dropped] for dropped in features)
+    without = [Trial.run(train.select(rest), test.select(rest), settings) for rest in rests]
+    return Trial.run(train, test, settings), without
+
+
 def regularization_path(
     examples: Examples, settings: Settings, reg_constants: Iterable[float]
 ) -> Iterator[tuple[float, LinearModel]]:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from slopeworks.functions.arrow import sparse_entries, sum_by
+from slopeworks.functions.arrow import sum_by, with_intercept
 from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators.examples import Examples, NoExamplesError
 from slopeworks.operators.moments import moments_by
@@ -83,38 +83,47 @@ def fit_in_one_pass(examples: Examples, row_id: str, shards: int, seed: int = 0)
 
 
 def _train_shard(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """One shard's model, with the intercept as a last feature that is 1 in every row."""
-    weights, energy, seen = np.zeros(width + 1), np.zeros(width + 1), 0
+    learner = _ShardLearner(width + 1)
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        rows, slots, values = sparse_entries(batch["features"])
-        each_row = np.arange(len(labels))
-        starts = np.searchsorted(rows, each_row)
-        rows = np.insert(rows, starts, each_row)
-        slots, values = np.insert(slots, starts, width), np.insert(values, starts, 1.0)
-        if seen == 0:
-            weights[-1] = labels[:_MIN_BATCH].mean()
-        first = 0
-        while first < len(labels):
-            last = min(first + min(max(seen // 100, _MIN_BATCH), _MAX_BATCH), len(labels))
-            part = slice(*np.searchsorted(rows, (first, last)))
-            _update(weights, energy, rows[part] - first, slots[part], values[part], labels[first:last])
-            seen, first = seen + last - first, last
-    used = np.flatnonzero(energy)
-    yield pa.record_batch({"slot": used, "weight": weights[used], "energy": energy[used]})
+        learner.learn(*with_intercept(batch["features"], width), batch["label"].to_numpy())
+    used = np.flatnonzero(learner.energy)
+    yield pa.record_batch(
+        {"slot": used, "weight": learner.weights[used], "energy": learner.energy[used]}
+    )
 
 
-def _update(weights, energy, rows, slots, values, labels) -> None:
-    """One mini-batch step, in place.
+class _ShardLearner:
+    """One shard's weights, the intercept last, and each one's energy: its sum of squared values."""
 
-    A feature's rate falls with its energy, the sum of its squared values so far, so rare features
-    still learn. Each row's residual is damped by how far the batch can move its score, so that
-    long rows and common features cannot overshoot.
-    """
-    np.add.at(energy, slots, values * values)
-    rates = _BASE_RATE / np.sqrt(_PRIOR_ENERGY + energy[slots])
-    _, feature = np.unique(slots, return_inverse=True)
-    sizes = np.abs(values)
-    reach = np.bincount(rows, rates * sizes * np.bincount(feature, sizes)[feature])
-    residuals = np.bincount(rows, weights[slots] * values) - labels
-    np.subtract.at(weights, slots, rates * values * (residuals / (1 + reach))[rows])
+    def __init__(self, slots: int):
+        self.weights, self.energy, self._batch_mass = np.zeros((3, slots))
+        self._seen = 0
+
+    def learn(self, offsets, slots, values, labels) -> None:
+        """Go through sparse rows in mini-batches that grow as the model settles."""
+        if self._seen == 0:
+            self.weights[-1] = labels[:_MIN_BATCH].mean()
+        first = 0
+        while first < len(labels):
+            last = min(first + min(max(self._seen // 100, _MIN_BATCH), _MAX_BATCH), len(labels))
+            entries = slice(offsets[first], offsets[last])
+            bounds = offsets[first : last + 1] - offsets[first]
+            self._update(bounds, slots[entries], values[entries], labels[first:last])
+            self._seen += last - first
+            first = last
+
+    def _update(self, offsets, slots, values, labels) -> None:
+        """One step. A feature's rate falls with its energy, so rare features still learn.
+
+        Each row's residual is damped by how far the whole mini-batch can move that row's score, so
+        that long rows and common features cannot overshoot.
+        """
+        sizes = np.abs(values)
+        np.add.at(self.energy, slots, values * values)
+        np.add.at(self._batch_mass, slots, sizes)
+        rates = _BASE_RATE / np.sqrt(_PRIOR_ENERGY + self.energy[slots])
+        reach = np.add.reduceat(rates * sizes * self._batch_mass[slots], offsets[:-1])
+        self._batch_mass[slots] = 0.0
+        residuals = np.add.reduceat(self.weights[slots] * values, offsets[:-1]) - labels
+        damped = np.repeat(residuals / (1 + reach), np.diff(offsets))
+        np.subtract.at(self.weights, slots, rates * values * damped)

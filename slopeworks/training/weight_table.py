@@ -27,7 +27,7 @@ from slopeworks.training.settings import Settings
 
 @dataclass(frozen=True)
 class WeightTable:
-    """A linear model as rows of ``feature_index`` and ``weight``, one per feature, and an intercept."""
+    """A linear model as a row of ``feature_index`` and ``weight`` per feature, and an intercept."""
 
     weights: DataFrame
     intercept: float
@@ -59,7 +59,9 @@ class WeightTable:
         )
         return WeightTable(checkpointed(weights), self.intercept - rate * gradient.intercept)
 
-    def scored(self, examples: Examples, row_id: str, hot: Sequence[int] | None = None) -> DataFrame:
+    def scored(
+        self, examples: Examples, row_id: str, hot: Sequence[int] | None = None
+    ) -> DataFrame:
         """Sparse examples, each with its own ``row_id``, and their ``score``.
 
         Common features are salted in the join; ``hot`` names them if they are known already.

@@ -60,7 +60,8 @@ def sentence(random):
 
 
 def ad_csv_lines(random):
-    good = [",".join(map(str, (f'"{i % 200 + 1}"', *spend_and_outcome(random)))) for i in range(400)]
+    fields = [(f'"{i % 200 + 1}"', *spend_and_outcome(random)) for i in range(400)]
+    good = [",".join(map(str, line)) for line in fields]
     odd = [f"{text},1,2,3,4" for text in ODD_IDS] + [f"9,1,{text},3,4" for text in ODD_DECIMALS]
     odd += [f"9,1,2,3,{text}" for text in ODD_DECIMALS]
     odd += ["", ",,,,", "1,2,3,4", "1,2,3,4,5,", "x,y,3,4,5", "1," * 5000]
@@ -114,7 +115,8 @@ def dense_examples(random):
 
 def odd_sparse_vectors(size):
     return [
-        *(None, (None, [], []), (size, None, []), (size, [], None), (size, [], []), (size + 1, [], [])),
+        *(None, (None, [], []), (size, None, []), (size, [], None)),
+        *((size, [], []), (size + 1, [], [])),
         *((size, [3, 0, 3], [1.0, 0.0, -0.5]), (size, [size - 1], [1.0]), (size, [1, 2], [1.0])),
         *((size, [1, index], [1.0, 1.0]) for index in (None, -1, -2, size)),
         *((size, [1, 2], [1.0, bad]) for bad in BAD_NUMBERS),
@@ -206,7 +208,8 @@ def stream_lines(random):
     delays = (hour / 2, hour / 9, 0 * hour, hour, hour + tick, -tick, 40 * hour)
     rows = []
     for i, line in enumerate([*(sentence(random) for _ in range(600)), *ODD_LINES]):
-        received_at = moment(random) if i % 50 else (SKIPPED_HOUR, datetime(2025, 3, 7))[i % 100 // 50]
+        edge = SKIPPED_HOUR if i % 100 == 0 else datetime(2025, 3, 7)
+        received_at = moment(random) if i % 50 else edge
         sent_at = received_at - delays[i % 7] if i % 40 != 39 else None
         rows.append((i, 0 if i % 3 == 0 else i % 13, sent_at, received_at, line))
     rows += [(*row[:3], row[3] + 500 * hour, row[4]) for row in rows[:20]]

@@ -37,7 +37,7 @@ def awkward_tables(tmp_path_factory):
 
 @pytest.fixture(params=["sf0.01", "awkward"])
 def tables(request, data_root, awkward_tables):
-    """A folder with all input tables: the usual ones, and small ones full of odd and repeated rows."""
+    """A folder with all input tables: the usual ones, or small ones full of odd rows and copies."""
     return awkward_tables if request.param == "awkward" else data_root / request.param
 
 

@@ -60,7 +60,8 @@ def test_word_count_takes_files_or_literal_lines(run, tmp_path):
     (tmp_path / "text").write_text("--Rain, rain\n\ngo\n")
     from_file = run("word-count", tmp_path / "text")
     from_lines = run("word-count", "--line=--Rain, rain", "--line=", "--line=go")
-    assert sorted(from_file[1:]) == sorted(from_lines[1:]) == [["", "2"], ["go", "1"], ["rain", "2"]]
+    expected = [["", "2"], ["go", "1"], ["rain", "2"]]
+    assert sorted(from_file[1:]) == sorted(from_lines[1:]) == expected
 
 
 @pytest.mark.parametrize(
@@ -72,7 +73,8 @@ def test_stream_word_count_prints_updates_and_resumes(run, tmp_path, folder, opt
     inbox.mkdir()
     for name, text in (("first", "a b a"), ("second", "A, a")):
         (inbox / name).write_text(text)
-        found = run("stream-word-count", "--folder", inbox, "--state", folder.path, "--once", *options)
+        folders = ("--folder", inbox, "--state", folder.path)
+        found = run("stream-word-count", *folders, "--once", *options)
     assert found == printed
 
 

@@ -62,7 +62,7 @@ def plane(spark):
     ],
 )
 def test_worked_examples(plane, changes, steps, weights, intercept, loss):
-    settings = Settings(**{"step_size": 0.5, "schedule": "constant", **changes}, max_iterations=steps)
+    settings = Settings(step_size=0.5, max_iterations=steps, **{"schedule": "constant"} | changes)
     done = fit_moments(plane, settings)
     assert_model(done.model, weights, intercept, 1e-6)
     assert done.loss == pytest.approx(loss, abs=1e-6)

@@ -1,25 +1,32 @@
-"""With nothing to read, a job returns no rows if it can do without, and says what it lacks if not."""
+"""With nothing to read, a job returns no rows if it can do without, or says what it lacks."""
 
 import pytest
 
 from slopeworks.cli import JOBS
 from slopeworks.operators.examples import NoExamplesError
-from slopeworks.plans import evaluation, texts
+from slopeworks.plans import advertising, evaluation, texts
 from slopeworks.sources.tables import SCHEMAS
 from tests.support import rows_of, write_rows
 
-NEED_EXAMPLES = {name for name in JOBS if name.startswith(("fit_", "mean_"))} - {"fit_per_advertiser"} | {
+FITS = {name for name in JOBS if name.startswith("fit_")} - {"fit_per_advertiser"}
+NEED_EXAMPLES = FITS | {
     "ad_channel_selection",
+    "ad_influential_reports",
     "ad_least_squares",
     "ad_regression_job",
     "classifier_holdout_metrics",
     "cross_validate_l2",
     "feature_correlations",
+    "feature_importance",
     "grid_search_holdout",
     "l1_regularization_path",
+    "mean_gradient",
+    "mean_gradient_sparse",
+    "mean_loss",
     "retrain_and_promote",
     "step_size_sweep",
 }
+RETURN_NULLS = {"holdout_loss", "sampled_gradient"}
 
 
 @pytest.fixture(scope="module")
@@ -40,11 +47,15 @@ def test_job_fails_for_lack_of_examples(spark, empty_tables, name):
         JOBS[name](spark, empty_tables)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - NEED_EXAMPLES - {"sampled_gradient"}))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - NEED_EXAMPLES - RETURN_NULLS))
 def test_job_returns_no_rows(spark, empty_tables, name):
     assert JOBS[name](spark, empty_tables).collect() == []
 
 
+def test_no_test_rows_have_no_loss(spark, empty_tables):
+    assert advertising.holdout_loss(spark, empty_tables).first()[:2] == (0, None)
+
+
 def test_an_empty_sample_has_no_gradient(spark, empty_tables):
     found = rows_of(evaluation.sampled_gradient(spark, empty_tables))
     assert found == [(index, 0, None) for index in range(-1, 20)]

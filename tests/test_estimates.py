@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slopeworks import Examples
 from slopeworks.operators.text_vectors import hashed_vectors
 from slopeworks.operators.words import vocabulary_growth
-from slopeworks.plans import evaluation, fitting, shared_sql, streams, streams_sql, texts, tuning
+from slopeworks.plans import evaluation, fitting, shared_sql, streams, texts, tuning
 from slopeworks.sources.tables import small_table
 from slopeworks.training.stochastic import fit_in_one_pass, fit_on_minibatches
 from tests.support import (
@@ -96,7 +96,8 @@ def test_residual_quantiles_are_errors_of_nearly_the_right_rank(spark, tables):
 def test_stable_step_size_matches_long_power_iteration(spark, tables):
     _, z, _, _ = scored_rows(tables)
     statement = "FROM entries UNION ALL SELECT id, 65536, 1e0 FROM examples"
-    ids, slots, values = map(np.array, run_sql(shared_sql.query(shared_sql.SPARSE, statement), tables))
+    entries = run_sql(shared_sql.query(shared_sql.SPARSE, statement), tables)
+    ids, slots, values = map(np.array, entries)
     rows = np.unique(ids, return_inverse=True)[1]
     vector = np.ones(65537)
     for _ in range(300):
@@ -161,11 +162,12 @@ def test_daily_vocabulary_estimates(spark, tables):
 
 
 def test_large_vocabulary_estimates_ignore_repeats_order_and_case(spark):
-    lines = spark.range(0, 200_000, 1, 1).selectExpr("id % 2 AS day", "concat('w', id % 150001) AS line")
+    lines = spark.range(0, 200_000, 1, 1).selectExpr("id % 2 AS day", "'w' || id % 150001 AS line")
     found = rows_of(vocabulary_growth(lines, "day"))
     np.testing.assert_allclose([row[2:] for row in found], [[1e5, 1e5], [1e5, 150001]], rtol=0.03)
     twice = lines.union(lines.selectExpr("day", "upper(line)")).repartition(5)
-    assert [row[2:] for row in rows_of(vocabulary_growth(twice, "day"))] == [row[2:] for row in found]
+    again = rows_of(vocabulary_growth(twice, "day"))
+    assert [row[2:] for row in again] == [row[2:] for row in found]
 
 
 def test_sender_totals(spark, tables):
@@ -187,11 +189,27 @@ def test_heavy_words(spark, tables):
         assert abs(estimate - counts[word]) <= total / 2000 <= counts[word]
 
 
-def test_served_scores_come_from_ever_newer_models(spark, tables):
-    served = streams.stream_train_and_serve(spark, str(tables))
-    ids = pq.read_table(tables / "dense_examples.parquet")["example_id"].to_pylist()
-    assert [row[0] for row in rows_of(served)] == sorted(ids)
-    by_step = rows_of(served.groupBy("model_step").agg(F.median("loss"), F.max(F.abs("score"))))
-    days = run_sql(streams_sql.WEIGHTS_BY_DAY, tables).num_rows // 21
-    assert len(by_step) == 3 and by_step[0][::2] == (0, 0.0) and by_step[-1][0] < days
-    assert all(largest_score > 0 for _, _, largest_score in by_step[1:])
+def test_served_scores_come_from_models_that_have_not_seen_the_example(spark, tables):
+    served = streams.stream_train_and_serve(spark, str(tables)).collect()
+    examples = pq.read_table(tables / "dense_examples.parquet").to_pylist()
+    assert sorted(row.example_id for row in served) == sorted(row["example_id"] for row in examples)
+
+    arrival = {row["example_id"]: row["arrived_at"] for row in examples}
+    usable = run_sql(shared_sql.query(shared_sql.DENSE, "FROM dense"), tables).to_pylist()
+    vectors = {row["example_id"]: np.array([*row["x"], 1.0]) for row in usable}
+    steps = {row.model_step for row in served} - {None}
+    assert len(steps) == 3
+    for step in steps:
+        rows = [row for row in served if row.model_step == step]
+        start = min(arrival[row.example_id] for row in rows)
+        days, weights = defaultdict(list), np.zeros(21)
+        for row in usable:
+            if row["arrived_at"] < start:
+                days[row["arrived_at"].date()].append([*row["x"], 1.0, row["y"]])
+        for t, day in enumerate(sorted(days), 1):
+            z, y = np.array(days[day])[:, :-1], np.array(days[day])[:, -1]
+            weights = weights - 0.4 / math.sqrt(t) * (z @ weights - y) @ z / len(y)
+        assert step == len(days)
+        for row in rows:
+            if row.example_id in vectors:
+                assert row.score == pytest.approx(vectors[row.example_id] @ weights)

@@ -10,22 +10,33 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from slopeworks.functions.losses import EXPONENTIAL
 from slopeworks.sources.tables import small_table
 from slopeworks.training.estimator import GradientDescent, GradientDescentModel
-from tests.support import DENSE, NAN, assert_model, brute_force_descent, dense_examples, noisy_plane, rows_of
+from tests.support import (
+    DENSE,
+    NAN,
+    assert_model,
+    brute_force_descent,
+    dense_examples,
+    noisy_plane,
+    rows_of,
+)
 
 
 def test_fits_dense_and_sparse_ml_vectors_and_survives_saving(spark, tmp_path):
     x, y = noisy_plane(40, 6, density=0.4)
     names = [f"x{i}" for i in range(6)]
-    rows = small_table(spark, np.column_stack([x, y]), " double, ".join(names) + " double, y double")
+    schema = ", ".join(f"{name} double" for name in [*names, "y"])
+    rows = small_table(spark, np.column_stack([x, y]), schema)
     trainer = GradientDescent(labelCol="y", stepSize=0.3, maxIter=500, tol=0.01)
-    fitted = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trainer]).fit(rows)
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    fitted = Pipeline(stages=[assembler, trainer]).fit(rows)
     fitted.save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
 
     weights, intercept, steps = brute_force_descent(x, y, 0.3, 500, threshold=0.01)
     model = loaded.stages[-1]
     assert_model(model.linear_model, weights, intercept)
-    assert (model.getOrDefault("iterations"), model.getOrDefault("stopReason")) == (steps, "converged")
+    assert model.getOrDefault("iterations") == steps
+    assert model.getOrDefault("stopReason") == "converged"
     found = rows_of(loaded.transform(rows).select("y", "prediction"))
     np.testing.assert_allclose(found, sorted(zip(y, x @ weights + intercept)))
 
@@ -53,7 +64,8 @@ def test_bad_rows_fail_or_are_skipped_as_asked(spark):
 def test_model_can_leave_out_the_intercept_and_apply_a_link(spark):
     table = small_table(spark, [(1, None, [2.0, 1.0]), (2, None, None)], DENSE)
     model = GradientDescentModel(weights=[1, -2], intercept=5, useIntercept=False, link=EXPONENTIAL)
-    assert rows_of(model.transform(table).select("example_id", "prediction")) == [(1, 1.0), (2, None)]
+    predictions = model.transform(table).select("example_id", "prediction")
+    assert rows_of(predictions) == [(1, 1.0), (2, None)]
 
 
 def test_unknown_names_are_refused(spark):

@@ -33,6 +33,10 @@ STATEMENTS = {
     advertising.fit_per_advertiser: advertising_sql.MODEL_PER_ADVERTISER,
     advertising.step_size_sweep: advertising_sql.LOSS_BY_STEP_SIZE,
     advertising.fit_custom_prediction: advertising_sql.POISSON_WEIGHTS,
+    advertising.parse_quoted_id: advertising_sql.MARKET_SPELLINGS,
+    advertising.holdout_loss: advertising_sql.LOSS_PER_TEST_MARKET,
+    advertising.ad_influential_reports: advertising_sql.INFLUENTIAL_REPORTS,
+    advertising.fit_estimator: advertising_sql.TEST_MARKET_PREDICTIONS,
     preparation.validate_examples: preparation_sql.VERDICT_COUNTS,
     preparation.densify_vectors: preparation_sql.DENSIFIED_ENTRIES,
     preparation.feature_summary: preparation_sql.FEATURE_SUMMARY,
@@ -64,6 +68,7 @@ STATEMENTS = {
     fitting.fit_hinge_loss: fitting_sql.HINGE_WEIGHTS,
     fitting.fit_huber_loss: fitting_sql.HUBER_WEIGHTS,
     fitting.fit_one_vs_rest: fitting_sql.BEST_CLASS_PER_VECTOR,
+    fitting.fit_sparse_logistic: fitting_sql.SPARSE_LOGISTIC_WEIGHTS,
     tuning.grid_search_holdout: tuning_sql.RANKED_GRID,
     tuning.cross_validate_l2: tuning_sql.LOSS_BY_FOLD,
     tuning.walk_forward_backtest: tuning_sql.NEXT_DAY_LOSS,
@@ -71,6 +76,8 @@ STATEMENTS = {
     tuning.fit_loss_history: tuning_sql.LOSS_HISTORY,
     tuning.retrain_and_promote: tuning_sql.PROMOTION,
     tuning.classifier_holdout_metrics: tuning_sql.CLASSIFIER_METRICS,
+    tuning.weight_drift_by_day: tuning_sql.WEIGHTS_PER_DAY,
+    tuning.feature_importance: tuning_sql.LOSS_WITHOUT_EACH_FEATURE,
     texts.word_count_job: texts_sql.WORD_COUNTS_WITH_EMPTY,
     texts.tokenize_lines: texts_sql.WORD_POSITIONS,
     texts.word_count_merge: texts_sql.WORD_COUNTS_WITH_DAYS,
@@ -79,6 +86,7 @@ STATEMENTS = {
     texts.word_share_shift: texts_sql.WORD_SHARE_RATIOS,
     texts.word_count_vectors: texts_sql.WORD_COUNT_VECTORS,
     texts.fit_text_regression: texts_sql.WEIGHT_PER_WORD,
+    texts.tokenize_keep_empty: texts_sql.WORD_POSITIONS_WITH_EMPTY,
     streams.stream_word_count_job: streams_sql.WORD_TOTALS,
     streams.stream_running_count: streams_sql.RUNNING_COUNTS,
     streams.stream_word_count_restart: streams_sql.TOTALS_AT_STOP_AND_END,

@@ -7,10 +7,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from slopeworks import Examples, Settings
+from slopeworks import Settings
 from slopeworks.operators import moments
 from slopeworks.operators.examples import NoExamplesError, is_held_out
-from slopeworks.operators.moments import Moments, moments_by, moments_of, moments_table
+from slopeworks.operators.moments import Moments, moments_by, moments_table
 from slopeworks.operators.profiles import correlate_features, curvature
 from slopeworks.sources.models import MODEL_SCHEMA, ModelStore, newest_model
 from slopeworks.sources.tables import SCHEMAS, small_table
@@ -145,7 +145,8 @@ def test_learning_curve_skips_empty_cuts_and_needs_no_test_rows(spark):
 
 def test_promotion_adds_one_model_however_often_it_runs(spark, folder):
     x, y = noisy_plane(40, 2)
-    examples, is_test, store = dense_examples(spark, x, y), is_held_out("example_id"), ModelStore(folder)
+    examples, is_test = dense_examples(spark, x, y), is_held_out("example_id")
+    store = ModelStore(folder)
     models = small_table(spark, [(1, None, [0.0, 0.0], 0.0), (5, None, None, 0.0)], MODEL_SCHEMA)
 
     worse = selection.retrain(examples, is_test, Settings(step_size=50), models, store)

@@ -17,7 +17,15 @@ from slopeworks.operators.scoring import predict
 from slopeworks.operators.text_vectors import build_vocabulary, vocabulary_vectors
 from slopeworks.plans import streams, streams_sql, texts, texts_sql
 from slopeworks.sources.tables import small_table
-from tests.support import DENSE, NAN, assert_same_table, dense_examples, noisy_plane, rows_of, run_sql
+from tests.support import (
+    DENSE,
+    NAN,
+    assert_same_table,
+    dense_examples,
+    noisy_plane,
+    rows_of,
+    run_sql,
+)
 
 SCORED = "id bigint, score double, label double"
 
@@ -78,7 +86,8 @@ def test_a_hot_key_is_spread_over_tasks_when_the_table_is_too_large_to_broadcast
 ):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    facts = spark.range(0, 6000, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 50, 1)) AS key")
+    key = "if(id % 3 = 0, 0, nullif(id % 50, 1)) AS key"
+    facts = spark.range(0, 6000, 1, 1).selectExpr("id", key)
     table = spark.range(40).selectExpr("id AS key", "id * 2 AS found").hint("merge")
     joined = joins.lookup(facts, table, "key", spread_by="id")
     assert rows_of(joined) == rows_of(facts.join(table, "key", "left"))

@@ -14,9 +14,10 @@ from slopeworks.sources.tables import SCHEMAS, small_table
 from tests.support import rows_of
 
 
-def test_a_failed_write_leaves_nothing_and_a_finished_one_is_never_replaced(spark, folder, tmp_path):
+def test_a_failed_write_leaves_nothing_and_a_finished_one_stays(spark, folder, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
-        folder.publish(spark.range(0, 4, 1, 1).selectExpr("if(id < 3, id, raise_error('made-up failure')) AS id"))
+        failing = "if(id < 3, id, raise_error('made-up failure')) AS id"
+        folder.publish(spark.range(0, 4, 1, 1).selectExpr(failing))
     assert list(tmp_path.iterdir()) == []
     folder.publish(spark.range(2))
     with pytest.raises(FileExistsError):
@@ -44,7 +45,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_daily_counts_take_each_load_once_and_in_any_order(spark, folder):
     days = [date(2025, 3, day) for day in range(1, 7)]
-    lines = small_table(spark, [(day, f"a a d{day.day % 2}") for day in days], "day date, line string")
+    rows = [(day, f"a a d{day.day % 2}") for day in days]
+    lines = small_table(spark, rows, "day date, line string")
     assert daily_count_table(folder).read().count() == 0
 
     merge_daily_counts(daily_count_table(folder), lines.where("day = '2025-03-04'"), "day")
@@ -63,7 +65,8 @@ def test_daily_counts_take_each_load_once_and_in_any_order(spark, folder):
 
 
 def test_loads_that_stop_halfway_are_completed_by_a_retry(spark, folder, monkeypatch):
-    lines = small_table(spark, [(date(2025, 3, day), "a") for day in range(1, 7)], "day date, line string")
+    rows = [(date(2025, 3, day), "a") for day in range(1, 7)]
+    lines = small_table(spark, rows, "day date, line string")
     interrupted = daily_count_table(folder)
 
     def lose_connection():
@@ -118,7 +121,7 @@ def test_training_and_test_sets_lie_in_separate_folders(spark, folder):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    files = {"long.csv": ["", *(f"line {i}" * (i % 4) for i in range(300))], "short.csv": ["a", "b"]}
+    files = {"long": ["", *(f"line {i}" * (i % 4) for i in range(300))], "short": ["a", "b"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
@@ -127,5 +130,5 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
-        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)
     ]

@@ -134,8 +134,14 @@ def test_hourly_counts_keep_lines_at_the_limit_and_set_the_others_aside(folder,
         for batch in (
             [line("a")],
             [line("b", sent_at=now, received_at=now)],
-            [line("x", sent_at=None, received_at=now), line("y", sent_at=now + tick, received_at=now)],
-            [line(text, sent_at=now - HOUR - late, received_at=now) for text, late in (("a", 0 * tick), ("z", tick))],
+            [
+                line("x", sent_at=None, received_at=now),
+                line("y", sent_at=now + tick, received_at=now),
+            ],
+            [
+                line("a", sent_at=now - HOUR, received_at=now),
+                line("z", sent_at=now - HOUR - tick, received_at=now),
+            ],
         ):
             lines.add(*batch)
             for query in queries:
@@ -181,7 +187,8 @@ def test_csv_files_are_ingested_once(folder, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     # The broken lines are made up for the test.
-    for name, text in (("a.csv", 'h\n"150",1,2,3,4\n\n151,5,6,7,8\n'), ("b.csv", "h\n1,NA,2,3,4\n")):
+    files = {"a.csv": 'h\n"150",1,2,3,4\n\n151,5,6,7,8\n', "b.csv": "h\n1,NA,2,3,4\n"}
+    for name, text in files.items():
         (landing / name).write_text(text)
         job = AdCsvIngest(folder)
         drain(job.watch(str(landing)))
@@ -201,7 +208,8 @@ def test_scores_are_appended_once_from_the_model_that_was_live(spark, folder, ex
         [(3, 0, None, NOON + HOUR, None, [1.0]), (4, 0, NOON, NOON, None, [])],
     ):
         examples.add(*batch)
-        drain(LiveScores(folder).start(examples.stream(), small_table(spark, models, MODEL_SCHEMA), 1))
+        model_table = small_table(spark, models, MODEL_SCHEMA)
+        drain(LiveScores(folder).start(examples.stream(), model_table, 1))
         forget_last_commit(folder)
     expected = [(1, None, None), (2, 1, 1.0), (3, 3, 3.0), (4, 1, None)]
     assert rows_of(LiveScores(folder).scores()) == expected
@@ -209,7 +217,8 @@ def test_scores_are_appended_once_from_the_model_that_was_live(spark, folder, ex
 
 def test_a_late_row_revises_its_hour(folder, examples):
     job = LossMonitor(folder)
-    with running(job.start(Examples.usable(examples.stream(), 1), LinearModel.of([1.0]))) as (query,):
+    stream = Examples.usable(examples.stream(), 1)
+    with running(job.start(stream, LinearModel.of([1.0]))) as (query,):
         for observed_at, x in ((NOON, 2.0), (NOON + 999 * HOUR, 1.0), (NOON + HOUR / 2, -4.0)):
             examples.add((0, 0, observed_at, NOON + 999 * HOUR, 0.0, [x]))
             query.processAllAvailable()
@@ -233,7 +242,7 @@ def test_online_steps_follow_days_however_batches_are_cut(folder, examples):
         expected.append((t, 10, pytest.approx(np.mean(r * r) / 2), pytest.approx(b)))
     history = trainer.history().select("step", "batch_rows", "loss_before", "intercept")
     assert rows_of(history) == expected
-    assert_model(trainer.published(2)[1], w, b)
+    assert_model(trainer.published()[1], w, b)
 
     examples.add(rows[0])
     with pytest.raises(Exception, match="came after the step"):
@@ -243,7 +252,7 @@ def test_online_steps_follow_days_however_batches_are_cut(folder, examples):
 def test_a_running_scorer_picks_up_each_published_model(spark, folder, examples, tmp_path):
     requests = Inbox(spark, tmp_path / "requests", "dense_examples")
     trainer = OnlineTrainer(folder / "trainer", Settings(step_size=0.25, schedule="constant"))
-    scorer = NewestModelScores(folder / "scorer", trainer, 1)
+    scorer = NewestModelScores(folder / "scorer", trainer)
     with (
         running(trainer.start(Examples.usable(examples.stream(), 1))) as (training,),
         running(scorer.start(requests.stream())) as (scoring,),
@@ -254,7 +263,7 @@ def test_a_running_scorer_picks_up_each_published_model(spark, folder, examples,
             scoring.processAllAvailable()
             examples.add(row)
             training.processAllAvailable()
-    assert rows_of(scorer.scores()) == [(0, 0, 0.0, 8.0), (1, 1, 2.0, 2.0), (2, 2, 3.0, 0.5)]
+    assert rows_of(scorer.scores()) == [(0, None, None, None), (1, 1, 2.0, 2.0), (2, 2, 3.0, 0.5)]
 
 
 def test_a_socket_stream_is_declared_without_connecting(spark):
