@@ -29,6 +29,11 @@ class LinearModel:
     def zeros(cls, width: int) -> LinearModel:
         return cls(np.zeros(width), 0.0)
 
+    @classmethod
+    def mean_of(cls, models: Sequence[LinearModel]) -> LinearModel:
+        weights = np.mean([model.weights for model in models], axis=0)
+        return cls.of(weights, np.mean([model.intercept for model in models]))
+
     @property
     def width(self) -> int:
         return self.weights.shape[-1]
@@ -37,8 +42,9 @@ class LinearModel:
         return LinearModel(self.weights, 0.0)
 
     def terms(self) -> list[tuple[int, float]]:
-        """``(feature_index, weight)`` pairs, the intercept first."""
-        return list(enumerate([float(self.intercept), *self.weights.tolist()], INTERCEPT_INDEX))
+        """``(feature_index, weight)`` pairs, the intercept first. A zero is never negative."""
+        values = np.append(self.intercept, self.weights) + 0.0
+        return list(enumerate(values.tolist(), INTERCEPT_INDEX))
 
     def moved(
         self,

@@ -100,7 +100,7 @@ class AdCsvTable:
             draft.write_parts(routed, by="part")
             written = draft.read(self._place)
             marks = written.groupBy("file_id").agg(F.expr("max(line_no) AS line_no"))
-            marks.write.parquet((draft / "_files" / "marks").path)
+            (draft / "_files" / "marks").write(marks)
 
     def rows(self) -> DataFrame:
         return self._part("rows").select("file_id", "line_no", *FIELDS)

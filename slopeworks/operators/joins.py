@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopeworks.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
@@ -42,7 +44,3 @@ def salted_lookup(
     copies = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     salted = facts.withColumn("salt", salt)
     return salted.join(table.withColumn("salt", copies), [key, "salt"], "left").drop("salt")
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

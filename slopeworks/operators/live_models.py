@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slopeworks.functions.clock import epoch_micros
 from slopeworks.functions.vectors import dot_sql, is_sound
 from slopeworks.operators import joins
+from slopeworks.session import shuffle_partitions
 from slopeworks.sources.models import sound_models
 
 TIME_BUCKETS = 64
@@ -54,7 +55,7 @@ def score_with_live_model(
     if sum(p.models for p in picks) * 8 * (width + 8) <= joins.BROADCAST_BYTES:
         spans = F.broadcast(spans)
     else:
-        salts = joins.shuffle_partitions(rows)
+        salts = shuffle_partitions(rows)
         spans = spans.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
         is_live += f" AND salt = pmod(hash({spread_by}), {salts})"
     score = F.expr(f"{dot_sql('features', 'weights', width)} + intercept")

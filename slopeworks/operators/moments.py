@@ -6,7 +6,7 @@ So a thousand steps, a grid of settings or all folds of a cross-validation cost
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import add
@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from slopeworks.functions.arrow import from_matrix, to_matrix
 from slopeworks.model import LinearModel
@@ -27,7 +29,9 @@ MAX_WIDTH = 512
 MAX_SQL_WIDTH = 5
 """Up to here one SQL aggregate per pair of features is fastest; beyond, a matrix product is."""
 
-MERGE_FAN_IN = 32
+MERGE_SHARDS = 32
+"""How many tasks share the merging of one key's partial results."""
+
 TASK_BYTES = 32 << 20
 COLLECT_BYTES = 256 << 20
 
@@ -152,6 +156,9 @@ class Moments:
         return float(np.linalg.eigvalsh(second)[-1])
 
 
+_Groups = Iterator[tuple[Any, Moments]]
+
+
 def pooled(parts: Iterable[Moments]) -> Moments:
     """The moments of several sets of rows together."""
     return reduce(add, parts)
@@ -176,7 +183,8 @@ def split_moments(examples: Examples, is_test: Column) -> tuple[Moments, Moments
 def moments_by(examples: Examples, key: Column) -> dict[Any, Moments]:
     """The moments for each value of a key with few values, such as a fold or a day.
 
-    The size of the result is checked. Keys that grow with the data need :func:`moments_table`.
+    A key that is an array puts its row into each of the groups that it lists. The size of the
+    result is checked; keys that grow with the data need :func:`moments_table`.
     """
     most = COLLECT_BYTES // _bytes_per_group(examples.width)
     rows = _partly_merged(examples, key).take(most + 1)
@@ -198,7 +206,8 @@ def moments_table(examples: Examples, key: Column) -> DataFrame:
     partial = _partly_merged(examples, key)
     if _suits_sql(examples):
         return partial
-    return _merged(partial.repartition("key").sortWithinPartitions("key"), examples.width)
+    together = partial.repartition("key").sortWithinPartitions("key")
+    return _reduced_in_tasks(together, examples.width, _groups_of_moments)
 
 
 def _suits_sql(examples: Examples) -> bool:
@@ -216,39 +225,62 @@ def _partly_merged(examples: Examples, key: Column) -> DataFrame:
         raise ValueError(f"moments are for at most {MAX_WIDTH} features, not {width}")
     keyed = examples.rows.select(key.alias("key"), "features", "label")
     if _suits_sql(examples):
-        values = [f"get(features, {i})" for i in range(width)] + ["label"]
-        means = ", ".join(f"avg({value})" for value in values)
-        pairs = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in values for b in values)
-        return keyed.groupBy("key").agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"array({means}) AS mean"),
-            F.expr(f"array({pairs}) AS covariance"),
-        )
-    per_task = keyed.mapInArrow(
-        lambda batches: _reduce(batches, width, _groups_of_examples),
-        f"key {keyed.schema['key'].dataType.simpleString()}, {_COLUMNS}",
+        return _aggregated_in_sql(keyed, width)
+    per_task = _reduced_in_tasks(keyed, width, _groups_of_examples)
+    sharded = per_task.repartition("key", F.expr(f"spark_partition_id() % {MERGE_SHARDS}"))
+    return _reduced_in_tasks(sharded, width, _groups_of_moments)
+
+
+def _aggregated_in_sql(keyed: DataFrame, width: int) -> DataFrame:
+    if isinstance(keyed.schema["key"].dataType, ArrayType):
+        keyed = keyed.withColumn("key", F.explode("key"))
+    values = [f"get(features, {i})" for i in range(width)] + ["label"]
+    means = ", ".join(f"avg({value})" for value in values)
+    # Both halves of the matrix are spelled alike, so that Spark computes each pair once.
+    pairs = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in values for b in values)
+    return keyed.groupBy("key").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"array({means}) AS mean"),
+        F.expr(f"array({pairs}) AS covariance"),
     )
-    shard = F.expr(f"spark_partition_id() % {MERGE_FAN_IN}")
-    return _merged(per_task.repartition("key", shard), width)
 
 
-def _merged(partial: DataFrame, width: int) -> DataFrame:
-    return partial.mapInArrow(
-        lambda batches: _reduce(batches, width, _groups_of_moments), partial.schema
-    )
+def _reduced_in_tasks(
+    keyed: DataFrame, width: int, groups_of: Callable[[pa.RecordBatch, int], _Groups]
+) -> DataFrame:
+    """Each task's groups, merged by key in bounded memory. Input sorted by key is merged fully."""
+    key_type = keyed.schema["key"].dataType
+    if isinstance(key_type, ArrayType):
+        key_type = key_type.elementType
+    arrow_key, most = to_arrow_type(key_type), max(1, TASK_BYTES // _bytes_per_group(width))
 
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[Any, Moments] = {}
+        for batch in batches:
+            for key, moments in groups_of(batch, width):
+                if len(groups) >= most and key not in groups:
+                    yield _to_batch(groups, arrow_key)
+                    groups = {}
+                _absorb(groups, key, moments)
+        if groups:
+            yield _to_batch(groups, arrow_key)
 
-def _groups_of_examples(batch: pa.RecordBatch, width: int) -> Iterator[tuple[Any, Moments]]:
+    return keyed.mapInArrow(merge, f"key {key_type.simpleString()}, {_COLUMNS}")
+
+
+def _groups_of_examples(batch: pa.RecordBatch, width: int) -> _Groups:
     matrix = np.column_stack([to_matrix(batch["features"], width), batch["label"].to_numpy()])
-    keys = batch["key"].dictionary_encode(null_encoding="encode")
+    keys, rows = batch["key"], np.arange(batch.num_rows)
+    if pa.types.is_list(keys.type):
+        keys, rows = keys.flatten(), keys.value_parent_indices().to_numpy()
+    keys = keys.dictionary_encode(null_encoding="encode")
     codes = keys.indices.to_numpy()
-    if len(keys.dictionary) > 1:
-        matrix = matrix[np.argsort(codes, kind="stable")]
-    blocks = np.split(matrix, np.cumsum(np.bincount(codes))[:-1])
-    return zip(keys.dictionary.to_pylist(), map(Moments.of_matrix, blocks))
+    members = np.split(rows[np.argsort(codes, kind="stable")], np.cumsum(np.bincount(codes))[:-1])
+    for key, own in zip(keys.dictionary.to_pylist(), members):
+        yield key, Moments.of_matrix(matrix.take(own, axis=0))
 
 
-def _groups_of_moments(batch: pa.RecordBatch, width: int) -> Iterator[tuple[Any, Moments]]:
+def _groups_of_moments(batch: pa.RecordBatch, width: int) -> _Groups:
     groups = Moments.of_batch(batch, width)
     return ((key, groups[i]) for i, key in enumerate(batch["key"].to_pylist()))
 
@@ -257,21 +289,6 @@ def _absorb(groups: dict[Any, Moments], key: Any, moments: Moments) -> None:
     groups[key] = groups[key] + moments if key in groups else moments
 
 
-def _reduce(batches: Iterable[pa.RecordBatch], width: int, groups_of) -> Iterator[pa.RecordBatch]:
-    """Merge one task's groups by key in bounded memory. Input sorted by key is merged fully."""
-    most = max(1, TASK_BYTES // _bytes_per_group(width))
-    groups: dict[Any, Moments] = {}
-    for batch in batches:
-        key_type = batch["key"].type
-        for key, moments in groups_of(batch, width):
-            if len(groups) >= most and key not in groups:
-                yield _to_batch(groups, key_type)
-                groups = {}
-            _absorb(groups, key, moments)
-    if groups:
-        yield _to_batch(groups, key_type)
-
-
 def _to_batch(groups: dict[Any, Moments], key_type: pa.DataType) -> pa.RecordBatch:
     parts = groups.values()
     return pa.record_batch(

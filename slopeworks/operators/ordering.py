@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopeworks.session import shuffle_partitions
 from slopeworks.sources.folders import checkpointed
 
 
@@ -41,8 +42,8 @@ def with_totals_before(
     for (name, amount), start in zip(amounts.items(), starts.T):
         offset = F.expr(f"array({', '.join(f'{n}L' for n in start)})[range_id] - ({amount})")
         columns[name] = offset + F.expr(f"sum({amount})").over(so_far)
-    totalled = ranged.repartitionById(ranges, "range_id").withColumns(columns).drop("range_id")
-    return totalled, dict(zip(amounts, starts[-1].tolist()))
+    by_range = ranged.repartitionById(shuffle_partitions(rows), "range_id")
+    return by_range.withColumns(columns).drop("range_id"), dict(zip(amounts, starts[-1].tolist()))
 
 
 def top_per_group(

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every Column costs a dozen gateway calls each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # ICU's case tables take seconds to load in every JVM, and yield the same words as Java's.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -28,6 +30,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session leaves unset."""

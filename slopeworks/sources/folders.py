@@ -19,7 +19,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from slopeworks.session import is_local
+from slopeworks.session import is_local, preferring
+
+# With a file open for each of a few subfolders, a task need not sort its rows before writing.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 
 
 class Folder:
@@ -35,9 +38,12 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -54,7 +60,11 @@ class Folder:
         """The visible entries in sorted order; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The paths come over as one string, since a call for each would slow down a long stream.
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        names = (path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -65,6 +75,11 @@ class Folder:
         """The Parquet files below this folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def write(self, rows: DataFrame, *partition_by: str) -> None:
+        """Write Parquet files straight to this new folder, which should be or lie in a draft."""
+        with preferring(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
+            rows.write.partitionBy(*partition_by).parquet(self.path)
+
     def move_to(self, target: Folder) -> None:
         target._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
@@ -78,7 +93,10 @@ class Folder:
         try:
             yield draft
         finally:
-            self._files.delete(draft._location, True)
+            draft._discard()
+
+    def _discard(self) -> None:
+        self._files.delete(self._location, True)
 
     @contextmanager
     def publishing(self) -> Iterator[Folder]:
@@ -92,12 +110,12 @@ class Folder:
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
         with self.publishing() as draft:
-            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            draft.write(rows, *partition_by)
         return self.read(rows.schema)
 
     def write_parts(self, rows: DataFrame, by: str) -> dict[str, Folder]:
         """Write the rows in one pass, and return a subfolder for each value of column ``by``."""
-        rows.write.partitionBy(by).parquet(self.path)
+        self.write(rows, by)
         return {unquote(name.removeprefix(f"{by}=")): self / name for name in self.names()}
 
     def write_json(self, name: str, document: Any) -> None:
@@ -118,13 +136,23 @@ class Folder:
 
 
 class Journal:
-    """The saved states of a job: small JSON documents, ordered by one or more numbers."""
+    """The saved states of a job: small JSON documents, ordered by one or more numbers.
+
+    Without ``history``, a run keeps only the last two of the states that it has saved itself.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, history: bool = True):
         self.folder = folder
+        self._history = history
+        self._saved: list[Folder] = []
 
     def append(self, *position: int, state: dict) -> None:
-        self.folder.write_json("-".join(f"{number:012d}" for number in position) + ".json", state)
+        name = "-".join(f"{number:012d}" for number in position) + ".json"
+        self.folder.write_json(name, state)
+        if not self._history:
+            self._saved.append(self.folder / name)
+            if len(self._saved) > 2:
+                self._saved.pop(0)._discard()
 
     def last(self) -> dict | None:
         """The state at the highest position, if there is any."""

@@ -91,5 +91,5 @@ class KeyedTable:
     def _write_snapshot(self, rows: DataFrame, covered: list[str]) -> None:
         version = int(max(self._snapshots.names(), default=0)) + 1
         with (self._snapshots / f"{version:012d}").publishing() as draft:
-            rows.write.parquet(draft.path)
+            draft.write(rows)
             draft.write_json(_COVERED, covered)

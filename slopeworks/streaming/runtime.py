@@ -81,7 +81,7 @@ class BatchLog:
             rows.write.format("noop").mode("append").save()
         else:
             with self.part(batch).publishing() as draft:
-                rows.write.parquet(draft.path)
+                draft.write(rows)
 
     def print(self, batch: int) -> None:
         print_rows(self.part(batch).read(self.schema), header=False)

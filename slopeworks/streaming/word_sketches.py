@@ -50,7 +50,7 @@ class HeavyWords:
 
     def __init__(self, folder: Folder, one_in: int = 1000):
         self._checkpoint = folder / "checkpoint"
-        self._summaries = Journal(folder / "summaries")
+        self._summaries = Journal(folder / "summaries", history=False)
         self._one_in = one_in
         self.capacity = 4 * one_in
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slopeworks.operators.joins import shuffle_partitions
 from slopeworks.operators.words import count_words
+from slopeworks.session import shuffle_partitions
 from slopeworks.sources.folders import Folder
 from slopeworks.sources.keyed_table import KeyedTable
 from slopeworks.streaming.runtime import BatchLog, for_each_batch

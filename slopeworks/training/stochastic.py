@@ -16,7 +16,8 @@ from slopeworks.operators.moments import moments_by
 from slopeworks.training.scaling import Standardizer
 from slopeworks.training.settings import Settings
 
-ROWS_PER_SHARD = 100_000
+MIN_ROWS_PER_SHARD = 1000
+MAX_ROWS_PER_SHARD = 1_000_000
 
 _BASE_RATE = 0.5
 _PRIOR_ENERGY = 4.0
@@ -24,38 +25,34 @@ _MIN_BATCH, _MAX_BATCH = 8, 512
 
 
 def fit_on_minibatches(
-    examples: Examples, fraction: float = 0.1, steps: int = 12, seed: int = 0
+    examples: Examples, fraction: float = 0.1, steps: int = 20, seed: int = 0
 ) -> tuple[LinearModel, int, float]:
     """A regression whose every step sees a fresh random sample; with the row count and full loss.
 
     Each row draws, independently for each step, whether it is in that step's mini-batch, and one
     scan summarizes all mini-batches and the whole data. The steps are taken in standardized units,
-    at a rate that the data's curvature makes safe, so nothing needs tuning.
+    at a rate that each mini-batch's curvature makes safe, so nothing needs tuning. The result is
+    the mean of the later models, in which the sampling noise cancels (Polyak averaging).
     """
-    draws = f"filter(sequence(0, {steps}), step -> step = 0 OR rand({seed}) < {fraction})"
-    drawn = examples.with_column("steps", F.expr(draws)).with_column("step", F.explode("steps"))
-    batches = moments_by(drawn, F.col("step"))
+    draws = f"filter(sequence(0, {steps}), step -> step = 0 OR rand({seed}) < {fraction}D)"
+    batches = moments_by(examples, F.expr(draws))
     if not batches:
         raise NoExamplesError
     everything = batches.pop(0)
     units = Standardizer.of(everything)
-    model = LinearModel.zeros(examples.width)
-    for number, step in enumerate(sorted(batches), 1):
+    path = [LinearModel.zeros(examples.width)]
+    for step in sorted(batches):
         batch = units.apply(batches[step])
-        settings = Settings(step_size=1 / batch.curvature(), schedule=_level_then_falling)
-        model = settings.step(model, batch.gradient(model), number)
-    model = units.restore(model)
+        settings = Settings(step_size=1.5 / batch.curvature(), schedule="constant")
+        path.append(settings.step(path[-1], batch.gradient(path[-1]), step))
+    model = units.restore(LinearModel.mean_of(path[len(path) // 2 :]))
     return model, everything.count, float(everything.loss(model))
 
 
-def _level_then_falling(settings: Settings, number: int) -> float:
-    """The full rate for four steps, then one that falls as 1/t and averages the noise away."""
-    return settings.step_size * min(1.0, 4 / number)
-
-
 def shards_for(row_count: int) -> int:
-    """How many shards give each enough rows to learn from."""
-    return max(1, math.ceil(row_count / ROWS_PER_SHARD))
+    """How many shards to train. With more rows there are more shards, and each learns from more."""
+    balanced = math.isqrt(row_count // MIN_ROWS_PER_SHARD)
+    return max(1, balanced, math.ceil(row_count / MAX_ROWS_PER_SHARD))
 
 
 def fit_in_one_pass(examples: Examples, row_id: str, shards: int, seed: int = 0) -> LinearModel:
@@ -101,9 +98,11 @@ class _ShardLearner:
 
     def learn(self, offsets, slots, values, labels) -> None:
         """Go through sparse rows in mini-batches that grow as the model settles."""
-        if self._seen == 0:
-            self.weights[-1] = labels[:_MIN_BATCH].mean()
         first = 0
+        if self._seen == 0:
+            # The very first step moves only the intercept, and all the way to its rows' mean.
+            self._seen = self.energy[-1] = first = min(_MIN_BATCH, len(labels))
+            self.weights[-1] = labels[:first].mean()
         while first < len(labels):
             last = min(first + min(max(self._seen // 100, _MIN_BATCH), _MAX_BATCH), len(labels))
             entries = slice(offsets[first], offsets[last])

@@ -41,6 +41,20 @@ def tables(request, data_root, awkward_tables):
     return awkward_tables if request.param == "awkward" else data_root / request.param
 
 
+@pytest.fixture
+def configure(spark):
+    """Change a session setting for the length of a test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))

@@ -3,6 +3,8 @@
 import math
 import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -45,6 +47,12 @@ def assert_same_table(found, expected):
         np.testing.assert_allclose(found[name], expected[name], rtol=1e-9, atol=1e-11, err_msg=name)
 
 
+def plan_of(frame):
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame):
     """The rows as tuples, in a fixed order in which nulls come first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])

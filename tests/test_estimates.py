@@ -69,6 +69,14 @@ def test_minibatch_fit_needs_no_tuning_for_wild_scales_and_depends_on_its_seed(s
     assert first[2] != second[2]
 
 
+@pytest.mark.parametrize("copied", range(5))
+def test_minibatch_fit_copes_with_a_third_of_the_rows_being_one_row(spark, data_root, copied):
+    _, z, y, _ = scored_rows(data_root / "sf0.001")
+    rows = np.append(np.arange(len(y)), [copied] * (len(y) // 2))
+    _, _, loss = fit_on_minibatches(dense_examples(spark, z[rows, :-1], y[rows]), seed=copied)
+    assert_near_optimum(loss, z[rows], y[rows])
+
+
 def test_sampled_gradient_is_within_its_standard_error(spark, tables):
     _, z, y, residuals = scored_rows(tables)
     gradients = residuals[:, None] * z

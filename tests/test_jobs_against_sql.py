@@ -1,5 +1,7 @@
 """Every job with an exact result, against a direct statement of that result in DuckDB's SQL."""
 
+import re
+
 import pytest
 
 from slopeworks.plans import (
@@ -18,7 +20,7 @@ from slopeworks.plans import (
     tuning,
     tuning_sql,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 STATEMENTS = {
     advertising.ad_regression_job: advertising_sql.AD_REGRESSION,
@@ -105,4 +107,6 @@ STATEMENTS = {
 def test_job_matches_its_statement(spark, tables, job):
     expected = run_sql(STATEMENTS[job], tables)
     assert expected.num_rows > 0
-    assert_same_table(job(spark, str(tables)).toArrow(), expected)
+    result = job(spark, str(tables))
+    assert_same_table(result.toArrow(), expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -63,6 +63,15 @@ def test_many_groups_are_merged_in_bounded_memory(spark, monkeypatch):
     np.testing.assert_allclose(groups[3][3], summarize(x[3::10], y[3::10]).covariance.ravel())
 
 
+@pytest.mark.parametrize("width", [2, 8])
+def test_an_array_key_puts_a_row_into_several_groups(spark, width):
+    x, y = noisy_plane(30, width)
+    divisors = F.expr("filter(array(2, 3), divisor -> example_id % divisor = 0)")
+    groups = moments_by(dense_examples(spark, x, y), divisors)
+    assert {key: group.count for key, group in groups.items()} == {2: 15, 3: 10}
+    np.testing.assert_allclose(groups[3].covariance, summarize(x[::3], y[::3]).covariance)
+
+
 def test_too_many_groups_are_not_collected(spark, monkeypatch):
     monkeypatch.setattr(moments, "COLLECT_BYTES", 4000)
     examples = dense_examples(spark, *noisy_plane(40, 8))

@@ -31,14 +31,14 @@ SCORED = "id bigint, score double, label double"
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(configure):
     """Keep small shuffles spread out, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
-def test_both_ways_of_splitting_a_line(spark):
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_both_ways_of_splitting_a_line(spark, configure, icu):
+    configure("spark.sql.icu.caseMappings.enabled", icu)
     expected = [
         (None, None, None),
         ("", [], [""]),

@@ -120,15 +120,12 @@ def test_training_and_test_sets_lie_in_separate_folders(spark, folder):
     assert rows_of((folder / "split=test").read(schema)) == [(151, 4.0, [1.0, 2.0, 3.0])]
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):
     files = {"long": ["", *(f"line {i}" * (i % 4) for i in range(300))], "short": ["a", "b"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
-        found = rows_of(read_csv_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    found = rows_of(read_csv_lines(spark, str(tmp_path)))
     assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
         (name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)
     ]

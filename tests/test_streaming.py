@@ -177,6 +177,7 @@ def test_heavy_words_keep_their_bounds_with_a_few_counters(spark, folder):
         for _ in range(2):
             job.add_batch(literal_lines(spark, [text]), batch)
         assert len(job.summary()["counters"]) <= 20
+    assert len((folder / "summaries").names()) == 2
     counts = word_counts(texts)
     ((word, estimate, total),) = rows_of(job.frequent())
     assert (word, total) == ("slow", counts.total())
