@@ -181,4 +181,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
-    args.run(open_session(f"slopeworks {args.run.__name__}"), args)
+    try:
+        args.run(open_session(f"slopeworks {args.run.__name__}"), args)
+    except (ValueError, FileExistsError) as refusal:
+        raise SystemExit(f"slopeworks: {refusal}") from refusal

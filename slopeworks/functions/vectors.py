@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ from slopeworks.model import MAX_BROADCAST_WIDTH
 
 SPARSE_TYPE = "struct<size: int, indices: array<int>, values: array<double>>"
 
-MAX_UNROLLED_WIDTH = 90
-"""Up to here a vector is handled entry by entry, which whole-stage code generation can compile."""
+MAX_UNROLLED_WIDTH = 32
+"""Up to here a vector is handled entry by entry. Wider, the generated code is too long to JIT."""
 
 
 def _all_finite_sql(values: str) -> str:
@@ -107,14 +108,19 @@ def weighted_sum_sql(vector: str, weights: Sequence[float]) -> str:
     return " + ".join(f"get({vector}, {i}) * {double_sql(w)}" for i, w in enumerate(weights))
 
 
+def broadcast_weights(weights: np.ndarray) -> Broadcast:
+    """Send weights to every executor, once it is certain that they are few enough."""
+    if len(weights) > MAX_BROADCAST_WIDTH:
+        raise ValueError(f"{len(weights)} weights are too many to broadcast; use a WeightTable")
+    return SparkSession.active().sparkContext.broadcast(weights)
+
+
 def sparse_dot(vector: Column | str, weights: np.ndarray) -> Column:
     """The dot product of sound sparse vectors with broadcast weights; 0 for a null vector.
 
     Spark's lambdas over arrays are interpreted, which is slower than a gather on Arrow batches.
     """
-    if len(weights) > MAX_BROADCAST_WIDTH:
-        raise ValueError(f"{len(weights)} weights are too many to broadcast; use a WeightTable")
-    shared = SparkSession.active().sparkContext.broadcast(weights)
+    shared = broadcast_weights(weights)
 
     @F.arrow_udf("double")
     def gather(vectors: pa.Array) -> pa.Array:

@@ -10,8 +10,8 @@ import numpy as np
 INTERCEPT_INDEX = -1
 """The feature index under which tables of weights or gradients list the intercept."""
 
-MAX_BROADCAST_WIDTH = 1 << 21
-"""The widest model (16 MiB) that is sent to every task. Wider ones are kept as tables."""
+MAX_BROADCAST_WIDTH = 1 << 23
+"""The widest model (64 MiB) that is sent to every task. Wider ones are kept as tables."""
 
 
 @dataclass(frozen=True, eq=False)

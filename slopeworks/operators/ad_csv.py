@@ -24,6 +24,9 @@ FAULTS = ("wrong_field_count", "bad_id", "bad_number")
 
 QUARANTINE_COLUMNS = ("file_id", "line_no", "line", "fault")
 
+# Nearly all lines have this simple form. Where only faults matter, it spares them the parsing.
+_PLAINLY_GOOD = r"""line RLIKE r'\A"?\d{1,9}+"?(?:,\d{1,99}+\.?\d{0,99}+){4}\z'"""
+
 
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The numbered lines of CSV files, with each file's path as its ``file_id``."""
@@ -53,9 +56,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parse(lines.where("line_no != 1"))
 
 
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cannot be read, with their place and first ``fault``."""
+    suspects = parse_lines(lines.where(f"({_PLAINLY_GOOD}) IS NOT TRUE"))
+    return suspects.where("fault IS NOT NULL").select(*QUARANTINE_COLUMNS)
+
+
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: its data lines, the bad ones by first fault, and whether a strict run takes it."""
-    checked = _parse(lines).withColumn("fault", F.expr("if(line_no = 1, NULL, fault)"))
+    suspect = F.expr(f"if(line_no = 1 OR {_PLAINLY_GOOD}, NULL, coalesce(line, ''))")
+    parsed = _parse(lines.withColumn("line", suspect))
+    checked = parsed.withColumn("fault", F.expr("if(line IS NULL, NULL, fault)"))
     return checked.groupBy("file_id").agg(
         F.expr("count_if(line_no != 1) AS data_lines"),
         *(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in FAULTS),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopeworks.functions.numbers import is_finite, parse_quoted_id
+from slopeworks.functions.numbers import evaluated_once, is_finite, parse_quoted_id
 from slopeworks.model import LinearModel
 from slopeworks.operators.ad_csv import CHANNELS
 from slopeworks.operators.examples import Examples, assemble
@@ -21,7 +21,7 @@ _ORIGINAL = -(1 << 32)
 
 def with_market_id(reports: DataFrame) -> DataFrame:
     """Add ``market_id``, the raw ``market`` without its quotes; null if that is no integer."""
-    return reports.withColumn("market_id", parse_quoted_id("market"))
+    return reports.withColumn("market_id", evaluated_once(parse_quoted_id("market")))
 
 
 def market_examples(reports: DataFrame) -> Examples:

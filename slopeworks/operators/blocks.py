@@ -21,7 +21,9 @@ from slopeworks.operators.examples import Examples, NoExamplesError
 from slopeworks.session import cached, preferring
 
 ROWS_PER_BLOCK = 1024
-SUM_FAN_IN = 16
+
+SUM_BYTES = 64 << 20
+"""How much of the tasks' gradients is brought together in one place at a time."""
 
 # Batches that stay in the processor's cache make a pass about twice as fast as 64 MiB ones.
 _PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
@@ -112,7 +114,8 @@ def _task_sums(
 
 
 def _tree_sum(vectors: DataFrame, tasks: int, length: int) -> np.ndarray:
-    """The sum of one vector per task, with at most ``SUM_FAN_IN`` meeting in any one place."""
+    """The sum of one vector per task, in as many levels as ``SUM_BYTES`` calls for."""
+    fan_in = max(3, SUM_BYTES // (8 * length))
 
     def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         cells = (cell for batch in batches for cell in batch["vector"])
@@ -121,8 +124,8 @@ def _tree_sum(vectors: DataFrame, tasks: int, length: int) -> np.ndarray:
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"vector": [total(batches).tobytes()]})
 
-    while tasks > SUM_FAN_IN:
-        tasks = math.ceil(tasks / SUM_FAN_IN)
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
         numbered = vectors.withColumn("task", F.spark_partition_id())
         vectors = numbered.repartitionById(tasks, "task").mapInArrow(add_up, _VECTOR_SCHEMA)
     return total(vectors.toArrow().to_batches())

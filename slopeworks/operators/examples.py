@@ -68,6 +68,11 @@ class Examples:
         """Each row with the given probability. The same seed and input give the same rows."""
         return Examples(self.rows.sample(fraction=fraction, seed=seed), self.width)
 
+    def as_dense(self) -> Examples:
+        if not self.is_sparse:
+            return self
+        return self.with_column("features", sparse_to_dense("features", self.width))
+
     def as_sparse(self) -> Examples:
         if self.is_sparse:
             return self

@@ -79,7 +79,11 @@ class Moments:
         }
 
     def __getitem__(self, groups: Any) -> Moments:
-        return Moments(self.count[groups], self.mean[groups], self.covariance[groups])
+        """Some of many groups. What has been worked out for all of them is kept."""
+        part = Moments(self.count[groups], self.mean[groups], self.covariance[groups])
+        for name in vars(self).keys() - vars(part).keys():
+            vars(part)[name] = vars(self)[name][groups]
+        return part
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together."""

@@ -52,6 +52,12 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def require_new(self) -> Folder:
+        """Fail now, rather than after the work, if this path is taken."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        return self
+
     def create(self) -> Folder:
         self._files.mkdirs(self._location)
         return self
@@ -107,9 +113,7 @@ class Folder:
 
     def publish(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Store the rows as this folder, which must be new, and return them as stored."""
-        if self.exists():
-            raise FileExistsError(f"{self.path} exists already")
-        with self.publishing() as draft:
+        with self.require_new().publishing() as draft:
             draft.write(rows, *partition_by)
         return self.read(rows.schema)
 

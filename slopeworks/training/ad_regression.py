@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopeworks.operators.ad_csv import CHANNELS, QUARANTINE_COLUMNS, parse_lines
+from slopeworks.operators.ad_csv import CHANNELS, bad_lines, parse_lines
 from slopeworks.operators.ad_reports import LAST_TRAINING_MARKET, split_name
 from slopeworks.operators.examples import Examples, NoExamplesError
 from slopeworks.operators.moments import moments_by
@@ -39,18 +39,18 @@ def run_ad_regression(
     One scan trains and tests. Only if it finds bad lines does a second write them to
     ``quarantine``, after which a ``strict`` run fails.
     """
-    parsed = parse_lines(lines)
+    quarantine.require_new()
     spend = ", ".join(f"if(fault IS NULL, {channel}, 0D)" for channel in CHANNELS)
-    rows = parsed.selectExpr(
+    rows = parse_lines(lines).selectExpr(
         "id", "fault", f"array({spend}) AS features", "if(fault IS NULL, label, 0D) AS label"
     )
     part = F.when(F.isnull("fault"), split_name("id", cut)).otherwise("bad")
     parts = moments_by(Examples(rows, len(CHANNELS)), part)
 
-    bad_lines = parts["bad"].count if "bad" in parts else 0
-    if bad_lines:
-        quarantine.publish(parsed.where("fault IS NOT NULL").select(*QUARANTINE_COLUMNS))
-        complaint = f"{bad_lines} lines cannot be read; see {quarantine.path}"
+    bad_count = parts["bad"].count if "bad" in parts else 0
+    if bad_count:
+        quarantine.publish(bad_lines(lines))
+        complaint = f"{bad_count} lines cannot be read; see {quarantine.path}"
         if strict:
             raise ValueError(complaint)
         _log.warning(complaint)
@@ -61,7 +61,7 @@ def run_ad_regression(
     done = fit_moments(train, settings)
     model = done.model
     holdout_error = test.loss(model.without_intercept()) * test.count / TEST_MARKETS
-    counts = (train.count, test.count, bad_lines, done.iterations)
+    counts = (train.count, test.count, bad_count, done.iterations)
     return small_table(
         lines.sparkSession,
         [(*counts, *model.weights, model.intercept, test.loss(model), holdout_error)],

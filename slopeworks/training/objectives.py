@@ -1,13 +1,13 @@
 """The mean loss and mean gradient of a model over a data set, by the cheapest exact route.
 
-======================  ==============  =======================================================
-Examples                Loss            Route
-======================  ==============  =======================================================
-up to 512 features      squared         one pass for the moments, then no pass per step
-wider                   squared         per step, one pass over packed blocks
-dense, up to 90         any             per step, one compiled aggregate over cached columns
-sparse or wider         any             per step, one aggregate over the entries, by index
-======================  ==============  =======================================================
+==================  =======  ===================================================
+Features            Loss     Route
+==================  =======  ===================================================
+up to 512           squared  one pass for the moments, then no pass per step
+more                squared  per step, one pass over packed blocks
+up to 32            any      per step, one compiled aggregate over cached rows
+more                any      per step, one aggregate over the entries, by index
+==================  =======  ===================================================
 
 Models too wide to broadcast are trained by :mod:`slopeworks.training.weight_table`.
 """
@@ -78,10 +78,10 @@ def _by_passes(
 ) -> AbstractContextManager[Objective]:
     if isinstance(prediction, Link):
         loss, prediction = prediction.followed_by(loss), None
-    if not examples.is_sparse and examples.width <= MAX_UNROLLED_WIDTH:
-        return _over_columns(examples, loss, prediction, keep)
+    if examples.width <= MAX_UNROLLED_WIDTH:
+        return _over_columns(examples.as_dense(), loss, prediction, keep)
     if prediction is not None:
-        raise ValueError(f"a Prediction needs dense vectors of up to {MAX_UNROLLED_WIDTH} entries")
+        raise ValueError(f"a Prediction needs vectors of up to {MAX_UNROLLED_WIDTH} entries")
     return _over_blocks(examples, keep) if loss is SQUARED else _over_entries(examples, loss, keep)
 
 
@@ -95,36 +95,38 @@ def _over_blocks(examples: Examples, keep: bool) -> Iterator[Objective]:
 def _over_columns(
     examples: Examples, loss: Loss, prediction: Prediction | None, keep: bool
 ) -> Iterator[Objective]:
-    width = examples.width
-    names = [f"get(features, {i})" for i in range(width)]
-    flat = examples.rows.selectExpr("label", "features")
-    if prediction is None:
-        products = " + ".join(f"{name} * get(model, {i})" for i, name in enumerate(names))
-        predicted = F.expr(f"{products} + get(model, {width})")
-        slopes = F.expr(f"array({', '.join(f'sum(slope * {name})' for name in [*names, '1'])})")
-    else:
-        *weights, intercept = (F.expr(f"get(model, {i})") for i in range(width + 1))
-        arguments = ([F.expr(name) for name in names], weights, intercept)
-        predicted = prediction.value(*arguments)
-        slope = F.col("slope")
-        slopes = F.array(*(F.sum(slope * part) for part in prediction.gradient(*arguments)))
+    rows = examples.rows.selectExpr("label", "features")
+    predicted, gradient_sums = _prediction_columns(prediction, examples.width)
     terms = _loss_terms(loss, "predicted")
-    sums = (F.expr("count(*)"), F.sum("loss"), slopes)
+    sums = (F.expr("count(*)"), F.sum("loss"), gradient_sums)
 
     def objective(model: LinearModel) -> Evaluation:
         # As a subquery the model is data, not code, so all steps share one compiled stage.
         values = array_sql([*model.weights, model.intercept])
-        rows = flat.selectExpr("*", f"(SELECT * FROM VALUES ({values})) AS model")
-        rows = rows.withColumn("predicted", predicted).withColumns(terms)
-        ((count, total, gradient),) = rows.select(*sums).collect()
+        with_model = rows.selectExpr("*", f"(SELECT * FROM VALUES ({values})) AS model")
+        summed = with_model.withColumn("predicted", predicted).withColumns(terms).select(*sums)
+        ((count, total, gradient),) = summed.collect()
         if count == 0:
             raise NoExamplesError
         return _mean_of(np.array([count, total, gradient[-1], *gradient[:-1]], dtype=np.float64))
 
-    with cached(flat, keep):
+    with cached(rows, keep):
         yield objective
 
 
+def _prediction_columns(prediction: Prediction | None, width: int) -> tuple[Column, Column]:
+    """The prediction from ``features`` and ``model``, and the sum of its gradient × ``slope``."""
+    features = [f"get(features, {i})" for i in range(width)]
+    *weights, intercept = (f"get(model, {i})" for i in range(width + 1))
+    if prediction is None:
+        score = " + ".join([*(f"{x} * {w}" for x, w in zip(features, weights)), intercept])
+        sums = ", ".join(f"sum(slope * {x})" for x in [*features, "1"])
+        return F.expr(score), F.expr(f"array({sums})")
+    arguments = (list(map(F.expr, features)), list(map(F.expr, weights)), F.expr(intercept))
+    parts = (F.sum(F.col("slope") * part) for part in prediction.gradient(*arguments))
+    return prediction.value(*arguments), F.array(*parts)
+
+
 @contextmanager
 def _over_entries(examples: Examples, loss: Loss, keep: bool) -> Iterator[Objective]:
     rows = examples.rows.select("label", "features")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slopeworks.functions.losses import SQUARED, Loss
 from slopeworks.functions.numbers import double_sql
+from slopeworks.functions.vectors import broadcast_weights
 from slopeworks.model import INTERCEPT_INDEX, MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators.examples import Examples, NoExamplesError
 from slopeworks.operators.joins import hot_keys, salted_lookup
@@ -38,8 +39,15 @@ class WeightTable:
 
     @classmethod
     def of(cls, spark: SparkSession, model: LinearModel) -> WeightTable:
-        columns = {"feature_index": np.arange(model.width, dtype=np.int32), "weight": model.weights}
-        return cls(spark.createDataFrame(pa.table(columns)), float(model.intercept))
+        """A model that is narrow enough to broadcast, as a table."""
+        shared = broadcast_weights(model.weights)
+
+        @F.arrow_udf("double")
+        def weight_at(indices: pa.Array) -> pa.Array:
+            return pa.array(shared.value[indices.to_numpy()])
+
+        weights = cls.zeros(spark, model.width).weights
+        return cls(weights.withColumn("weight", weight_at("feature_index")), float(model.intercept))
 
     def moved(
         self,

@@ -21,6 +21,7 @@ ODD_IDS = (
 )
 ODD_DECIMALS = (
     *("1.", ".5", "+1.5", "-0", "1e2", "1E-2", "1.e+1", "007", "1e-999"),
+    "9" * 400,
     *("", ".", "-", "e1", "1e", "1e999", "NA", "NaN", "Infinity", " 1", "1 ", "1\r", '"1"'),
     *("1d", "1f", "0x1p3", "1_0", "1;2", "١"),
 )

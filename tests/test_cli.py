@@ -5,7 +5,6 @@ import pytest
 
 from slopeworks.cli import main, parse_arguments
 from slopeworks.operators.ad_csv import AdCsvTable
-from slopeworks.operators.examples import NoExamplesError
 from tests.support import brute_force_descent, rows_of
 
 
@@ -43,9 +42,9 @@ def test_regression_prints_the_model_and_its_holdout_error(run, markets, folder)
 
 
 def test_regression_fails_on_a_bad_line_if_strict_and_always_without_test_rows(run, markets):
-    with pytest.raises(ValueError, match="1 lines cannot be read"):
+    with pytest.raises(SystemExit, match="1 lines cannot be read"):
         run("regression", markets[0], "--strict")
-    with pytest.raises(NoExamplesError, match="test"):
+    with pytest.raises(SystemExit, match="no test examples"):
         run("regression", markets[0], "--cut", 200)
 
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 from pyspark.sql import functions as F
 
 from slopeworks import Examples, LinearModel, Settings, fit
@@ -155,10 +156,21 @@ def test_every_route_matches_a_plain_loop(spark, make, width, loss):
     assert done.loss == pytest.approx(np.mean((x @ weights + intercept - y) ** 2) / 2)
 
 
+@pytest.mark.filterwarnings("ignore::FutureWarning")
+def test_agrees_with_the_independent_trainer_in_mllib(spark):
+    x, y = noisy_plane(50, 3)
+    points = [LabeledPoint(label, [*row, 1.0]) for row, label in zip(x, y)]
+    other = LinearRegressionWithSGD.train(
+        spark.sparkContext.parallelize(points, 2), iterations=5, step=0.2, convergenceTol=0.0
+    )
+    *weights, intercept = other.weights
+    assert_model(fit(dense_examples(spark, x, y), Settings(0.2, 5)).model, weights, intercept)
+
+
 def test_task_gradients_are_summed_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "SUM_FAN_IN", 2)
+    monkeypatch.setattr(blocks, "SUM_BYTES", 0)
     x, y = noisy_plane(5, 600, density=0.02)
-    spread = Examples(sparse_examples(spark, x, y).rows.repartition(9), 600)
+    spread = Examples(sparse_examples(spark, x, y).rows.repartition(11), 600)
     found = evaluate(spread, LinearModel.zeros(600))
     assert found.row_count == 5
     assert_model(found.gradient, -y @ x / 5, -y.mean())
