@@ -53,7 +53,10 @@ def cached(rows: DataFrame, keep: bool = True) -> Iterator[DataFrame]:
     if not keep or rows.storageLevel.useMemory:
         yield rows
         return
-    rows.persist()
+    # Otherwise a small shuffle is cached in hundreds of partitions, and every pass pays for each.
+    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with preferring(rows.sparkSession, merge_small):
+        rows.persist()
     try:
         yield rows
     finally:
