@@ -54,7 +54,7 @@ class Moments:
     @classmethod
     def of_matrix(cls, rows: np.ndarray) -> Moments:
         # Measuring from the first row makes the variance of a constant column exactly 0.
-        centered = rows - rows[0]
+        centered = np.subtract(rows, rows[0], dtype=np.float64)
         offset = centered.mean(axis=0)
         centered -= offset
         return cls(len(rows), rows[0] + offset, centered.T @ centered / len(rows))

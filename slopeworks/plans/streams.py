@@ -163,16 +163,10 @@ def stream_train_and_serve(spark: SparkSession, data_dir: str, deliveries: int =
     trainer = OnlineTrainer(folder / "trainer", ONLINE_SETTINGS)
     scorer = NewestModelScores(folder / "scorer", trainer)
     rows = read_table(spark, data_dir, "dense_examples").drop("source_id", "observed_at")
-    delivery = time_spans(rows, "arrived_at", deliveries)
     with (
-        Replay.of(rows, delivery) as requests,
-        Replay.of(rows, delivery) as outcomes,
-        running(scorer.start(requests.stream())) as (scoring,),
-        running(trainer.start(Examples.usable(outcomes.stream(), DENSE_WIDTH))) as (training,),
+        Replay.of(rows, time_spans(rows, "arrived_at", deliveries)) as replay,
+        running(scorer.start(replay.stream(0))) as (scoring,),
+        running(trainer.start(Examples.usable(replay.stream(1), DENSE_WIDTH))) as (training,),
     ):
-        for number in range(deliveries):
-            requests.deliver_through(number)
-            scoring.processAllAvailable()
-            outcomes.deliver_through(number)
-            training.processAllAvailable()
+        replay.relay(scoring, training)
     return scorer.scores()

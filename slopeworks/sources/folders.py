@@ -24,6 +24,8 @@ from slopeworks.session import is_local, preferring
 # With a file open for each of a few subfolders, a task need not sort its rows before writing.
 _WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder:
     """A path on any file system that Spark can write to."""
@@ -86,10 +88,11 @@ class Folder:
         with preferring(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
             rows.write.partitionBy(*partition_by).parquet(self.path)
 
-    def move_to(self, target: Folder) -> None:
+    def move_to(self, target: Folder) -> Folder:
         target._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
+        return target
 
     @contextmanager
     def draft(self) -> Iterator[Folder]:
@@ -120,7 +123,10 @@ class Folder:
     def write_parts(self, rows: DataFrame, by: str) -> dict[str, Folder]:
         """Write the rows in one pass, and return a subfolder for each value of column ``by``."""
         self.write(rows, by)
-        return {unquote(name.removeprefix(f"{by}=")): self / name for name in self.names()}
+        parts = {unquote(name.removeprefix(f"{by}=")): self / name for name in self.names()}
+        if _NULL_PART in parts:
+            raise ValueError(f"some rows have no {by}")
+        return parts
 
     def write_json(self, name: str, document: Any) -> None:
         """Add a small document to this folder."""

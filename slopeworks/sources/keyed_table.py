@@ -46,8 +46,12 @@ class KeyedTable:
             self._compact_if_due()
 
     def merge_each(self, changes: DataFrame, load_column: str) -> None:
-        """Merge one load per value of a column, in order, reading ``changes`` only once."""
-        new = changes.where(~F.col(load_column).isin(self._loads.names()))
+        """Merge one load per value of a column, in order, reading ``changes`` only once.
+
+        A load counts as done once it is merged, so it must be complete.
+        """
+        done = F.col(load_column).isin(self._loads.names())
+        new = changes.where(~done.eqNullSafe(True))
         with self._loads.draft() as draft:
             for load, part in draft.write_parts(new, by=load_column).items():
                 part.move_to(self._loads / load)

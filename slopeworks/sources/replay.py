@@ -11,27 +11,31 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from slopeworks.functions.clock import epoch_micros
+from slopeworks.session import preferring
 from slopeworks.sources.folders import Folder, workspace
 
+# Small row groups let the stream divide a delivery evenly among its tasks.
+_COPY_SETTINGS = {"parquet.block.size": str(8 << 20)}
+
 
 def time_spans(rows: DataFrame, clock_time: str, spans: int = 2) -> Column:
     """The number, from 0, of a row's span when a time column's range is cut into equal spans."""
-    micros = epoch_micros(clock_time)
-    first, last = (value or 0 for value in rows.agg(F.min(micros), F.max(micros)).first())
-    return F.floor((micros - first) / ((last - first) // spans + 1))
+    ends = rows.select(epoch_micros(f"min({clock_time})"), epoch_micros(f"max({clock_time})"))
+    first, last = (micros or 0 for micros in ends.first())
+    return F.floor((epoch_micros(clock_time) - first) / ((last - first) // spans + 1))
 
 
 class Replay:
-    """Hands a table's rows, unchanged, to a file stream in numbered deliveries.
+    """Hands a table's rows, unchanged, to file streams in numbered deliveries.
 
     The files of a table come in no order, which would make a watermark drop rows. Here the rows are
     sorted into deliveries in one pass without a shuffle, and each delivery appears at once.
     """
 
-    def __init__(self, schema: StructType, waiting: dict[int, Folder], inbox: Folder):
+    def __init__(self, schema: StructType, waiting: dict[int, Folder], inboxes: Folder):
         self._schema = schema
         self._waiting = waiting
-        self._inbox = inbox
+        self._inboxes = inboxes
 
     @classmethod
     @contextmanager
@@ -39,19 +43,22 @@ class Replay:
         """Prepare the deliveries. This copy of the rows is removed when the block ends."""
         with workspace(rows.sparkSession, "replay").draft() as copy:
             numbered = rows.withColumn("delivery", delivery)
-            parts = (copy / "waiting").write_parts(numbered, by="delivery")
+            with preferring(rows.sparkSession, _COPY_SETTINGS):
+                parts = (copy / "waiting").write_parts(numbered, by="delivery")
             waiting = {int(number): part for number, part in parts.items()}
-            yield cls(rows.schema, waiting, (copy / "inbox").create())
+            yield cls(rows.schema, waiting, copy / "inboxes")
 
-    def stream(self) -> DataFrame:
-        reader = self._inbox.spark.readStream.schema(self._schema)
-        return reader.parquet(self._inbox.path, recursiveFileLookup=True)
+    def stream(self, inbox: int = 0) -> DataFrame:
+        """The rows as they are delivered. Only :meth:`relay` uses more than the first inbox."""
+        folder = (self._inboxes / str(inbox)).create()
+        reader = folder.spark.readStream.schema(self._schema)
+        return reader.parquet(folder.path, recursiveFileLookup=True)
 
     def deliver_through(self, last: int) -> None:
         """Make all deliveries up to this number."""
         for number in sorted(self._waiting):
             if number <= last:
-                self._waiting.pop(number).move_to(self._inbox / str(number))
+                self._waiting.pop(number).move_to(self._inboxes / f"0/{number}")
 
     def feed(self, *queries: StreamingQuery) -> None:
         """Make the remaining deliveries, each after the queries have finished the one before."""
@@ -59,3 +66,11 @@ class Replay:
             self.deliver_through(number)
             for query in queries:
                 query.processAllAvailable()
+
+    def relay(self, *queries: StreamingQuery) -> None:
+        """Pass each remaining delivery to one query after another; the n-th reads inbox n."""
+        for number in sorted(self._waiting):
+            part = self._waiting.pop(number)
+            for inbox, query in enumerate(queries):
+                part = part.move_to(self._inboxes / f"{inbox}/{number}")
+                query.processAllAvailable()

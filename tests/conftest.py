@@ -31,7 +31,7 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def awkward_tables(tmp_path_factory):
+def awkward_tables(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 

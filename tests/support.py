@@ -59,7 +59,7 @@ def rows_of(frame):
 
 
 def write_rows(path, rows, schema):
-    """Write one Parquet file, without Spark."""
+    """Write one Parquet file without running a Spark job."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], fields), path)

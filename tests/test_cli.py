@@ -1,9 +1,11 @@
 """The command line, on files that the tests write."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
-from slopeworks.cli import main, parse_arguments
+from slopeworks.cli import JOBS, main, parse_arguments
 from slopeworks.operators.ad_csv import AdCsvTable
 from tests.support import brute_force_descent, rows_of
 
@@ -82,6 +84,11 @@ def test_a_ready_made_job_writes_its_result(run, data_root, folder):
     assert folder.read("weight double").count() == 21
 
 
+def test_every_job_is_in_the_documentation():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in listed] == []
+
+
 def test_host_and_port_are_accepted():
     args = parse_arguments(["stream-word-count", "example.invalid", "9999"])
     assert (args.host, args.port) == ("example.invalid", 9999)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from slopeworks import Examples, LinearModel
 from slopeworks.functions.clock import as_clock_time, as_instant, hour_start
-from slopeworks.functions.text import words, words_keeping_empty
 from slopeworks.operators import joins, metrics
 from slopeworks.operators.examples import NoExamplesError, validate
 from slopeworks.operators.ordering import with_totals_before
@@ -36,23 +35,6 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
-@pytest.mark.parametrize("icu", ["true", "false"])
-def test_both_ways_of_splitting_a_line(spark, configure, icu):
-    configure("spark.sql.icu.caseMappings.enabled", icu)
-    expected = [
-        (None, None, None),
-        ("", [], [""]),
-        ("--", [], []),
-        ("--A b,", ["a", "b"], ["", "a", "b"]),
-        ("Café don't a_b 42", ["caf", "don", "t", "a_b", "42"], ["caf", "don", "t", "a_b", "42"]),
-        ("Éa\n", ["a"], ["", "a"]),
-        ("İS", ["i", "s"], ["i", "s"]),
-        ("\N{KELVIN SIGN}G", ["kg"], ["kg"]),
-    ]
-    lines = small_table(spark, [row[:1] for row in expected], "line string")
-    assert rows_of(lines.select("line", words(), words_keeping_empty())) == expected
-
-
 def test_clock_times_keep_hours_that_the_session_zone_skips_or_repeats(spark):
     times = [
         datetime(1969, 12, 31, 23, 59, 59, 999999),

@@ -80,6 +80,13 @@ def test_loads_that_stop_halfway_are_completed_by_a_retry(spark, folder, monkeyp
     assert daily_count_table(folder).read().first()["count"] == 6
 
 
+def test_lines_without_a_day_are_refused_rather_than_lost(spark, folder):
+    lines = small_table(spark, [(date(2025, 3, 1), "a"), (None, "b")], "day date, line string")
+    merge_daily_counts(daily_count_table(folder), lines.dropna(), "day")
+    with pytest.raises(ValueError, match="no load"):
+        merge_daily_counts(daily_count_table(folder), lines, "day")
+
+
 def test_corrections_update_insert_and_withdraw(spark, folder):
     def correct(day, *versions):
         rows = [
