@@ -38,7 +38,7 @@ def salted_lookup(
     facts: DataFrame, table: DataFrame, key: str, spread_by: str, hot: Sequence[int]
 ) -> DataFrame:
     """A left join that spreads each hot key's facts over all tasks and copies its row to them."""
-    salts = shuffle_partitions(facts)
+    salts = shuffle_partitions(facts.sparkSession)
     is_hot = f"xxhash64({key}) IN ({', '.join(f'{h}L' for h in hot)})" if hot else "false"
     salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0)")
     copies = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")

@@ -55,7 +55,7 @@ def score_with_live_model(
     if sum(p.models for p in picks) * 8 * (width + 8) <= joins.BROADCAST_BYTES:
         spans = F.broadcast(spans)
     else:
-        salts = shuffle_partitions(rows)
+        salts = shuffle_partitions(rows.sparkSession)
         spans = spans.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
         is_live += f" AND salt = pmod(hash({spread_by}), {salts})"
     score = F.expr(f"{dot_sql('features', 'weights', width)} + intercept")

@@ -42,7 +42,7 @@ def with_totals_before(
     for (name, amount), start in zip(amounts.items(), starts.T):
         offset = F.expr(f"array({', '.join(f'{n}L' for n in start)})[range_id] - ({amount})")
         columns[name] = offset + F.expr(f"sum({amount})").over(so_far)
-    by_range = ranged.repartitionById(shuffle_partitions(rows), "range_id")
+    by_range = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "range_id")
     return by_range.withColumns(columns).drop("range_id"), dict(zip(amounts, starts[-1].tolist()))
 
 

@@ -7,9 +7,11 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from slopeworks.functions.vectors import SPARSE_TYPE
+from slopeworks.session import shuffle_partitions
 
 SCHEMAS = {
     "ad_csv_lines": "file_id bigint, line_no bigint, line string",
@@ -45,8 +47,14 @@ SCHEMAS = {
     ),
 }
 
-BYTES_PER_BATCH = 64 << 30
-"""How much of a backlog of files one micro-batch takes on."""
+BYTES_PER_TASK = 128 << 20
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that works off a backlog of files in batches of one task per core."""
+    # A cluster that grows on demand starts small, but its shuffles are sized for what it will be.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return spark.readStream.option("maxBytesPerTrigger", tasks * BYTES_PER_TASK)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,9 +64,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, in no particular order and without a copy."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream takes a single file only when it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

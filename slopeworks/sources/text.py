@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopeworks.sources.folders import workspace
-from slopeworks.sources.tables import BYTES_PER_BATCH, small_table
+from slopeworks.sources.tables import file_stream, small_table
 
 _LINE_WITH_ORIGIN = (
     "_metadata.file_path AS file_id",
@@ -28,8 +28,7 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 def stream_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_lines` for files as they land in a folder. A file is never cut across batches."""
-    files = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(folder)
-    return files.selectExpr(*_LINE_WITH_ORIGIN)
+    return file_stream(spark).text(folder).selectExpr(*_LINE_WITH_ORIGIN)
 
 
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -98,7 +98,7 @@ class RunningCounts:
             "word",
             "count",
             f"explode(sequence(count - added + 1, count, {OCCURRENCES_PER_SLICE})) AS first",
-        ).repartition(shuffle_partitions(added), "word", "first")
+        ).repartition(shuffle_partitions(added.sparkSession), "word", "first")
         numbers = f"sequence(first, least(first + {OCCURRENCES_PER_SLICE - 1}, count))"
         occurrences = slices.selectExpr("word", f"explode({numbers}) AS running_count")
         self.updates.append(occurrences, batch)

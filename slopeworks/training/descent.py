@@ -1,4 +1,8 @@
-"""Full-batch gradient descent: every step uses the mean gradient over all examples."""
+"""Full-batch gradient descent: every step uses the mean gradient over all examples.
+
+The loop asks an objective for each gradient, which Spark computes, and has the model move itself.
+So it also drives a model that is kept as a table.
+"""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ def spark():
         "tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "4",
             # The tables span this zone's switch to daylight saving, which no result may notice.

@@ -110,3 +110,26 @@ def test_job_matches_its_statement(spark, tables, job):
     result = job(spark, str(tables))
     assert_same_table(result.toArrow(), expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_word_count_job,
+        streams.stream_running_count,
+        streams.stream_word_count_once,
+        streams.stream_word_count_upsert,
+        streams.stream_ad_csv_ingest,
+        streams.stream_predict,
+        streams.stream_loss_monitor,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_stream_matches_its_statement_with_a_batch_per_file(
+    spark, monkeypatch, folder, awkward_tables, job
+):
+    monkeypatch.setattr("slopeworks.sources.tables.BYTES_PER_TASK", 1)
+    monkeypatch.setattr(streams, "workspace", lambda session, name: folder)
+    found = job(spark, str(awkward_tables)).toArrow()
+    assert (folder / "checkpoint" / "commits").names() == ["0", "1", "2"]
+    assert_same_table(found, run_sql(STATEMENTS[job], awkward_tables))

@@ -216,6 +216,13 @@ def test_scores_are_appended_once_from_the_model_that_was_live(spark, folder, ex
     assert rows_of(LiveScores(folder).scores()) == expected
 
 
+def test_rows_are_kept_unscored_if_no_model_is_sound(spark, folder, examples):
+    examples.add((1, 0, NOON, NOON, None, [1.0]))
+    models = small_table(spark, [(1, NOON, [None], 0.0)], MODEL_SCHEMA)
+    drain(LiveScores(folder).start(examples.stream(), models, 1))
+    assert rows_of(LiveScores(folder).scores()) == [(1, None, None)]
+
+
 def test_a_late_row_revises_its_hour(folder, examples):
     job = LossMonitor(folder)
     stream = Examples.usable(examples.stream(), 1)
