@@ -32,7 +32,7 @@ class Step:
 
     @cached_property
     def evaluation(self) -> Evaluation:
-        return self.objective(self.model)
+        return self.objective(self.model, True)
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,9 @@ def descend(start: Step, settings: Settings) -> Iterator[Step]:
     step = start
     yield step
     while step.number < settings.max_iterations:
-        model = settings.step(step.model, step.evaluation.gradient, step.number + 1)
+        watches_loss = settings.threshold is not None
+        found = step.evaluation if watches_loss else step.objective(step.model, False)
+        model = settings.step(step.model, found.gradient, step.number + 1)
         before, step = step, Step(step.number + 1, model, step.objective)
         yield step
         if _has_converged(before, step, settings):

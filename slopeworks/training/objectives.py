@@ -44,12 +44,13 @@ class Evaluation(NamedTuple):
     gradient: LinearModel
 
 
-Objective = Callable[[LinearModel], Evaluation]
+Objective = Callable[[LinearModel, bool], Evaluation]
+"""Evaluates a model. The flag says whether the loss is wanted; if not, it may be left as NaN."""
 
 
 def from_moments(summary: moments.Moments) -> Objective:
     """Squared loss over the rows that these moments summarize."""
-    return lambda model: Evaluation(summary.count, summary.loss(model), summary.gradient(model))
+    return lambda model, _: Evaluation(summary.count, summary.loss(model), summary.gradient(model))
 
 
 def open_objective(
@@ -70,7 +71,7 @@ def evaluate(
     """The mean loss and gradient at one model, from one pass and without caching."""
     require_same_width(model, examples.width)
     with _by_passes(examples, loss, prediction, keep=False) as objective:
-        return objective(model)
+        return objective(model, True)
 
 
 def _by_passes(
@@ -88,7 +89,7 @@ def _by_passes(
 @contextmanager
 def _over_blocks(examples: Examples, keep: bool) -> Iterator[Objective]:
     with packed(examples, keep) as blocks:
-        yield lambda model: Evaluation(*blocks.squared_loss(model))
+        yield lambda model, _: Evaluation(*blocks.squared_loss(model))
 
 
 @contextmanager
@@ -97,15 +98,15 @@ def _over_columns(
 ) -> Iterator[Objective]:
     rows = examples.rows.selectExpr("label", "features")
     predicted, gradient_sums = _prediction_columns(prediction, examples.width)
-    terms = _loss_terms(loss, "predicted")
+    terms = {wanted: _loss_terms(loss, "predicted", wanted) for wanted in (False, True)}
     sums = (F.expr("count(*)"), F.sum("loss"), gradient_sums)
 
-    def objective(model: LinearModel) -> Evaluation:
+    def objective(model: LinearModel, with_loss: bool) -> Evaluation:
         # As a subquery the model is data, not code, so all steps share one compiled stage.
         values = array_sql([*model.weights, model.intercept])
         with_model = rows.selectExpr("*", f"(SELECT * FROM VALUES ({values})) AS model")
-        summed = with_model.withColumn("predicted", predicted).withColumns(terms).select(*sums)
-        ((count, total, gradient),) = summed.collect()
+        per_row = with_model.withColumn("predicted", predicted).withColumns(terms[with_loss])
+        ((count, total, gradient),) = per_row.select(*sums).collect()
         if count == 0:
             raise NoExamplesError
         return _mean_of(np.array([count, total, gradient[-1], *gradient[:-1]], dtype=np.float64))
@@ -132,8 +133,8 @@ def _over_entries(examples: Examples, loss: Loss, keep: bool) -> Iterator[Object
     rows = examples.rows.select("label", "features")
     sparse = Examples(rows, examples.width).as_sparse()
 
-    def objective(model: LinearModel) -> Evaluation:
-        found = sums_by_index(scored(sparse, model), loss).toArrow()
+    def objective(model: LinearModel, with_loss: bool) -> Evaluation:
+        found = sums_by_index(scored(sparse, model), loss, with_loss).toArrow()
         if found.num_rows == 0:
             raise NoExamplesError
         sums = np.zeros(model.width - COUNT_INDEX)
@@ -144,25 +145,25 @@ def _over_entries(examples: Examples, loss: Loss, keep: bool) -> Iterator[Object
         yield objective
 
 
-def sums_by_index(scored_rows: DataFrame, loss: Loss) -> DataFrame:
+def sums_by_index(scored_rows: DataFrame, loss: Loss, with_loss: bool) -> DataFrame:
     """The ``total`` gradient per ``feature_index`` of scored sparse examples, in one aggregate.
 
     The intercept's gradient, the loss and the row count come along under negative indices.
     """
     indices = f"concat(array({COUNT_INDEX}, {LOSS_INDEX}, {INTERCEPT_INDEX}), features.indices)"
     values = "concat(array(1D, loss, 1D), features.values)"
-    entries = scored_rows.withColumns(_loss_terms(loss, "score")).selectExpr(
+    entries = scored_rows.withColumns(_loss_terms(loss, "score", with_loss)).selectExpr(
         "slope", f"inline(arrays_zip({indices}, {values})) AS (feature_index, value)"
     )
     term = f"if(feature_index < {INTERCEPT_INDEX}, value, slope * value)"
     return entries.groupBy("feature_index").agg(F.expr(f"sum({term}) AS total"))
 
 
-def _loss_terms(loss: Loss, predicted: str) -> dict[str, Column]:
+def _loss_terms(loss: Loss, predicted: str, with_loss: bool) -> dict[str, Column]:
     """Each row's ``loss`` and ``slope``. A null, which sums would skip unseen, becomes NaN."""
     arguments, missing = (F.expr(predicted), F.expr("label")), F.lit(float("nan"))
     return {
-        "loss": F.coalesce(loss.value(*arguments), missing),
+        "loss": F.coalesce(loss.value(*arguments), missing) if with_loss else missing,
         "slope": F.coalesce(loss.derivative(*arguments), missing),
     }
 

@@ -103,8 +103,8 @@ def fit_by_joins(examples: Examples, settings: Settings, loss: Loss = SQUARED) -
     stored = Examples(checkpointed(numbered), examples.width)
     hot = hot_keys(_entries(stored.rows, "row_id"), "feature_index")
 
-    def objective(model: WeightTable) -> Evaluation:
-        sums = checkpointed(sums_by_index(model.scored(stored, "row_id", hot), loss))
+    def objective(model: WeightTable, with_loss: bool) -> Evaluation:
+        sums = checkpointed(sums_by_index(model.scored(stored, "row_id", hot), loss, with_loss))
         totals = dict(sums.where("feature_index < 0").collect())
         if not totals:
             raise NoExamplesError

@@ -112,16 +112,19 @@ def test_penalties_agree_when_their_constant_is_zero(plane):
         assert_model(model, plain.weights, plain.intercept, 0)
 
 
-@pytest.mark.parametrize(("threshold", "final_loss", "passes"), [(None, False, 5), (0.0, False, 6)])
-def test_loss_and_gradient_share_a_pass(plane, threshold, final_loss, passes):
-    seen = []
+@pytest.mark.parametrize(
+    ("threshold", "final_loss", "passes_with_loss"),
+    [(None, False, [False] * 5), (None, True, [False] * 5 + [True]), (0.0, False, [True] * 6)],
+)
+def test_loss_shares_a_pass_or_is_skipped(plane, threshold, final_loss, passes_with_loss):
+    passes = []
 
-    def objective(model):
-        seen.append(model)
-        return from_moments(plane)(model)
+    def objective(model, with_loss):
+        passes.append(with_loss)
+        return from_moments(plane)(model, with_loss)
 
     minimize(objective, Settings(0.1, 5, threshold), LinearModel.zeros(2), final_loss)
-    assert len(seen) == passes
+    assert passes == passes_with_loss
 
 
 @pytest.mark.parametrize(
