@@ -22,7 +22,7 @@ STREAM_DEFAULTS = {
     # Counting state rows for the progress report would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sketches start small, so a task can hash many more than the default 128 before it must sort.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "262144",
     # All results are emitted as updates, so none waits for a batch without data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -6,22 +6,24 @@ them in such a stream.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopeworks.functions.clock import as_clock_time, as_instant
-from slopeworks.operators.words import most_frequent, tokenize
+from slopeworks.operators.words import count_words, most_frequent, tokenize
 from slopeworks.sources.folders import Folder
 from slopeworks.streaming.runtime import BatchLog, append_to, for_each_batch
 
+WINDOWS_PER_ROW = 12
+
 
-def _windowed_counts(
-    lines: DataFrame, clock_time: str, length: str, slide: str, delay: str
-) -> DataFrame:
+def _windowed(lines: DataFrame, clock_time: str, length: str, slide: str, delay: str) -> DataFrame:
+    """Each ``line`` with its instant ``at``, once for every ``window`` that holds it."""
     timed = lines.select(as_instant(clock_time).alias("at"), "line").withWatermark("at", delay)
-    counts = tokenize(timed, "at").groupBy(F.window("at", length, slide), "word").count()
-    return counts.select(as_clock_time("window.start").alias("window_start"), "word", "count")
+    return timed.withColumn("window", F.window("at", length, slide))
 
 
 class HourlyWordCounts:
@@ -46,8 +48,10 @@ class HourlyWordCounts:
             f" WHEN received_at - sent_at > INTERVAL {self._max_delay} THEN 'late' END AS reason",
         )
         on_time = checked.where("reason IS NULL")
-        counts = _windowed_counts(on_time, "sent_at", "1 hour", "1 hour", self._max_delay)
-        hourly = counts.withColumnRenamed("window_start", "hour_start")
+        by_hour = _windowed(on_time, "sent_at", "1 hour", "1 hour", self._max_delay)
+        hourly = count_words(by_hour, "window").select(
+            as_clock_time("window.start").alias("hour_start"), "word", "count"
+        )
         others = checked.where("reason IS NOT NULL")
         return (
             for_each_batch(hourly, self._folder / "checkpoint", self.updates.append),
@@ -65,15 +69,23 @@ class HourlyWordCounts:
 class TopWords:
     """Tracks the most frequent words over sliding windows of ``received_at``.
 
+    A state row holds one word's counts for a run of consecutive windows, so an occurrence updates
+    about one row, not one for each window that it falls into.
+
     Counts only grow, so a word can enter a window's top list only by being among the top of the
     words that a batch changed. Only those are emitted, however large the vocabulary.
     """
 
     def __init__(
-        self, folder: Folder, limit: int = 10, length: str = "6 hours", slide: str = "2 hours"
+        self,
+        folder: Folder,
+        limit: int = 10,
+        length: timedelta = timedelta(hours=6),
+        slide: timedelta = timedelta(hours=2),
     ):
         self._checkpoint = folder / "checkpoint"
-        self._limit, self._length, self._slide = limit, length, slide
+        self._limit = limit
+        self._length, self._slide = (span // timedelta(microseconds=1) for span in (length, slide))
         schema = "window_start timestamp_ntz, word string, count bigint"
         self._leaders = BatchLog(folder / "leaders", schema)
 
@@ -81,8 +93,26 @@ class TopWords:
         def emit(changed: DataFrame, batch: int) -> None:
             self._leaders.append(self._top(changed).drop("rank"), batch)
 
-        counts = _windowed_counts(lines, "received_at", self._length, self._slide, self._slide)
-        return for_each_batch(counts, self._checkpoint, emit)
+        return for_each_batch(self._counts(lines), self._checkpoint, emit)
+
+    def _counts(self, lines: DataFrame) -> DataFrame:
+        starts = [self._slide * k for k in range(WINDOWS_PER_ROW)]
+        length, slide, delay = (
+            f"{micros} microseconds"
+            for micros in (starts[-1] + self._length, WINDOWS_PER_ROW * self._slide, self._slide)
+        )
+        runs = _windowed(lines, "received_at", length, slide, delay).withColumn(
+            "age", F.expr("unix_micros(at) - unix_micros(window.start)")
+        )
+        per_window = (f"sum(if(age >= {s}L AND age < {s + self._length}L, 1, 0))" for s in starts)
+        counts = (
+            tokenize(runs, "window", "age")
+            .groupBy("window", "word")
+            .agg(F.expr(f"array({', '.join(per_window)}) AS counts"))
+            .selectExpr("window.start", "word", "posexplode(counts) AS (k, count)")
+        )
+        start = as_clock_time(f"timestamp_micros(unix_micros(start) + k * {self._slide}L)")
+        return counts.where("count > 0").select(start.alias("window_start"), "word", "count")
 
     def ranking(self) -> DataFrame:
         """The top list of every window so far, the open ones included."""

@@ -155,13 +155,30 @@ def test_hourly_counts_keep_lines_at_the_limit_and_set_the_others_aside(folder,
 
 
 def test_a_word_climbs_into_the_top_list_with_its_earlier_occurrences(folder, lines):
-    job = TopWords(folder, limit=2, length="2 hours", slide="2 hours")
+    job = TopWords(folder, limit=2, length=2 * HOUR, slide=2 * HOUR)
     for text in ("a a a b b b c c", "c c d"):
         lines.add(line(text))
         drain(job.start(lines.stream()))
     assert rows_of(job.ranking()) == [(NOON, 1, "c", 4), (NOON, 2, "a", 3)]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        lambda folder, stream: HourlyWordCounts(folder).start(stream),
+        lambda folder, stream: [TopWords(folder).start(stream)],
+    ],
+    ids=["hourly", "sliding"],
+)
+def test_state_of_closed_windows_is_dropped(spark, folder, lines, start):
+    with running(*start(folder, lines.stream())) as queries:
+        for text, time in (("old", NOON), ("new", NOON + 99 * HOUR), ("new", NOON + 99 * HOUR)):
+            lines.add(line(text, sent_at=time, received_at=time))
+            queries[0].processAllAvailable()
+    state = spark.read.format("statestore").load((folder / "checkpoint").path)
+    assert rows_of(state.select("key.word")) == [("new",)]
+
+
 def test_sender_totals_carry_over_a_restart(folder, lines):
     for batch in ([line("a b a", sender=1), line(None, sender=2)], [line("b c", sender=1)]):
         lines.add(*batch)
