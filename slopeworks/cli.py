@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slopeworks.operators.ad_csv import AdCsvTable, read_csv_lines, validate_files
+from slopeworks.operators.ad_csv import AdCsvTable, csv_lines, validate_files
 from slopeworks.operators.ad_reports import LAST_TRAINING_MARKET
 from slopeworks.operators.words import count_words
 from slopeworks.plans import advertising, evaluation, fitting, preparation, streams, texts, tuning
@@ -33,19 +33,21 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def regression(spark: SparkSession, args: Namespace) -> None:
     """Train on advertising CSV files and print the model with its holdout error."""
-    lines = read_csv_lines(spark, *args.files)
     quarantine = _folder(spark, args.quarantine, "quarantine")
-    print_rows(run_ad_regression(lines, quarantine, args.strict, args.settings, args.cut))
+    with csv_lines(spark, *args.files) as lines:
+        print_rows(run_ad_regression(lines, quarantine, args.strict, args.settings, args.cut))
 
 
 def check_csv(spark: SparkSession, args: Namespace) -> None:
     """Print what is wrong with each advertising CSV file."""
-    print_rows(validate_files(read_csv_lines(spark, *args.files)))
+    with csv_lines(spark, *args.files) as lines:
+        print_rows(validate_files(lines))
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load advertising CSV files into a typed table, skipping what it has already."""
-    AdCsvTable(Folder(spark, args.table)).load(read_csv_lines(spark, *args.files))
+    with csv_lines(spark, *args.files) as lines:
+        AdCsvTable(Folder(spark, args.table)).load(lines)
 
 
 def ingest_csv(spark: SparkSession, args: Namespace) -> None:

@@ -8,13 +8,16 @@ takes ``NaN``, drops blank lines, and cannot tell on which line a fault lies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slopeworks.functions.numbers import is_finite, parse_decimal, parse_quoted_id
 from slopeworks.operators.joins import lookup
-from slopeworks.sources.folders import Folder
+from slopeworks.sources.folders import Folder, scratch
 from slopeworks.sources.text import number_lines, read_lines
 
 CHANNELS = ("tv", "radio", "newspaper")
@@ -28,9 +31,11 @@ QUARANTINE_COLUMNS = ("file_id", "line_no", "line", "fault")
 _PLAINLY_GOOD = r"""line RLIKE r'\A"?\d{1,9}+"?(?:,\d{1,99}+\.?\d{0,99}+){4}\z'"""
 
 
-def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The numbered lines of CSV files, with each file's path as its ``file_id``."""
-    return number_lines(read_lines(spark, *paths))
+@contextmanager
+def csv_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
+    """The numbered lines of CSV files, for the length of a block. A file's id is its path."""
+    with scratch(spark) as copy:
+        yield number_lines(read_lines(spark, *paths), copy)
 
 
 def _parse(lines: DataFrame) -> DataFrame:

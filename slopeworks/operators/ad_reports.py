@@ -14,6 +14,7 @@ from slopeworks.sources.folders import Folder
 from slopeworks.sources.keyed_table import KeyedTable
 
 LAST_TRAINING_MARKET = 150
+"""Of the 200 markets, those up to this id train and the others test."""
 
 _ORIGINAL = -(1 << 32)
 """The precedence of a report as first filed, below that of any 32-bit revision."""

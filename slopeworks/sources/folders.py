@@ -11,7 +11,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
@@ -191,6 +191,11 @@ def workspace(spark: SparkSession, job: str) -> Folder:
     return Folder(spark, shared_root(spark)) / f"{job}-{uuid.uuid4().hex}"
 
 
+def scratch(spark: SparkSession) -> AbstractContextManager[Folder]:
+    """A new shared folder for a working copy, which is removed when the ``with`` block ends."""
+    return workspace(spark, "scratch").draft()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed now and kept in the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from slopeworks.functions.clock import epoch_micros
 from slopeworks.session import preferring
-from slopeworks.sources.folders import Folder, workspace
+from slopeworks.sources.folders import Folder, scratch
 
 # Small row groups let the stream divide a delivery evenly among its tasks.
 _COPY_SETTINGS = {"parquet.block.size": str(8 << 20)}
@@ -41,7 +41,7 @@ class Replay:
     @contextmanager
     def of(cls, rows: DataFrame, delivery: Column) -> Iterator[Replay]:
         """Prepare the deliveries. This copy of the rows is removed when the block ends."""
-        with workspace(rows.sparkSession, "replay").draft() as copy:
+        with scratch(rows.sparkSession) as copy:
             numbered = rows.withColumn("delivery", delivery)
             with preferring(rows.sparkSession, _COPY_SETTINGS):
                 parts = (copy / "waiting").write_parts(numbered, by="delivery")

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slopeworks.sources.folders import workspace
+from slopeworks.sources.folders import Folder
 from slopeworks.sources.tables import file_stream, small_table
 
 _LINE_WITH_ORIGIN = (
@@ -38,16 +38,14 @@ def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").load(host=host, port=port).toDF("line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, copy: Folder) -> DataFrame:
     """``file_id``, ``line_no`` (from 1) and ``line`` for lines that come straight from files.
 
     Large files are read by many tasks. Each numbers the lines of its own blocks, and only one row
-    per block is sorted to find where a block starts. The numbered lines are stored first, so that
-    both uses see the same blocks.
+    per block is sorted to find where a block starts. The lines are first stored in the new folder
+    ``copy``, so that both uses see the same blocks.
     """
-    counted = workspace(lines.sparkSession, "numbered-lines").publish(
-        lines.withColumn("position", F.monotonically_increasing_id())
-    )
+    counted = copy.publish(lines.withColumn("position", F.monotonically_increasing_id()))
     blocks = counted.groupBy("file_id", "block").agg(
         F.expr("count(*) AS lines"), F.expr("max(position) AS last_position")
     )

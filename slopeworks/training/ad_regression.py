@@ -22,6 +22,7 @@ AD_SETTINGS = Settings(step_size=0.0001, max_iterations=1000, threshold=0.001)
 """Spend is not scaled, so the step is small."""
 
 TEST_MARKETS = 50
+"""The fixed divisor of the holdout error."""
 
 
 def run_ad_regression(

@@ -19,6 +19,7 @@ from slopeworks.training.settings import Settings
 MIN_ROWS_PER_SHARD = 1000
 MAX_ROWS_PER_SHARD = 1_000_000
 
+# A feature's rate is _BASE_RATE / √(_PRIOR_ENERGY + the sum of its squared values so far).
 _BASE_RATE = 0.5
 _PRIOR_ENERGY = 4.0
 _MIN_BATCH, _MAX_BATCH = 8, 512

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from slopeworks import LinearModel
-from slopeworks.operators.ad_csv import AdCsvTable, read_csv_lines
+from slopeworks.operators.ad_csv import AdCsvTable, csv_lines
 from slopeworks.operators.ad_reports import ScoreTable, market_examples, store_split
 from slopeworks.operators.words import daily_count_table, merge_daily_counts
 from slopeworks.sources.folders import Journal, shared_root
@@ -132,7 +132,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     configure("spark.sql.files.maxPartitionBytes", "500")
-    found = rows_of(read_csv_lines(spark, str(tmp_path)))
+    with csv_lines(spark, str(tmp_path)) as numbered:
+        found = rows_of(numbered)
     assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
         (name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)
     ]
