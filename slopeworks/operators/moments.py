@@ -113,11 +113,13 @@ class Moments:
         """A matrix ``R`` with ``RᵀR`` equal to the covariance, less its rounding noise.
 
         A variance taken as ``|Rv|²`` is never negative and keeps falling as a fit becomes exact,
-        where ``vᵀCv`` would stall in cancellation and end training early.
+        where ``vᵀCv`` would stall in cancellation and end training early. Columns whose variance
+        has overflowed are left out.
         """
         values, vectors = np.linalg.eigh(np.nan_to_num(self.correlation))
         values = np.where(values < 16 * _EPSILON * values[..., -1:], 0.0, values)
-        scaled = vectors * np.sqrt(values)[..., None, :] * self.deviation[..., :, None]
+        deviation = np.where(np.isfinite(self.deviation), self.deviation, 0.0)
+        scaled = vectors * np.sqrt(values)[..., None, :] * deviation[..., :, None]
         return np.swapaxes(scaled, -1, -2)
 
     def _residual(self, model: LinearModel) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +132,8 @@ class Moments:
         with np.errstate(all="ignore"):
             coefficients, bias = self._residual(model)
             spread = np.matvec(self.root, coefficients)
-            squares = np.vecdot(spread, spread) + bias * bias
+            overflows = (~np.isfinite(self.deviation) & (coefficients != 0)).any(axis=-1)
+            squares = np.where(overflows, np.inf, np.vecdot(spread, spread)) + bias * bias
             noise = 8 * _EPSILON * np.vecdot(self.deviation + abs(self.mean), abs(coefficients))
             return np.where(np.sqrt(squares) < noise, 0.0, squares) / 2
 

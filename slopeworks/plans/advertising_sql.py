@@ -22,7 +22,8 @@ def _until_converged(**parts: str) -> str:
 def _residuals(target: str, others: tuple[str, ...]) -> str:
     """A subquery with ``e``, what least squares on ``others`` over the training rows leaves over.
 
-    Each regressor in turn is projected out of the rest, so no matrix is inverted.
+    Each regressor in turn is projected out of the rest, so no matrix is inverted. The optimum is
+    taken to be unique.
     """
     kept, columns = "place, report_id, trains, label", [*others, target]
     stages = ["left0 AS (SELECT *, 1e0 AS intercept, market_id <= 150 AS trains FROM ads)"]

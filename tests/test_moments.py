@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from slopeworks import Settings
+from slopeworks import LinearModel, Settings
 from slopeworks.operators import moments
 from slopeworks.operators.examples import NoExamplesError, is_held_out
 from slopeworks.operators.moments import Moments, moments_by, moments_table
@@ -45,6 +45,13 @@ def test_moments_of_parts_add_up_to_those_of_the_whole(rows, cut):
     np.testing.assert_allclose(merged.covariance, np.cov(rows.T, bias=True), atol=1e-6)
 
 
+@pytest.mark.filterwarnings("ignore:overflow")
+def test_a_feature_whose_square_overflows_matters_only_once_it_has_a_weight():
+    summary = summarize([[1e200, 1.0], [0.0, 2.0]], [1.0, 4.0])
+    assert summary.loss(LinearModel.of([0, 1])) == pytest.approx(1.0)
+    assert summary.loss(LinearModel.of([1, 1])) == np.inf
+
+
 @pytest.mark.parametrize("width", [3, 8])
 def test_correlations_ignore_shift_and_scale_and_are_null_for_constants(spark, width):
     x, y = noisy_plane(90, width)
