@@ -6,6 +6,7 @@ They take a table with ``doc_id`` and ``text`` and share these rules:
 - Operators that judge a row by itself (toxicity, personal data, licenses, main text) return every
   row with all its columns. Their own columns replace those of the same name.
 - Operators that relate documents to each other read only the id and the text, and leave out rows
-  without an id, since nothing could refer to them. An id stands for one text.
+  without an id, since nothing could refer to them. An id stands for one text, and a repeated row
+  gets the same result again.
 - An empty table gives an empty result with the usual columns.
 """

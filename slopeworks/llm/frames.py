@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopeworks.session import preferring
-from slopeworks.sources.folders import Folder
+from slopeworks.sources.folders import Folder, workspace
 
 # A table of this many rows, with a few numbers each, makes a hash table of about 64 MB.
 BROADCAST_ROWS = 1_000_000
 
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Once rows are stored, nothing reads the shuffles behind them again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows can be megabytes wide, and by default Parquet looks at its buffers only every 100 rows.
@@ -39,6 +40,11 @@ def stored(rows: DataFrame, folder: Folder) -> DataFrame:
     return table.read(rows.schema)
 
 
+def result_of(job: str, rows: DataFrame) -> DataFrame:
+    """The rows, stored in a folder of their own so that the job's scratch folder can go."""
+    return stored(rows, workspace(rows.sparkSession, job))
+
+
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Count a stored table of a few numeric columns, and have it broadcast if it is small.
 
@@ -47,7 +53,16 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of ``docs``, columns unchanged, whose ``doc_id`` is not in a stored table."""
-    ids = broadcast_if_few(rejected.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return _by_id(docs, listed, "left_anti")
+
+
+def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, whose ``doc_id`` is in a stored table."""
+    return _by_id(docs, listed, "left_semi")
+
+
+def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    ids = broadcast_if_few(listed.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
