@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements as the HTML standard groups them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -28,6 +29,22 @@ ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
+# Markup that is never closed runs to the end of the page, as in a browser. So nothing is read
+# twice, where the standard library's parser takes quadratic time on some broken pages.
+_MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)
+        | (?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+          (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+        | [!?/][^>]*+>?)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+_OVERLONG_REFERENCE = re.compile(r"(?<=&#)(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
+
 
 @dataclass(slots=True)
 class Element:
@@ -38,7 +55,7 @@ class Element:
     block: int
 
 
-class Page(HTMLParser):
+class Page:
     """``elements`` in page order, under a root that stands for the body, and their ``texts``.
 
     A text is a triple: its element, the number of the block of text that it is part of, and its
@@ -46,33 +63,46 @@ class Page(HTMLParser):
     """
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements = [Element("body", {}, 0, 0)]
         self.texts: list[tuple[int, int, str]] = []
         self._current = 0
         self._open: Counter[str] = Counter()
         self._breaks = 0
-        self.feed(html)
-        self.close()
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["closing"]:
+                self._end(tag)
+            elif tag:
+                self._start(tag, markup["attributes"])
+                if markup["attributes"].endswith(("\"/", "'/", " /")) or markup["attributes"] == "/":
+                    self._end(tag)
+                elif tag in _RAW_TEXT_END:
+                    position = _RAW_TEXT_END[tag].search(html, position).end()
+                    self._end(tag)
+        self._text(html[position:])
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._breaks += 1
             ended = ("p", *ENDED_BY.get(tag, ()))
             while (enclosing := self.elements[self.elements[self._current].block].tag) in ended:
-                self.handle_endtag(enclosing)
+                self._end(enclosing)
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end("a")
         if tag not in VOID and tag not in ("html", "head", "body"):
             place = len(self.elements)
             block = place if tag in BLOCKS else self.elements[self._current].block
-            self.elements.append(Element(tag, dict(attrs), self._current, block))
+            values = {name.lower(): v.strip("\"'") for name, v in _ATTRIBUTE.findall(attributes)}
+            self.elements.append(Element(tag, values, self._current, block))
             self._current = place
             self._open[tag] += 1
 
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
+        """Close the innermost element of this tag, if one is open, and all inside it."""
         still_open = self._open[tag] - 1
         while self._open[tag] > still_open >= 0:
             closed = self.elements[self._current]
@@ -80,9 +110,8 @@ class Page(HTMLParser):
             self._breaks += closed.tag in BLOCKS
             self._current = closed.parent
 
-    def handle_data(self, data):
-        self.texts.append((self._current, self._breaks, data))
-
-    def parse_marked_section(self, i, report=1):
-        """Browsers take ``<![...>`` for a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
+    def _text(self, raw: str) -> None:
+        if raw:
+            # Eight digits are as far out of range as thousands, which Python refuses to convert.
+            short = _OVERLONG_REFERENCE.sub(r"0\1", raw) if "&#" in raw else raw
+            self.texts.append((self._current, self._breaks, unescape(short)))
