@@ -42,7 +42,7 @@ def with_licenses(
 
     A passage matches if it has ``min_containment`` of a template's distinct three-word shingles,
     whatever its case and punctuation. It is overlooked with a probability below ``miss_rate``. Of
-    matches that mostly overlap, the most complete stays, then the longest, then the first template.
+    matches that mostly overlap, the most complete stays, then that of the longest template.
     Offsets count code points. A null text has no licenses, and a column of that name is replaced.
     """
     scanner = Scanner(templates, min_containment, miss_rate)
@@ -119,9 +119,8 @@ class Scanner:
     def scan(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words.of(texts, ALPHANUMERIC)
         taken, accepted = np.zeros(len(words), bool), []
-        for containment, first, end, number, text in sorted(
-            set(self._verified(words)), key=lambda m: (-m[0], m[1] - m[2], m[3], m[1])
-        ):
+        matches = sorted(set(self._verified(words)), key=self._precedence)
+        for containment, first, end, number, text in matches:
             if 2 * np.count_nonzero(taken[first:end]) < end - first:
                 taken[first:end] = True
                 accepted.append((first, end - 1, containment, self.templates[number], text))
@@ -135,6 +134,10 @@ class Scanner:
             found[text].append((*template[:2], containment, start - origin, end - origin))
         return found
 
+    def _precedence(self, match: tuple) -> tuple:
+        containment, first, end, number, _ = match
+        return -containment, -len(self.shingles[number]), end - first, number, first
+
     def _verified(self, words: Words) -> Iterator[tuple]:
         """Each match's containment, its first word and its end, its template and its text."""
         hashes, counts = shingle_hashes(words, SHINGLE_WORDS)
