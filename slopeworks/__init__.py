@@ -6,10 +6,11 @@ from pyspark import cloudpickle
 
 from slopeworks.model import LinearModel
 from slopeworks.operators.examples import Examples
+from slopeworks.operators.weight_table import WeightTable
 from slopeworks.training.descent import Fit, fit
 from slopeworks.training.settings import Settings
 
-__all__ = ["Examples", "Fit", "LinearModel", "Settings", "fit"]
+__all__ = ["Examples", "Fit", "LinearModel", "Settings", "WeightTable", "fit"]
 
 # The few helpers that run inside tasks travel with the task, so executors need NumPy and
 # PyArrow but no installed copy of this package.

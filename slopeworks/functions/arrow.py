@@ -27,6 +27,17 @@ def with_intercept(vectors: pa.StructArray, width: int) -> tuple[np.ndarray, ...
     )
 
 
+def to_sparse(
+    rows: np.ndarray, indices: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+) -> pa.StructArray:
+    """The rows of a matrix as sparse vectors, from its entries in the order of their rows."""
+    count, width = shape
+    offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(offsets, part) for part in (indices.astype(np.int32), values))
+    sizes = np.full(count, width, np.int32)
+    return pa.StructArray.from_arrays([sizes, *lists], ["size", "indices", "values"])
+
+
 def sum_by(positions: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
     """A vector of doubles with each value added at its position."""
     return np.bincount(positions, values, length).astype(np.float64, copy=False)

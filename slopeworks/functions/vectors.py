@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from slopeworks.functions.arrow import from_matrix, sparse_entries, sum_by, to_matrix
+from slopeworks.functions.arrow import from_matrix, sparse_entries, sum_by, to_matrix, to_sparse
 from slopeworks.functions.numbers import array_sql, double_sql
 from slopeworks.model import MAX_BROADCAST_WIDTH
 
@@ -94,6 +94,31 @@ def sparse_to_dense(vector: str, width: int) -> Column:
     return scatter(vector)
 
 
+def with_indices_once(vector: str, width: int) -> Column:
+    """A sound sparse vector with its indices in order, and repeated ones added up."""
+
+    @F.arrow_udf(SPARSE_TYPE)
+    def added_up(vectors: pa.Array) -> pa.Array:
+        rows, indices, values = sparse_entries(vectors)
+        cells, cell = np.unique(rows << 32 | indices, return_inverse=True)
+        sums = sum_by(cell, values, len(cells))
+        return to_sparse(cells >> 32, cells & 0xFFFFFFFF, sums, (len(vectors), width))
+
+    return added_up(vector)
+
+
+def renumbered(vector: str, features: Broadcast) -> Column:
+    """A sparse vector with each index replaced by its place in a sorted array that has them all."""
+
+    @F.arrow_udf(SPARSE_TYPE)
+    def narrowed(vectors: pa.Array) -> pa.Array:
+        rows, indices, values = sparse_entries(vectors)
+        places = np.searchsorted(features.value, indices)
+        return to_sparse(rows, places, values, (len(vectors), len(features.value)))
+
+    return narrowed(vector)
+
+
 def dot_sql(vector: str, other: str, width: int) -> str:
     """SQL for the dot product of two dense vector columns."""
     if width <= MAX_UNROLLED_WIDTH:
@@ -115,12 +140,11 @@ def broadcast_weights(weights: np.ndarray) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(weights)
 
 
-def sparse_dot(vector: Column | str, weights: np.ndarray) -> Column:
+def sparse_dot(vector: Column | str, shared: Broadcast) -> Column:
     """The dot product of sound sparse vectors with broadcast weights; 0 for a null vector.
 
     Spark's lambdas over arrays are interpreted, which is slower than a gather on Arrow batches.
     """
-    shared = broadcast_weights(weights)
 
     @F.arrow_udf("double")
     def gather(vectors: pa.Array) -> pa.Array:
@@ -128,3 +152,14 @@ def sparse_dot(vector: Column | str, weights: np.ndarray) -> Column:
         return pa.array(sum_by(rows, shared.value[indices] * values, len(vectors)))
 
     return gather(vector)
+
+
+def listed_weights(indices: str, shared: Broadcast) -> Column:
+    """The array of the broadcast weights at an array of indices."""
+
+    @F.arrow_udf("array<double>")
+    def gather(lists: pa.Array) -> pa.Array:
+        offsets = np.cumulative_sum(lists.value_lengths(), dtype=np.int32, include_initial=True)
+        return pa.ListArray.from_arrays(offsets, shared.value[lists.flatten().to_numpy()])
+
+    return gather(indices)

@@ -16,7 +16,7 @@ from slopeworks.sources.keyed_table import KeyedTable
 LAST_TRAINING_MARKET = 150
 """Of the 200 markets, those up to this id train and the others test."""
 
-_ORIGINAL = -(1 << 32)
+ORIGINAL_PRECEDENCE = -(1 << 32)
 """The precedence of a report as first filed, below that of any 32-bit revision."""
 
 
@@ -60,6 +60,7 @@ class ScoreTable:
             folder,
             "report_id bigint, precedence bigint, withdrawn boolean, score double",
             self._winners,
+            idempotent=True,
         )
 
     @staticmethod
@@ -74,14 +75,14 @@ class ScoreTable:
         """Score the reports as first filed, unless the table has been started before."""
         originals = reports.select(
             "report_id",
-            F.expr(f"{_ORIGINAL}L AS precedence"),
+            F.expr(f"{ORIGINAL_PRECEDENCE}L AS precedence"),
             F.expr("false AS withdrawn"),
             self._score,
         )
         self._table.create(self._winners(originals))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Merge one load per date of ``received_at``. Dates that were merged before are skipped."""
+        """Merge one load per date of ``received_at``. A date may come again, or in several parts."""
         versions = corrections.select(
             "report_id",
             F.expr("bigint(revision) AS precedence"),
@@ -92,5 +93,5 @@ class ScoreTable:
         self._table.merge_each(self._winners(versions, "load"), "load")
 
     def read(self) -> DataFrame:
-        revision = f"int(if(precedence = {_ORIGINAL}L, 0, precedence)) AS revision"
+        revision = f"int(if(precedence = {ORIGINAL_PRECEDENCE}L, 0, precedence)) AS revision"
         return self._table.read().where("NOT withdrawn").selectExpr("report_id", revision, "score")

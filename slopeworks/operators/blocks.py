@@ -1,4 +1,4 @@
-"""Repeated passes over wide sparse examples under squared loss.
+"""Repeated passes over wide sparse examples.
 
 The rows are packed once into blocks of flat arrays. A pass then broadcasts the weights, gathers
 and scatters over each block, and sums one vector per task in a tree. No row is ever shuffled.
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopeworks.functions.arrow import with_intercept
+from slopeworks.functions.arrow import sparse_entries, with_intercept
+from slopeworks.functions.losses import ArrayLoss
 from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
-from slopeworks.operators.examples import Examples, NoExamplesError
+from slopeworks.operators.examples import Examples
 from slopeworks.session import cached, preferring
 
 ROWS_PER_BLOCK = 1024
@@ -40,30 +41,37 @@ class SparseBlocks:
         self._blocks = blocks
         self._tasks = tasks
 
-    def squared_loss(
-        self, model: LinearModel, use_labels: bool = True
-    ) -> tuple[int, float, LinearModel]:
-        """The row count, mean loss and mean gradient.
-
-        Without labels, the gradient is the loss's second derivative applied to the model.
-        """
+    def sums(self, model: LinearModel, loss: ArrayLoss) -> np.ndarray:
+        """The gradient by each weight and the intercept, the loss and 1, summed over all rows."""
         spark = self._blocks.sparkSession
         # Sent as bytes: an unpickled array has a dtype of its own, which makes `np.add.at` slow.
         shared = spark.sparkContext.broadcast(np.append(model.weights, model.intercept).tobytes())
         per_task = self._blocks.mapInArrow(
-            lambda batches: _task_sums(batches, np.frombuffer(shared.value), use_labels),
-            _VECTOR_SCHEMA,
+            lambda batches: _task_sums(batches, np.frombuffer(shared.value), loss), _VECTOR_SCHEMA
         )
         try:
             with preferring(spark, _PASS_SETTINGS):
-                sums = _tree_sum(per_task, self._tasks, model.width + 3)
+                return _tree_sum(per_task, self._tasks, model.width + 3)
         finally:
             shared.destroy()
-        count = int(sums[-1])
-        if count == 0:
-            raise NoExamplesError
-        means = sums / count
-        return count, means[-2], LinearModel(means[:-3], means[-3])
+
+
+def sum_gradients(terms: DataFrame, width: int, tasks: int) -> np.ndarray:
+    """:meth:`SparseBlocks.sums` for rows that carry their ``loss`` and its ``slope``.
+
+    ``by_weights``, a sparse vector, and ``by_intercept`` are the derivatives of their predictions.
+    """
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(width + 3)
+        for batch in batches:
+            rows, indices, values = sparse_entries(batch["by_weights"])
+            slopes, last, losses = (batch[n].to_numpy() for n in ("slope", "by_intercept", "loss"))
+            np.add.at(sums, indices, slopes[rows] * values)
+            sums[-3:] += slopes @ last, losses.sum(), len(batch)
+        yield pa.record_batch({"vector": [sums.tobytes()]})
+
+    return _tree_sum(terms.mapInArrow(add_up, _VECTOR_SCHEMA), tasks, width + 3)
 
 
 @contextmanager
@@ -100,16 +108,14 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 
 def _task_sums(
-    batches: Iterable[pa.RecordBatch], weights: np.ndarray, use_labels: bool
+    batches: Iterable[pa.RecordBatch], weights: np.ndarray, loss: ArrayLoss
 ) -> Iterator[pa.RecordBatch]:
     """One vector: a task's summed gradient, then its summed loss and its row count."""
     sums = np.zeros(len(weights) + 2)
     for offsets, indices, values, labels in _unpack(batches):
-        residuals = np.add.reduceat(weights.take(indices) * values, offsets[:-1])
-        if use_labels:
-            residuals -= labels
-        np.add.at(sums, indices, np.repeat(residuals, np.diff(offsets)) * values)
-        sums[-2:] += residuals @ residuals / 2, len(labels)
+        losses, slopes = loss(np.add.reduceat(weights.take(indices) * values, offsets[:-1]), labels)
+        np.add.at(sums, indices, np.repeat(slopes, np.diff(offsets)) * values)
+        sums[-2:] += losses.sum(), len(labels)
     yield pa.record_batch({"vector": [sums.tobytes()]})
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,9 +65,23 @@ class Examples:
     def with_column(self, name: str, column: Column) -> Examples:
         return Examples(self.rows.withColumn(name, column), self.width)
 
+    def draw(self, seed: int) -> Column:
+        """A random 64-bit number for each row, the same whenever the same input is read.
+
+        Rows of Parquet files draw by their place there, so copies are independent and no way of
+        splitting the files changes a draw. Other rows draw by their place in their partition.
+        """
+        try:
+            origin = self.rows.metadataColumn("_metadata")
+            place = [origin[name] for name in ("file_name", "file_size", "row_index")]
+            self.rows.select(place)
+        except AnalysisException:
+            place = [F.monotonically_increasing_id()]
+        return F.xxhash64(*place, F.lit(seed))
+
     def sample(self, fraction: float, seed: int) -> Examples:
         """Each row with the given probability. The same seed and input give the same rows."""
-        return Examples(self.rows.sample(fraction=fraction, seed=seed), self.width)
+        return self.where(is_drawn(self.draw(seed), fraction))
 
     def as_dense(self) -> Examples:
         if not self.is_sparse:
@@ -82,6 +97,17 @@ class Examples:
         """Labels for a classifier: 1 where the label is positive, else -1."""
         return self.with_column("label", F.expr("if(label > 0, 1D, -1D)"))
 
+    def with_class_labels(self) -> Examples:
+        """Labels of 0 or -1 as -1, and of 1 as 1. The first pass over any other label fails."""
+        refusal = "raise_error('a classifier needs labels of 1, and of 0 or -1, not ' || label)"
+        signs = f"if(label = 1, 1D, if(label = 0 OR label = -1, -1D, {refusal}))"
+        return self.with_column("label", F.expr(signs))
+
+
+def is_drawn(draw: Column, fraction: float) -> Column:
+    """True with the given probability for a random 64-bit number."""
+    return F.shiftrightunsigned(draw, 11) < round(fraction * 2**53)
+
 
 def require_rows(examples: Examples, which: str) -> Examples:
     """The same examples, once it is certain that there is at least one."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopeworks.functions.losses import LOGISTIC
-from slopeworks.functions.numbers import double_sql, evaluated_once
+from slopeworks.functions.numbers import double_sql, evaluated_once, is_finite
 from slopeworks.operators.examples import NoExamplesError
 from slopeworks.operators.ordering import with_totals_before
 
@@ -143,3 +143,27 @@ def classifier_metrics(rows: DataFrame) -> DataFrame:
         "try_divide(sum(positives * (lower_negatives + negatives / 2)),"
         " double(sum(positives)) * sum(negatives)) AS auc",
     )
+
+
+def conformal_radius(scored_rows: DataFrame, percent: int) -> float:
+    """The error that a new row stays within with this probability, judged by unseen scored rows.
+
+    Of ``n`` absolute errors it is exactly the one of rank ``percent * (n + 1) / 100``, rounded up.
+    """
+    errors = scored_rows.groupBy(F.expr(f"abs({ERROR})").alias("error")).count()
+    ranked, totals = with_totals_before(errors, ["error"], smaller="count")
+    rank = -(-percent * (totals["smaller"] + 1) // 100)
+    if rank > totals["smaller"]:
+        raise ValueError(f"{totals['smaller']} rows are too few for an interval of {percent}%")
+    return ranked.where(f"smaller < {rank} AND smaller + count >= {rank}").first().error
+
+
+def with_intervals(scored_rows: DataFrame, radius: float) -> DataFrame:
+    """Add the bounds around each score, and whether they have ``covered`` a finite label."""
+    return scored_rows.withColumns(
+        {
+            "lower_bound": F.col("score") - radius,
+            "upper_bound": F.col("score") + radius,
+            "covered": F.when(is_finite("label"), F.expr(f"abs({ERROR})") <= radius),
+        }
+    )

@@ -2,6 +2,10 @@
 
 For a linear model under squared loss they determine the loss and the gradient at any weights.
 So a thousand steps, a grid of settings or all folds of a cross-validation cost one scan.
+
+The covariance is kept as the triangular factor of a QR decomposition, and no value is ever squared
+on the way. A loss from it is therefore as exact as one from a pass over the rows, even where the
+residuals are a billionth of the labels.
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from slopeworks.functions.arrow import from_matrix, to_matrix
@@ -26,144 +29,168 @@ from slopeworks.operators.examples import Examples, NoExamplesError
 MAX_WIDTH = 512
 """Beyond this many features, the square of the width costs more than repeated passes."""
 
-MAX_SQL_WIDTH = 5
-"""Up to here one SQL aggregate per pair of features is fastest; beyond, a matrix product is."""
-
 MERGE_SHARDS = 32
 """How many tasks share the merging of one key's partial results."""
 
 TASK_BYTES = 32 << 20
 COLLECT_BYTES = 256 << 20
 
-_EPSILON = np.finfo(np.float64).eps
-_COLUMNS = "row_count bigint, mean array<double>, covariance array<double>"
+_COLUMNS = "row_count bigint, mean array<double>, residue array<double>, root array<double>"
 
 
 @dataclass(frozen=True, eq=False)
 class Moments:
     """Row count, means and population covariances of the features and, last, the label.
 
-    They are kept centered, so that a large offset in a feature costs no precision. Leading axes
-    may hold many groups at once, which :meth:`loss` and :meth:`gradient` then treat side by side.
+    ``root`` is a matrix ``R`` with ``RᵀR`` equal to the covariance. ``residue`` is what rounding
+    took from ``mean``, so that a large offset in a feature costs no precision. A leading axis may
+    hold many groups at once, which :meth:`loss` and :meth:`gradient` then treat side by side.
     """
 
     count: int
     mean: np.ndarray
-    covariance: np.ndarray
+    residue: np.ndarray
+    root: np.ndarray
 
     @classmethod
     def of_matrix(cls, rows: np.ndarray) -> Moments:
-        # Measuring from the first row makes the variance of a constant column exactly 0.
-        centered = np.subtract(rows, rows[0], dtype=np.float64)
-        offset = centered.mean(axis=0)
-        centered -= offset
-        return cls(len(rows), rows[0] + offset, centered.T @ centered / len(rows))
+        return cls.of_groups(np.asarray(rows, np.float64), np.array([len(rows)]))[0]
+
+    @classmethod
+    def of_groups(cls, rows: np.ndarray, sizes: np.ndarray) -> Moments:
+        """The moments of consecutive groups of rows."""
+        mean, residue, centered = _centered(rows, 0.0, np.repeat(1 / sizes, sizes)[:, None], sizes)
+        return cls(sizes, mean, residue, _factors(centered, sizes) / np.sqrt(sizes)[:, None, None])
 
     @classmethod
-    def of_lists(cls, row_count: int, mean: Sequence, covariance: Sequence) -> Moments:
-        return cls(row_count, np.array(mean), np.reshape(covariance, (len(mean), len(mean))))
+    def of_lists(cls, row_count: int, mean: Sequence, residue: Sequence, root: Sequence) -> Moments:
+        return cls(row_count, np.array(mean), np.array(residue), np.reshape(root, (-1, len(mean))))
 
     @classmethod
     def of_batch(cls, batch: pa.RecordBatch, width: int) -> Moments:
         """All groups in a batch of :func:`moments_table`, along a leading axis."""
         side = width + 1
-        covariances = to_matrix(batch["covariance"], side * side).reshape(-1, side, side)
-        return cls(batch["row_count"].to_numpy(), to_matrix(batch["mean"], side), covariances)
-
-    def to_dict(self) -> dict:
-        """The arguments of :meth:`of_lists`."""
-        return {
-            "row_count": int(self.count),
-            "mean": self.mean.tolist(),
-            "covariance": self.covariance.ravel().tolist(),
-        }
+        mean, residue = to_matrix(batch["mean"], side), to_matrix(batch["residue"], side)
+        root = to_matrix(batch["root"], side * side).reshape(-1, side, side)
+        return cls(batch["row_count"].to_numpy(), mean, residue, root)
+
+    def _fields(self) -> tuple:
+        return self.count, self.mean, self.residue, self.root
 
     def __getitem__(self, groups: Any) -> Moments:
-        """Some of many groups. What has been worked out for all of them is kept."""
-        part = Moments(self.count[groups], self.mean[groups], self.covariance[groups])
-        for name in vars(self).keys() - vars(part).keys():
-            vars(part)[name] = vars(self)[name][groups]
-        return part
+        """One or some of many groups."""
+        count, *rest = (field[groups] for field in self._fields())
+        return Moments(count if count.ndim else int(count), *rest)
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together."""
-        count = self.count + other.count
-        mine, theirs, gap = self.count / count, other.count / count, other.mean - self.mean
-        within = mine * self.covariance + theirs * other.covariance
-        return Moments(count, self.mean + theirs * gap, within + mine * theirs * np.outer(gap, gap))
+        both = Moments(*map(np.stack, zip(self._fields(), other._fields())))
+        return both.merged(np.array([2]))[0]
+
+    def merged(self, sizes: np.ndarray) -> Moments:
+        """Of many groups, so many consecutive ones at a time taken together."""
+        counts = np.add.reduceat(self.count, _firsts(sizes))
+        shares = (self.count / np.repeat(counts, sizes))[:, None]
+        mean, residue, gaps = _centered(self.mean, self.residue, shares, sizes)
+        rows = np.concatenate([self.root, gaps[:, None]], axis=1) * np.sqrt(shares)[:, None]
+        root = _factors(rows.reshape(-1, self.width + 1), sizes * rows.shape[1])
+        return Moments(counts, mean, residue, root)
 
     @property
     def width(self) -> int:
         return self.mean.shape[-1] - 1
 
+    @property
+    def covariance(self) -> np.ndarray:
+        return self.root.mT @ self.root
+
     @cached_property
     def deviation(self) -> np.ndarray:
-        """Standard deviations; exactly 0 where the spread is only the rounding of the mean."""
-        deviation = np.sqrt(np.maximum(np.diagonal(self.covariance, axis1=-2, axis2=-1), 0.0))
-        return np.where(deviation <= 4 * _EPSILON * np.abs(self.mean), 0.0, deviation)
+        """Standard deviations; 0 exactly where all values are equal."""
+        return np.hypot.reduce(self.root, axis=-2, initial=0.0)
 
     @cached_property
     def correlation(self) -> np.ndarray:
         """Pearson correlations; 0 in the row and column of a constant."""
-        inverse = 1 / np.where(self.deviation == 0, np.inf, self.deviation)
-        return np.clip(self.covariance * inverse[..., :, None] * inverse[..., None, :], -1.0, 1.0)
-
-    @cached_property
-    def root(self) -> np.ndarray:
-        """A matrix ``R`` with ``RᵀR`` equal to the covariance, less its rounding noise.
-
-        A variance taken as ``|Rv|²`` is never negative and keeps falling as a fit becomes exact,
-        where ``vᵀCv`` would stall in cancellation and end training early. Columns whose variance
-        has overflowed are left out.
-        """
-        values, vectors = np.linalg.eigh(np.nan_to_num(self.correlation))
-        values = np.where(values < 16 * _EPSILON * values[..., -1:], 0.0, values)
-        deviation = np.where(np.isfinite(self.deviation), self.deviation, 0.0)
-        scaled = vectors * np.sqrt(values)[..., None, :] * deviation[..., :, None]
-        return np.swapaxes(scaled, -1, -2)
+        units = self.root / np.where(self.deviation == 0, 1.0, self.deviation)[..., None, :]
+        return np.clip(units.mT @ units, -1.0, 1.0)
 
     def _residual(self, model: LinearModel) -> tuple[np.ndarray, np.ndarray]:
-        """The coefficients of ``w·x - y``, and the mean of ``w·x + b - y``."""
+        """``w·x + b - y`` as a vector whose length is its deviation, and as its mean."""
         coefficients = np.insert(model.weights, self.width, -1.0, axis=-1)
-        return coefficients, np.vecdot(self.mean, coefficients) + model.intercept
+        bias = np.vecdot(self.mean, coefficients) + model.intercept
+        return np.matvec(self.root, coefficients), bias + np.vecdot(self.residue, coefficients)
 
     def loss(self, model: LinearModel) -> float:
-        """The mean of ``(w·x + b - y)² / 2``. It is 0 if the residuals are only rounding noise."""
+        """The mean of ``(w·x + b - y)² / 2``."""
         with np.errstate(all="ignore"):
-            coefficients, bias = self._residual(model)
-            spread = np.matvec(self.root, coefficients)
-            overflows = (~np.isfinite(self.deviation) & (coefficients != 0)).any(axis=-1)
-            squares = np.where(overflows, np.inf, np.vecdot(spread, spread)) + bias * bias
-            noise = 8 * _EPSILON * np.vecdot(self.deviation + abs(self.mean), abs(coefficients))
-            return np.where(np.sqrt(squares) < noise, 0.0, squares) / 2
+            spread, bias = self._residual(model)
+            return (np.vecdot(spread, spread) + bias * bias) / 2
 
     def gradient(self, model: LinearModel) -> LinearModel:
         """The derivative of :meth:`loss` by the weights and the intercept."""
         with np.errstate(all="ignore"):
-            coefficients, bias = self._residual(model)
-            slopes = np.matvec(self.covariance, coefficients) + bias[..., None] * self.mean
+            spread, bias = self._residual(model)
+            slopes = np.vecmat(spread, self.root) + bias[..., None] * self.mean
         return LinearModel(slopes[..., :-1], bias)
 
+    def rounding(self, model: LinearModel) -> float:
+        """The loss that rounding alone could give a model. Near it, only the rows can tell more."""
+        with np.errstate(all="ignore"):
+            terms = np.vecdot(self.deviation + abs(self.mean), np.append(abs(model.weights), 1.0))
+            return np.square(np.finfo(np.float64).eps * terms)
+
     def select(self, features: Sequence[int]) -> Moments:
         """The moments of the same rows with only these features."""
         kept = [*features, self.width]
-        return Moments(self.count, self.mean[kept], self.covariance[np.ix_(kept, kept)])
+        root = np.linalg.qr(self.root[:, kept], "r")
+        return Moments(self.count, self.mean[kept], self.residue[kept], root)
 
     def rescaled(self, center: np.ndarray, scale: np.ndarray) -> Moments:
         """The moments of the same rows with features ``(x - center) * scale``."""
         center, scale = np.append(center, 0.0), np.append(scale, 1.0)
-        return Moments(
-            self.count, (self.mean - center) * scale, self.covariance * np.outer(scale, scale)
-        )
+        mean = (self.mean - center + self.residue) * scale
+        return Moments(self.count, mean, np.zeros_like(mean), self.root * scale)
 
     def curvature(self) -> float:
         """The top eigenvalue of the loss's second derivative, ``mean(zzᵀ)`` for ``z = (x, 1)``."""
-        mean = np.append(self.mean[:-1], 1.0)
-        second = np.pad(self.covariance[:-1, :-1], (0, 1)) + np.outer(mean, mean)
-        return float(np.linalg.eigvalsh(second)[-1])
+        rows = np.vstack([np.pad(self.root[:, :-1], ((0, 0), (0, 1))), [*self.mean[:-1], 1.0]])
+        return float(np.square(np.linalg.norm(rows, 2)))
+
+
+def _firsts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
 
+def _centered(values: np.ndarray, residues, shares: np.ndarray, sizes: np.ndarray) -> tuple:
+    """Each group's weighted mean, that mean's residue, and how far each row lies from the two."""
+    firsts = _firsts(sizes)
+    # Measuring from a group's first row leaves a constant column exactly 0.
+    origin = values[firsts]
+    mean = origin + np.add.reduceat(shares * (values - origin.repeat(sizes, axis=0)), firsts)
+    gaps = values - mean.repeat(sizes, axis=0) + residues
+    residue = np.add.reduceat(shares * gaps, firsts)
+    return mean, residue, gaps - residue.repeat(sizes, axis=0)
 
-_Groups = Iterator[tuple[Any, Moments]]
+
+def _factors(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The triangular QR factor of each group of rows.
+
+    Rows of zeros change no factor, so groups of about one size are filled up and done together.
+    """
+    side = rows.shape[1]
+    factors = np.zeros((len(sizes), side, side))
+    padded, firsts, octaves = np.vstack([rows, np.zeros(side)]), _firsts(sizes), np.frexp(sizes)[1]
+    for octave in np.unique(octaves):
+        groups = np.flatnonzero(octaves == octave)
+        places = np.arange(sizes[groups].max())
+        members = np.where(places < sizes[groups, None], firsts[groups, None] + places, -1)
+        factors[groups, : len(places)] = np.linalg.qr(padded.take(members, axis=0), "r")
+    return factors
+
+
+# Keys, and the moments of as many groups.
+_Groups = tuple[pa.Array, Moments]
 
 
 def pooled(parts: Iterable[Moments]) -> Moments:
@@ -179,130 +206,124 @@ def moments_of(examples: Examples) -> Moments:
     return groups[0]
 
 
-def split_moments(examples: Examples, is_test: Column) -> tuple[Moments, Moments]:
-    """The moments of the training rows and of the test rows. Neither set may be empty."""
-    groups = moments_by(examples, is_test)
-    if False not in groups or True not in groups:
-        raise NoExamplesError("test" if False in groups else "training")
-    return groups[False], groups[True]
-
-
 def moments_by(examples: Examples, key: Column) -> dict[Any, Moments]:
-    """The moments for each value of a key with few values, such as a fold or a day.
+    """The moments for each value of a key that is known to have few, such as a fold or a split.
 
     A key that is an array puts its row into each of the groups that it lists. The size of the
-    result is checked; keys that grow with the data need :func:`moments_table`.
+    result is checked; other keys need :func:`moments_in_order` or :func:`moments_table`.
     """
-    most = COLLECT_BYTES // _bytes_per_group(examples.width)
-    rows = _partly_merged(examples, key).take(most + 1)
-    if len(rows) > most:
-        rows = moments_table(examples, key).take(most + 1)
-    if len(rows) > most:
-        raise ValueError(f"more than {most} groups do not fit in memory; use moments_table")
-    groups: dict[Any, Moments] = {}
-    for value, *fields in rows:
-        _absorb(groups, value, Moments.of_lists(*fields))
+    groups = _collected(examples, key)
+    if groups is None:
+        raise ValueError("the groups do not fit in memory; use moments_in_order or moments_table")
     return groups
 
 
+def moments_in_order(examples: Examples, key: Column) -> Iterator[tuple[Any, Moments]]:
+    """Each value of a key with its moments, in ascending order, however many there are."""
+    groups = _collected(examples, key)
+    if groups is not None:
+        return iter(sorted(groups.items(), key=lambda group: (group[0] is not None, group[0])))
+    rows = moments_table(examples, key).orderBy("key").toLocalIterator()
+    return ((value, Moments.of_lists(*fields)) for value, *fields in rows)
+
+
 def moments_table(examples: Examples, key: Column) -> DataFrame:
-    """One row per ``key`` with ``row_count``, ``mean`` and the flattened ``covariance``.
+    """One row per ``key`` with ``row_count``, ``mean``, ``residue`` and the flattened ``root``.
 
     Every task reduces its rows before the shuffle, so a hot key costs no more than any other.
     """
-    partial = _partly_merged(examples, key)
-    if _suits_sql(examples):
-        return partial
-    together = partial.repartition("key").sortWithinPartitions("key")
+    together = _per_task(examples, key).repartition("key").sortWithinPartitions("key")
     return _reduced_in_tasks(together, examples.width, _groups_of_moments)
 
 
-def _suits_sql(examples: Examples) -> bool:
-    return examples.width <= MAX_SQL_WIDTH and not examples.is_sparse
+def _collected(examples: Examples, key: Column) -> dict[Any, Moments] | None:
+    """All groups, unless they are too many. Their last partial results are merged here."""
+    shard = F.expr(f"spark_partition_id() % {MERGE_SHARDS}")
+    sharded = _per_task(examples, key).repartition("key", shard)
+    most = COLLECT_BYTES // _bytes_per_group(examples.width)
+    table = _reduced_in_tasks(sharded, examples.width, _groups_of_moments).limit(most + 1).toArrow()
+    if len(table) > most:
+        table = moments_table(examples, key).limit(most + 1).toArrow()
+    if len(table) > most:
+        return None
+    parts = [(part["key"], Moments.of_batch(part, examples.width)) for part in table.to_batches()]
+    keys, groups = _merged_by_key(parts) if len(table) else ([], None)
+    return {value.as_py(): groups[place] for place, value in enumerate(keys)}
 
 
 def _bytes_per_group(width: int) -> int:
-    return 8 * (width + 2) ** 2 + 1024
+    return 8 * (width + 2) ** 2 + 256
 
 
-def _partly_merged(examples: Examples, key: Column) -> DataFrame:
-    """A few rows of moments per key, however many tasks read the input."""
-    width = examples.width
-    if width > MAX_WIDTH:
-        raise ValueError(f"moments are for at most {MAX_WIDTH} features, not {width}")
+def _per_task(examples: Examples, key: Column) -> DataFrame:
+    if examples.width > MAX_WIDTH:
+        raise ValueError(f"moments are for at most {MAX_WIDTH} features, not {examples.width}")
     keyed = examples.rows.select(key.alias("key"), "features", "label")
-    if _suits_sql(examples):
-        return _aggregated_in_sql(keyed, width)
-    per_task = _reduced_in_tasks(keyed, width, _groups_of_examples)
-    sharded = per_task.repartition("key", F.expr(f"spark_partition_id() % {MERGE_SHARDS}"))
-    return _reduced_in_tasks(sharded, width, _groups_of_moments)
-
-
-def _aggregated_in_sql(keyed: DataFrame, width: int) -> DataFrame:
-    if isinstance(keyed.schema["key"].dataType, ArrayType):
-        keyed = keyed.withColumn("key", F.explode("key"))
-    values = [f"get(features, {i})" for i in range(width)] + ["label"]
-    means = ", ".join(f"avg({value})" for value in values)
-    # Both halves of the matrix are spelled alike, so that Spark computes each pair once.
-    pairs = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in values for b in values)
-    return keyed.groupBy("key").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"array({means}) AS mean"),
-        F.expr(f"array({pairs}) AS covariance"),
-    )
+    return _reduced_in_tasks(keyed, examples.width, _groups_of_examples)
 
 
 def _reduced_in_tasks(
-    keyed: DataFrame, width: int, groups_of: Callable[[pa.RecordBatch, int], _Groups]
+    keyed: DataFrame, width: int, groups_of: Callable[[pa.RecordBatch, int, int], Iterable[_Groups]]
 ) -> DataFrame:
     """Each task's groups, merged by key in bounded memory. Input sorted by key is merged fully."""
     key_type = keyed.schema["key"].dataType
     if isinstance(key_type, ArrayType):
         key_type = key_type.elementType
-    arrow_key, most = to_arrow_type(key_type), max(1, TASK_BYTES // _bytes_per_group(width))
+    most = max(2, TASK_BYTES // _bytes_per_group(width))
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[Any, Moments] = {}
-        for batch in batches:
-            for key, moments in groups_of(batch, width):
-                if len(groups) >= most and key not in groups:
-                    yield _to_batch(groups, arrow_key)
-                    groups = {}
-                _absorb(groups, key, moments)
-        if groups:
-            yield _to_batch(groups, arrow_key)
+        held: list[_Groups] = []
+        for part in (part for batch in batches for part in groups_of(batch, width, most)):
+            held.append(part)
+            if sum(len(keys) for keys, _ in held) > most:
+                keys, groups = _merged_by_key(held)
+                if 2 * len(keys) > most:
+                    yield _to_batch(keys[:-1], groups[:-1])
+                    keys, groups = keys[-1:], groups[-1:]
+                held = [(keys, groups)]
+        if held:
+            yield _to_batch(*_merged_by_key(held))
 
     return keyed.mapInArrow(merge, f"key {key_type.simpleString()}, {_COLUMNS}")
 
 
-def _groups_of_examples(batch: pa.RecordBatch, width: int) -> _Groups:
+def _groups_of_examples(batch: pa.RecordBatch, width: int, most: int) -> Iterator[_Groups]:
     matrix = np.column_stack([to_matrix(batch["features"], width), batch["label"].to_numpy()])
     keys, rows = batch["key"], np.arange(batch.num_rows)
     if pa.types.is_list(keys.type):
         keys, rows = keys.flatten(), keys.value_parent_indices().to_numpy()
-    keys = keys.dictionary_encode(null_encoding="encode")
-    codes = keys.indices.to_numpy()
-    members = np.split(rows[np.argsort(codes, kind="stable")], np.cumsum(np.bincount(codes))[:-1])
-    for key, own in zip(keys.dictionary.to_pylist(), members):
-        yield key, Moments.of_matrix(matrix.take(own, axis=0))
+    keys, order, sizes = _grouped(keys)
+    members = np.split(rows[order], _firsts(sizes)[most::most])
+    for first, own in zip(range(0, len(keys), most), members):
+        part = slice(first, first + most)
+        yield keys[part], Moments.of_groups(matrix.take(own, axis=0), sizes[part])
+
+
+def _groups_of_moments(batch: pa.RecordBatch, width: int, most: int) -> Iterator[_Groups]:
+    for part in (batch.slice(first, most) for first in range(0, batch.num_rows, most)):
+        yield part["key"], Moments.of_batch(part, width)
 
 
-def _groups_of_moments(batch: pa.RecordBatch, width: int) -> _Groups:
-    groups = Moments.of_batch(batch, width)
-    return ((key, groups[i]) for i, key in enumerate(batch["key"].to_pylist()))
+def _grouped(keys: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct keys as they first appear, an order that groups them, and the groups' sizes."""
+    encoded = keys.dictionary_encode(null_encoding="encode")
+    codes = encoded.indices.to_numpy()
+    return encoded.dictionary, np.argsort(codes, kind="stable"), np.bincount(codes)
 
 
-def _absorb(groups: dict[Any, Moments], key: Any, moments: Moments) -> None:
-    groups[key] = groups[key] + moments if key in groups else moments
+def _merged_by_key(parts: Sequence[_Groups]) -> _Groups:
+    keys, order, sizes = _grouped(pa.concat_arrays([keys for keys, _ in parts]))
+    groups = Moments(*map(np.concatenate, zip(*(groups._fields() for _, groups in parts))))
+    return keys, groups if len(keys) == len(order) else groups[order].merged(sizes)
 
 
-def _to_batch(groups: dict[Any, Moments], key_type: pa.DataType) -> pa.RecordBatch:
-    parts = groups.values()
+def _to_batch(keys: pa.Array, groups: Moments) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "key": pa.array(list(groups), key_type),
-            "row_count": pa.array([part.count for part in parts], pa.int64()),
-            "mean": from_matrix(np.stack([part.mean for part in parts])),
-            "covariance": from_matrix(np.stack([part.covariance.ravel() for part in parts])),
+            "key": keys,
+            "row_count": groups.count,
+            "mean": from_matrix(groups.mean),
+            "residue": from_matrix(groups.residue),
+            "root": from_matrix(groups.root.reshape(len(keys), -1)),
         }
     )

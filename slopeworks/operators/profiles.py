@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
@@ -9,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopeworks.functions.numbers import is_finite
-from slopeworks.model import LinearModel
-from slopeworks.operators.blocks import SparseBlocks, packed
-from slopeworks.operators.examples import Examples
+from slopeworks.functions.vectors import with_indices_once
+from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
+from slopeworks.operators.blocks import packed
+from slopeworks.operators.examples import Examples, NoExamplesError
 from slopeworks.operators.moments import MAX_WIDTH, moments_of
 from slopeworks.sources.tables import small_table
 
 EIGENVALUE_TOLERANCE = 1e-3
-MAX_EIGENVALUE_PASSES = 60
 
 
 def summarize_features(rows: DataFrame, width: int) -> DataFrame:
@@ -39,6 +40,26 @@ def summarize_features(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
+def feature_spreads(examples: Examples, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and deviations of the features and, last, the label of ``count`` wide examples."""
+    width = examples.width
+    if width > MAX_BROADCAST_WIDTH:
+        raise ValueError(f"the means of {width} features are too many to hold in one place")
+    rows = examples.as_sparse().rows.withColumn("features", with_indices_once("features", width))
+    pairs = f"array_append(features.indices, {width}), array_append(features.values, label)"
+    entries = rows.selectExpr(f"inline(arrays_zip({pairs})) AS (feature_index, x)")
+    listed = entries.groupBy("feature_index").agg(
+        F.expr(f"count(*) / {count}"),
+        F.expr("if(min(x) = max(x), min(x), avg(x))"),
+        F.expr("if(min(x) = max(x), 0D, stddev_pop(x))"),
+    )
+    index, share, mean, deviation = (column.to_numpy() for column in listed.toArrow().columns)
+    means, deviations = np.zeros((2, width + 1))
+    means[index] = share * mean
+    deviations[index] = np.sqrt(share) * np.hypot(deviation, np.sqrt(1 - share) * mean)
+    return means, deviations
+
+
 def correlate_features(examples: Examples) -> DataFrame:
     """The correlation of every two features, the label being the last; null for a constant."""
     moments = moments_of(examples)
@@ -59,29 +80,39 @@ def curvature(examples: Examples) -> tuple[int, float]:
     if examples.width <= MAX_WIDTH:
         moments = moments_of(examples)
         return moments.count, moments.curvature()
+    counts = []
     with packed(examples) as blocks:
-        return _lanczos(blocks, examples.width)
+
+        def applied(direction: LinearModel) -> LinearModel:
+            sums = blocks.sums(direction, lambda scores, labels: (scores, scores))
+            if sums[-1] == 0:
+                raise NoExamplesError
+            counts.append(int(sums[-1]))
+            return LinearModel(sums[:-3] / sums[-1], sums[-3] / sums[-1])
+
+        eigenvalue = top_eigenvalue(applied, examples.width)
+    return counts[0], eigenvalue
 
 
-def _lanczos(blocks: SparseBlocks, width: int) -> tuple[int, float]:
-    """The top eigenvalue from a few distributed products with the matrix, which is never built."""
+def top_eigenvalue(applied: Callable[[LinearModel], LinearModel], width: int) -> float:
+    """The top eigenvalue of a matrix that is never built, by Lanczos steps until it settles."""
     vector = np.random.default_rng(0).standard_normal(width + 1)
     # The intercept's direction is usually much of the answer, so it gets a head start.
     vector[-1] = np.linalg.norm(vector) / 4
     vector /= np.linalg.norm(vector)
     previous, diagonal, beside = np.zeros(width + 1), [], [0.0]
-    for _ in range(MAX_EIGENVALUE_PASSES):
-        direction = LinearModel(vector[:-1], vector[-1])
-        count, _, image = blocks.squared_loss(direction, use_labels=False)
+    while True:
+        image = applied(LinearModel(vector[:-1], vector[-1]))
         product = np.append(image.weights, image.intercept)
+        if not np.isfinite(product).all():
+            return np.inf
         diagonal.append(vector @ product)
         product -= diagonal[-1] * vector + beside[-1] * previous
         values, directions = np.linalg.eigh(np.diag(diagonal) + np.diag(beside[1:], -1))
-        beside.append(np.linalg.norm(product))
+        beside.append(np.hypot.reduce(product))
         # The start holds about 1/√width of any direction, so the residual must fall below that
         # share of the tolerance before a larger eigenvalue can be ruled out.
         residual = beside[-1] * abs(directions[-1, -1])
         if residual <= EIGENVALUE_TOLERANCE * values[-1] * 10 / np.sqrt(width):
-            break
+            return float(values[-1])
         previous, vector = vector, product / beside[-1]
-    return count, float(values[-1])

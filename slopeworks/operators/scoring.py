@@ -6,10 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopeworks.functions.numbers import array_sql, double_sql, is_finite
-from slopeworks.functions.vectors import is_sound, sparse_dot, weighted_sum_sql
-from slopeworks.model import LinearModel
+from slopeworks.functions.vectors import (
+    broadcast_weights,
+    dense_to_sparse,
+    is_sound,
+    sparse_dot,
+    weighted_sum_sql,
+)
+from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators.examples import Examples, has_sparse_features
 from slopeworks.operators.moments import Moments
+from slopeworks.operators.weight_table import WeightTable
+
+Model = LinearModel | WeightTable
 
 
 def dense_score(model: LinearModel, vector: str = "features") -> Column:
@@ -17,29 +26,36 @@ def dense_score(model: LinearModel, vector: str = "features") -> Column:
     return F.expr(f"{weighted_sum_sql(vector, model.weights)} + {double_sql(model.intercept)}")
 
 
-def checked_score(model: LinearModel, vector: str = "features", sparse: bool = False) -> Column:
-    """``w·x + b``, or null where the vector is not sound."""
-    sound = is_sound(vector, model.width, sparse)
-    if not sparse:
-        return F.when(sound, dense_score(model, vector))
-    return F.when(sound, sparse_dot(F.when(sound, F.col(vector)), model.weights) + model.intercept)
+def with_checked_score(rows: DataFrame, model: Model) -> DataFrame:
+    """Every row with the ``score`` of its ``features``, or null where they are not sound."""
+    return _with_score(rows, model, is_sound("features", model.width, has_sparse_features(rows)))
 
 
-def scored(examples: Examples, model: LinearModel) -> DataFrame:
+def scored(examples: Examples, model: Model) -> DataFrame:
     """The examples with their ``score``."""
     require_same_width(model, examples.width)
-    if examples.is_sparse:
-        score = sparse_dot("features", model.weights) + float(model.intercept)
+    return _with_score(examples.rows, model, F.lit(True))
+
+
+def _with_score(rows: DataFrame, model: Model, sound: Column) -> DataFrame:
+    sparse = has_sparse_features(rows)
+    if isinstance(model, LinearModel) and model.width > MAX_BROADCAST_WIDTH:
+        model = WeightTable.of(rows.sparkSession, model)
+    if isinstance(model, WeightTable):
+        vectors = F.col("features") if sparse else dense_to_sparse("features", model.width)
+        rows, score = model.scored(rows, F.when(sound, vectors)), F.col("score")
+    elif sparse:
+        product = sparse_dot(F.when(sound, F.col("features")), broadcast_weights(model.weights))
+        score = product + float(model.intercept)
     else:
         score = dense_score(model)
-    return examples.rows.withColumn("score", score)
+    return rows.withColumn("score", F.when(sound, score))
 
 
-def predict(rows: DataFrame, model: LinearModel) -> DataFrame:
+def predict(rows: DataFrame, model: Model) -> DataFrame:
     """Every row with its ``score`` and squared ``loss``, each null where it cannot be known."""
-    score = checked_score(model, sparse=has_sparse_features(rows))
     loss = F.when(is_finite("label"), F.expr("(score - label) * (score - label) / 2"))
-    return rows.withColumn("score", score).withColumn("loss", loss)
+    return with_checked_score(rows, model).withColumn("loss", loss)
 
 
 def stored_model_loss(moments: Moments, intercept: str = "intercept") -> Column:
@@ -54,7 +70,8 @@ def stored_model_loss(moments: Moments, intercept: str = "intercept") -> Column:
 
     root = f"array({', '.join(map(array_sql, moments.root))})"
     variance = f"aggregate({root}, 0D, (spread, axis) -> spread + pow({applied('axis')}, 2))"
-    return F.expr(f"({variance} + pow({applied(array_sql(moments.mean))} + {intercept}, 2)) / 2")
+    mean, residue = (applied(array_sql(part)) for part in (moments.mean, moments.residue))
+    return F.expr(f"({variance} + pow({mean} + {intercept} + {residue}, 2)) / 2")
 
 
 def l1_penalty(reg_constant: float) -> Column:
@@ -67,6 +84,6 @@ def l2_penalty(reg_constant: float) -> Column:
     return F.expr("aggregate(weights, 0D, (total, w) -> total + w * w) / 2") * reg_constant
 
 
-def require_same_width(model: LinearModel, width: int) -> None:
+def require_same_width(model: Model, width: int) -> None:
     if model.width != width:
         raise ValueError(f"the model has {model.width} weights but the examples {width} features")

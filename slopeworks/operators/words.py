@@ -113,7 +113,10 @@ def daily_count_table(folder: Folder) -> KeyedTable:
 
 
 def merge_daily_counts(table: KeyedTable, lines: DataFrame, day: str) -> None:
-    """Merge each day's lines into a :func:`daily_count_table`, skipping the days that it has."""
+    """Merge each day's lines into a :func:`daily_count_table`.
+
+    A day that it has is skipped if its counts are the same, and refused if they are not.
+    """
     changes = count_words(lines, day).selectExpr(
         "word", "count", f"{day} AS first_day", f"{day} AS last_day", f"string({day}) AS load"
     )

@@ -25,6 +25,7 @@ from slopeworks.sources.folders import workspace
 from slopeworks.sources.models import sound_models
 from slopeworks.sources.tables import read_table, small_table
 from slopeworks.training.ad_regression import AD_SETTINGS, TEST_MARKETS, run_ad_regression
+from slopeworks.training.ad_versions import ModelVersions
 from slopeworks.training.descent import fit, fit_moments
 from slopeworks.training.estimator import GradientDescent
 from slopeworks.training.least_squares import influential_rows, optimum, standard_errors
@@ -116,6 +117,14 @@ def ad_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def ad_refit_on_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored version of the regression for each day on which reports were corrected."""
+    versions = ModelVersions(workspace(spark, "ad-versions"))
+    reports = read_table(spark, data_dir, "ad_reports")
+    versions.update(reports, read_table(spark, data_dir, "ad_corrections"))
+    return versions.read()
+
+
 def ad_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact optimum on the training markets, with standard errors."""
     train = moments_of(_market_examples(spark, data_dir).where(~is_test_market()))

@@ -175,6 +175,27 @@ MODEL_PER_ADVERTISER = query(
        FROM fitted""",
 )
 
+MODEL_PER_LOAD = query(
+    "loads AS (SELECT DISTINCT received_at::DATE AS run FROM ad_corrections)",
+    """states AS (
+        SELECT run, report_id, NULL::INT revision, false AS withdrawn, tv, radio, newspaper, label
+        FROM loads, ad_reports
+        UNION ALL
+        SELECT run, report_id, revision, withdrawn, tv, radio, newspaper, label
+        FROM loads JOIN ad_corrections ON received_at::DATE <= run)""",
+    """in_force AS (
+        SELECT DISTINCT ON (run, report_id) * FROM states ORDER BY revision DESC NULLS LAST)""",
+    _until_converged(
+        runs="FROM loads",
+        train="""SELECT run, [tv, radio, newspaper] AS x, label AS y FROM in_force
+                 WHERE NOT withdrawn AND isfinite(tv) AND isfinite(radio) AND isfinite(newspaper)
+                     AND isfinite(label)""",
+    ),
+    """SELECT run AS as_of, row_count AS train_rows, t AS iterations, w[1] AS w_tv,
+              w[2] AS w_radio, w[3] AS w_newspaper, b AS intercept, final_loss
+       FROM fitted""",
+)
+
 LOSS_BY_STEP_SIZE = query(
     _ADS,
     descent(

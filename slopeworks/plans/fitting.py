@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slopeworks.functions.losses import HINGE, LOGISTIC, Loss, huber
-from slopeworks.operators.examples import Examples, from_mixed, is_held_out, require_rows
+from slopeworks.functions.losses import HINGE, LOGISTIC, SATURATING, Loss, huber
+from slopeworks.operators.examples import Examples, is_held_out, require_rows
+from slopeworks.operators.metrics import SQUARED_LOSS
 from slopeworks.operators.moments import moments_of
 from slopeworks.operators.scoring import scored
+from slopeworks.operators.weight_table import WeightTable
 from slopeworks.plans.inputs import (
     EMBEDDING_WIDTH,
-    MIXED_WIDTH,
     TERMS,
+    WIDE_WIDTH,
     dense_examples,
     explode_terms,
+    mixed_examples,
     paired_terms,
     sparse_examples,
     stored_model,
@@ -22,11 +26,12 @@ from slopeworks.plans.inputs import (
 from slopeworks.sources.folders import Journal, workspace
 from slopeworks.sources.tables import read_table, small_table
 from slopeworks.training.descent import fit, fit_moments, fit_resumably
-from slopeworks.training.many_models import OneVsRest, fit_requested_runs, store_runs
+from slopeworks.training.many_models import fit_requested_runs, store_runs
 from slopeworks.training.objectives import evaluate
+from slopeworks.training.one_vs_rest import OneVsRest
 from slopeworks.training.scaling import fit_on_standard_scale
 from slopeworks.training.settings import PENALTIES, Settings, elastic_net_step, nonnegative_step
-from slopeworks.training.stochastic import fit_in_one_pass, fit_on_minibatches, shards_for
+from slopeworks.training.stochastic import fit_in_one_pass, fit_on_minibatches
 
 
 def _weights(examples: Examples, settings: Settings) -> DataFrame:
@@ -157,8 +162,30 @@ def fit_sparse_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_mixed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One regression on a table that holds both dense and sparse vectors."""
-    rows = from_mixed(read_table(spark, data_dir, "mixed_examples"), MIXED_WIDTH)
-    return _weights(Examples.usable(rows, MIXED_WIDTH), Settings(step_size=0.5))
+    return _weights(mixed_examples(spark, data_dir), Settings(step_size=0.5))
+
+
+def fit_saturating_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model in which every feature has diminishing returns, on mixed and on sparse vectors."""
+    rows = []
+    for name, read in (("mixed_examples", mixed_examples), ("sparse_examples", sparse_examples)):
+        done = fit(read(spark, data_dir), Settings(step_size=0.5), prediction=SATURATING)
+        rows += [(name, *term, done.loss) for term in done.model.terms()]
+    return small_table(spark, rows, f"table_name string, {TERMS}, final_loss double")
+
+
+def wide_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on a billion sparse features from supplied weights, store the model, and test it."""
+    examples = Examples.usable(read_table(spark, data_dir, "wide_examples"), WIDE_WIDTH)
+    is_test = is_held_out("example_id")
+    test = require_rows(examples.where(is_test), "test")
+    start = WeightTable.of_entries(read_table(spark, data_dir, "wide_weights"), WIDE_WIDTH)
+    settings = Settings(step_size=0.5, max_iterations=1000, threshold=0.001)
+    done = fit(examples.where(~is_test), settings, start=start)
+    model = done.model.save(workspace(spark, "wide-model"))
+    (test_loss,) = scored(test, model).selectExpr(f"avg({SQUARED_LOSS})").first()
+    run = {"iterations": done.iterations, "test_loss": test_loss, "stop_reason": done.stop_reason}
+    return model.terms().withColumns({name: F.lit(value) for name, value in run.items()})
 
 
 def fit_logistic_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +225,12 @@ def fit_minibatch_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_table(spark, model, schema, [row_count, loss])
 
 
-def fit_one_pass_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out scores from a sparse regression that sees each training row only once."""
+def fit_one_pass_sgd(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
+    """Held-out scores from a sparse regression that sees each training row only once.
+
+    It averages the models of ``shards`` parts; by default, more for more training rows.
+    """
     examples, is_test = sparse_examples(spark, data_dir), is_held_out("example_id")
     test = require_rows(examples.where(is_test), "test")
-    shards = shards_for(read_table(spark, data_dir, "sparse_examples").count())
     model = fit_in_one_pass(examples.where(~is_test), "example_id", shards)
     return scored(test, model).select("example_id", "label", "score")

@@ -15,6 +15,7 @@ from slopeworks.plans.shared_sql import (
     query,
     shrunk,
     sound_dense,
+    sound_sparse,
     sparse_descent,
     terms_of,
 )
@@ -200,3 +201,38 @@ BEST_CLASS_PER_VECTOR = query(
         FROM vectors, fitted WHERE vec_id % 4 = 0
         QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, run) = 1""",
 )
+
+
+def _saturating(table: str, width: int) -> str:
+    filled = f"struct_update(features, indices := coalesce(features.indices, range({width})))"
+    parts = [
+        f"""examples AS MATERIALIZED (
+            FROM (SELECT example_id AS id, label AS y, {filled} AS features FROM {table})
+            WHERE isfinite(y) AND {sound_sparse(width)})""",
+        """entries AS MATERIALIZED (
+            SELECT id, j, sum(x) AS x FROM (
+                SELECT id, unnest(features.indices) AS j, unnest(features.values) AS x
+                FROM examples UNION ALL SELECT id, -1, 1 FROM examples)
+            GROUP BY ALL)""",
+        f"w0 AS (SELECT range::INT AS j, 0e0 AS w FROM range(-1, {width}))",
+    ]
+    for t in range(11):
+        parts += [
+            f"""r{t} AS MATERIALIZED (
+                SELECT id, sum(if(j < 0, w, tanh(w * x))) - any_value(y) AS r
+                FROM entries JOIN w{t} USING (j) JOIN examples USING (id) GROUP BY id)""",
+            f"""w{t + 1} AS MATERIALIZED (
+                SELECT j, w - 0.5 / sqrt({t + 1}) * coalesce(g, 0) AS w FROM w{t} LEFT JOIN (
+                    SELECT j, sum(r * if(j < 0, 1, x * (1 - pow(tanh(w * x), 2))))
+                              / (SELECT count(*) FROM examples) AS g
+                    FROM entries JOIN w{t} USING (j) JOIN r{t} USING (id) GROUP BY j
+                ) USING (j))""",
+        ]
+    result = f"""SELECT '{table}' AS table_name, j AS feature_index, w AS weight,
+                        (SELECT avg(r * r) / 2 FROM r10) AS final_loss FROM w10"""
+    return f"({query(*parts, result)})"
+
+
+SATURATING_WEIGHTS = (
+    f"{_saturating('mixed_examples', 48)} UNION ALL {_saturating('sparse_examples', 65536)}"
+)

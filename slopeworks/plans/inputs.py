@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from slopeworks.model import LinearModel
-from slopeworks.operators.examples import Examples
+from slopeworks.operators.examples import Examples, from_mixed
 from slopeworks.sources.models import newest_model
 from slopeworks.sources.tables import read_table, small_table
 
@@ -15,6 +15,7 @@ DENSE_WIDTH = 20
 MIXED_WIDTH = 48
 EMBEDDING_WIDTH = 64
 SPARSE_WIDTH = 65536
+WIDE_WIDTH = 1 << 30
 
 TERMS = "feature_index int, weight double"
 
@@ -27,6 +28,11 @@ def sparse_examples(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.usable(read_table(spark, data_dir, "sparse_examples"), SPARSE_WIDTH)
 
 
+def mixed_examples(spark: SparkSession, data_dir: str) -> Examples:
+    rows = from_mixed(read_table(spark, data_dir, "mixed_examples"), MIXED_WIDTH)
+    return Examples.usable(rows, MIXED_WIDTH)
+
+
 def stored_model(spark: SparkSession, data_dir: str, width: int = DENSE_WIDTH) -> LinearModel:
     """The newest sound model of this width."""
     return newest_model(read_table(spark, data_dir, "weight_vectors"), width)[1]

@@ -13,12 +13,13 @@ from slopeworks.operators.text_vectors import (
     labeled,
     vocabulary_vectors,
 )
+from slopeworks.operators.weight_table import WeightTable
 from slopeworks.plans.inputs import SPARSE_WIDTH
 from slopeworks.sources.folders import workspace
 from slopeworks.sources.tables import read_table, small_table
+from slopeworks.training.descent import fit
 from slopeworks.training.settings import Settings
-from slopeworks.training.stochastic import fit_in_one_pass, shards_for
-from slopeworks.training.weight_table import fit_any_width
+from slopeworks.training.stochastic import fit_in_one_pass
 
 MIN_LINES_PER_WORD = 5
 
@@ -83,15 +84,23 @@ def fit_text_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = labeled(read_table(spark, data_dir, "labeled_lines"))
     vocabulary = build_vocabulary(lines, MIN_LINES_PER_WORD, workspace(spark, "vocabulary"))
     settings = Settings(step_size=0.5, schedule="constant", penalty="l2", reg_constant=0.01)
-    model = fit_any_width(vocabulary_vectors(lines, vocabulary, binary=True), settings)
+    examples = vocabulary_vectors(lines, vocabulary, binary=True)
+    model = fit(examples, settings, final_loss=False).model
+    if not isinstance(model, WeightTable):
+        model = WeightTable.of(spark, model)
     intercept = small_table(spark, [("(intercept)", model.intercept)], "word string, weight double")
     by_word = vocabulary.words.join(model.weights, "feature_index").select("word", "weight")
     return by_word.union(intercept)
 
 
-def fit_hashed_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted ratings of held-out texts, from a model of fixed width that needs no vocabulary."""
+def fit_hashed_text_model(
+    spark: SparkSession, data_dir: str, shards: int | None = None
+) -> DataFrame:
+    """Predicted ratings of held-out texts, from a model of fixed width that needs no vocabulary.
+
+    It averages the models of ``shards`` parts; by default, more for more training rows.
+    """
     lines = read_table(spark, data_dir, "labeled_lines")
     examples, is_test = hashed_vectors(labeled(lines), SPARSE_WIDTH), is_held_out("line_id")
-    model = fit_in_one_pass(examples.where(~is_test), "line_id", shards_for(lines.count()))
+    model = fit_in_one_pass(examples.where(~is_test), "line_id", shards)
     return scored(examples.where(is_test), model).select("line_id", "label", "score")

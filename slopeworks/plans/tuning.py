@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopeworks.functions.losses import LOGISTIC
+from slopeworks.functions.numbers import is_finite
+from slopeworks.functions.vectors import is_sound
 from slopeworks.operators.examples import NoExamplesError, is_held_out
-from slopeworks.operators.metrics import classifier_metrics
+from slopeworks.operators.metrics import classifier_metrics, conformal_radius, with_intervals
 from slopeworks.operators.profiles import curvature
-from slopeworks.operators.scoring import scored
-from slopeworks.plans.inputs import TERMS, dense_examples, explode_terms, sparse_examples
+from slopeworks.operators.scoring import dense_score, scored
+from slopeworks.plans.inputs import (
+    DENSE_WIDTH,
+    TERMS,
+    dense_examples,
+    explode_terms,
+    sparse_examples,
+)
 from slopeworks.sources.folders import workspace
 from slopeworks.sources.models import ModelStore
 from slopeworks.sources.tables import read_table, small_table
@@ -135,6 +143,21 @@ def classifier_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_metrics(scored(examples.where(is_test), done.model))
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A score and a 90% interval for every held-out or unlabeled example.
+
+    Half of the ids train, and the errors on a further quarter set the width of the intervals.
+    """
+    examples, part = dense_examples(spark, data_dir), F.expr("pmod(example_id, 4)")
+    model = fit(examples.where(part >= 2), Settings(step_size=0.4), final_loss=False).model
+    radius = conformal_radius(scored(examples.where(part == 1), model), percent=90)
+    rows = read_table(spark, data_dir, "dense_examples").where(is_sound("features", DENSE_WIDTH))
+    targets = rows.where((part == 0) | ~is_finite("label")).withColumn("score", dense_score(model))
+    return with_intervals(targets, radius).select(
+        "example_id", "score", "lower_bound", "upper_bound", "covered"
+    )
+
+
 def stable_step_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest constant step size at which a regression stays stable, dense and sparse."""
     rows = []

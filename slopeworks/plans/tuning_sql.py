@@ -14,6 +14,7 @@ from slopeworks.plans.shared_sql import (
     models,
     query,
     shrunk,
+    sound_dense,
     terms_of,
 )
 
@@ -155,3 +156,18 @@ CLASSIFIER_METRICS = query(
                   / nullif(count(*) FILTER (NOT positive), 0) AS auc
        FROM ranked""",
 )
+
+SCORES_WITH_INTERVALS = query(
+    DENSE,
+    descent("0.4 / sqrt(t)", train="SELECT run, x, y FROM runs, dense WHERE example_id & 3 >= 2"),
+    f"errors AS (SELECT abs({SCORE} - y) AS q FROM fitted, dense WHERE example_id & 3 = 1)",
+    """radius AS (
+        SELECT q FROM errors
+        QUALIFY row_number() OVER (ORDER BY q) = (9 * (count(*) OVER () + 1) + 9) // 10)""",
+    f"""targets AS MATERIALIZED (
+        SELECT example_id, features AS x, if(isfinite(label), label, NULL) AS y FROM dense_examples
+        WHERE {sound_dense("features", 20)} AND (example_id & 3 = 0 OR y IS NULL))""",
+    f"""SELECT example_id, {SCORE} AS score, score - q AS lower_bound, score + q AS upper_bound,
+               abs(score - y) <= q AS covered
+        FROM targets, fitted, radius""",
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 from typing import Any
@@ -196,6 +196,22 @@ def scratch(spark: SparkSession) -> AbstractContextManager[Folder]:
     return workspace(spark, "scratch").draft()
 
 
+@contextmanager
+def rolling_store(spark: SparkSession, keep: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the tables of a loop, of which only the last ``keep`` are kept."""
+    with scratch(spark) as folder:
+        tables: list[Folder] = []
+
+        def store(rows: DataFrame) -> DataFrame:
+            tables.append(folder / uuid.uuid4().hex)
+            tables[-1].write(rows)
+            if len(tables) > keep:
+                tables.pop(0)._discard()
+            return tables[-1].read(rows.schema)
+
+        yield store
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed now and kept in the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)

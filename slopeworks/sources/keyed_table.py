@@ -25,9 +25,17 @@ class KeyedTable:
     ``combine`` reduces rows to one per key. It must give the same result however the rows are
     ordered or grouped, as sums and "highest revision wins" do. A load then only has to store its
     changed keys, and takes effect the moment that it is stored. Merging a load again does nothing.
+    The table is ``idempotent`` if a row that ``combine`` gets twice changes nothing.
     """
 
-    def __init__(self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        idempotent: bool = False,
+    ):
+        self.idempotent = idempotent
         self.schema = schema
         self.combine = combine
         self._spark = folder.spark
@@ -48,28 +56,36 @@ class KeyedTable:
     def merge_each(self, changes: DataFrame, load_column: str) -> None:
         """Merge one load per value of a column, in order, reading ``changes`` only once.
 
-        A load counts as done once it is merged, so it must be complete.
+        A load that comes again with other rows is merged too if the table is ``idempotent``.
+        Otherwise that is an error, and nothing is merged.
         """
-        done = F.col(load_column).isin(self._loads.names())
-        new = changes.where(~done.eqNullSafe(True))
         with self._loads.draft() as draft:
-            for load, part in draft.write_parts(new, by=load_column).items():
-                part.move_to(self._loads / load)
-                self._compact_if_due()
-
-    def load(self, load: str) -> DataFrame:
-        """The changes that one load brought."""
-        return (self._loads / load).read(self.schema)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those with the given keys, if there are any."""
+            parts = draft.write_parts(changes, by=load_column)
+            places = [(part, self._place_for(load, part)) for load, part in parts.items()]
+            for part, place in places:
+                if not place.exists():
+                    part.move_to(place)
+                    self._compact_if_due()
+
+    def _place_for(self, load: str, part: Folder) -> Folder:
+        place = self._loads / load
+        if not place.exists() or (digest := self._digest(part)) == self._digest(place):
+            return place
+        if not self.idempotent:
+            raise ValueError(f"load {load} was merged before, with other rows")
+        return self._loads / f"{load}+{digest}"
+
+    def _digest(self, load: Folder) -> str:
+        rows = load.read(self.schema).selectExpr("CAST(xxhash64(*) AS decimal(20)) AS hashed")
+        return "-".join(map(str, rows.selectExpr("count(*)", "sum(hashed)").first()))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
         snapshot, pending = self._current()
         paths = [part.path for part in [snapshot, *pending] if part]
         if not paths:
             return small_table(self._spark, [], self.schema)
         rows = self._spark.read.schema(self.schema).parquet(*paths)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
         return self.combine(rows) if pending else rows
 
     def compact(self) -> None:

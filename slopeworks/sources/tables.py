@@ -29,6 +29,8 @@ SCHEMAS = {
     ),
     "sparse_examples": f"example_id bigint, label double, features {SPARSE_TYPE}",
     "mixed_examples": f"example_id bigint, label double, features {SPARSE_TYPE}",
+    "wide_examples": f"example_id bigint, label double, features {SPARSE_TYPE}",
+    "wide_weights": "entry_id bigint, feature_index bigint, weight double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "weight_vectors": (
         "model_id bigint, valid_from timestamp_ntz, weights array<double>, intercept double"
@@ -54,7 +56,8 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that works off a backlog of files in batches of one task per core."""
     # A cluster that grows on demand starts small, but its shuffles are sized for what it will be.
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return spark.readStream.option("maxBytesPerTrigger", tasks * BYTES_PER_TASK)
+    # By default Spark passes over a file a week older than the newest, such as a backfill.
+    return spark.readStream.options(maxBytesPerTrigger=tasks * BYTES_PER_TASK, maxFileAge="36500d")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopeworks.model import LinearModel
 from slopeworks.operators.examples import Examples
-from slopeworks.operators.moments import Moments, moments_by
 from slopeworks.operators.scoring import predict
 from slopeworks.sources.folders import Folder, Journal
 from slopeworks.streaming.runtime import BatchLog, for_each_batch
 from slopeworks.training.settings import Settings
+from slopeworks.training.summaries import Summary, summaries_by
 
 _HISTORY = (
     "batch bigint, step int, batch_day date, batch_rows bigint, loss_before double,"
@@ -23,14 +24,16 @@ _HISTORY = (
 class OnlineTrainer:
     """Takes one gradient step per date of ``arrived_at``, testing on that day's rows first.
 
-    The stream must come in date order but may be cut anywhere. The moments of the latest day are
-    saved with the model that it started from, so when more of that day arrives, its step is revised
-    rather than a second one taken. Every saved step publishes its model.
+    The stream may be cut anywhere. The summed loss and gradient of the latest day are saved with
+    the model that it started from, so when more of that day arrives, its step is revised rather
+    than a second one taken. Every saved step publishes its model. Rows of a day before the latest
+    of an earlier batch are set aside.
     """
 
     def __init__(self, folder: Folder, settings: Settings):
         self._checkpoint = folder / "checkpoint"
         self._journal = Journal(folder / "steps")
+        self._late = BatchLog(folder / "late", "arrived_at timestamp_ntz, label double")
         self._settings = settings
 
     def start(self, examples: Examples) -> StreamingQuery:
@@ -42,33 +45,46 @@ class OnlineTrainer:
 
     def add_batch(self, examples: Examples, batch: int) -> None:
         last = self._journal.last()
-        days = moments_by(examples, F.expr("date(arrived_at)"))
-        for day, moments in sorted((day.isoformat(), part) for day, part in days.items()):
-            if last and (batch, day) <= (last["batch"], last["batch_day"]):
-                continue
-            last = self._step(last, day, moments) | {"batch": batch}
-            self._journal.append(batch, last["step"], state=last)
-
-    def _step(self, last: dict | None, day: str, moments: Moments) -> dict:
+        # After a stop, part of this batch may be saved already. That must not make the rest late.
+        first_open = last["first_open" if last["batch"] == batch else "batch_day"] if last else ""
+        any_late = False
+        for date, rows in summaries_by(examples, F.expr("date(arrived_at)")):
+            day = date.isoformat() if date else ""
+            if not day or day < first_open:
+                any_late = True
+            elif not last or (batch, day) > (last["batch"], last["batch_day"]):
+                last = self._step(last, day, rows) | {"batch": batch, "first_open": first_open}
+                self._journal.append(batch, last["step"], state=last)
+        if any_late:
+            in_time = f"string(date(arrived_at)) >= '{first_open}'"
+            self._late.append(examples.rows.where(f"({in_time}) IS NOT TRUE"), batch)
+
+    def _step(self, last: dict | None, day: str, rows: Summary) -> dict:
         if last is None:
-            number, before = 1, LinearModel.zeros(moments.width)
+            number, before, sums = 1, LinearModel.zeros(rows.width), 0.0
         elif day > last["batch_day"]:
-            number, before = last["step"] + 1, LinearModel.of(**last["model"])
-        elif day == last["batch_day"]:
-            number, before = last["step"], LinearModel.of(**last["model_before"])
-            moments += Moments.of_lists(**last["moments"])
+            number, before, sums = last["step"] + 1, LinearModel.of(**last["model"]), 0.0
         else:
-            raise ValueError(f"rows of {day} came after the step for {last['batch_day']}")
+            number, before, sums = last["step"], LinearModel.of(**last["before"]), last["sums"]
+        gradient = rows.gradient(before)
+        sums = rows.count * np.r_[gradient.weights, gradient.intercept, rows.loss(before), 1] + sums
+        *weights, intercept, loss, _ = sums / sums[-1]
+        after = self._settings.step(before, LinearModel.of(weights, intercept), number)
         return {
             "step": number,
             "batch_day": day,
-            "batch_rows": moments.count,
-            "loss_before": float(moments.loss(before)),
-            "model": self._settings.step(before, moments.gradient(before), number).to_dict(),
-            "model_before": before.to_dict(),
-            "moments": moments.to_dict(),
+            "batch_rows": int(sums[-1]),
+            "loss_before": loss,
+            "model": after.to_dict(),
+            "before": before.to_dict(),
+            "sums": sums.tolist(),
         }
 
+    def set_aside(self) -> DataFrame:
+        """The rows that came too late for their day's step, or without a time."""
+        folder = self._late.folder
+        return folder.spark.read.parquet(folder.path) if folder.names() else self._late.read()
+
     def published(self) -> tuple[int, LinearModel] | None:
         """The number of the last step and its model, once there is one."""
         last = self._journal.last()

@@ -9,16 +9,25 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from slopeworks.functions.losses import SQUARED, Link, Loss, Prediction
-from slopeworks.model import LinearModel
+from slopeworks.functions.vectors import renumbered
+from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators.examples import Examples
 from slopeworks.operators.moments import Moments
-from slopeworks.operators.scoring import require_same_width
-from slopeworks.sources.folders import Journal
-from slopeworks.training.objectives import Evaluation, Objective, from_moments, open_objective
+from slopeworks.operators.scoring import Model, require_same_width
+from slopeworks.operators.weight_table import WeightTable
+from slopeworks.session import cached
+from slopeworks.sources.folders import Journal, checkpointed
+from slopeworks.training.objectives import (
+    Evaluation,
+    Objective,
+    from_moments,
+    open_objective,
+    open_table_objective,
+)
 from slopeworks.training.settings import Settings
 
 
@@ -27,7 +36,7 @@ class Step:
     """The model after ``number`` steps. Its evaluation costs a pass, so it waits to be needed."""
 
     number: int
-    model: LinearModel
+    model: Model
     objective: Objective
 
     @cached_property
@@ -47,7 +56,7 @@ class Fit:
             met, and ``max_iterations`` if only the limit on steps ended the run.
     """
 
-    model: LinearModel
+    model: Model
     iterations: int
     loss: float | None
     stop_reason: str
@@ -74,7 +83,7 @@ def _has_converged(before: Step, after: Step, settings: Settings) -> bool:
 
 
 def minimize(
-    objective: Objective, settings: Settings, start: LinearModel, final_loss: bool = True
+    objective: Objective, settings: Settings, start: Model, final_loss: bool = True
 ) -> Fit:
     """Run :func:`descend` to its end."""
     before, last = deque(descend(Step(0, start, objective), settings), maxlen=2)
@@ -92,10 +101,13 @@ def fit(
     *,
     loss: Loss = SQUARED,
     prediction: Link | Prediction | None = None,
-    start: LinearModel | None = None,
+    start: Model | None = None,
     final_loss: bool = True,
 ) -> Fit:
-    """Train a model on dense or sparse examples, of which there must be some.
+    """Train a model on dense or sparse examples of any width, of which there must be some.
+
+    The model is a :class:`WeightTable` if the start is one, or if it is too wide to broadcast.
+    That needs an :func:`entrywise` update rule.
 
     Args:
         examples: The training rows. Features are used as they are, without scaling.
@@ -105,12 +117,53 @@ def fit(
         start: The model to go on from, with steps counted anew; by default zeros.
         final_loss: Whether to spend a last pass on the final loss when no threshold needs it.
     """
-    start = start or LinearModel.zeros(examples.width)
-    require_same_width(start, examples.width)
+    spark, width = examples.rows.sparkSession, examples.width
+    if width > MAX_BROADCAST_WIDTH and not isinstance(start, WeightTable):
+        start = WeightTable.of(spark, start) if start else WeightTable.zeros(spark, width)
+    start = start or LinearModel.zeros(width)
+    require_same_width(start, width)
+    if isinstance(start, WeightTable):
+        return _fit_table(examples.as_sparse(), settings, loss, prediction, start, final_loss)
     with open_objective(examples, loss, prediction) as objective:
         return minimize(objective, settings, start, final_loss)
 
 
+def _fit_table(
+    examples: Examples,
+    settings: Settings,
+    loss: Loss,
+    prediction: Link | Prediction | None,
+    start: WeightTable,
+    final_loss: bool,
+) -> Fit:
+    """Only the features that the examples or the start list can get a weight.
+
+    If these are few enough to broadcast, they are numbered anew and trained as a narrow model,
+    without any shuffle. Otherwise every step is a join.
+    """
+    if not settings.is_entrywise:
+        raise ValueError("a table of weights needs an update rule that is declared entrywise")
+    spark = examples.rows.sparkSession
+    listed = examples.rows.selectExpr("explode(features.indices) AS feature_index", "0D AS weight")
+    in_use = start.weights.union(listed).groupBy("feature_index").sum("weight")
+    with cached(in_use):
+        few = in_use.count() <= MAX_BROADCAST_WIDTH
+        terms = in_use.toArrow().sort_by("feature_index") if few else None
+    if not few:
+        with open_table_objective(examples, loss, prediction) as objective:
+            done = minimize(objective, settings, start, final_loss)
+            lasting = replace(done.model, weights=checkpointed(done.model.weights))
+        return replace(done, model=lasting)
+
+    features, weights = (column.to_numpy() for column in terms.columns)
+    shared = spark.sparkContext.broadcast(features)
+    rows = examples.rows.withColumn("features", renumbered("features", shared))
+    with open_objective(Examples(rows, len(features)), loss, prediction) as objective:
+        done = minimize(objective, settings, LinearModel(weights, start.intercept), final_loss)
+    shared.destroy()
+    return replace(done, model=WeightTable.of_features(spark, done.model, features, start.width))
+
+
 def fit_moments(moments: Moments, settings: Settings, start: LinearModel | None = None) -> Fit:
     """:func:`fit` under squared loss for rows that have been summarized already."""
     start = start or LinearModel.zeros(moments.width)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -16,20 +18,19 @@ from pyspark.ml.param.shared import (
     HasTol,
 )
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from slopeworks.functions.losses import LOSSES
-from slopeworks.functions.vectors import is_sound
-from slopeworks.model import LinearModel
+from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators.examples import Examples, NoExamplesError, has_sparse_features
-from slopeworks.operators.scoring import checked_score
+from slopeworks.operators.scoring import with_checked_score
+from slopeworks.operators.weight_table import WeightTable
+from slopeworks.sources.folders import Folder, workspace
 from slopeworks.training.descent import fit
 from slopeworks.training.settings import Settings
 
-_VECTOR = "slopeworks_vector"
-
 
 def _param(name: str, doc: str, converter=None) -> Param:
     return Param(Params._dummy(), name, doc, converter)
@@ -45,19 +46,19 @@ class _SharedParams(HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, Def
     def _optional(self, param: Param):
         return self.getOrDefault(param) if self.isDefined(param) else None
 
-    def _vectors(self, dataset: DataFrame) -> tuple[Column, bool]:
-        """The features, from arrays, structs or Spark ML vectors, and whether they are sparse."""
+    def _vectors(self, dataset: DataFrame) -> Column:
+        """The features, from arrays, structs or Spark ML vectors."""
         features = F.col(self.getFeaturesCol())
         kind = dataset.select(features).schema[0].dataType
         if isinstance(kind, ArrayType):
-            return features.cast("array<double>"), False
+            return features.cast("array<double>")
         if isinstance(kind, VectorUDT):
             features = F.unwrap_udt(features)
         values = features["values"].cast("array<double>")
         is_dense = features["indices"].isNull()
         size = F.when(is_dense, F.size(values)).otherwise(features["size"])
         indices = F.when(is_dense, F.sequence(F.lit(0), size - 1)).otherwise(features["indices"])
-        return F.struct(size.alias("size"), indices.alias("indices"), values.alias("values")), True
+        return F.struct(size.alias("size"), indices.alias("indices"), values.alias("values"))
 
 
 class GradientDescent(
@@ -73,6 +74,7 @@ class GradientDescent(
     """Fits a linear model by full-batch gradient descent; see :class:`Settings` for the meanings.
 
     Without ``tol`` exactly ``maxIter`` steps are taken. ``handleInvalid`` is ``error`` or ``skip``.
+    The logistic and hinge losses take labels of 1 and of 0 or -1.
     An estimator can be saved as long as its choices are given by name.
     """
 
@@ -82,6 +84,7 @@ class GradientDescent(
     loss = _param("loss", "squared, logistic, hinge, huber or a Loss")
     numFeatures = _param("numFeatures", "the width; by default the commonest", TypeConverters.toInt)
     initialWeights = _param("initialWeights", "the weights to start at", TypeConverters.toListFloat)
+    initialTable = _param("initialTable", "a saved table to start at", TypeConverters.toString)
     initialIntercept = _param("initialIntercept", "the first intercept", TypeConverters.toFloat)
 
     def __init__(self, **params):
@@ -114,27 +117,38 @@ class GradientDescent(
         if isinstance(loss, str):
             loss = _chosen("loss", loss, LOSSES)
         examples = self._examples(dataset)
-        weights = self._optional(self.initialWeights)
-        start = LinearModel.of(
-            [0.0] * examples.width if weights is None else weights,
-            self.getOrDefault(self.initialIntercept),
-        )
+        start = self._start(dataset.sparkSession, examples.width)
         done = fit(examples, settings, loss=loss, prediction=self._optional(self.link), start=start)
+        if isinstance(done.model, WeightTable):
+            folder = workspace(dataset.sparkSession, "weights")
+            terms = {"table": folder.path, "intercept": done.model.save(folder).intercept}
+        else:
+            terms = done.model.to_dict()
         return self._copyValues(
             GradientDescentModel(
-                **done.model.to_dict(),
+                **terms,
                 iterations=done.iterations,
                 finalLoss=done.loss,
                 stopReason=done.stop_reason,
             )
         )
 
+    def _start(self, spark: SparkSession, width: int) -> LinearModel | WeightTable:
+        intercept = self.getOrDefault(self.initialIntercept)
+        if path := self._optional(self.initialTable):
+            return WeightTable.load(Folder(spark, path))
+        if self.isDefined(self.initialWeights):
+            return LinearModel.of(self.getOrDefault(self.initialWeights), intercept)
+        wide = width > MAX_BROADCAST_WIDTH
+        zeros = WeightTable.zeros(spark, width) if wide else LinearModel.zeros(width)
+        return replace(zeros, intercept=intercept)
+
     def _examples(self, dataset: DataFrame) -> Examples:
         ways = {"error": Examples.strict, "skip": Examples.usable}
         admit = _chosen("handleInvalid", self.getHandleInvalid(), ways)
         rows = dataset.select(
             F.col(self.getLabelCol()).cast("double").alias("label"),
-            self._vectors(dataset)[0].alias("features"),
+            self._vectors(dataset).alias("features"),
         )
         return admit(rows, self._optional(self.numFeatures) or _commonest_width(rows))
 
@@ -143,6 +157,7 @@ class GradientDescentModel(Model, _SharedParams):
     """A fitted linear model. Its prediction is null for a row whose features are not sound."""
 
     weights = _param("weights", "the weights", TypeConverters.toListFloat)
+    table = _param("table", "where weights too many for a list are saved", TypeConverters.toString)
     intercept = _param("intercept", "the intercept", TypeConverters.toFloat)
     useIntercept = _param("useIntercept", "whether scores include it", TypeConverters.toBoolean)
     iterations = _param("iterations", "the steps that training took", TypeConverters.toInt)
@@ -155,19 +170,22 @@ class GradientDescentModel(Model, _SharedParams):
         self.setParams(**params)
 
     @property
-    def linear_model(self) -> LinearModel:
+    def linear_model(self) -> LinearModel | WeightTable:
+        if path := self._optional(self.table):
+            return WeightTable.load(Folder(SparkSession.active(), path))
         return LinearModel.of(self.getOrDefault(self.weights), self.getOrDefault(self.intercept))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         model = self.linear_model
         if not self.getOrDefault(self.useIntercept):
-            model = model.without_intercept()
-        vectors, sparse = self._vectors(dataset)
-        predicted = checked_score(model, _VECTOR, sparse)
+            model = replace(model, intercept=0.0)
+        name = self.getPredictionCol()
+        others = F.struct(*(f"`{column}`" for column in dataset.columns if column != name))
+        rows = dataset.select(others.alias("row"), self._vectors(dataset).alias("features"))
+        predicted = F.col("score")
         if link := self._optional(self.link):
-            predicted = F.when(is_sound(_VECTOR, model.width, sparse), link.value(predicted))
-        scored = dataset.withColumn(_VECTOR, vectors).withColumn(self.getPredictionCol(), predicted)
-        return scored.drop(_VECTOR)
+            predicted = F.when(predicted.isNotNull(), link.value(predicted))
+        return with_checked_score(rows, model).select("row.*", predicted.alias(name))
 
 
 def _chosen(name: str, choice: str, known: dict):

@@ -23,17 +23,17 @@ def has_unique_optimum(moments: Moments) -> bool:
 
 def optimum(moments: Moments) -> LinearModel:
     """The model with the least squared loss."""
-    weights = _inverse_covariance(moments) @ moments.covariance[:-1, -1]
+    weights = np.linalg.solve(_feature_root(moments), moments.root[:-1, -1])
     return LinearModel(weights, moments.mean[-1] - weights @ moments.mean[:-1])
 
 
 def standard_errors(moments: Moments) -> LinearModel:
     """The classical standard error of each coefficient of the :func:`optimum`."""
     variance_per_row = _residual_variance(moments) / moments.count
-    inverse, mean = _inverse_covariance(moments), moments.mean[:-1]
+    whitening = np.linalg.inv(_feature_root(moments)).T
     return LinearModel(
-        np.sqrt(variance_per_row * np.diag(inverse)),
-        np.sqrt(variance_per_row * (1 + mean @ inverse @ mean)),
+        np.sqrt(variance_per_row * np.square(whitening).sum(axis=0)),
+        np.sqrt(variance_per_row * (1 + np.square(whitening @ moments.mean[:-1]).sum())),
     )
 
 
@@ -44,7 +44,7 @@ def influential_rows(examples: Examples, factor: float = 4.0) -> DataFrame:
     row's residual and its ``leverage``, so nothing is refitted and two scans are enough.
     """
     moments = moments_of(examples)
-    whitening = np.linalg.cholesky(_inverse_covariance(moments)).T
+    whitening = np.linalg.inv(_feature_root(moments)).T
     coordinates = (dense_score(LinearModel(axis, -axis @ moments.mean[:-1])) for axis in whitening)
     leverage = sum((F.pow(coordinate, 2) for coordinate in coordinates), F.lit(1.0)) / moments.count
     spread = double_sql((examples.width + 1) * _residual_variance(moments))
@@ -64,8 +64,7 @@ def _residual_variance(moments: Moments) -> float:
     return 2 * moments.loss(optimum(moments)) * moments.count / freedom
 
 
-def _inverse_covariance(moments: Moments) -> np.ndarray:
+def _feature_root(moments: Moments) -> np.ndarray:
     if not has_unique_optimum(moments):
         raise ValueError("the least-squares optimum is not unique")
-    deviation = moments.deviation[:-1]
-    return np.linalg.inv(moments.correlation[:-1, :-1]) / np.outer(deviation, deviation)
+    return moments.root[:-1, :-1]

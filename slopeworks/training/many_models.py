@@ -1,10 +1,10 @@
-"""Many regressions from one scan: one per group of rows, per requested run, or per class."""
+"""Many regressions from one scan: one per group of rows, or one per requested run."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slopeworks.functions.arrow import from_matrix, to_matrix
+from slopeworks.functions.arrow import from_matrix
 from slopeworks.model import LinearModel
-from slopeworks.operators.examples import Examples, NoExamplesError
-from slopeworks.operators.moments import Moments, moments_by, moments_of, moments_table, pooled
+from slopeworks.operators.examples import Examples
+from slopeworks.operators.moments import Moments, moments_of, moments_table
 from slopeworks.sources.folders import Folder
 from slopeworks.training.descent import fit_moments
-from slopeworks.training.settings import Settings
+from slopeworks.training.settings import Settings, UpdateRule
 
 _log = logging.getLogger(__name__)
 
-_FIT_COLUMNS = "weights array<double>, intercept double, iterations int, final_loss double"
-_RUN_COLUMNS = f"setting_id bigint, {_FIT_COLUMNS}, reason string, outcome string"
+FIT_COLUMNS = "weights array<double>, intercept double, iterations int, final_loss double"
+_RUN_COLUMNS = f"setting_id bigint, {FIT_COLUMNS}, reason string, outcome string"
 
 _SETTING_COLUMNS = {
     "penalty": "penalty",
@@ -36,8 +36,6 @@ _SETTING_COLUMNS = {
     "threshold": "threshold",
 }
 
-_SCORES_AT_ONCE = 1 << 22
-
 
 def fit_per_group(examples: Examples, key: str, settings: Settings, min_rows: int = 1) -> DataFrame:
     """One regression for each key with at least ``min_rows`` rows, each stopping on its own.
@@ -50,14 +48,17 @@ def fit_per_group(examples: Examples, key: str, settings: Settings, min_rows: in
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = _fit_side_by_side(Moments.of_batch(batch, width), settings)
+            fits = fit_side_by_side(Moments.of_batch(batch, width), settings)
             yield pa.record_batch({key: batch["key"], "row_count": batch["row_count"], **fits})
 
     key_type = groups.schema["key"].dataType.simpleString()
-    return groups.mapInArrow(train, f"{key} {key_type}, row_count bigint, {_FIT_COLUMNS}")
+    return groups.mapInArrow(train, f"{key} {key_type}, row_count bigint, {FIT_COLUMNS}")
 
 
-def _fit_side_by_side(groups: Moments, settings: Settings) -> dict:
+def fit_side_by_side(groups: Moments, settings: Settings) -> dict:
+    """The ``FIT_COLUMNS`` of a regression for each of many groups."""
+    if not settings.is_entrywise:
+        settings = replace(settings, penalty=_for_each_group(settings.penalty))
     size = len(groups.count)
     weights, intercepts = np.zeros((size, groups.width)), np.zeros(size)
     iterations = np.zeros(size, dtype=np.int32)
@@ -82,11 +83,17 @@ def _fit_side_by_side(groups: Moments, settings: Settings) -> dict:
     }
 
 
+def _for_each_group(rule: UpdateRule) -> UpdateRule:
+    return lambda weights, gradients, *rest: np.array(
+        [rule(own, gradient, *rest) for own, gradient in zip(weights, gradients)]
+    )
+
+
 def fit_requested_runs(examples: Examples, requests: DataFrame) -> DataFrame:
     """One regression on all examples for each row of a settings table; nulls take the defaults.
 
     A row comes back with ``outcome`` ``trained`` and its model, or ``refused`` and a ``reason``.
-    The examples are scanned once, and the runs are spread over the tasks that read the settings.
+    The examples are scanned once, and the runs are spread over all cores.
     """
     moments = moments_of(examples)
     schema = StructType.fromDDL(_RUN_COLUMNS)
@@ -97,7 +104,8 @@ def fit_requested_runs(examples: Examples, requests: DataFrame) -> DataFrame:
             runs = [request | _run(moments, request) for request in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(runs, fields)
 
-    return requests.mapInArrow(train, schema)
+    tasks = requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks, "setting_id").mapInArrow(train, schema)
 
 
 def store_runs(runs: DataFrame, folder: Folder) -> DataFrame:
@@ -132,64 +140,3 @@ def _run(moments: Moments, request: dict) -> dict:
         "final_loss": done.loss,
         **done.model.to_dict(),
     }
-
-
-@dataclass(frozen=True, eq=False)
-class OneVsRest:
-    """One linear model per class, as the rows of a matrix, with the classes in ascending order."""
-
-    classes: np.ndarray
-    weights: np.ndarray
-    intercepts: np.ndarray
-
-    @classmethod
-    def fit(cls, examples: Examples, settings: Settings) -> OneVsRest:
-        """Regress "is this class" on the features for every distinct label, from one scan.
-
-        The covariance of the features with such a target follows from the class's mean. The size
-        check of :func:`moments_by` also bounds the matrix that :meth:`classify` broadcasts.
-        """
-        by_class = dict(sorted(moments_by(examples, F.expr("label + 0D")).items()))
-        if not by_class:
-            raise NoExamplesError("training")
-        everything = pooled(by_class.values())
-        models = [
-            fit_moments(_against_rest(members, everything), settings).model
-            for members in by_class.values()
-        ]
-        return cls(
-            np.array(list(by_class)),
-            np.stack([model.weights for model in models]),
-            np.array([model.intercept for model in models]),
-        )
-
-    def classify(self, examples: Examples) -> DataFrame:
-        """The examples with ``predicted_label``, the lowest class of highest ``score``."""
-        shared = examples.rows.sparkSession.sparkContext.broadcast(
-            (self.classes, self.weights, self.intercepts)
-        )
-
-        @F.arrow_udf("predicted_label double, score double")
-        def best_class(vectors: pa.Array) -> pa.Array:
-            classes, weights, intercepts = shared.value
-            matrix = to_matrix(vectors, weights.shape[1])
-            winners, highest = [], []
-            for rows in np.array_split(matrix, len(matrix) * len(classes) // _SCORES_AT_ONCE + 1):
-                scores = rows @ weights.T + intercepts
-                winners.append(classes[scores.argmax(axis=1)])
-                highest.append(scores.max(axis=1))
-            return pa.StructArray.from_arrays(
-                [np.concatenate(winners), np.concatenate(highest)], ["predicted_label", "score"]
-            )
-
-        classified = examples.rows.withColumn("best", best_class("features"))
-        return classified.select(*examples.rows.columns, "best.*")
-
-
-def _against_rest(members: Moments, everything: Moments) -> Moments:
-    """The moments of all rows with a label of 1 for the members and 0 for the rest."""
-    share = members.count / everything.count
-    with_label = np.append(share * (members.mean - everything.mean)[:-1], share * (1 - share))
-    covariance = everything.covariance.copy()
-    covariance[-1, :] = covariance[:, -1] = with_label
-    return Moments(everything.count, np.append(everything.mean[:-1], share), covariance)

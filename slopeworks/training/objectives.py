@@ -1,21 +1,23 @@
 """The mean loss and mean gradient of a model over a data set, by the cheapest exact route.
 
-==================  =======  ===================================================
-Features            Loss     Route
-==================  =======  ===================================================
-up to 512           squared  one pass for the moments, then no pass per step
-more                squared  per step, one pass over packed blocks
-up to 32            any      per step, one compiled aggregate over cached rows
-more                any      per step, one aggregate over the entries, by index
-==================  =======  ===================================================
-
-Models too wide to broadcast are trained by :mod:`slopeworks.training.weight_table`.
+==================  ===========  ===================================================
+Features            Loss         Route
+==================  ===========  ===================================================
+up to 512           squared      one pass for the moments, then no pass per step
+up to 32            any          per step, one compiled aggregate over cached rows
+more                with NumPy   per step, one pass over packed blocks
+any                 any          per step, Column expressions and one sum per task
+a table of weights  any          per step, a join of the entries with the weights
+==================  ===========  ===================================================
+
+A :class:`Prediction` takes one of the last two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,28 +25,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopeworks.functions.losses import SQUARED, Link, Loss, Prediction
-from slopeworks.functions.numbers import array_sql
-from slopeworks.functions.vectors import MAX_UNROLLED_WIDTH
-from slopeworks.model import INTERCEPT_INDEX, LinearModel
+from slopeworks.functions.numbers import array_sql, double_sql
+from slopeworks.functions.vectors import (
+    MAX_UNROLLED_WIDTH,
+    broadcast_weights,
+    listed_weights,
+    sparse_dot,
+    with_indices_once,
+)
+from slopeworks.model import INTERCEPT_INDEX, MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators import moments
-from slopeworks.operators.blocks import packed
+from slopeworks.operators.blocks import packed, sum_gradients
 from slopeworks.operators.examples import Examples, NoExamplesError
-from slopeworks.operators.scoring import require_same_width, scored
+from slopeworks.operators.joins import hot_keys
+from slopeworks.operators.scoring import Model, require_same_width
+from slopeworks.operators.weight_table import ROW_ID, WeightTable, entries_of
 from slopeworks.session import cached
+from slopeworks.sources.folders import checkpointed, rolling_store, scratch
 
 LOSS_INDEX = -2
 COUNT_INDEX = -3
 
+# Within this factor of what rounding can make of a loss, moments no longer tell it from 0.
+EXACT_FIT = 100
+
 
 class Evaluation(NamedTuple):
     """The mean loss, without any penalty, and its gradient, which has the shape of the model."""
 
     row_count: int
     loss: float
-    gradient: LinearModel
+    gradient: Model
 
 
-Objective = Callable[[LinearModel, bool], Evaluation]
+Objective = Callable[[Model, bool], Evaluation]
 """Evaluates a model. The flag says whether the loss is wanted; if not, it may be left as NaN."""
 
 
@@ -58,110 +72,204 @@ def open_objective(
 ) -> AbstractContextManager[Objective]:
     """An objective for many evaluations. What it caches is released when the block ends."""
     if loss is SQUARED and prediction is None and examples.width <= moments.MAX_WIDTH:
-        return nullcontext(from_moments(moments.moments_of(examples)))
+        return _over_moments(examples)
     return _by_passes(examples, loss, prediction, keep=True)
 
 
 def evaluate(
     examples: Examples,
-    model: LinearModel,
+    model: Model,
     loss: Loss = SQUARED,
     prediction: Link | Prediction | None = None,
 ) -> Evaluation:
     """The mean loss and gradient at one model, from one pass and without caching."""
     require_same_width(model, examples.width)
-    with _by_passes(examples, loss, prediction, keep=False) as objective:
+    if isinstance(model, LinearModel) and model.width > MAX_BROADCAST_WIDTH:
+        model = WeightTable.of(examples.rows.sparkSession, model)
+    if isinstance(model, WeightTable):
+        opened = _over_joins(*_prepared(examples, loss, prediction), checkpointed)
+    else:
+        opened = _by_passes(examples, loss, prediction, keep=False)
+    with opened as objective:
         return objective(model, True)
 
 
+@contextmanager
+def open_table_objective(
+    examples: Examples, loss: Loss, prediction: Link | Prediction | None
+) -> Iterator[Objective]:
+    """An objective for tables of weights.
+
+    Its gradients, and the models moved by them, are removed two steps later or with the block.
+    """
+    with (
+        rolling_store(examples.rows.sparkSession, keep=4) as store,
+        _over_joins(*_prepared(examples, loss, prediction), store) as objective,
+    ):
+        yield objective
+
+
+def _prepared(
+    examples: Examples, loss: Loss, prediction: Link | Prediction | None
+) -> tuple[Examples, Loss, Prediction | None]:
+    """The examples as the loss and prediction expect them, with a link folded into the loss."""
+    examples = Examples(examples.rows.select("label", "features"), examples.width)
+    if loss.classifies:
+        examples = examples.with_class_labels()
+    if isinstance(prediction, Link):
+        return examples, prediction.followed_by(loss), None
+    if prediction and examples.is_sparse:
+        examples = examples.with_column("features", with_indices_once("features", examples.width))
+    return examples, loss, prediction
+
+
 def _by_passes(
     examples: Examples, loss: Loss, prediction: Link | Prediction | None, keep: bool
 ) -> AbstractContextManager[Objective]:
-    if isinstance(prediction, Link):
-        loss, prediction = prediction.followed_by(loss), None
-    if examples.width <= MAX_UNROLLED_WIDTH:
-        return _over_columns(examples.as_dense(), loss, prediction, keep)
-    if prediction is not None:
-        raise ValueError(f"a Prediction needs vectors of up to {MAX_UNROLLED_WIDTH} entries")
-    return _over_blocks(examples, keep) if loss is SQUARED else _over_entries(examples, loss, keep)
+    examples, loss, prediction = _prepared(examples, loss, prediction)
+    if prediction is None and examples.width <= MAX_UNROLLED_WIDTH:
+        return _over_columns(examples.as_dense(), loss, keep)
+    if prediction is None and loss.on_arrays:
+        return _over_blocks(examples, loss, keep)
+    return _over_entries(examples.as_sparse(), loss, prediction, keep)
 
 
 @contextmanager
-def _over_blocks(examples: Examples, keep: bool) -> Iterator[Objective]:
+def _over_moments(examples: Examples) -> Iterator[Objective]:
+    """Squared loss from moments. A model that fits to the last bits is checked on the rows."""
+    summary = moments.moments_of(examples)
+    with ExitStack() as stack:
+        by_passes = cache(lambda: stack.enter_context(_by_passes(examples, SQUARED, None, True)))
+
+        def objective(model: LinearModel, with_loss: bool) -> Evaluation:
+            found = from_moments(summary)(model, with_loss)
+            if with_loss and 0 < found.loss < EXACT_FIT * summary.rounding(model):
+                return by_passes()(model, with_loss)
+            return found
+
+        yield objective
+
+
+@contextmanager
+def _over_blocks(examples: Examples, loss: Loss, keep: bool) -> Iterator[Objective]:
     with packed(examples, keep) as blocks:
-        yield lambda model, _: Evaluation(*blocks.squared_loss(model))
+        yield lambda model, _: _mean_of(blocks.sums(model, loss.on_arrays))
 
 
 @contextmanager
-def _over_columns(
-    examples: Examples, loss: Loss, prediction: Prediction | None, keep: bool
-) -> Iterator[Objective]:
-    rows = examples.rows.selectExpr("label", "features")
-    predicted, gradient_sums = _prediction_columns(prediction, examples.width)
-    terms = {wanted: _loss_terms(loss, "predicted", wanted) for wanted in (False, True)}
-    sums = (F.expr("count(*)"), F.sum("loss"), gradient_sums)
+def _over_columns(examples: Examples, loss: Loss, keep: bool) -> Iterator[Objective]:
+    features = [*(f"get(features, {i})" for i in range(examples.width)), "1"]
+    score = F.expr(" + ".join(f"{x} * get(model, {i})" for i, x in enumerate(features)))
+    terms = {wanted: _loss_terms(loss, wanted) for wanted in (False, True)}
+    gradient = ", ".join(f"sum(slope * {x})" for x in features)
+    sums = F.expr(f"array({gradient}, sum(loss), count(*))")
 
     def objective(model: LinearModel, with_loss: bool) -> Evaluation:
-        # As a subquery the model is data, not code, so all steps share one compiled stage.
-        values = array_sql([*model.weights, model.intercept])
-        with_model = rows.selectExpr("*", f"(SELECT * FROM VALUES ({values})) AS model")
-        per_row = with_model.withColumn("predicted", predicted).withColumns(terms[with_loss])
-        ((count, total, gradient),) = per_row.select(*sums).collect()
-        if count == 0:
-            raise NoExamplesError
-        return _mean_of(np.array([count, total, gradient[-1], *gradient[:-1]], dtype=np.float64))
+        values = _as_data(array_sql([*model.weights, model.intercept]))
+        rows = examples.rows.withColumn("model", values).withColumn("score", score)
+        ((found,),) = rows.withColumns(terms[with_loss]).select(sums).collect()
+        return _mean_of(np.array(found, dtype=np.float64))
 
-    with cached(rows, keep):
+    with cached(examples.rows, keep):
         yield objective
 
 
-def _prediction_columns(prediction: Prediction | None, width: int) -> tuple[Column, Column]:
-    """The prediction from ``features`` and ``model``, and the sum of its gradient × ``slope``."""
-    features = [f"get(features, {i})" for i in range(width)]
-    *weights, intercept = (f"get(model, {i})" for i in range(width + 1))
-    if prediction is None:
-        score = " + ".join([*(f"{x} * {w}" for x, w in zip(features, weights)), intercept])
-        sums = ", ".join(f"sum(slope * {x})" for x in [*features, "1"])
-        return F.expr(score), F.expr(f"array({sums})")
-    arguments = (list(map(F.expr, features)), list(map(F.expr, weights)), F.expr(intercept))
-    parts = (F.sum(F.col("slope") * part) for part in prediction.gradient(*arguments))
-    return prediction.value(*arguments), F.array(*parts)
+def _as_data(value: str) -> Column:
+    """A constant as a subquery. It is then data, not code, so all steps share a compiled stage."""
+    return F.expr(f"(SELECT * FROM VALUES ({value}))")
 
 
 @contextmanager
-def _over_entries(examples: Examples, loss: Loss, keep: bool) -> Iterator[Objective]:
-    rows = examples.rows.select("label", "features")
-    sparse = Examples(rows, examples.width).as_sparse()
-
+def _over_entries(
+    examples: Examples, loss: Loss, prediction: Prediction | None, keep: bool
+) -> Iterator[Objective]:
     def objective(model: LinearModel, with_loss: bool) -> Evaluation:
-        found = sums_by_index(scored(sparse, model), loss, with_loss).toArrow()
-        if found.num_rows == 0:
-            raise NoExamplesError
-        sums = np.zeros(model.width - COUNT_INDEX)
-        sums[found["feature_index"].to_numpy() - COUNT_INDEX] = found["total"].to_numpy()
-        return _mean_of(sums)
+        shared = broadcast_weights(model.weights)
+        if prediction:
+            rows = examples.rows.withColumn("weights", listed_weights("features.indices", shared))
+        else:
+            score = sparse_dot("features", shared) + _as_data(double_sql(model.intercept))
+            rows = examples.rows.withColumn("score", score)
+        try:
+            terms = _gradient_terms(rows, model.intercept, loss, prediction, with_loss)
+            return _mean_of(sum_gradients(terms, model.width, tasks))
+        finally:
+            shared.destroy()
+
+    with cached(examples.rows, keep):
+        tasks = examples.rows.rdd.getNumPartitions()
+        yield objective
 
-    with cached(rows, keep):
+
+@contextmanager
+def _over_joins(
+    examples: Examples,
+    loss: Loss,
+    prediction: Prediction | None,
+    store: Callable[[DataFrame], DataFrame],
+) -> Iterator[Objective]:
+    """Neither the weights nor the gradient are ever held in one place."""
+    vectors = F.col("features")
+
+    def objective(model: WeightTable, with_loss: bool) -> Evaluation:
+        rows = model.joined(numbered, vectors, hot)
+        terms = _gradient_terms(rows, model.intercept, loss, prediction, with_loss)
+        sums = store(_sums_by_index(terms))
+        totals = dict(sums.where("feature_index < 0").collect())
+        if not totals:
+            raise NoExamplesError
+        count = totals[COUNT_INDEX]
+        slopes = sums.where("feature_index >= 0").selectExpr(
+            "bigint(feature_index) AS feature_index", f"total / {double_sql(count)} AS weight"
+        )
+        gradient = WeightTable(slopes, totals[INTERCEPT_INDEX] / count, model.width, store)
+        return Evaluation(int(count), totals[LOSS_INDEX] / count, gradient)
+
+    with scratch(examples.rows.sparkSession) as copy:
+        sparse = examples.as_sparse().rows
+        numbered = copy.publish(sparse.withColumn(ROW_ID, F.monotonically_increasing_id()))
+        hot = hot_keys(entries_of(numbered, vectors), "feature_index")
         yield objective
 
 
-def sums_by_index(scored_rows: DataFrame, loss: Loss, with_loss: bool) -> DataFrame:
-    """The ``total`` gradient per ``feature_index`` of scored sparse examples, in one aggregate.
+def _gradient_terms(
+    rows: DataFrame, intercept: float, loss: Loss, prediction: Prediction | None, with_loss: bool
+) -> DataFrame:
+    """Each row's ``loss`` and ``slope``, and the derivatives of its prediction.
+
+    The rows come with their ``score`` or, for a prediction of the caller's, their ``weights``.
+    """
+    by_weights, by_intercept = F.col("features.values"), F.lit(1.0)
+    if prediction:
+        arguments = (F.col("features.values"), F.col("weights"), F.col("intercept"))
+        rows = rows.withColumn("intercept", _as_data(double_sql(intercept)))
+        rows = rows.withColumn("score", prediction.value(*arguments))
+        by_weights, by_intercept = prediction.gradient(*arguments)
+    return rows.withColumns(_loss_terms(loss, with_loss)).select(
+        "loss",
+        "slope",
+        F.struct("features.indices", by_weights.alias("values")).alias("by_weights"),
+        by_intercept.cast("double").alias("by_intercept"),
+    )
+
+
+def _sums_by_index(terms: DataFrame) -> DataFrame:
+    """The ``total`` gradient per ``feature_index``, in one aggregate.
 
     The intercept's gradient, the loss and the row count come along under negative indices.
     """
-    indices = f"concat(array({COUNT_INDEX}, {LOSS_INDEX}, {INTERCEPT_INDEX}), features.indices)"
-    values = "concat(array(1D, loss, 1D), features.values)"
-    entries = scored_rows.withColumns(_loss_terms(loss, "score", with_loss)).selectExpr(
+    indices = f"concat(array({COUNT_INDEX}, {LOSS_INDEX}, {INTERCEPT_INDEX}), by_weights.indices)"
+    values = "concat(array(1D, loss, by_intercept), by_weights.values)"
+    entries = terms.selectExpr(
         "slope", f"inline(arrays_zip({indices}, {values})) AS (feature_index, value)"
     )
     term = f"if(feature_index < {INTERCEPT_INDEX}, value, slope * value)"
     return entries.groupBy("feature_index").agg(F.expr(f"sum({term}) AS total"))
 
 
-def _loss_terms(loss: Loss, predicted: str, with_loss: bool) -> dict[str, Column]:
+def _loss_terms(loss: Loss, with_loss: bool) -> dict[str, Column]:
     """Each row's ``loss`` and ``slope``. A null, which sums would skip unseen, becomes NaN."""
-    arguments, missing = (F.expr(predicted), F.expr("label")), F.lit(float("nan"))
+    arguments, missing = (F.expr("score"), F.expr("label")), F.lit(float("nan"))
     return {
         "loss": F.coalesce(loss.value(*arguments), missing) if with_loss else missing,
         "slope": F.coalesce(loss.derivative(*arguments), missing),
@@ -169,6 +277,8 @@ def _loss_terms(loss: Loss, predicted: str, with_loss: bool) -> dict[str, Column
 
 
 def _mean_of(sums: np.ndarray) -> Evaluation:
-    """From the row count and the summed loss, intercept gradient and weight gradients."""
-    means = sums / sums[0]
-    return Evaluation(int(sums[0]), float(means[1]), LinearModel(means[3:], float(means[2])))
+    """From the summed gradient by each weight and the intercept, the loss, and the row count."""
+    if sums[-1] == 0:
+        raise NoExamplesError
+    means = sums / sums[-1]
+    return Evaluation(int(sums[-1]), float(means[-2]), LinearModel(means[:-3], float(means[-3])))

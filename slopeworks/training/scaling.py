@@ -8,9 +8,8 @@ import numpy as np
 
 from slopeworks.model import LinearModel
 from slopeworks.operators.examples import Examples
-from slopeworks.operators.moments import Moments, moments_of
-from slopeworks.training.descent import fit_moments
 from slopeworks.training.settings import Settings
+from slopeworks.training.summaries import Summary, fit_summary, summary_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,12 +20,12 @@ class Standardizer:
     scale: np.ndarray
 
     @classmethod
-    def of(cls, moments: Moments) -> Standardizer:
-        deviation = moments.deviation[:-1]
-        return cls(moments.mean[:-1], 1 / np.where(deviation == 0, np.inf, deviation))
+    def of(cls, summary: Summary) -> Standardizer:
+        deviation = summary.deviation[:-1]
+        return cls(summary.mean[:-1], 1 / np.where(deviation == 0, np.inf, deviation))
 
-    def apply(self, moments: Moments) -> Moments:
-        return moments.rescaled(self.center, self.scale)
+    def apply(self, summary: Summary) -> Summary:
+        return summary.rescaled(self.center, self.scale)
 
     def restore(self, model: LinearModel) -> LinearModel:
         """The model in original units that scores like this one does in standardized units."""
@@ -35,7 +34,7 @@ class Standardizer:
 
 
 def fit_on_standard_scale(examples: Examples, settings: Settings) -> LinearModel:
-    """A regression trained on standardized features, in original units and from one scan."""
-    moments = moments_of(examples)
-    units = Standardizer.of(moments)
-    return units.restore(fit_moments(units.apply(moments), settings).model)
+    """A regression trained on standardized features, with its weights in the original units."""
+    summary = summary_of(examples)
+    units = Standardizer.of(summary)
+    return units.restore(fit_summary(units.apply(summary), settings).model)

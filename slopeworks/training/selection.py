@@ -1,11 +1,15 @@
-"""Comparing regressions on held-out rows. Each comparison scans the examples once."""
+"""Comparing regressions on held-out rows.
+
+For narrow examples each comparison is one scan. Wider ones cost a pass for every step, and are too
+wide to try their features one by one.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, combinations
+from itertools import combinations
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +17,19 @@ from pyspark.sql import functions as F
 
 from slopeworks.model import LinearModel
 from slopeworks.operators.examples import Examples, NoExamplesError
-from slopeworks.operators.moments import Moments, moments_by, moments_of, pooled, split_moments
+from slopeworks.operators.moments import MAX_WIDTH, Moments, pooled
 from slopeworks.sources.models import ModelStore, newest_model
-from slopeworks.training.descent import Fit, Step, descend, fit_moments
+from slopeworks.training.descent import Fit, Step, descend
 from slopeworks.training.least_squares import has_unique_optimum, optimum
 from slopeworks.training.objectives import from_moments
 from slopeworks.training.settings import Settings
+from slopeworks.training.summaries import (
+    Summary,
+    fit_summary,
+    split_summaries,
+    summaries_by,
+    summary_of,
+)
 
 
 @dataclass(frozen=True)
@@ -31,8 +42,8 @@ class Trial:
     test_loss: float | None
 
     @classmethod
-    def run(cls, train: Moments, test: Moments | None, settings: Settings) -> Trial:
-        done = fit_moments(train, settings)
+    def run(cls, train: Summary, test: Summary | None, settings: Settings) -> Trial:
+        done = fit_summary(train, settings)
         if test is None:
             return cls(done, train.count, 0, None)
         return cls(done, train.count, test.count, float(test.loss(done.model)))
@@ -42,7 +53,7 @@ def grid_search(
     examples: Examples, is_test: Column, grid: Iterable[Settings], decimals: int = 6
 ) -> list[tuple[Settings, Trial]]:
     """A trial of each setting, best first. Losses equal to ``decimals`` keep the grid's order."""
-    train, test = split_moments(examples, is_test)
+    train, test = split_summaries(examples, is_test)
 
     def order(entry: tuple[Settings, Trial]) -> tuple[bool, float]:
         loss = entry[1].test_loss
@@ -55,7 +66,7 @@ def cross_validate(
     examples: Examples, id_column: str, folds: int, grid: Iterable[Settings]
 ) -> dict[Settings, list[Trial]]:
     """For each setting, one trial per fold. A row's fold is its id modulo ``folds``."""
-    parts = moments_by(examples, F.expr(f"pmod({id_column}, {folds})"))
+    parts = dict(summaries_by(examples, F.expr(f"pmod({id_column}, {folds})")))
     for fold in range(folds):
         if fold not in parts:
             raise NoExamplesError(f"fold {fold}")
@@ -68,10 +79,12 @@ def cross_validate(
 
 def walk_forward(examples: Examples, period: Column, settings: Settings) -> dict[Any, Trial]:
     """For each period but the first, a fresh model from all earlier ones, tested on that period."""
-    parts = moments_by(examples, period)
-    periods = sorted(parts)
-    earlier = accumulate(parts[key] for key in periods)
-    return {key: Trial.run(train, parts[key], settings) for key, train in zip(periods[1:], earlier)}
+    trials, earlier = {}, None
+    for key, part in summaries_by(examples, period):
+        if earlier is not None:
+            trials[key] = Trial.run(earlier, part, settings)
+        earlier = part if earlier is None else earlier + part
+    return trials
 
 
 def learning_curve(
@@ -79,7 +92,8 @@ def learning_curve(
 ) -> dict[int, Trial]:
     """For each cut with rows up to it, a model from those, tested on the rows above all cuts."""
     cuts = sorted(cuts)
-    parts = moments_by(examples, F.expr(" + ".join(f"int({column} > {cut})" for cut in cuts)))
+    cuts_below = F.expr(" + ".join(f"int({column} > {cut})" for cut in cuts))
+    parts = dict(summaries_by(examples, cuts_below))
     curve = {}
     for band, cut in enumerate(cuts):
         if included := [parts[lower] for lower in range(band + 1) if lower in parts]:
@@ -91,7 +105,7 @@ def feature_subsets(
     examples: Examples, is_test: Column
 ) -> Iterator[tuple[tuple[int, ...], float, float]]:
     """Each subset of a few features that has a unique optimum, with its training and test loss."""
-    train, test = split_moments(examples, is_test)
+    train, test = _split_moments(examples, is_test)
     for size in range(1, examples.width + 1):
         for subset in combinations(range(examples.width), size):
             narrowed = train.select(subset)
@@ -104,20 +118,26 @@ def drop_each_feature(
     examples: Examples, is_test: Column, settings: Settings
 ) -> tuple[Trial, list[Trial]]:
     """A trial with all features, and for each feature one that is trained without it."""
-    train, test = split_moments(examples, is_test)
+    train, test = _split_moments(examples, is_test)
     features = range(examples.width)
     rests = ([other for other in features if other != dropped] for dropped in features)
     without = [Trial.run(train.select(rest), test.select(rest), settings) for rest in rests]
     return Trial.run(train, test, settings), without
 
 
+def _split_moments(examples: Examples, is_test: Column) -> tuple[Moments, Moments]:
+    if examples.width > MAX_WIDTH:
+        raise ValueError(f"a fit for each feature is for at most {MAX_WIDTH} of them")
+    return split_summaries(examples, is_test)
+
+
 def regularization_path(
     examples: Examples, settings: Settings, reg_constants: Iterable[float]
 ) -> Iterator[tuple[float, LinearModel]]:
     """The model for each penalty constant in turn, each fit starting from the one before."""
-    moments, model = moments_of(examples), None
+    summary, model = summary_of(examples), None
     for reg_constant in reg_constants:
-        model = fit_moments(moments, replace(settings, reg_constant=reg_constant), model).model
+        model = fit_summary(summary, replace(settings, reg_constant=reg_constant), model).model
         yield reg_constant, model
 
 
@@ -125,7 +145,7 @@ def loss_history(
     examples: Examples, is_test: Column, settings: Settings
 ) -> Iterator[tuple[int, float, float, float, float | None]]:
     """From step 0 on: training loss, test loss, gradient length and relative change in loss."""
-    train, test = split_moments(examples, is_test)
+    train, test = split_summaries(examples, is_test)
     previous = None
     for step in descend(Step(0, LinearModel.zeros(train.width), from_moments(train)), settings):
         _, loss, gradient = step.evaluation
@@ -155,8 +175,8 @@ def retrain(
     same inputs finds the model already stored and adds no second one.
     """
     old_id, old = newest_model(models, examples.width)
-    train, test = split_moments(examples, is_test)
-    new = fit_moments(train, settings, old).model
+    train, test = split_summaries(examples, is_test)
+    new = fit_summary(train, settings, old).model
     old_loss, new_loss = float(test.loss(old)), float(test.loss(new))
     store.create(models)
     if not new_loss < old_loss:

@@ -15,25 +15,39 @@ Schedule = Callable[["Settings", int], float]
 """The rate of a step from the settings and the step's number, which counts from 1."""
 
 
+def entrywise(rule: UpdateRule) -> UpdateRule:
+    """Declare that a rule treats each weight on its own, and leaves a 0 without a gradient at 0.
+
+    Only such a rule can be given parts of a model, or many models at once.
+    """
+    rule.entrywise = True
+    return rule
+
+
+@entrywise
 def plain_step(weights, gradient, reg_constant, rate):
     return weights - rate * gradient
 
 
+@entrywise
 def l2_step(weights, gradient, reg_constant, rate):
     """A step under the ridge penalty ``λ·Σw²/2``."""
     return weights - rate * (gradient + reg_constant * weights)
 
 
+@entrywise
 def l1_step(weights, gradient, reg_constant, rate):
     """A step under the lasso penalty ``λ·Σ|w|``."""
     return shrink(weights - rate * gradient, rate * reg_constant)
 
 
+@entrywise
 def elastic_net_step(weights, gradient, reg_constant, rate):
     """A step under both penalties, each at the full constant."""
     return shrink(l2_step(weights, gradient, reg_constant, rate), rate * reg_constant)
 
 
+@entrywise
 def nonnegative_step(weights, gradient, reg_constant, rate):
     """A plain step, after which negative weights are set to 0."""
     return np.maximum(weights - rate * gradient, 0.0)
@@ -93,6 +107,10 @@ class Settings:
         if self.max_iterations < 1:
             raise ValueError("max_iterations must be at least 1")
 
+    @property
+    def is_entrywise(self) -> bool:
+        return getattr(PENALTIES.get(self.penalty, self.penalty), "entrywise", False)
+
     def step(self, model, gradient, number: int):
         """The model after step ``number``, given the gradient at the model before it."""
         rule = PENALTIES.get(self.penalty, self.penalty)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from slopeworks.functions.arrow import sum_by, with_intercept
 from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
-from slopeworks.operators.examples import Examples, NoExamplesError
-from slopeworks.operators.moments import moments_by
+from slopeworks.operators.examples import Examples, NoExamplesError, is_drawn
 from slopeworks.training.scaling import Standardizer
 from slopeworks.training.settings import Settings
+from slopeworks.training.summaries import summaries_by
 
 MIN_ROWS_PER_SHARD = 1000
 MAX_ROWS_PER_SHARD = 1_000_000
@@ -30,13 +30,16 @@ def fit_on_minibatches(
 ) -> tuple[LinearModel, int, float]:
     """A regression whose every step sees a fresh random sample; with the row count and full loss.
 
-    Each row draws, independently for each step, whether it is in that step's mini-batch, and one
-    scan summarizes all mini-batches and the whole data. The steps are taken in standardized units,
+    Each row draws, independently for each step, whether it is in that step's mini-batch. For
+    narrow rows, one scan summarizes all mini-batches. The steps are taken in standardized units,
     at a rate that each mini-batch's curvature makes safe, so nothing needs tuning. The result is
     the mean of the later models, in which the sampling noise cancels (Polyak averaging).
     """
-    draws = f"filter(sequence(0, {steps}), step -> step = 0 OR rand({seed}) < {fraction}D)"
-    batches = moments_by(examples, F.expr(draws))
+    own_steps = F.filter(
+        F.sequence(F.lit(0), F.lit(steps)),
+        lambda step: (step == 0) | is_drawn(F.xxhash64("draw", step), fraction),
+    )
+    batches = dict(summaries_by(examples.with_column("draw", examples.draw(seed)), own_steps))
     if not batches:
         raise NoExamplesError
     everything = batches.pop(0)
@@ -53,20 +56,26 @@ def fit_on_minibatches(
 def shards_for(row_count: int) -> int:
     """How many shards to train. With more rows there are more shards, and each learns from more."""
     balanced = math.isqrt(row_count // MIN_ROWS_PER_SHARD)
-    return max(1, balanced, math.ceil(row_count / MAX_ROWS_PER_SHARD))
+    return max(2, balanced, math.ceil(row_count / MAX_ROWS_PER_SHARD))
 
 
-def fit_in_one_pass(examples: Examples, row_id: str, shards: int, seed: int = 0) -> LinearModel:
+def fit_in_one_pass(
+    examples: Examples, row_id: str, shards: int | None = None, seed: int = 0
+) -> LinearModel:
     """A wide sparse regression in which each row feeds exactly one update.
 
     A hash of ``row_id`` deals the rows into shards and shuffles each, so the result does not depend
     on how the input is laid out. Every shard trains its own model while its rows stream by, and
     the models are averaged (Zinkevich et al., "Parallelized Stochastic Gradient Descent"). A shard
     counts towards a weight as much as it has seen of that feature.
+
+    The number of ``shards`` is part of the model's definition. By default it is
+    :func:`shards_for` the examples, which are then counted first.
     """
     width = examples.width
     if width > MAX_BROADCAST_WIDTH:
         raise ValueError(f"a model of {width} weights is too wide to hold in every task")
+    shards = shards or shards_for(examples.rows.count())
     draw = F.expr(f"xxhash64({row_id}, {seed}) AS draw")
     dealt = examples.as_sparse().rows.select(draw, "features", "label").repartition(shards, "draw")
     local = dealt.sortWithinPartitions("draw").mapInArrow(

@@ -140,6 +140,23 @@ def sparse_examples(random):
     return sparse_rows(random, 65536, 1500)
 
 
+def wide_examples(random):
+    size = 1 << 30
+    rows = [
+        (i, label, (size, [size - 1 - 999_983 * index for index in vector[1]], vector[2]))
+        for i, label, vector in sparse_rows(random, 1000, 300)[:320]
+    ]
+    return rows + [(301 + i, 1.0, vector) for i, vector in enumerate(odd_sparse_vectors(size))]
+
+
+def wide_weights(random):
+    last = (1 << 30) - 1
+    terms = [(last - 999_983 * int(i), random.normal()) for i in random.zipf(1.3, 200) % 1000]
+    terms += [(-1, 9.0), (-1, 0.5), (7, 0.0), (8, 2.0), (None, 1.0), (-2, 1.0), (1 << 40, 1.0)]
+    terms += [(index, bad) for index in (-1, 8, 9) for bad in BAD_NUMBERS]
+    return [(i, *term) for i, term in enumerate(terms)]
+
+
 def mixed_examples(random):
     dense = [random.normal(0, 0.3, length).tolist() for length in (*[48] * 30, 47, 49, 0)]
     dense += [[0.5] * 47 + [bad] for bad in BAD_NUMBERS]
@@ -221,4 +238,5 @@ def stream_lines(random):
 MAKERS = (
     *(ad_csv_lines, ad_reports, ad_corrections, dense_examples, sparse_examples, mixed_examples),
     *(embeddings, weight_vectors, solver_settings, text_lines, labeled_lines, stream_lines),
+    *(wide_examples, wide_weights),
 )

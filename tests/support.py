@@ -106,6 +106,15 @@ def brute_force_descent(x, y, step_size, steps, slope=np.subtract, l2=0.0, thres
     return w, b, t
 
 
+def brute_force_saturation(x, y, step_size, steps):
+    """Weights and intercept from a plain loop for the prediction ``b + Σ tanh(w·x)``."""
+    w, b = np.zeros(x.shape[1]), 0.0
+    for t in range(1, steps + 1):
+        r, rate = np.tanh(w * x).sum(axis=1) + b - y, step_size / math.sqrt(t)
+        w, b = w - rate * r @ (x / np.cosh(w * x) ** 2) / len(y), b - rate * r.mean()
+    return w, b
+
+
 def assert_model(model, weights, intercept, tolerance=1e-9):
     np.testing.assert_allclose(
         [*model.weights, model.intercept], [*weights, intercept], rtol=0, atol=tolerance

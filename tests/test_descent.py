@@ -8,13 +8,21 @@ from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 from pyspark.sql import functions as F
 
 from slopeworks import Examples, LinearModel, Settings, fit
-from slopeworks.functions.losses import EXPONENTIAL, LOGISTIC, POISSON, SQUARED, Loss, Prediction
+from slopeworks.functions.losses import (
+    EXPONENTIAL,
+    LOGISTIC,
+    LOSSES,
+    POISSON,
+    SATURATING,
+    SQUARED,
+    Loss,
+    Prediction,
+)
 from slopeworks.operators import blocks
 from slopeworks.operators.examples import NoExamplesError
 from slopeworks.operators.moments import Moments, moments_of
 from slopeworks.sources.folders import Journal
 from slopeworks.sources.tables import small_table
-from slopeworks.training import weight_table
 from slopeworks.training.descent import fit_moments, fit_resumably, minimize
 from slopeworks.training.objectives import evaluate, from_moments
 from slopeworks.training.settings import plain_step
@@ -25,9 +33,9 @@ from tests.support import (
     SPARSE,
     assert_model,
     brute_force_descent,
+    brute_force_saturation,
     dense_examples,
     noisy_plane,
-    rows_of,
     sparse_examples,
 )
 
@@ -39,10 +47,6 @@ EXACT = LinearModel.of([2, -1], 1)
 OWN_SQUARED = Loss(SQUARED.value, SQUARED.derivative)
 
 
-def logistic_slope(score, label):
-    return -label / (1 + np.exp(label * score))
-
-
 @pytest.fixture(scope="module")
 def plane(spark):
     return moments_of(dense_examples(spark, X, Y))
@@ -179,23 +183,40 @@ def test_task_gradients_are_summed_in_a_tree(spark, monkeypatch):
     assert_model(found.gradient, -y @ x / 5, -y.mean())
 
 
-def test_a_model_too_wide_to_broadcast_is_trained_by_joins(spark, monkeypatch):
-    monkeypatch.setattr(weight_table, "MAX_BROADCAST_WIDTH", 10)
-    x, y = noisy_plane(400, 30, density=0.1)
-    x[::2, 0], x[1], x[:, 29] = 1, 0, 0
-    signs = np.sign(y)
-    settings = Settings(0.5, 2, penalty="l2", reg_constant=0.1)
-    table = weight_table.fit_any_width(sparse_examples(spark, x, signs), settings, LOGISTIC)
-    model = LinearModel.of([weight for _, weight in rows_of(table.weights)], table.intercept)
-    assert_model(model, *brute_force_descent(x, signs, 0.5, 2, logistic_slope, l2=0.1)[:2])
+@pytest.mark.parametrize("loss", [*LOSSES.values(), EXPONENTIAL.followed_by(POISSON)])
+def test_a_loss_is_the_same_on_arrays_as_on_columns(spark, loss):
+    x, y = noisy_plane(60, 40, density=0.3)
+    examples, model = sparse_examples(spark, x, np.sign(y)), LinearModel.of(x[0], 0.2)
+    expected = evaluate(examples, model, Loss(loss.value, loss.derivative))
+    found = evaluate(examples, model, loss)
+    assert found.loss == pytest.approx(expected.loss)
+    assert_model(found.gradient, expected.gradient.weights, expected.gradient.intercept, 1e-6)
+
+
+@pytest.mark.parametrize("make", [dense_examples, sparse_examples])
+@pytest.mark.parametrize("width", [3, 48, 600])
+def test_a_general_prediction_trains_at_any_width(spark, make, width):
+    x, y = noisy_plane(40, width, density=min(0.7, 8 / width))
+    x[0] = 0
+    done = fit(make(spark, x, y), Settings(0.5, 2), prediction=SATURATING, final_loss=False)
+    assert_model(done.model, *brute_force_saturation(x, y, 0.5, 2))
+
+
+def test_poisson_loss_is_exact_where_the_prediction_underflows(spark):
+    examples = dense_examples(spark, [[3800.0]], [0.25])
+    found = evaluate(examples, LinearModel.of([-1.0]), POISSON, EXPONENTIAL)
+    assert found.loss == 950
+    assert_model(found.gradient, [-950], -0.25)
 
 
 def test_a_general_prediction_agrees_with_the_same_link(spark):
     def value(features, weights, intercept):
-        return F.exp(sum(x * w for x, w in zip(features, weights)) + intercept)
+        products = F.zip_with(features, weights, lambda x, w: x * w)
+        return F.exp(F.aggregate(products, intercept, lambda a, b: a + b))
 
     def gradient(features, weights, intercept):
-        return [value(features, weights, intercept) * x for x in [*features, 1]]
+        predicted = value(features, weights, intercept)
+        return F.transform(features, lambda x: predicted * x), predicted
 
     expected = brute_force_descent(X, Y, 0.05, 2, lambda score, label: np.exp(score) - label)
     for prediction in (EXPONENTIAL, Prediction(value, gradient)):
@@ -278,3 +299,16 @@ def test_moments_give_the_same_stopping_step_as_real_passes():
         done = fit_moments(Moments.of_matrix(np.column_stack([x, y])), Settings(0.3, 1000, 1e-4))
         assert done.iterations == steps
         assert_model(done.model, weights, intercept)
+
+
+@pytest.mark.parametrize(("width", "used"), [(3, 3), (20, 20), (600, 3)])
+def test_close_fits_stop_where_a_plain_loop_does(spark, width, used):
+    random, x = np.random.default_rng(1), np.zeros((400, width))
+    x[:, :used] = random.normal(size=(400, used))
+    y = (x[:, :used] @ random.normal(size=used) + 0.5).round(6)
+    step_size = 0.5 if width < 600 else 1.5
+    weights, intercept, steps = brute_force_descent(x, y, step_size, 1000, threshold=0.001)
+    done = fit(dense_examples(spark, x, y), Settings(step_size, 1000, 0.001))
+    assert (done.iterations, done.stop_reason) == (steps, "converged")
+    loss = np.mean((x @ weights + intercept - y) ** 2) / 2
+    assert loss < 1e-13 and done.loss == pytest.approx(loss, rel=1e-6, abs=0)

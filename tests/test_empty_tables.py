@@ -23,8 +23,10 @@ NEED_EXAMPLES = FITS | {
     "mean_gradient",
     "mean_gradient_sparse",
     "mean_loss",
+    "prediction_intervals",
     "retrain_and_promote",
     "step_size_sweep",
+    "wide_regression_job",
 }
 RETURN_NULLS = {"holdout_loss", "sampled_gradient"}
 

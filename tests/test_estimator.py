@@ -58,7 +58,8 @@ def test_bad_rows_fail_or_are_skipped_as_asked(spark):
         GradientDescent().fit(table)
     trainer = GradientDescent(handleInvalid="skip", maxIter=1, stepSize=1.0, initialWeights=[1, 0])
     predictions = trainer.fit(table).transform(table).select("example_id", "prediction")
-    assert rows_of(predictions) == [(1, 3.0), (2, 1.0), (3, 3.0), (4, None)]
+    one = pytest.approx(1.0, abs=1e-15)
+    assert rows_of(predictions) == [(1, 3.0), (2, one), (3, 3.0), (4, None)]
 
 
 def test_model_can_leave_out_the_intercept_and_apply_a_link(spark):
@@ -71,3 +72,14 @@ def test_model_can_leave_out_the_intercept_and_apply_a_link(spark):
 def test_unknown_names_are_refused(spark):
     with pytest.raises(ValueError, match="unknown loss"):
         GradientDescent(loss="absolute").fit(small_table(spark, [], DENSE))
+
+
+@pytest.mark.parametrize("loss", ["logistic", "hinge"])
+def test_labels_of_0_and_1_train_the_same_classifier_as_signs(spark, loss):
+    x, y = noisy_plane(60, 2)
+    trainer = GradientDescent(loss=loss, stepSize=1.0, maxIter=2, numFeatures=2)
+    signed = trainer.fit(dense_examples(spark, x, np.sign(y)).rows).linear_model
+    usual = trainer.fit(dense_examples(spark, x, 1.0 * (y > 0)).rows).linear_model
+    assert_model(usual, signed.weights, signed.intercept)
+    with pytest.raises(Exception, match="a classifier needs labels"):
+        trainer.fit(dense_examples(spark, x, y).rows)

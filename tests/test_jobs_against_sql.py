@@ -20,7 +20,7 @@ from slopeworks.plans import (
     tuning,
     tuning_sql,
 )
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import assert_same_table, run_sql
 
 STATEMENTS = {
     advertising.ad_regression_job: advertising_sql.AD_REGRESSION,
@@ -29,6 +29,7 @@ STATEMENTS = {
     advertising.ad_holdout_split: advertising_sql.REPORTS_BY_SPLIT,
     advertising.ad_holdout_loss_by_model: advertising_sql.HOLDOUT_LOSS_BY_MODEL,
     advertising.ad_score_upsert: advertising_sql.CURRENT_REPORT_SCORES,
+    advertising.ad_refit_on_corrections: advertising_sql.MODEL_PER_LOAD,
     advertising.ad_least_squares: advertising_sql.LEAST_SQUARES,
     advertising.ad_channel_selection: advertising_sql.LOSS_BY_CHANNEL_SUBSET,
     advertising.ad_learning_curve: advertising_sql.LEARNING_CURVE,
@@ -71,6 +72,8 @@ STATEMENTS = {
     fitting.fit_huber_loss: fitting_sql.HUBER_WEIGHTS,
     fitting.fit_one_vs_rest: fitting_sql.BEST_CLASS_PER_VECTOR,
     fitting.fit_sparse_logistic: fitting_sql.SPARSE_LOGISTIC_WEIGHTS,
+    fitting.fit_saturating_response: fitting_sql.SATURATING_WEIGHTS,
+    tuning.prediction_intervals: tuning_sql.SCORES_WITH_INTERVALS,
     tuning.grid_search_holdout: tuning_sql.RANKED_GRID,
     tuning.cross_validate_l2: tuning_sql.LOSS_BY_FOLD,
     tuning.walk_forward_backtest: tuning_sql.NEXT_DAY_LOSS,
@@ -103,13 +106,30 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of every table that is collected, checkpointed or written during a test."""
+    frame, seen = type(spark.range(0)), []
+
+    def recording(action):
+        def run(rows, *arguments):
+            seen.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *arguments)
+
+        return run
+
+    for name in ("collect", "toArrow", "checkpoint"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return seen
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, tables, job):
+def test_job_matches_its_statement(spark, tables, plans, job):
     expected = run_sql(STATEMENTS[job], tables)
     assert expected.num_rows > 0
-    result = job(spark, str(tables))
-    assert_same_table(result.toArrow(), expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_table(job(spark, str(tables)).toArrow(), expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 @pytest.mark.parametrize(

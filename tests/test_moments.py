@@ -7,22 +7,18 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from slopeworks import LinearModel, Settings
+from slopeworks import LinearModel, Settings, fit
 from slopeworks.operators import moments
 from slopeworks.operators.examples import NoExamplesError, is_held_out
-from slopeworks.operators.moments import Moments, moments_by, moments_table
-from slopeworks.operators.profiles import correlate_features, curvature
+from slopeworks.operators.moments import Moments, moments_by, moments_in_order, moments_table
+from slopeworks.operators.profiles import correlate_features, curvature, top_eigenvalue
 from slopeworks.sources.models import MODEL_SCHEMA, ModelStore, newest_model
 from slopeworks.sources.tables import SCHEMAS, small_table
-from slopeworks.training import least_squares, selection
-from slopeworks.training.many_models import (
-    OneVsRest,
-    fit_per_group,
-    fit_requested_runs,
-    load_run,
-    store_runs,
-)
+from slopeworks.training import least_squares, one_vs_rest, selection, summaries
+from slopeworks.training.many_models import fit_per_group, fit_requested_runs, load_run, store_runs
+from slopeworks.training.one_vs_rest import OneVsRest
 from slopeworks.training.scaling import fit_on_standard_scale
+from slopeworks.training.stochastic import fit_on_minibatches
 from tests.support import (
     assert_model,
     brute_force_descent,
@@ -67,7 +63,8 @@ def test_many_groups_are_merged_in_bounded_memory(spark, monkeypatch):
     key = F.expr("nullif(example_id % 10, 0)")
     groups = rows_of(moments_table(dense_examples(spark, x, y), key))
     assert [(key, count) for key, count, *_ in groups] == [(key or None, 12) for key in range(10)]
-    np.testing.assert_allclose(groups[3][3], summarize(x[3::10], y[3::10]).covariance.ravel())
+    expected = np.cov(np.column_stack([x, y])[3::10].T, bias=True)
+    np.testing.assert_allclose(Moments.of_lists(*groups[3][1:]).covariance, expected)
 
 
 @pytest.mark.parametrize("width", [2, 8])
@@ -85,6 +82,8 @@ def test_too_many_groups_are_not_collected(spark, monkeypatch):
     assert len(moments_by(examples, F.expr("example_id % 2"))) == 2
     with pytest.raises(ValueError, match="moments_table"):
         moments_by(examples, F.col("example_id"))
+    in_order = moments_in_order(examples, F.expr("-example_id"))
+    assert [(key, group.count) for key, group in in_order] == [(n, 1) for n in range(-39, 1)]
 
 
 @pytest.mark.parametrize("width", [2, 7])
@@ -192,8 +191,12 @@ def test_requested_runs_are_stored_with_their_refusals(spark, folder, caplog):
         load_run(folder, 2)
 
 
-def test_tied_classes_go_to_the_lowest(spark):
-    models = OneVsRest(np.array([2.0, 5.0, 7.0]), np.array([[0.0], [1.0], [1.0]]), np.zeros(3))
+@pytest.mark.parametrize("numbers_per_broadcast", [3, 1000])
+def test_tied_classes_go_to_the_lowest(spark, monkeypatch, numbers_per_broadcast):
+    monkeypatch.setattr(one_vs_rest, "MAX_BROADCAST_WIDTH", numbers_per_broadcast)
+    rows = [(2.0, [0.0], 0.0), (7.0, [1.0], 0.0), (5.0, [1.0], 0.0)]
+    schema = "label double, weights array<double>, intercept double"
+    models = OneVsRest(small_table(spark, rows, schema))
     classified = models.classify(dense_examples(spark, [[0.0], [2.0]], [0.0, 0.0]))
     assert rows_of(classified.select("predicted_label", "score")) == [(2.0, 0.0), (5.0, 2.0)]
 
@@ -206,3 +209,90 @@ def test_curvature_is_the_top_eigenvalue(spark, width, spike):
     x[0, 5] = spike
     top = np.linalg.norm(np.column_stack([x, np.ones(300)]), 2) ** 2 / 300
     assert curvature(sparse_examples(spark, x, y)) == (300, pytest.approx(top, rel=0.002))
+
+
+def test_an_eigenvalue_in_a_dense_spectrum_gets_all_the_passes_it_needs():
+    spectrum, passes = np.linspace(0, 1, 2001), []
+
+    def applied(model):
+        passes.append(1)
+        return LinearModel(spectrum[1:] * model.weights, 0.0)
+
+    assert top_eigenvalue(applied, 2000) == pytest.approx(1, rel=1e-4)
+    assert len(passes) > 60
+
+
+@pytest.mark.parametrize("change", [lambda x: x + 2e15, lambda x: x * 1e160, lambda x: x * 1e-170])
+def test_correlations_survive_extreme_shifts_and_scales(spark, change):
+    x, y = noisy_plane(300, 2)
+    x = x.round()
+    expected = np.corrcoef(x[:, 0], y)[0, 1]
+    x[:, 0] = change(x[:, 0])
+    found = rows_of(correlate_features(dense_examples(spark, x, y)))
+    assert found[1] == (0, 2, pytest.approx(expected, rel=1e-12))
+
+
+def test_one_huge_row_does_not_hide_the_loss_of_the_others(spark):
+    x, y = noisy_plane(500, 3)
+    x[0, 0], y[0] = 1e11, 5e9
+    summary = moments.moments_of(dense_examples(spark, x, y))
+    rest = np.column_stack([x[1:, 1:], np.ones(499)])
+    _, (squares,), *_ = np.linalg.lstsq(rest, y[1:] - 0.05 * x[1:, 0])
+    assert summary.loss(least_squares.optimum(summary)) == pytest.approx(squares / 1000, rel=1e-6)
+    assert least_squares.standard_errors(summary).weights.min() > 0
+
+
+def test_an_update_rule_sees_one_group_at_a_time(spark):
+    def unit_length(weights, gradient, reg_constant, rate):
+        return (weights - rate * gradient) / np.linalg.norm(weights - rate * gradient)
+
+    settings = Settings(penalty=unit_length)
+    examples = dense_examples(spark, *noisy_plane(80, 2))
+    examples = examples.with_column("shop", F.expr("example_id % 4"))
+    for shop, _, weights, intercept, *_ in rows_of(fit_per_group(examples, "shop", settings)):
+        assert_model(fit(examples.where(f"shop = {shop}"), settings).model, weights, intercept)
+
+
+def test_twenty_thousand_classes_are_fitted_in_tasks(spark):
+    x, _ = noisy_plane(20_500, 64)
+    labels = np.arange(20_500.0) % 20_000
+    models = OneVsRest.fit(dense_examples(spark, x, labels), Settings(0.2, 3)).models
+    assert models.count() == 20_000
+    found = models.where("label = 77").first()
+    weights, intercept, _ = brute_force_descent(x, 1.0 * (labels == 77), 0.2, 3)
+    assert_model(found, weights, intercept, 1e-13)
+
+
+def test_a_grid_search_runs_on_600_features(spark):
+    x, y = noisy_plane(80, 600, density=0.02)
+    grid = [Settings(0.01, 2), Settings(0.3, 2)]
+    ranked = selection.grid_search(sparse_examples(spark, x, y), is_held_out("example_id"), grid)
+    trains = np.arange(80) % 4 != 0
+    for run, trial in ranked:
+        w, b, _ = brute_force_descent(x[trains], y[trains], run.step_size, 2)
+        assert trial.test_loss == pytest.approx(np.mean((x @ w + b - y)[~trains] ** 2) / 2)
+
+
+ONE_STEP = Settings(0.3, 1)
+
+
+@pytest.mark.parametrize(
+    "figures",
+    [
+        lambda rows: fit_on_standard_scale(rows, Settings(0.3, 2)).terms(),
+        lambda rows: fit_on_minibatches(rows, 0.5, steps=2)[0].terms(),
+        lambda rows: [
+            trial.test_loss
+            for trial in selection.cross_validate(rows, "example_id", 3, [ONE_STEP])[ONE_STEP]
+        ],
+    ],
+    ids=["scaling", "mini-batches", "folds"],
+)
+def test_passes_stand_in_for_moments(spark, monkeypatch, figures):
+    x, y = noisy_plane(60, 4, density=0.6)
+    x[:, 2], x[:, 3] = 0, 0.1
+    examples = sparse_examples(spark, x, y)
+    expected = figures(examples)
+    monkeypatch.setattr(summaries, "MAX_WIDTH", 3)
+    monkeypatch.setattr("slopeworks.operators.profiles.EIGENVALUE_TOLERANCE", 1e-9)
+    np.testing.assert_allclose(figures(examples), expected, rtol=1e-6)

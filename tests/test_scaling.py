@@ -3,17 +3,20 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from slopeworks import Examples, Settings, fit
 from slopeworks.functions.losses import SQUARED, huber
 from slopeworks.operators.examples import is_held_out
-from slopeworks.plans import advertising, texts
+from slopeworks.plans import advertising, evaluation, fitting, texts
+from slopeworks.sources.tables import SCHEMAS, small_table
 from slopeworks.training import selection
+from slopeworks.training.many_models import fit_requested_runs
 from slopeworks.training.settings import plain_step
 from slopeworks.training.stochastic import fit_in_one_pass, fit_on_minibatches
-from tests.support import assert_model, dense_examples, noisy_plane, plan_of
+from tests.support import assert_model, assert_same_table, dense_examples, noisy_plane, plan_of
 
 GRID = [Settings(step_size=0.01), Settings(step_size=0.02)]
 
@@ -92,4 +95,21 @@ def test_group_fits_filter_at_the_scan_and_shuffle_only_moments(spark, data_root
     plan = plan_of(advertising.fit_per_advertiser(spark, str(data_root / "sf0.001")))
     assert "LessThan(tv,Infinity)" in plan and "IsNotNull(advertiser_id)" in plan
     assert "market" not in plan
-    assert "partial_covar_pop" in plan
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["key", "row_count", "mean", "residue", "root"]
+
+
+@pytest.mark.parametrize("job", [fitting.fit_minibatch_sgd, evaluation.sampled_gradient])
+def test_samples_do_not_depend_on_how_files_are_split(spark, configure, data_root, tmp_path, job):
+    for name in ("dense_examples.parquet", "weight_vectors.parquet"):
+        pq.write_table(pq.read_table(data_root / "sf0.01" / name), tmp_path / name, 300)
+    whole = job(spark, str(tmp_path)).toArrow()
+    configure("spark.sql.files.maxPartitionBytes", "50k")
+    assert_same_table(job(spark, str(tmp_path)).toArrow(), whole)
+
+
+def test_requested_runs_are_spread_over_tasks(spark):
+    requests = small_table(spark, [(n, *[None] * 7) for n in range(20)], SCHEMAS["solver_settings"])
+    runs = fit_requested_runs(dense_examples(spark, *noisy_plane(9, 2)), requests.coalesce(1))
+    tasks = runs.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
