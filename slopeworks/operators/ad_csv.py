@@ -1,9 +1,9 @@
 """Reading advertising CSV lines strictly, and loading them into tables.
 
-The input has ``file_id``, ``line_no`` and ``line``. Line 1 of a file is its header, whatever it
-holds. Any other line is cut at every comma into a market id, which may be quoted, and four bare
-decimal numbers. Spark's CSV reader is too forgiving for this: it trims and unquotes numbers,
-takes ``NaN``, drops blank lines, and cannot tell on which line a fault lies.
+The input has ``file_id``, ``line_no`` and ``line``, or comes straight from files. Line 1 of a file
+is its header, whatever it holds. Any other line is cut at every comma into a market id, which may
+be quoted, and four bare decimal numbers. Spark's CSV reader is too forgiving for this: it trims and
+unquotes numbers, takes ``NaN``, drops blank lines, and cannot tell on which line a fault lies.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slopeworks.functions.numbers import is_finite, parse_decimal, parse_quoted_id
-from slopeworks.operators.joins import lookup
-from slopeworks.sources.folders import Folder, scratch
-from slopeworks.sources.text import number_lines, read_lines
+from slopeworks.session import preferring
+from slopeworks.sources.folders import Folder
+from slopeworks.sources.tables import BYTES_PER_TASK
+from slopeworks.sources.text import number_lines, number_roughly, read_lines, renumber
 
 CHANNELS = ("tv", "radio", "newspaper")
 NUMBERS = (*CHANNELS, "label")
@@ -30,12 +31,19 @@ QUARANTINE_COLUMNS = ("file_id", "line_no", "line", "fault")
 # Nearly all lines have this simple form. Where only faults matter, it spares them the parsing.
 _PLAINLY_GOOD = r"""line RLIKE r'\A"?\d{1,9}+"?(?:,\d{1,99}+\.?\d{0,99}+){4}\z'"""
 
+# A table records its loaded lines as one bit each, in a number for every stretch of 64.
+_STRETCH, _LINE_BIT = "shiftright(line_no, 6) AS stretch", "shiftleft(1L, int(line_no & 63))"
+
 
 @contextmanager
 def csv_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
-    """The numbered lines of CSV files, for the length of a block. A file's id is its path."""
-    with scratch(spark) as copy:
-        yield number_lines(read_lines(spark, *paths), copy)
+    """The lines of CSV files, whose id is their path. Meanwhile, all scans cut the files alike."""
+    # Spark's own block size follows the cores and the files of each scan, so it is fixed here.
+    (size,) = spark.read.format("binaryFile").load(list(paths)).selectExpr("sum(length)").first()
+    block = min(max((size or 0) // spark.sparkContext.defaultParallelism, 4 << 20), BYTES_PER_TASK)
+    blocks = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": block}
+    with preferring(spark, blocks):
+        yield read_lines(spark, *paths)
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -46,8 +54,9 @@ def _parse(lines: DataFrame) -> DataFrame:
         parse_quoted_id("get(pieces, 0)").alias("id"),
         *(parse_decimal(f"get(pieces, {i})").alias(name) for i, name in enumerate(NUMBERS, 1)),
     )
+    place = [name for name in ("file_id", "block", "line_no") if name in lines.columns]
     # Passing through a generator keeps the optimizer from copying the parsing into later filters.
-    parsed = pieces.select("file_id", "line_no", "line", F.inline(F.array(values)))
+    parsed = pieces.select(*place, "line", F.inline(F.array(values)))
     fault = (
         F.when(F.expr("complete IS NOT TRUE"), "wrong_field_count")
         .when(F.isnull("id"), "bad_id")
@@ -57,20 +66,23 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers, with its typed fields and its first ``fault`` or null."""
-    return _parse(lines.where("line_no != 1"))
+    """Every line but the headers, with its typed fields and its first ``fault`` or null.
+
+    This is one scan. Lines that come straight from files are numbered only roughly.
+    """
+    return _parse(number_roughly(lines).where("line_no != 1"))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be read, with their place and first ``fault``."""
-    suspects = parse_lines(lines.where(f"({_PLAINLY_GOOD}) IS NOT TRUE"))
-    return suspects.where("fault IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    suspects = parse_lines(number_roughly(lines).where(f"({_PLAINLY_GOOD}) IS NOT TRUE"))
+    return renumber(suspects.where("fault IS NOT NULL"), lines).select(*QUARANTINE_COLUMNS)
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: its data lines, the bad ones by first fault, and whether a strict run takes it."""
     suspect = F.expr(f"if(line_no = 1 OR {_PLAINLY_GOOD}, NULL, coalesce(line, ''))")
-    parsed = _parse(lines.withColumn("line", suspect))
+    parsed = _parse(number_lines(lines).withColumn("line", suspect))
     checked = parsed.withColumn("fault", F.expr("if(line IS NULL, NULL, fault)"))
     return checked.groupBy("file_id").agg(
         F.expr("count_if(line_no != 1) AS data_lines"),
@@ -81,7 +93,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 class AdCsvTable:
-    """Typed advertising rows, a quarantine of bad lines, and how far each file has been loaded.
+    """Typed advertising rows, a quarantine of bad lines, and a record of the lines loaded.
 
     A load writes all three into one new folder, which appears at once. So a load that fails leaves
     nothing behind, and one that is repeated adds nothing.
@@ -90,22 +102,22 @@ class AdCsvTable:
     def __init__(self, folder: Folder, file_id_type: str = "string"):
         self._loads = folder.create()
         self._place = f"file_id {file_id_type}, line_no bigint"
+        self._marks = f"file_id {file_id_type}, stretch bigint, loaded bigint"
         self._schema = StructType.fromDDL(
             f"{self._place}, id bigint, {', '.join(f'{name} double' for name in NUMBERS)},"
             " line string, fault string, part string"
         )
 
     def load(self, lines: DataFrame) -> None:
-        """Add the lines that lie beyond what has been loaded of their file."""
-        done = self._loads.names()
+        """Add the lines that have not been loaded yet, in whatever order they come."""
+        lines, done = number_lines(lines), self._loads.names()
         if done:
-            marks = self._loads.spark.read.schema(self._place).parquet(
+            marks = self._loads.spark.read.schema(self._marks).parquet(
                 *((self._loads / name / "_files" / "marks").path for name in done)
             )
-            loaded = marks.groupBy("file_id").agg(F.expr("max(line_no) AS loaded_to"))
-            lines = lookup(lines, loaded, "file_id", spread_by="line_no").where(
-                "loaded_to IS NULL OR line_no > loaded_to"
-            )
+            loaded = marks.groupBy("file_id", "stretch").agg(F.expr("bit_or(loaded) AS loaded"))
+            marked = lines.selectExpr("*", _STRETCH).join(loaded, ["file_id", "stretch"], "left")
+            lines = marked.where(f"coalesce(loaded, 0) & {_LINE_BIT} = 0")
         routed = parse_lines(lines).withColumns(
             {
                 "part": F.expr("if(fault IS NULL, 'rows', 'quarantine')"),
@@ -114,8 +126,8 @@ class AdCsvTable:
         )
         with (self._loads / f"load={len(done) + 1}").publishing() as draft:
             draft.write_parts(routed, by="part")
-            written = draft.read(self._place)
-            marks = written.groupBy("file_id").agg(F.expr("max(line_no) AS line_no"))
+            written = draft.read(self._place).groupBy("file_id", F.expr(_STRETCH))
+            marks = written.agg(F.expr(f"bit_or({_LINE_BIT}) AS loaded"))
             (draft / "_files" / "marks").write(marks)
 
     def rows(self) -> DataFrame:

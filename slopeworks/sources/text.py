@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slopeworks.sources.folders import Folder
+from slopeworks.operators.joins import lookup
+from slopeworks.sources.folders import checkpointed
 from slopeworks.sources.tables import file_stream, small_table
 
+MAX_NAMED_FILES = 1000
+
 _LINE_WITH_ORIGIN = (
     "_metadata.file_path AS file_id",
     "_metadata.file_block_start AS block",
@@ -38,21 +44,58 @@ def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").load(host=host, port=port).toDF("line")
 
 
-def number_lines(lines: DataFrame, copy: Folder) -> DataFrame:
-    """``file_id``, ``line_no`` (from 1) and ``line`` for lines that come straight from files.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_id``, ``line_no`` (from 1) and ``line``. Lines that have their numbers keep them.
+
+    Large files are read by many tasks, so a first scan counts the lines of every block.
+    """
+    return lines if "line_no" in lines.columns else _without_gaps(number_roughly(lines), lines)
+
+
+def number_roughly(lines: DataFrame) -> DataFrame:
+    """:func:`number_lines` from a single scan, but with a gap before each later block of a file.
+
+    A block counts on from its offset in bytes. So the order is right, and only a first line is 1.
+    """
+    if "line_no" in lines.columns:
+        return lines
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_block, counted = None, 0
+        for batch in filter(len, batches):
+            files, blocks = batch["file_id"], batch["block"].to_numpy()
+            opens = pc.not_equal(files[1:], files[:-1]).to_numpy(False) | (np.diff(blocks) != 0)
+            rows = np.arange(len(batch))
+            first = -counted if (files[0], blocks[0]) == last_block else 0
+            starts = np.maximum.accumulate(np.r_[first, np.where(opens, rows[1:], first)])
+            places = rows + 1 - starts
+            last_block, counted = (files[-1], blocks[-1]), places[-1]
+            yield batch.append_column("line_no", pa.array(blocks + places))
+
+    return lines.mapInArrow(number, f"{lines.schema.toDDL()}, line_no bigint")
+
+
+def renumber(few: DataFrame, lines: DataFrame) -> DataFrame:
+    """Some of the roughly numbered ``lines`` with their true numbers.
 
-    Large files are read by many tasks. Each numbers the lines of its own blocks, and only one row
-    per block is sorted to find where a block starts. The lines are first stored in the new folder
-    ``copy``, so that both uses see the same blocks.
+    Only the files in which they lie beyond the first block are read again.
     """
-    counted = copy.publish(lines.withColumn("position", F.monotonically_increasing_id()))
-    blocks = counted.groupBy("file_id", "block").agg(
-        F.expr("count(*) AS lines"), F.expr("max(position) AS last_position")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select(
-        "file_id", "block", (last_line_no - F.col("last_position")).alias("shift")
-    )
-    return counted.join(shifts, ["file_id", "block"]).selectExpr(
-        "file_id", "position + shift AS line_no", "line"
-    )
+    if "line_no" in lines.columns:
+        return few
+    few = checkpointed(few)
+    files = few.where("block > 0").select("file_id").distinct().take(MAX_NAMED_FILES + 1)
+    if len(files) <= MAX_NAMED_FILES:
+        lines = lines.where(F.col("file_id").isin([row.file_id for row in files]))
+    return _without_gaps(few, lines)
+
+
+def _without_gaps(rough: DataFrame, lines: DataFrame) -> DataFrame:
+    place = F.concat_ws("@", "file_id", "block").alias("place")
+    through = F.sum("count").over(Window.partitionBy("file_id").orderBy("block"))
+    gap = (F.col("block") - through + F.col("count")).alias("gap")
+    gaps = checkpointed(lines.groupBy("file_id", "block").count().select(place, gap))
+    known = "coalesce(gap, raise_error('two scans cut ' || file_id || ' into other blocks'))"
+    placed = lookup(rough.select("*", place), gaps, "place", spread_by="line_no")
+    line_no = F.expr(f"if(block = 0, line_no, line_no - {known}) AS line_no")
+    others = [name for name in rough.columns if name not in ("file_id", "block", "line_no")]
+    return placed.select("file_id", line_no, *others)

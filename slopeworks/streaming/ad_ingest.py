@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopeworks.operators.ad_csv import CHANNELS, parse_lines
 from slopeworks.operators.ad_reports import LAST_TRAINING_MARKET, split_name
-from slopeworks.sources.folders import Folder, scratch
+from slopeworks.sources.folders import Folder
 from slopeworks.sources.text import number_lines, stream_folder_lines
 from slopeworks.streaming.runtime import BatchLog, for_each_batch
 
@@ -38,17 +38,11 @@ class AdCsvIngest:
 
     def watch(self, landing: str) -> StreamingQuery:
         """Run on the CSV files that land in a folder."""
-
-        def add_files(lines: DataFrame, batch: int) -> None:
-            with scratch(lines.sparkSession) as copy:
-                self.add_batch(number_lines(lines, copy), batch)
-
-        files = stream_folder_lines(self._folder.spark, landing)
-        return for_each_batch(files, self._folder / "checkpoint", add_files)
+        return self.start(stream_folder_lines(self._folder.spark, landing))
 
     def add_batch(self, lines: DataFrame, batch: int) -> None:
         table = F.when(F.isnull("fault"), split_name("id", self._cut)).otherwise("quarantine")
-        routed = parse_lines(lines).withColumn("target", table).selectExpr(
+        routed = parse_lines(number_lines(lines)).withColumn("target", table).selectExpr(
             "target",
             "file_id",
             "line_no",

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from slopeworks import LinearModel
-from slopeworks.operators.ad_csv import AdCsvTable, csv_lines
+from slopeworks.operators.ad_csv import AdCsvTable
 from slopeworks.operators.ad_reports import ScoreTable, market_examples, store_split
 from slopeworks.operators.words import daily_count_table, merge_daily_counts
 from slopeworks.sources.folders import Journal, shared_root
 from slopeworks.sources.tables import SCHEMAS, small_table
+from slopeworks.training.ad_versions import ModelVersions
 from tests.support import rows_of
 
 
@@ -127,13 +128,50 @@ def test_training_and_test_sets_lie_in_separate_folders(spark, folder):
     assert rows_of((folder / "split=test").read(schema)) == [(151, 4.0, [1.0, 2.0, 3.0])]
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):
-    files = {"long": ["", *(f"line {i}" * (i % 4) for i in range(300))], "short": ["a", "b"]}
-    for name, lines in files.items():
-        (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    configure("spark.sql.files.maxPartitionBytes", "500")
-    with csv_lines(spark, str(tmp_path)) as numbered:
-        found = rows_of(numbered)
-    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
-        (name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)
+def test_lines_loaded_out_of_order_all_arrive(spark, folder):
+    table = AdCsvTable(folder, "bigint")
+    for numbers in ([3, 64, 127], [2, 3, 63, 67, 128], [63, 127]):
+        lines = [(1, n, "8,1,2,3,4") for n in numbers]
+        table.load(small_table(spark, lines, SCHEMAS["ad_csv_lines"]))
+    assert [row[1] for row in rows_of(table.rows())] == [2, 3, 63, 64, 67, 127, 128]
+
+
+def test_a_second_correction_of_the_same_day_wins(spark, folder):
+    table = ScoreTable(folder, LinearModel.of([1, 0, 0]))
+    for revision, hour in ((1, 9), (2, 17), (2, 17), (1, 9)):
+        row = (1, revision, datetime(2025, 3, 3, hour), False, float(hour), 0.0, 0.0, 0.0)
+        table.merge(small_table(spark, [row], SCHEMAS["ad_corrections"]))
+    assert rows_of(table.read()) == [(1, 2, 17.0)]
+    assert len((folder / "loads").names()) == 2
+
+
+def test_a_day_whose_counts_have_changed_is_refused(spark, folder):
+    rows = [(date(2025, 3, 2), "a"), (date(2025, 3, 2), "a"), (date(2025, 3, 1), "b")]
+    first, changed = (small_table(spark, rows[:n], "day date, line string") for n in (1, 3))
+    merge_daily_counts(daily_count_table(folder), first, "day")
+    with pytest.raises(ValueError, match="2025-03-02 was merged before"):
+        merge_daily_counts(daily_count_table(folder), changed, "day")
+    assert rows_of(daily_count_table(folder).read().select("word", "count")) == [("a", 1)]
+
+
+def test_each_load_of_corrections_gets_one_lasting_model_version(spark, folder):
+    reports = [(n, None, None, tv, 1.0, 2.0, 3.0) for n, tv in enumerate([10.0, 20.0, 1e300])]
+    corrections = [
+        (2, 2, datetime(2025, 3, 3), False, 30.0, 1.0, 2.0, 3.0),
+        (2, 1, datetime(2025, 3, 4), False, 1e300, 1.0, 2.0, 3.0),
+        *((n, 3, datetime(2025, 3, 5), True, *[None] * 4) for n in range(3)),
+        (0, 9, datetime(2025, 3, 3), True, *[None] * 4),
     ]
+
+    def update(count):
+        ModelVersions(folder).update(
+            small_table(spark, reports, SCHEMAS["ad_reports"]),
+            small_table(spark, corrections[:count], SCHEMAS["ad_corrections"]),
+        )
+        return rows_of(ModelVersions(folder).read())
+
+    (first,) = update(1)
+    assert first[:2] == (date(2025, 3, 3), 3) and first[-1] < 4.5
+    assert update(5) == update(5) == [first, (date(2025, 3, 4), *map(pytest.approx, first[1:]))]
+    with pytest.raises(ValueError, match="2025-03-03 has changed"):
+        update(6)
