@@ -1,17 +1,21 @@
 """The streaming jobs, run over stored tables until these are used up.
 
-A job that does not depend on order streams the table's own files. One that does gets a replay.
+A job that does not depend on order streams the table's own files. One that does gets a replay,
+with one delivery for each ``period`` of arrival time. A shorter period makes smaller batches.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopeworks.operators.examples import Examples
 from slopeworks.plans.inputs import DENSE_WIDTH, explode_terms, stored_model
 from slopeworks.sources.folders import workspace
-from slopeworks.sources.replay import Replay, time_spans
+from slopeworks.sources.replay import Replay, period_of
 from slopeworks.sources.tables import read_table, stream_table
 from slopeworks.streaming.ad_ingest import AdCsvIngest
 from slopeworks.streaming.online_training import NewestModelScores, OnlineTrainer
@@ -28,6 +32,7 @@ from slopeworks.streaming.word_windows import HourlyWordCounts, TopWords
 from slopeworks.training.settings import Settings
 
 ONLINE_SETTINGS = Settings(step_size=0.4)
+DAY = timedelta(days=1)
 
 
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,24 +84,26 @@ def stream_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_word_count_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count_hourly(
+    spark: SparkSession, data_dir: str, period: timedelta = DAY
+) -> DataFrame:
     """Word counts per hour of sending, from the lines received within an hour."""
     job = HourlyWordCounts(workspace(spark, "hourly-word-counts"))
     lines = read_table(spark, data_dir, "stream_lines")
     with (
-        Replay.of(lines, time_spans(lines, "received_at")) as replay,
+        Replay.of(lines, period_of("received_at", period)) as replay,
         running(*job.start(replay.stream())) as queries,
     ):
         replay.feed(*queries)
     return job.counts()
 
 
-def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_words(spark: SparkSession, data_dir: str, period: timedelta = DAY) -> DataFrame:
     """The ten most frequent words of each six-hour window; a window starts every two hours."""
     job = TopWords(workspace(spark, "top-words"))
     lines = read_table(spark, data_dir, "stream_lines").select("received_at", "line")
     with (
-        Replay.of(lines, time_spans(lines, "received_at")) as replay,
+        Replay.of(lines, period_of("received_at", period)) as replay,
         running(job.start(replay.stream())) as queries,
     ):
         replay.feed(*queries)
@@ -127,7 +134,7 @@ def stream_ad_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every streamed example, from the model that was live when it was observed."""
     job = LiveScores(workspace(spark, "live-scores"))
-    models = read_table(spark, data_dir, "weight_vectors")
+    models = partial(read_table, spark, data_dir, "weight_vectors")
     drain(job.start(stream_table(spark, data_dir, "dense_examples"), models, DENSE_WIDTH))
     return job.scores()
 
@@ -140,19 +147,21 @@ def stream_loss_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.hours()
 
 
-def stream_online_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_fit(spark: SparkSession, data_dir: str, period: timedelta = DAY) -> DataFrame:
     """The model after each day's gradient step, and that day's loss before the step."""
     trainer = OnlineTrainer(workspace(spark, "online-fit"), ONLINE_SETTINGS)
     rows = read_table(spark, data_dir, "dense_examples").select("arrived_at", "label", "features")
     with (
-        Replay.of(rows, time_spans(rows, "arrived_at")) as replay,
+        Replay.of(rows, period_of("arrived_at", period)) as replay,
         running(trainer.start(Examples.usable(replay.stream(), DENSE_WIDTH))) as queries,
     ):
         replay.feed(*queries)
     return explode_terms(trainer.history(), "batch_day", "batch_rows", "loss_before")
 
 
-def stream_train_and_serve(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
+def stream_train_and_serve(
+    spark: SparkSession, data_dir: str, period: timedelta = DAY
+) -> DataFrame:
     """Two streams side by side: one trains and publishes models, the other scores with the newest.
 
     Each delivery reaches the scorer before the trainer, as a request precedes its outcome. So an
@@ -164,7 +173,7 @@ def stream_train_and_serve(spark: SparkSession, data_dir: str, deliveries: int =
     scorer = NewestModelScores(folder / "scorer", trainer)
     rows = read_table(spark, data_dir, "dense_examples").drop("source_id", "observed_at")
     with (
-        Replay.of(rows, time_spans(rows, "arrived_at", deliveries)) as replay,
+        Replay.of(rows, period_of("arrived_at", period)) as replay,
         running(scorer.start(replay.stream(0))) as (scoring,),
         running(trainer.start(Examples.usable(replay.stream(1), DENSE_WIDTH))) as (training,),
     ):

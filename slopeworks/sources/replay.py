@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,10 @@ from slopeworks.sources.folders import Folder, scratch
 _COPY_SETTINGS = {"parquet.block.size": str(8 << 20)}
 
 
-def time_spans(rows: DataFrame, clock_time: str, spans: int = 2) -> Column:
-    """The number, from 0, of a row's span when a time column's range is cut into equal spans."""
-    ends = rows.select(epoch_micros(f"min({clock_time})"), epoch_micros(f"max({clock_time})"))
-    first, last = (micros or 0 for micros in ends.first())
-    return F.floor((epoch_micros(clock_time) - first) / ((last - first) // spans + 1))
+def period_of(clock_time: str, period: timedelta) -> Column:
+    """The number of the period, counted from 1970, that a time column falls into."""
+    micros, length = epoch_micros(clock_time), period // timedelta(microseconds=1)
+    return F.call_function("div", micros - F.pmod(micros, length), F.lit(length))
 
 
 class Replay:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,24 +15,31 @@ from slopeworks.operators.live_models import score_with_live_model
 from slopeworks.operators.metrics import ERROR, SQUARED_LOSS
 from slopeworks.operators.scoring import scored
 from slopeworks.sources.folders import Folder
-from slopeworks.streaming.runtime import BatchLog, append_to, for_each_batch
+from slopeworks.streaming.runtime import BatchLog, for_each_batch
 
 
 class LiveScores:
     """Appends a score for every example, from the model that was live when it was observed."""
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        self._checkpoint = folder / "checkpoint"
+        self._log = BatchLog(folder / "scores", "example_id bigint, model_id bigint, score double")
+
+    def start(
+        self, examples: DataFrame, read_models: Callable[[], DataFrame], width: int
+    ) -> StreamingQuery:
+        """The models are read anew for every batch. Without ``observed_at``, arrival counts."""
+
+        def score(rows: DataFrame, batch: int) -> None:
+            time = "coalesce(observed_at, arrived_at)"
+            scores = score_with_live_model(rows, read_models(), width, time, "example_id")
+            self._log.append(scores.select("example_id", "model_id", "score"), batch)
 
-    def start(self, examples: DataFrame, models: DataFrame, width: int) -> StreamingQuery:
-        """An example without ``observed_at`` goes by ``arrived_at``. New models need a restart."""
-        scores = score_with_live_model(
-            examples, models, width, "coalesce(observed_at, arrived_at)", "example_id"
-        ).select("example_id", "model_id", "score")
-        return append_to(scores, self._folder / "checkpoint", self._folder / "scores")
+        needed = examples.select("example_id", "observed_at", "arrived_at", "features")
+        return for_each_batch(needed, self._checkpoint, score)
 
     def scores(self) -> DataFrame:
-        return (self._folder / "scores").read("example_id bigint, model_id bigint, score double")
+        return self._log.read().drop("batch")
 
 
 class LossMonitor:

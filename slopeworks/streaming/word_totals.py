@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slopeworks.operators.words import count_words
+from slopeworks.operators.words import count_words, tokenize
 from slopeworks.session import shuffle_partitions
 from slopeworks.sources.folders import Folder
 from slopeworks.sources.keyed_table import KeyedTable
@@ -70,35 +70,33 @@ class RunningCounts:
 
     Occurrences of a word are interchangeable, so a batch only needs each word's total before and
     after it. That range is cut into slices and spread over all tasks before it is written out, so
-    even the commonest word is not numbered by one task.
+    even the commonest word is not numbered by one task. Totals live in the state store, where a
+    batch touches only its own words.
     """
 
     def __init__(self, folder: Folder):
         self._checkpoint = folder / "checkpoint"
-        self._totals = KeyedTable(folder / "totals", COUNTS, _sum_by_word)
         self.updates = BatchLog(folder / "updates", "word string, running_count bigint")
 
     def start(self, lines: DataFrame, echo: bool = False) -> StreamingQuery:
         """With ``echo``, the totals are also printed."""
 
-        def emit(new_lines: DataFrame, batch: int) -> None:
-            self.add_batch(new_lines, batch)
+        def emit(rows: DataFrame, batch: int) -> None:
+            self._add_batch(rows, batch)
             if echo:
                 self.updates.print(batch)
 
-        return for_each_batch(lines.select("line"), self._checkpoint, emit)
+        # The state store gives a word's new total, and the batch's own words how much it has grown.
+        totals = count_words(lines).selectExpr("word", "count", "0L AS added")
+        words = tokenize(lines).selectExpr("word", "0L AS count", "1L AS added")
+        return for_each_batch(totals.union(words), self._checkpoint, emit)
 
-    def add_batch(self, lines: DataFrame, batch: int) -> None:
-        if self.updates.part(batch).exists():
-            return
-        self._totals.merge(str(batch), count_words(lines))
-        added = self._totals.load(str(batch)).toDF("word", "added")
-        ranges = added.join(self._totals.read(keys=added.select("word")), "word")
-        slices = ranges.selectExpr(
+    def _add_batch(self, rows: DataFrame, batch: int) -> None:
+        slices = _sum_by_word(rows).selectExpr(
             "word",
             "count",
             f"explode(sequence(count - added + 1, count, {OCCURRENCES_PER_SLICE})) AS first",
-        ).repartition(shuffle_partitions(added.sparkSession), "word", "first")
+        ).repartition(shuffle_partitions(rows.sparkSession), "word", "first")
         numbers = f"sequence(first, least(first + {OCCURRENCES_PER_SLICE - 1}, count))"
         occurrences = slices.selectExpr("word", f"explode({numbers}) AS running_count")
         self.updates.append(occurrences, batch)

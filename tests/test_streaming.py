@@ -1,5 +1,7 @@
 """Streaming jobs over several batches, with restarts and with batches that come twice."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -7,9 +9,9 @@ import numpy as np
 import pytest
 
 from slopeworks import Examples, LinearModel, Settings
-from slopeworks.sources.models import MODEL_SCHEMA
+from slopeworks.sources.models import MODEL_SCHEMA, ModelStore
 from slopeworks.sources.tables import SCHEMAS, small_table
-from slopeworks.sources.text import literal_lines, stream_socket_lines
+from slopeworks.sources.text import literal_lines, stream_folder_lines, stream_socket_lines
 from slopeworks.streaming import word_totals
 from slopeworks.streaming.ad_ingest import AdCsvIngest
 from slopeworks.streaming.online_training import NewestModelScores, OnlineTrainer
@@ -96,18 +98,42 @@ def test_every_occurrence_gets_its_own_running_count(folder, lines, monkeypatch)
     assert rows_of(RunningCounts(folder).emitted()) == expected
 
 
-def test_running_counts_recover_from_a_stop_between_totals_and_output(spark, folder, monkeypatch):
+def test_running_counts_recover_from_a_stop_between_totals_and_output(folder, lines, monkeypatch):
     def lose_connection(rows, batch):
+        rows.count()
         raise ConnectionError("made-up failure")
 
-    job, batch = RunningCounts(folder), literal_lines(spark, ["a a"])
+    job = RunningCounts(folder)
+    lines.add(line("a a"))
     monkeypatch.setattr(job.updates, "append", lose_connection)
-    with pytest.raises(ConnectionError):
-        job.add_batch(batch, 0)
-    RunningCounts(folder).add_batch(batch, 0)
+    with pytest.raises(Exception, match="made-up failure"):
+        drain(job.start(lines.stream()))
+    drain(RunningCounts(folder).start(lines.stream()))
     assert rows_of(job.emitted()) == [("a", 1), ("a", 2)]
 
 
+def test_a_small_batch_of_running_counts_touches_only_its_own_words(folder, lines):
+    job = RunningCounts(folder)
+    with running(job.start(lines.stream())) as (query,):
+        for text in (" ".join(f"w{n}" for n in range(5000)), "w7 w7"):
+            lines.add(line(text))
+            query.processAllAvailable()
+        updated = [step.stateOperators[0].numRowsUpdated for step in query.recentProgress]
+    assert [count for count in updated if count] == [5000, 1]
+    assert rows_of(job.updates.read().where("batch = 1")) == [("w7", 2, 1), ("w7", 3, 1)]
+
+
+def test_a_month_old_file_that_lands_later_is_counted_and_ingested_once(spark, folder, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    words, ingest = WordTotals(folder / "words"), AdCsvIngest(folder / "ingest")
+    for name, age in (("new.csv", 0), ("old.csv", 30), ("newer.csv", 0)):
+        (landing / name).write_text("header\n1,2,3,4,5\n")
+        os.utime(landing / name, (time.time() - age * 86400,) * 2)
+        drain(words.start(stream_folder_lines(spark, str(landing))), ingest.watch(str(landing)))
+    assert dict(rows_of(words.totals()))["header"] == ingest.train.read().count() == 3
+
+
 def test_resent_lines_count_once_across_restarts(folder, lines):
     lines.add(line("a b", 1), line("a b", 1), line("a b", 2))
     drain(WordTotals(folder).start(word_totals.first_deliveries(lines.stream())))
@@ -172,8 +198,8 @@ def test_a_word_climbs_into_the_top_list_with_its_earlier_occurrences(folder, li
 )
 def test_state_of_closed_windows_is_dropped(spark, folder, lines, start):
     with running(*start(folder, lines.stream())) as queries:
-        for text, time in (("old", NOON), ("new", NOON + 99 * HOUR), ("new", NOON + 99 * HOUR)):
-            lines.add(line(text, sent_at=time, received_at=time))
+        for text, moment in (("old", NOON), ("new", NOON + 99 * HOUR), ("new", NOON + 99 * HOUR)):
+            lines.add(line(text, sent_at=moment, received_at=moment))
             queries[0].processAllAvailable()
     state = spark.read.format("statestore").load((folder / "checkpoint").path)
     assert rows_of(state.select("key.word")) == [("new",)]
@@ -221,22 +247,32 @@ def test_csv_files_are_ingested_once(folder, tmp_path):
 
 def test_scores_are_appended_once_from_the_model_that_was_live(spark, folder, examples):
     models = [(1, NOON, [1.0], 0.0), (3, NOON + HOUR, [3.0], 0.0), (2, NOON + HOUR, [2.0], 0.0)]
+    model_table = small_table(spark, models, MODEL_SCHEMA)
     for batch in (
         [(1, 0, NOON - HOUR, NOON, None, [1.0]), (2, 0, NOON, NOON + 5 * HOUR, None, [1.0])],
         [(3, 0, None, NOON + HOUR, None, [1.0]), (4, 0, NOON, NOON, None, [])],
     ):
         examples.add(*batch)
-        model_table = small_table(spark, models, MODEL_SCHEMA)
-        drain(LiveScores(folder).start(examples.stream(), model_table, 1))
+        drain(LiveScores(folder).start(examples.stream(), lambda: model_table, 1))
         forget_last_commit(folder)
     expected = [(1, None, None), (2, 1, 1.0), (3, 3, 3.0), (4, 1, None)]
     assert rows_of(LiveScores(folder).scores()) == expected
 
 
+def test_a_new_model_is_used_without_a_restart(folder, examples):
+    job, store = LiveScores(folder), ModelStore(folder / "models")
+    with running(job.start(examples.stream(), store.read, 1)) as (query,):
+        for model_id in (1, 2):
+            store.add(model_id, LinearModel.of([10.0 * model_id]))
+            examples.add((model_id, 0, None, datetime(2200, 1, 1), None, [1.0]))
+            query.processAllAvailable()
+    assert rows_of(job.scores()) == [(1, 1, 10.0), (2, 2, 20.0)]
+
+
 def test_rows_are_kept_unscored_if_no_model_is_sound(spark, folder, examples):
     examples.add((1, 0, NOON, NOON, None, [1.0]))
     models = small_table(spark, [(1, NOON, [None], 0.0)], MODEL_SCHEMA)
-    drain(LiveScores(folder).start(examples.stream(), models, 1))
+    drain(LiveScores(folder).start(examples.stream(), lambda: models, 1))
     assert rows_of(LiveScores(folder).scores()) == [(1, None, None)]
 
 
@@ -268,10 +304,14 @@ def test_online_steps_follow_days_however_batches_are_cut(folder, examples):
     history = trainer.history().select("step", "batch_rows", "loss_before", "intercept")
     assert rows_of(history) == expected
     assert_model(trainer.published()[1], w, b)
+    assert trainer.set_aside().count() == 0
 
-    examples.add(rows[0])
-    with pytest.raises(Exception, match="came after the step"):
+    examples.add(rows[0], (30, 0, None, NOON + 999 * HOUR, y[0], list(x[0])))
+    for _ in range(2):
         drain(trainer.start(Examples.usable(examples.stream(), 2)))
+        forget_last_commit(folder)
+    assert rows_of(trainer.set_aside().drop("batch")) == [rows[0][3:]]
+    assert rows_of(trainer.history().select("step", "batch_rows"))[2:] == [(3, 10), (4, 1)]
 
 
 def test_a_running_scorer_picks_up_each_published_model(spark, folder, examples, tmp_path):
