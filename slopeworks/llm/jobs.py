@@ -159,3 +159,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+JOBS = (
+    benchmark_overlap,
+    stated_licenses,
+    personal_data_spans,
+    near_copies,
+    packed_pieces,
+    toxicity_scores,
+    similar_embeddings,
+    repeated_passages,
+    shard_manifest,
+    page_texts,
+)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slopeworks.llm import frames, jobs
+from slopeworks.llm.__main__ import main
 from slopeworks.llm.decontamination import contamination
 from slopeworks.llm.licenses import with_licenses
 from slopeworks.llm.main_text import with_main_text
@@ -35,22 +36,7 @@ def test_other_columns_change_no_result(spark, name):
     assert rows_of(crowded.select(plain.columns)) == rows_of(plain)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.benchmark_overlap,
-        jobs.stated_licenses,
-        jobs.personal_data_spans,
-        jobs.near_copies,
-        jobs.packed_pieces,
-        jobs.toxicity_scores,
-        jobs.similar_embeddings,
-        jobs.repeated_passages,
-        jobs.shard_manifest,
-        jobs.page_texts,
-    ],
-    ids=lambda job: job.__name__,
-)
+@pytest.mark.parametrize("job", jobs.JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name, schema in jobs.SCHEMAS.items():
         write_rows(tmp_path / f"{name}.parquet", [], schema)
@@ -64,3 +50,9 @@ def test_a_long_list_of_ids_is_not_broadcast(spark, monkeypatch, configure):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 2)
     assert "Broadcast" not in plan_of(frames.without(docs, listed))
     assert rows_of(frames.without(docs, listed)) == [(3, "d")]
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, data_root, folder):
+    main(["page_texts", str(data_root / "sf0.001"), folder.path])
+    expected = jobs.page_texts(spark, str(data_root / "sf0.001"))
+    assert rows_of(spark.read.parquet(folder.path)) == rows_of(expected)
