@@ -49,3 +49,14 @@ def threshold_for(chances: np.ndarray, labels: np.ndarray, precision: float) ->
         if len(selected) and selected.mean() >= precision:
             return float(threshold)
     return np.inf
+
+
+def rising_shares(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Isotonic regression: ``hits / totals``, with neighbours pooled until no share falls."""
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([hits, totals, np.ones(len(hits))]):
+        while pools and pools[-1][0] * pool[1] > pool[0] * pools[-1][1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    hits, totals, widths = np.array(pools).T
+    return np.repeat(hits / totals, widths.astype(int))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slopeworks.operators.examples import is_drawn
 from slopeworks.session import preferring
 from slopeworks.sources.folders import Folder, workspace
 
@@ -45,6 +46,15 @@ def result_of(job: str, rows: DataFrame) -> DataFrame:
     return stored(rows, workspace(rows.sparkSession, job))
 
 
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by a 64-bit hash and in its order.
+
+    The rows are thinned first. A plain limit would gather that many from every single task.
+    """
+    thinned = rows.where(is_drawn(draw, min((4 * size + 64) / max(rows.count(), 1), 1)))
+    return thinned.distinct().orderBy(draw).limit(size)
+
+
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Count a stored table of a few numeric columns, and have it broadcast if it is small.
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from slopeworks.llm.arrays import offsets_of, ranges
 from slopeworks.llm.batches import Batches, annotate, as_bytes, chunks, map_batches
-from slopeworks.llm.calibration import fit_logistic, probabilities
-from slopeworks.llm.frames import stored
-from slopeworks.llm.words import ALPHANUMERIC, Words, shingle_hashes
+from slopeworks.llm.calibration import fit_logistic, probabilities, rising_shares
+from slopeworks.llm.frames import hash_sample, stored
+from slopeworks.llm.words import ALPHANUMERIC, Words, eight_bytes, shingle_hashes
 from slopeworks.sources.folders import scratch
 from slopeworks.sources.tables import small_table
 
@@ -114,7 +114,9 @@ def window_gains(dictionaries: Dictionaries, texts: list[np.ndarray]) -> list[np
     windows = windows.view(f"V{windows.shape[1] * 8}").ravel().tolist()
     settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     sizes = []
-    for dictionary in map(zstandard.ZstdCompressionDict, dictionaries):
+    for content in dictionaries:
+        # Read as plain content, both get the same entropy tables, and only their matches differ.
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
         sizes.append(np.fromiter(map(len, map(compressor.compress, windows)), np.int64))
     gains = np.clip(sizes[0] - sizes[1], LOWEST_GAIN, HIGHEST_GAIN) - LOWEST_GAIN
@@ -138,7 +140,7 @@ def _sample(labelled: DataFrame, toxic: int, rows: int, room: int) -> dict[int,
     """The word codes of some texts of one class, by their family."""
     own = labelled.where(f"toxic = {toxic}")
     chosen = []
-    for draw, size in own.select("draw", "size").distinct().orderBy("draw").take(rows):
+    for draw, size in hash_sample(own.select("draw", "size"), F.col("draw"), rows).collect():
         if size <= room:
             chosen.append([draw])
             room -= size
@@ -192,10 +194,12 @@ def _train(texts: list[np.ndarray], words: np.ndarray) -> bytes:
     samples = [codes.astype("<u8").tobytes() for codes in reduced if len(codes)]
     size = max(1024, 64 * len(words))
     try:
-        return zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
+        trained = zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
-        # The trainer refuses a handful of samples. Plain content is a dictionary too.
-        return words.tobytes() + bytes(16)
+        # The trainer refuses a handful of samples.
+        trained = bytes(8)
+    passed_over = words[~np.isin(words, eight_bytes(np.frombuffer(trained, np.uint8)).view("<u8"))]
+    return trained + passed_over.tobytes() + bytes(16)
 
 
 def _unseen_gains(labelled: DataFrame, by_fold: list[Dictionaries]) -> DataFrame:
@@ -226,10 +230,11 @@ def _evidence_of_gains(gains: DataFrame) -> np.ndarray:
 
     totals = map_batches(gains, count, "cell int, n bigint").groupBy("cell").sum("n").collect()
     counts = np.array([n for _, n in sorted(totals)], float).reshape(2, GAIN_LEVELS)
+    seen, prior = np.flatnonzero(counts.sum(axis=0)), counts[1].sum() / counts.sum()
     # Two more windows of each gain, shared like all the others, so that a rare gain says little.
-    counts += 2 * counts.sum(axis=1, keepdims=True) / counts.sum()
-    ordinary, toxic = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(toxic / ordinary)
+    shares = rising_shares(counts[1, seen] + 2 * prior, counts[:, seen].sum(axis=0) + 2)
+    evidence = np.log(shares / (1 - shares) * (1 - prior) / prior)
+    return np.interp(np.arange(GAIN_LEVELS), seen, evidence)
 
 
 def _summaries(gains: list[np.ndarray], evidence: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from slopeworks.llm.arrays import merge_spans, offsets_of, portions
 from slopeworks.llm.batches import whole_groups
 from slopeworks.llm.boosting import fit_trees
-from slopeworks.llm.calibration import fit_logistic, probabilities, threshold_for
+from slopeworks.llm.calibration import fit_logistic, probabilities, rising_shares, threshold_for
 from slopeworks.llm.words import NOT_SPACE, Words, shingle_hashes, shingle_sets
 from tests.llm.support import words_of
 
@@ -73,3 +73,8 @@ def test_calibration_gives_back_the_observed_rates():
     chances = np.array([0.2, 0.6, 0.7, 0.9])
     assert threshold_for(chances, np.array([1, 0, 1, 1]), 0.9) == 0.7
     assert threshold_for(chances, np.zeros(4), 0.9) == np.inf
+
+
+def test_falling_shares_are_pooled():
+    shares = rising_shares(np.array([1, 6, 5, 1, 9]), np.full(5, 10))
+    np.testing.assert_allclose(shares, [0.1, 0.4, 0.4, 0.4, 0.9])
