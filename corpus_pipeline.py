@@ -43,11 +43,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``, and count ``n_chars`` again."""
+    """Replace personal data by marks such as ``<EMAIL>``, and there count ``n_chars`` again."""
     found = with_personal_data(_set_aside(docs), fit_detector(planted_examples(docs)))
-    redacted = found.withColumn("text", F.expr("if(text IS NULL, NULL, redacted)"))
-    recounted = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
-    return _restored(redacted, docs).withColumns(recounted)
+    changed = "size(personal_spans) > 0"
+    if "n_chars" in docs.columns:
+        n_chars = F.expr(f"if({changed}, length(redacted), others.n_chars)")
+        found = found.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return _restored(found.withColumn("text", F.expr(f"if({changed}, redacted, text)")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
