@@ -4,9 +4,9 @@ Each window of a text is compressed with a dictionary trained on toxic text and
 ordinary text. Its *gain* is the number of bytes by which the toxic one does better. Two choices
 make a gain of a few bytes mean something:
 
-- Words are written as codes of equal length. A short word then saves as much as a long one, and a
-  harmless word saves nothing for beginning like an insult.
-- Before a dictionary is trained, its texts lose the words that the other class uses as well.
+- A word is written as two codes of fixed length, for its stem and for all of it. A short word then
+  saves as much as a long one, and none saves anything for a few letters shared with an insult.
+- Before a dictionary is trained, its texts lose the codes that the other class uses as well.
 
 Labelled texts show what each gain says about the label, and how a text's windows add up.
 """
@@ -29,14 +29,15 @@ from slopeworks.llm.words import ALPHANUMERIC, Words, eight_bytes, shingle_hashe
 from slopeworks.sources.folders import scratch
 from slopeworks.sources.tables import small_table
 
-WINDOW_WORDS = 16
-LOWEST_GAIN, HIGHEST_GAIN = -8, 24
+STEM_BYTES = 5
+WINDOW_CODES = 32
+LOWEST_GAIN, HIGHEST_GAIN = -16, 32
 GAIN_LEVELS = HIGHEST_GAIN - LOWEST_GAIN + 1
 FOLDS = 4
-# A word speaks for a class if it is this many times as common there, with this G statistic.
-MIN_RATIO, MIN_SIGNIFICANCE = 30, 15
-# A dictionary has the most significant words, within these bounds.
-FEWEST_WORDS, MOST_WORDS = 8, 8192
+# A code speaks for a class if it is this many times as common there, with this G statistic.
+MIN_RATIO, MIN_SIGNIFICANCE = 8, 15
+# A dictionary has the most significant codes, within these bounds.
+FEWEST_CODES, MOST_CODES = 8, 8192
 # Near copies are recognized by their smallest shingle hashes, and teach only once.
 FAMILY_MARKS = 3
 
@@ -65,7 +66,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words = Words.of(texts, ALPHANUMERIC)
-        gains = window_gains(self.dictionaries, _per_text(words.hashes(), words.per_text))
+        gains = window_gains(self.dictionaries, word_codes(words))
         chances = probabilities(_summaries(gains, self.evidence), self.weights)
         return np.where(words.per_text > 0, chances, 0.0)
 
@@ -79,7 +80,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_toxicity(
-    labelled: DataFrame, sample_rows: int = 4000, sample_bytes: int = 16 << 20
+    labelled: DataFrame, sample_rows: int = 4000, sample_bytes: int = 8 << 20
 ) -> ToxicityModel:
     """Learn from ``text`` and ``toxic``, which is 0 or 1. Rows with another label teach nothing.
 
@@ -103,14 +104,20 @@ def fit_toxicity(
         return ToxicityModel(dictionaries, evidence, _fit_weights(gains, evidence))
 
 
+def word_codes(words: Words) -> list[np.ndarray]:
+    """Each text as the code of its first word's stem, that of the word itself, and so on."""
+    pairs = np.column_stack([~words.hashes(STEM_BYTES), words.hashes()])
+    return _per_text(pairs.ravel(), 2 * words.per_text)
+
+
 def window_gains(dictionaries: Dictionaries, texts: list[np.ndarray]) -> list[np.ndarray]:
     """The gain of each window of each text's word codes, counted from the lowest."""
     lengths = np.array([len(codes) for codes in texts], np.int64)
-    counts = -(-lengths // WINDOW_WORDS)
-    codes = np.zeros(counts.sum() * WINDOW_WORDS, "<u8")
-    codes[ranges(offsets_of(counts)[:-1] * WINDOW_WORDS, lengths)] = _joined(texts)
+    counts = -(-lengths // WINDOW_CODES)
+    codes = np.zeros(counts.sum() * WINDOW_CODES, "<u8")
+    codes[ranges(offsets_of(counts)[:-1] * WINDOW_CODES, lengths)] = _joined(texts)
     # Zeros at the end make every window worth compressing. Otherwise small savings would be lost.
-    windows = np.pad(codes.reshape(-1, WINDOW_WORDS), ((0, 0), (0, 4)))
+    windows = np.pad(codes.reshape(-1, WINDOW_CODES), ((0, 0), (0, 4)))
     windows = windows.view(f"V{windows.shape[1] * 8}").ravel().tolist()
     settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     sizes = []
@@ -149,7 +156,7 @@ def _sample(labelled: DataFrame, toxic: int, rows: int, room: int) -> dict[int,
     sample, seen = {}, set()
     for chunk in chunks(texts.to_batches()):
         words = Words.of(chunk["text"], ALPHANUMERIC)
-        for marks, codes in zip(_family_marks(words), _per_text(words.hashes(), words.per_text)):
+        for marks, codes in zip(_family_marks(words), word_codes(words)):
             if 2 * len(seen.intersection(marks)) < len(set(marks)):
                 sample[marks[0]] = codes
             seen.update(marks)
@@ -165,41 +172,42 @@ def _train_dictionaries(samples: list[dict], leave_out: int | None = None) -> Di
     vocabulary, word = np.unique(_joined(uses), return_inverse=True)
     counts = [np.bincount(own, minlength=len(vocabulary)) for own in np.split(word, [len(uses[0])])]
     return (
-        _train(classes[0], vocabulary[_telling_words(counts[0], counts[1])]),
-        _train(classes[1], vocabulary[_telling_words(counts[1], counts[0])]),
+        _train(classes[0], vocabulary[_telling_codes(counts[0], counts[1])]),
+        _train(classes[1], vocabulary[_telling_codes(counts[1], counts[0])]),
     )
 
 
 def _distinct(codes: np.ndarray) -> np.ndarray:
-    return np.unique(codes, return_counts=True)[0]
+    """The codes of a text's distinct words. A stem counts for each word that has it."""
+    return codes.reshape(-1, 2)[np.unique(codes[1::2], return_index=True)[1]].ravel()
 
 
-def _telling_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The words that speak for a class, given how many texts of it and of the other use each."""
+def _telling_codes(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The codes that speak for a class, given how often it and the other class use each."""
     share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
-    words = np.flatnonzero((own > 1) & (own * (1 - share) >= MIN_RATIO * other * share))
-    own, other = own[words], other[words]
+    codes = np.flatnonzero((own > 1) & (own * (1 - share) >= MIN_RATIO * other * share))
+    own, other = own[codes], other[codes]
     significance = 2 * (
         own * np.log(own / (own + other) / share)
         + other * np.log(np.maximum(other, 1) / (own + other) / (1 - share))
     )
-    count = np.clip(np.count_nonzero(significance >= MIN_SIGNIFICANCE), FEWEST_WORDS, MOST_WORDS)
-    return words[np.argsort(-significance, kind="stable")[:count]]
+    count = np.clip(np.count_nonzero(significance >= MIN_SIGNIFICANCE), FEWEST_CODES, MOST_CODES)
+    return codes[np.argsort(-significance, kind="stable")[:count]]
 
 
-def _train(texts: list[np.ndarray], words: np.ndarray) -> bytes:
-    """A dictionary for what some texts have of the given words."""
-    words = np.sort(np.append(words, np.uint64(0))).astype("<u8")
-    reduced = (codes[words[np.searchsorted(words, codes, "right") - 1] == codes] for codes in texts)
+def _train(texts: list[np.ndarray], wanted: np.ndarray) -> bytes:
+    """A dictionary for what some texts have of the wanted codes."""
+    wanted = np.sort(np.append(wanted, np.uint64(0))).astype("<u8")
+    reduced = (own[wanted[np.searchsorted(wanted, own, "right") - 1] == own] for own in texts)
     samples = [codes.astype("<u8").tobytes() for codes in reduced if len(codes)]
-    size = max(1024, 64 * len(words))
+    size = max(1024, 64 * len(wanted))
     try:
         trained = zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of samples.
         trained = bytes(8)
-    passed_over = words[~np.isin(words, eight_bytes(np.frombuffer(trained, np.uint8)).view("<u8"))]
-    return trained + passed_over.tobytes() + bytes(16)
+    present = eight_bytes(np.frombuffer(trained, np.uint8)).view("<u8")
+    return trained + wanted[~np.isin(wanted, present)].tobytes() + bytes(16)
 
 
 def _unseen_gains(labelled: DataFrame, by_fold: list[Dictionaries]) -> DataFrame:
@@ -208,7 +216,7 @@ def _unseen_gains(labelled: DataFrame, by_fold: list[Dictionaries]) -> DataFrame
     def compress(batches: Batches):
         for chunk in chunks(batches):
             words = Words.of(chunk["text"], ALPHANUMERIC)
-            texts = _per_text(words.hashes(), words.per_text)
+            texts = word_codes(words)
             families = np.array([marks[0] if marks else 0 for marks in _family_marks(words)])
             for fold, dictionaries in enumerate(by_fold):
                 rows = np.flatnonzero((families % FOLDS == fold) & (words.per_text > 0))

@@ -50,12 +50,13 @@ class Words:
         encoded = self.spellings().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word that is the same in every task."""
-        limbs = -(-self.lengths // 8)
+    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its stem, that is the same in every task."""
+        lengths = self.lengths.clip(max=stem_bytes)
+        limbs = -(-lengths // 8)
         word, place = owners(limbs), ranges(0, limbs)
         values = eight_bytes(self.letters)[offsets_of(self.lengths)[word] + 8 * place]
-        left = (self.lengths[word] - 8 * place).astype(np.uint64)
+        left = (lengths[word] - 8 * place).astype(np.uint64)
         own_bytes = values >> (8 * (8 - np.minimum(left, 8)))
         return np.add.reduceat(mix(own_bytes + left * 0x9E3779B97F4A7C15), offsets_of(limbs)[:-1])
 

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from slopeworks.llm import jobs
-from slopeworks.llm.toxicity import LOWEST_GAIN, fit_toxicity, window_gains, with_toxicity
+from slopeworks.llm.toxicity import (
+    LOWEST_GAIN,
+    fit_toxicity,
+    window_gains,
+    with_toxicity,
+    word_codes,
+)
 from slopeworks.llm.words import ALPHANUMERIC, Words
 from slopeworks.sources.tables import small_table
 from tests.llm.support import documents, prose, table_rows
@@ -41,7 +47,7 @@ def test_unseen_texts_are_told_apart(model):
 
 def test_only_the_window_with_the_insult_gains(model):
     words = Words.of(pa.array(["fine " * 20 + "SNARFLE!" + " fine" * 20]), ALPHANUMERIC)
-    (gains,) = window_gains(model.dictionaries, [words.hashes()])
+    (gains,) = window_gains(model.dictionaries, word_codes(words))
     assert [int(gain) + LOWEST_GAIN >= 3 for gain in gains] == [False, True, False]
 
 
