@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopeworks.llm.anchors import Runs, anchor_places, anchored_runs
-from slopeworks.llm.arrays import changes, merge_spans, owners, ranges
+from slopeworks.llm.arrays import changes, merge_spans, offsets_of, owners, ranges
 from slopeworks.llm.batches import (
     Batches,
     as_binaries,
@@ -37,8 +37,17 @@ RUNS_PER_BUCKET = 2048
 BUCKET_SPLIT = 8
 DIGIT_BYTES = 4
 COUNTED_AT_ONCE = 8 << 20
+COMPARED_AT_ONCE = 4 << 20
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+_RUN_TYPES = {
+    "doc_id": "bigint",
+    "start": "bigint",
+    "end": "bigint",
+    "bucket": "bigint",
+    "lead": "int",
+    "bytes": "binary",
+}
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -117,30 +126,48 @@ def _shared_anchor_spans(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _runs_within(texts: DataFrame, length: int) -> DataFrame:
-    """The runs inside each text's spans, with their bytes."""
+    """The runs inside each text's spans. Equal ones in a batch go on only once.
+
+    A row without a ``bucket`` is no run, but a span that the later ones of them cover.
+    """
 
     def cut(batches: Batches):
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, limit=COMPARED_AT_ONCE):
             data, offsets = as_bytes(chunk["text"])
             start, end, doc = _merged(chunk["spans"])
-            passages = as_binaries(data[ranges(offsets[doc] + start, end - start)], end - start)
-            data, offsets = as_bytes(passages)
+            data, offsets = data[ranges(offsets[doc] + start, end - start)], offsets_of(end - start)
+            blocks = []
             for runs in anchored_runs(data, offsets, length):
-                sizes = runs.windows + length - 1
+                sizes, first = runs.windows + length - 1, start[runs.text] + runs.start
                 spelled = as_binaries(data[ranges(offsets[runs.text] + runs.start, sizes)], sizes)
                 ids = chunk["doc_id"].take(doc[runs.text])
-                yield runs.anchor, ids, start[runs.text] + runs.start, runs.lead, spelled
+                columns = [ids, first, first + sizes, runs.anchor, runs.lead, spelled]
+                blocks.append(_settle_copies(pa.record_batch(columns, list(_RUN_TYPES))))
+            runs, later = _settle_copies(pa.concat_batches([runs for runs, _ in blocks]))
+            yield runs.columns
+            spans = list(map(np.concatenate, zip(later, *(spans for _, spans in blocks))))
+            yield *spans, *[pa.nulls(len(spans[0]))] * 3
 
-    schema = "bucket bigint, doc_id bigint, start bigint, lead int, bytes binary"
-    return map_batches(texts, cut, schema)
+    return map_batches(texts, cut, ", ".join(map(" ".join, _RUN_TYPES.items())))
+
+
+def _settle_copies(runs: pa.RecordBatch) -> tuple[pa.RecordBatch, tuple[np.ndarray, ...]]:
+    """The earliest of each set of equal runs, in their order, and the spans of the later ones."""
+    ids, starts, ends = (runs[name].to_numpy() for name in ("doc_id", "start", "end"))
+    spelling = runs["bytes"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((starts, ids, spelling))
+    earliest = order[changes(spelling[order])]
+    later = (ids != ids[earliest][spelling]) | (starts != starts[earliest][spelling])
+    start, end, doc = merge_spans(starts[later], ends[later], ids[later])
+    return runs.take(np.sort(earliest)), (doc, start, end)
 
 
 def _repeated_spans(runs: DataFrame, length: int, folder: Folder) -> DataFrame:
     """The bytes of the runs' windows that are not the first of their kind."""
-    found = []
-    places = anchor_places(length)
+    runs, places = stored(runs, folder), anchor_places(length)
+    found = [runs.where("bucket IS NULL").select("doc_id", "start", "end")]
+    runs = runs.where("bucket IS NOT NULL").drop("end")
     while True:
-        runs = stored(runs, folder)
         sizes = runs.groupBy("bucket").count()
         crowded = stored(sizes.where(f"count > {RUNS_PER_BUCKET}").drop("count"), folder)
         crowded = broadcast_if_few(crowded)
@@ -157,7 +184,7 @@ def _repeated_spans(runs: DataFrame, length: int, folder: Folder) -> DataFrame:
         if places == 1:
             break
         places = max(places // BUCKET_SPLIT, 1)
-        runs = _split_runs(firsts, length, places)
+        runs = stored(_split_runs(firsts, length, places), folder)
     return reduce(DataFrame.union, found)
 
 
@@ -183,18 +210,16 @@ def _split_runs(runs: DataFrame, length: int, places: int) -> DataFrame:
 
 def _sort_buckets(runs: DataFrame, length: int) -> DataFrame:
     def later_windows(batches: Batches):
-        for batch, sizes in whole_groups(batches, "bucket"):
+        for batch, _ in whole_groups(batches, "bucket"):
+            batch, later = _settle_copies(batch)
+            yield later
+
             ids, starts, leads = (batch[name].to_numpy() for name in ("doc_id", "start", "lead"))
             data, offsets = as_bytes(batch["bytes"])
-            spelling = batch["bytes"].dictionary_encode().indices.to_numpy()
-            distinct = np.unique(spelling, return_index=True)[1]
-            first = distinct[spelling]
-            copy = (ids != ids[first]) | (starts != starts[first])
-            yield ids[copy], starts[copy], (starts + np.diff(offsets))[copy]
-
-            windows = np.diff(offsets)[distinct] - length + 1
-            run, shift = np.repeat(distinct, windows), ranges(0, windows)
-            groups = owners(sizes)[run] * length + leads[run] - shift
+            windows = np.diff(offsets) - length + 1
+            run, shift = owners(windows), ranges(0, windows)
+            buckets = np.cumsum(changes(batch["bucket"].to_numpy()))
+            groups = buckets[run] * length + leads[run] - shift
             suffix, first = equal_windows(data, offsets[run] + shift, groups, length)
             ids, starts = ids[run], starts[run] + shift
             later = suffix[(ids[suffix] != ids[first]) | (starts[suffix] != starts[first])]
@@ -202,6 +227,7 @@ def _sort_buckets(runs: DataFrame, length: int) -> DataFrame:
             yield doc, start, end
 
     in_order = runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
+    in_order = in_order.withColumn("end", F.expr("start + length(bytes)"))
     return map_batches(in_order, later_windows, "doc_id bigint, start bigint, end bigint")
 
 
