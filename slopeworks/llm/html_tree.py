@@ -76,7 +76,7 @@ class Page:
                 self._end(tag)
             elif tag:
                 self._start(tag, markup["attributes"])
-                if markup["attributes"].endswith(("\"/", "'/", " /")) or markup["attributes"] == "/":
+                if f" {markup['attributes']}".endswith(('"/', "'/", " /")):
                     self._end(tag)
                 elif tag in _RAW_TEXT_END:
                     position = _RAW_TEXT_END[tag].search(html, position).end()

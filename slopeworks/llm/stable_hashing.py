@@ -80,7 +80,7 @@ def tune_hashes(
     Also returns the share that they do find.
     """
     units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    cosine = float(np.median([(own @ unit).min() for unit, own in zip(units, neighbours)]) / longest)
+    cosine = np.median([(own @ unit).min() for unit, own in zip(units, neighbours)]) / longest
     chance = np.random.default_rng(seed)
     hashes = StableHashes(
         directions=chance.normal(size=(queries.shape[1] + 1, TABLES, HASHES_PER_TABLE)),

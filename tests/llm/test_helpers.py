@@ -44,7 +44,7 @@ def test_merged_spans_cover_the_same_places_and_never_touch(spans):
     starts, lengths, groups = np.array(spans, np.int64).reshape(-1, 3).T
     merged = list(zip(*merge_spans(starts, starts + lengths, groups)))
     covered = {(group, at) for start, n, group in spans for at in range(start, start + n)}
-    assert sorted((g, at) for start, end, g in merged for at in range(start, end)) == sorted(covered)
+    assert sorted((g, at) for *span, g in merged for at in range(*span)) == sorted(covered)
     assert not any((group, end) in covered for _, end, group in merged)
 
 

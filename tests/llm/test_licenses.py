@@ -26,7 +26,7 @@ def best_containment(text, template):
 
 
 def test_every_notice_is_told_from_its_siblings(scanner):
-    texts = [f"{prose(n, n)} {notice.text.upper()} {prose(9, n)}" for n, notice in enumerate(NOTICES)]
+    texts = [f"{prose(n, n)} {t.text.upper()} {prose(9, n)}" for n, t in enumerate(NOTICES)]
     found = [[match[:3] for match in matches] for matches in scanner.scan(pa.array(texts))]
     assert found == [[(notice.license, notice.terms, 1.0)] for notice in NOTICES]
 

@@ -59,11 +59,11 @@ def test_links_lower_the_density():
     assert linked.density(0.2) < plain.density(0.2) / 10
 
 
-PARTS = "< > </ <![ <!-- --> <? & &# &#x; \" ' = x <p> </p> <div> </div> <a <b> </b> <td> <li> <svg/>"
+PARTS = "< > </ <![ <!-- --> <? & &# &#x; \" ' = x <p> </p> <div> </div> <a <b> </b> <td> <li>"
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*PARTS.split(), " ", "<script>", "&#" + "9" * 5000])))
+@given(st.lists(st.sampled_from([*PARTS.split(), " ", "<svg/>", "<script>", "&#" + "9" * 5000])))
 def test_no_markup_raises(parts):
     text = main_text("".join(parts))
     assert text == text.strip()

@@ -45,7 +45,7 @@ def test_probes_come_in_order_of_success_and_reach_few_rows_of_clustered_data():
     hashes, _ = tune_hashes(matrix[:50], [matrix[n + 200 :: 200] for n in range(50)], 1, 0.97, 0)
     keys, probes = hashes.keys(matrix), hashes.probe_keys(matrix[50:100])
     assert np.mean([np.isin(keys, own).any(axis=1) for own in probes]) < 0.05
-    successes = np.mean([np.isin(own, keys[n + 250 :: 200]) for n, own in enumerate(probes)], axis=0)
+    successes = sum(np.isin(own, keys[n + 250 :: 200]) for n, own in enumerate(probes))
     first, second, third = (part.mean() for part in np.array_split(successes, 3))
     assert first > second > third
 

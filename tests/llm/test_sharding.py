@@ -15,7 +15,7 @@ def split_one_by_one(rows, limit, prefix=""):
     size = sum(size for _, size in rows)
     if size <= limit:
         return [(prefix, len(rows), size)]
-    halves = {half: [r for r in rows if r[0].startswith(half)] for half in (prefix + "0", prefix + "1")}
+    halves = {prefix + bit: [row for row in rows if row[0][len(prefix)] == bit] for bit in "01"}
     return [shard for half, own in halves.items() for shard in split_one_by_one(own, limit, half)]
 
 
