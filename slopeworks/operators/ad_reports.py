@@ -82,7 +82,7 @@ class ScoreTable:
         self._table.create(self._winners(originals))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Merge one load per date of ``received_at``. A date may come again, or in several parts."""
+        """Merge one load per date of ``received_at``. A date may come again, or in parts."""
         versions = corrections.select(
             "report_id",
             F.expr("bigint(revision) AS precedence"),

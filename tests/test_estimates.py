@@ -12,7 +12,7 @@ from slopeworks import Examples
 from slopeworks.operators.text_vectors import hashed_vectors
 from slopeworks.operators.words import vocabulary_growth
 from slopeworks.plans import evaluation, fitting, shared_sql, streams, texts, tuning
-from slopeworks.sources.tables import small_table
+from slopeworks.sources.tables import SCHEMAS, small_table
 from slopeworks.training.stochastic import fit_in_one_pass, fit_on_minibatches
 from tests.support import (
     assert_model,
@@ -143,12 +143,14 @@ def test_hashed_text_model_beats_the_mean_on_held_out_rows(spark, tables):
     ("job", "name"),
     [(texts.fit_hashed_text_model, "labeled_lines"), (fitting.fit_one_pass_sgd, "sparse_examples")],
 )
-def test_held_out_labels_never_affect_a_score(spark, awkward_tables, tmp_path, job, name):
+def test_held_out_rows_never_affect_another_score(spark, awkward_tables, tmp_path, job, name):
     rows = spark.read.parquet(str(awkward_tables / f"{name}.parquet"))
     changed = rows.withColumn("label", F.expr(f"if({rows.columns[0]} % 4 = 0, label * -9, label)"))
-    changed.write.parquet(str(tmp_path / f"{name}.parquet"))
+    one = rows.where("label = 1 OR label = 3").first()
+    more = small_table(spark, [(4 * n, *one[1:]) for n in range(10_000, 25_000)], SCHEMAS[name])
+    changed.union(more).write.parquet(str(tmp_path / f"{name}.parquet"))
     before, after = (job(spark, str(path)).drop("label") for path in (awkward_tables, tmp_path))
-    assert rows_of(after) == rows_of(before)
+    assert rows_of(after.where(f"{rows.columns[0]} < 40000")) == rows_of(before)
 
 
 def test_hashed_vectors_ignore_case_and_order(spark):
@@ -206,7 +208,9 @@ def test_served_scores_come_from_models_that_have_not_seen_the_example(spark, ta
     usable = run_sql(shared_sql.query(shared_sql.DENSE, "FROM dense"), tables).to_pylist()
     vectors = {row["example_id"]: np.array([*row["x"], 1.0]) for row in usable}
     steps = {row.model_step for row in served} - {None}
-    assert len(steps) == 3
+    first_day, *later_days = sorted({time.date() for time in arrival.values()})
+    assert len(steps) == len(later_days)
+    assert {arrival[row.example_id].date() for row in served if not row.model_step} == {first_day}
     for step in steps:
         rows = [row for row in served if row.model_step == step]
         start = min(arrival[row.example_id] for row in rows)
