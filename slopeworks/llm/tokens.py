@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import string
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from slopeworks.llm.arrays import offsets_of, portions
 from slopeworks.llm.batches import as_lists
@@ -14,7 +17,12 @@ from slopeworks.llm.words import NOT_SPACE, Words
 REMEMBERED_BYTES = 48 << 20
 BYTES_PER_CALL = 4096
 
+# Plain words, which are nearly all of a Western text, are letters and at most one closing mark.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+
 _PROBE = "It's  one,\ttwo (3.5)\r\n\nthree\x0bfour\x0cÉté - 語 "
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 class Encoder:
@@ -31,17 +39,17 @@ class Encoder:
         self._tokenizer.no_padding()
         singly = [token for word in _PROBE.split() for token in self._whole(word)]
         self.by_word = singly == self._whole(_PROBE)
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self.shortcut = _Shortcut.around(self._tokenizer) if self.by_word else None
+        self._words, self._ids = [pa.array([], pa.large_string())], [pa.array([], _ID_LISTS)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self.by_word:
-            lists = pa.array(map(self._whole, texts.tolist()), self._ids.type)
+            lists = pa.array(map(self._whole, texts.tolist()), _ID_LISTS)
             return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
         words = Words.of(texts, NOT_SPACE, lower=False)
         vocabulary, codes = words.encoded()
-        lists = self._ids_of(vocabulary).take(codes)
+        lists = self._ids_of(vocabulary.view(pa.large_string())).take(codes)
         ends = lists.offsets.to_numpy()[offsets_of(words.per_text)]
         return lists.flatten().to_numpy(), np.diff(ends).astype(np.int64)
 
@@ -50,20 +58,69 @@ class Encoder:
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
         # The batch has fewer words than the memory, so they make the hash table.
-        wanted = pc.index_in(self._words, vocabulary)
-        known = wanted.drop_null().to_numpy()
-        unknown = np.flatnonzero(np.bincount(known, minlength=len(vocabulary)) == 0)
-        new_words = vocabulary.take(unknown)
-        sizes = pc.binary_length(new_words).to_numpy()
-        new_ids = [self._singly(new_words[part]) for part in portions(sizes, BYTES_PER_CALL)]
-        found = pa.concat_arrays([self._ids.filter(wanted.is_valid()), *new_ids])
-        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return found.take(np.argsort(np.concatenate([known, unknown])))
+        wanted = pc.index_in(pa.chunked_array(self._words), vocabulary)
+        places = [wanted.drop_null().to_numpy()]
+        found = pa.chunked_array(self._ids).filter(wanted.is_valid()).chunks
+        unknown = np.flatnonzero(np.bincount(places[0], minlength=len(vocabulary)) == 0)
+        plain = _is_plain(vocabulary.take(unknown)) & bool(self.shortcut)
+        for own, encode in ((unknown[plain], self.shortcut), (unknown[~plain], self._singly)):
+            words = vocabulary.take(own)
+            parts = portions(pc.binary_length(words).to_numpy(), BYTES_PER_CALL)
+            found.append(pa.concat_arrays([self._ids[0], *(encode(words[part]) for part in parts)]))
+            places.append(own)
+            if sum(part.nbytes for part in self._words + self._ids) < REMEMBERED_BYTES and len(own):
+                self._words.append(words)
+                self._ids.append(found[-1])
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate(places)))
 
     def _singly(self, words: pa.Array) -> pa.ListArray:
-        spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        raw = words.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+        spelled = [word.decode(errors="replace") for word in raw]
         encoded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return as_lists(pa.array(encoded.ids, pa.uint32()), counts)
+
+
+def _is_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$").to_numpy(False)
+
+
+class _Shortcut:
+    """Encodes plain words with the tokenizer's model alone, in a third of the time.
+
+    Each character is replaced by what the steps before the model make of it. The tokens that end a
+    word then tell where each word's ids end.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._images = {}
+        for sign in _LETTERS + _MARKS:
+            normal = tokenizer.normalizer.normalize_str(sign)
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            self._images[ord(sign)] = " " * (sign in _MARKS) + "".join(part for part, _ in parts)
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def around(cls, tokenizer: Tokenizer) -> _Shortcut | None:
+        """The shortcut, if it agrees with the tokenizer on every letter, mark and added token."""
+        has_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not has_ends or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return None
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_LETTERS, *map("".join, product(_LETTERS, [*_MARKS, ""])), *added])
+        probe = probe.filter(_is_plain(probe))
+        expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in probe.tolist()]
+        shortcut = cls(tokenizer)
+        return shortcut if shortcut(probe).tolist() == expected else None
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        spelled = words.to_numpy(zero_copy_only=False)
+        text = " ".join(spelled).translate(self._images)
+        ids = np.array(self._model.encode(text).ids, np.uint32)
+        ends = np.r_[0, np.flatnonzero(self._ends_word[ids]) + 1]
+        parts = np.array([1 + (word[-1] in _MARKS) for word in spelled])
+        return as_lists(ids, np.diff(ends[offsets_of(parts)]))

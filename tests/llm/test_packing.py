@@ -25,6 +25,7 @@ ODD_TEXTS = [
     "It's <|endoftext|> <|ENDOFTEXT|>x, isn't it?",
     "ΟΔΟΣ İ é ́x J̌ a\xa0b c\x1cd\x85e \x00 語🙂 12.5",
     "x" * 9000,
+    "Ärger, ÉTÉ! Straße. straße.. µs ªb ÿ? a×b",
 ]
 
 
@@ -52,10 +53,10 @@ def sequence_lengths(pieces):
 def test_encoder_gives_the_ids_of_the_tokenizer(monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
     encoder = Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
-    assert encoder.by_word == by_word
+    assert encoder.by_word == bool(encoder.shortcut) == by_word
     for texts in ([""], [prose(50, 0, 90)], ODD_TEXTS, [prose(99, 1, 90), *ODD_TEXTS]):
         ids, counts = encoder.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, counts.cumsum())[:-1]] == plain_ids(texts, name)
+        assert list(map(list, np.split(ids, counts.cumsum())[:-1])) == plain_ids(texts, name)
 
 
 @settings(deadline=None, database=None, max_examples=40)
@@ -70,7 +71,7 @@ def test_plan_places_every_id_once(counts, max_padding):
                 sources.append((slot.size, slot.first_rank + n, slot.skip + i))
                 offset = slot.offset + place * slot.length + i
                 targets.append((slot.first_sequence + sequence, offset))
-    every_id = [(size, rank, i) for size, n in counts.items() for rank in range(n) for i in range(size)]
+    every_id = [(size, *place) for size, n in counts.items() for place in np.ndindex(n, size)]
     assert sorted(sources) == sorted(every_id)
     lengths = np.bincount([sequence for sequence, _ in targets]) if targets else np.zeros(0, int)
     assert sorted(targets) == [(n, i) for n, length in enumerate(lengths) for i in range(length)]
@@ -106,7 +107,7 @@ def test_sequences_give_back_every_document(spark):
 
     padded = {row.sequence_id: row for row in sequences(pieces, 70_000, window=64).collect()}
     for number, length in enumerate(lengths):
-        assert np.frombuffer(padded[number].ids, "<u4")[length:].tolist() == [70_000] * (64 - length)
+        assert list(np.frombuffer(padded[number].ids, "<u4")[length:]) == [70_000] * (64 - length)
     for (_, own), ids in zip(groupby(rows, lambda row: row.doc_id), plain_ids(texts), strict=True):
         found = []
         for piece in own:
