@@ -13,6 +13,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopeworks.llm.frames import hash_sample
 from slopeworks.llm.personal_candidates import CUES, HARMLESS_CUES, iban_remainder, luhn_remainder
 from slopeworks.sources.tables import small_table
 
@@ -92,9 +93,8 @@ def planted_examples(
     Without any, the values stand alone.
     """
     short = docs.select("text").where(f"octet_length(text) <= {MAX_BACKGROUND_BYTES}")
-    drawn = short.orderBy(F.xxhash64("text", F.lit(seed))).take(backgrounds)
-    texts = dict.fromkeys(text for (text,) in drawn)
-    words = [word for text in texts for word in text.split() if not re.search("[0-9@=]", word)]
+    texts = hash_sample(short, F.xxhash64("text", F.lit(seed)), backgrounds).collect()
+    words = [word for (text,) in texts for word in text.split() if not re.search("[0-9@=]", word)]
     chance = random.Random(seed)
     rows = [_example(chance, words) for _ in range(count)]
     return small_table(docs.sparkSession, rows, LABELLED_SCHEMA)
