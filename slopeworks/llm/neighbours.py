@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slopeworks.llm.arrays import find_all, owners, ranges
 from slopeworks.llm.batches import Batches, map_batches
-from slopeworks.llm.frames import result_of, stored
+from slopeworks.llm.frames import hash_sample, result_of, stored
 from slopeworks.llm.stable_hashing import TABLES, StableHashes, tune_hashes
 from slopeworks.operators.ordering import top_per_group
 from slopeworks.sources.folders import scratch
@@ -27,12 +27,13 @@ from slopeworks.sources.tables import small_table
 NUMBERS_PER_SHARD = 2 << 20
 NUMBERS_PER_BLOCK = 1 << 20
 HASHED_AT_ONCE = 128
+GATHERED_AT_ONCE = 1 << 15
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
 
 class Search(NamedTuple):
-    """The ``neighbours`` found, and their ``recall`` for the sampled queries against brute force."""
+    """The ``neighbours`` found, and the sampled queries' ``recall`` against brute force."""
 
     neighbours: DataFrame
     recall: float
@@ -66,7 +67,7 @@ def nearest_neighbours(
         n_queries, query_width, _ = queries.selectExpr(*figures).first()
         width = max(width, query_width)
 
-        sample = queries.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_queries)
+        sample = hash_sample(queries, F.xxhash64("vec_id", F.lit(seed)), sample_queries)
         sample_ids, sample = _unpack(sample.toArrow(), width)
         truth = _ranked(_brute_force(vectors, sample_ids, sample, count), count)
         truth = vectors.join(F.broadcast(truth), "vec_id").toArrow()
@@ -109,6 +110,12 @@ def _best(query_id: int, ids: np.ndarray, scores: np.ndarray, count: int) -> lis
     return [np.full(len(rows), query_id), ids[rows], scores[rows]]
 
 
+def _products(matrix: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this adds up every row in the same order, so ties stay ties."""
+    parts = np.array_split(rows, len(rows) * len(query) // GATHERED_AT_ONCE + 1)
+    return np.concatenate([np.einsum("ij,j->i", matrix.take(own, axis=0), query) for own in parts])
+
+
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     best = top_per_group(pairs, "query_id", [F.desc("score"), "vec_id"], count)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -152,16 +159,14 @@ def _probe_shards(
             found[holders[find_all(keys, np.sort(probes))[1]]] = True
             # A shard too small for its buckets to fill a result is read whole.
             rows = np.flatnonzero(found | (np.count_nonzero(found) <= count))
-            # Unlike a matrix product, this adds up every row in the same order, so ties stay ties.
-            scores = np.einsum("ij,j->i", matrix[rows], query)
-            best.append(_best(query_id, ids[rows], scores, count))
+            best.append(_best(query_id, ids[rows], _products(matrix, rows, query), count))
         return pa.table(list(map(np.concatenate, zip(*best))), ["query_id", "vec_id", "score"])
 
     def dealt(rows: DataFrame, tiles: str):
         rows = rows.selectExpr(f"explode({tiles}) AS tile", "vec_id", "embedding")
-        return rows.repartition(shards * blocks, "tile").groupBy("tile")
+        return rows.repartitionById(shards * blocks, "tile").groupBy("tile")
 
-    shard, block = (f"pmod(xxhash64(vec_id), {n})" for n in (shards, blocks))
+    shard, block = (f"int(pmod(xxhash64(vec_id), {n}))" for n in (shards, blocks))
     to_all_blocks = f"sequence({shard} * {blocks}, ({shard} + 1) * {blocks} - 1)"
     to_all_shards = f"sequence({block}, {shards * blocks - 1}, {blocks})"
     tiles = dealt(vectors, to_all_blocks).cogroup(dealt(queries, to_all_shards))
