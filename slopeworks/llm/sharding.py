@@ -96,9 +96,10 @@ class Sharding:
         folder.require_new()
         directory = self.directory(docs)
         rows = self.assign(docs, directory)
+        # The ids of one depth are consecutive, so they are dealt out more evenly than by a hash.
+        dealt = rows.repartitionById(directory.count(), F.expr(f"int(shard_id % {1 << 31})"))
         with folder.publishing() as draft:
-            in_order = rows.repartition("shard_id").sortWithinPartitions("shard_id", self.key)
-            (draft / "shards").write(in_order, "shard_id")
+            (draft / "shards").write(dealt.sortWithinPartitions("shard_id", self.key), "shard_id")
             (draft / "directory").write(directory)
         return (folder / "shards").read(rows.schema), (folder / "directory").read(directory.schema)
 
