@@ -27,6 +27,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+BATCHES_PER_SNAPSHOT = 256
+
 
 def _start(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
     """Start a stream, which takes its own copy of the session's settings as it does."""
@@ -93,8 +95,31 @@ class BatchLog:
         """Everything emitted up to now. Later batches do not change the returned table."""
         return self.folder.create().read(f"{self.schema}, batch bigint")
 
-    def latest(self, *keys: str) -> DataFrame:
+
+class UpdateLog(BatchLog):
+    """A log in which a key's later rows replace its earlier ones.
+
+    Every so often the latest rows are stored as a snapshot, so that reading them does not get
+    slower as the stream gets older.
+    """
+
+    def __init__(self, folder: Folder, schema: str, *keys: str):
+        super().__init__(folder, schema)
+        self._keys = keys
+        self._snapshots = folder / "_snapshots"
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        super().append(rows, batch)
+        snapshot = self._snapshots / f"{batch:012d}"
+        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0 and not snapshot.exists():
+            snapshot.publish(self.latest())
+
+    def latest(self) -> DataFrame:
         """The last row emitted for each key."""
         updates = self.read()
-        values = [name for name in updates.columns if name not in (*keys, "batch")]
-        return updates.groupBy(*keys).agg(*(F.expr(f"max_by({v}, batch) AS {v}") for v in values))
+        for name in self._snapshots.names()[-1:]:
+            snapshot = (self._snapshots / name).read(self.schema).withColumn("batch", F.lit(-1))
+            updates = updates.where(f"batch > {int(name)}").union(snapshot)
+        values = [name for name in updates.columns if name not in (*self._keys, "batch")]
+        newest = (F.expr(f"max_by({name}, batch) AS {name}") for name in values)
+        return updates.groupBy(*self._keys).agg(*newest)

@@ -15,7 +15,7 @@ from slopeworks.operators.live_models import score_with_live_model
 from slopeworks.operators.metrics import ERROR, SQUARED_LOSS
 from slopeworks.operators.scoring import scored
 from slopeworks.sources.folders import Folder
-from slopeworks.streaming.runtime import BatchLog, for_each_batch
+from slopeworks.streaming.runtime import BatchLog, UpdateLog, for_each_batch
 
 
 class LiveScores:
@@ -52,7 +52,7 @@ class LossMonitor:
     def __init__(self, folder: Folder):
         self._checkpoint = folder / "checkpoint"
         schema = "hour_start timestamp_ntz, row_count bigint, mean_loss double, bias double"
-        self.updates = BatchLog(folder / "updates", schema)
+        self.updates = UpdateLog(folder / "updates", schema, "hour_start")
 
     def start(self, examples: Examples, model: LinearModel) -> StreamingQuery:
         rows = scored(examples.where("observed_at IS NOT NULL"), model)
@@ -64,4 +64,4 @@ class LossMonitor:
         return for_each_batch(hours, self._checkpoint, self.updates.append)
 
     def hours(self) -> DataFrame:
-        return self.updates.latest("hour_start")
+        return self.updates.latest()

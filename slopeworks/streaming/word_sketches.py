@@ -11,7 +11,7 @@ from slopeworks.operators.words import tokenize
 from slopeworks.session import cached
 from slopeworks.sources.folders import Folder, Journal
 from slopeworks.sources.tables import small_table
-from slopeworks.streaming.runtime import BatchLog, for_each_batch
+from slopeworks.streaming.runtime import UpdateLog, for_each_batch
 
 SENDER_SKETCH_BITS = 13
 """A sender's HyperLogLog sketch takes at most 8 KiB and has a standard error of 1.15%."""
@@ -23,7 +23,7 @@ class SenderTotals:
     def __init__(self, folder: Folder):
         self._checkpoint = folder / "checkpoint"
         schema = "sender_id bigint, line_count bigint, word_total bigint, distinct_words bigint"
-        self.updates = BatchLog(folder / "updates", schema)
+        self.updates = UpdateLog(folder / "updates", schema, "sender_id")
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         tokens = lines.select("sender_id", F.posexplode_outer(words()).alias("position", "word"))
@@ -36,7 +36,7 @@ class SenderTotals:
         return for_each_batch(totals, self._checkpoint, self.updates.append)
 
     def totals(self) -> DataFrame:
-        return self.updates.latest("sender_id")
+        return self.updates.latest()
 
 
 class HeavyWords:

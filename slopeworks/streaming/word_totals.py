@@ -13,7 +13,7 @@ from slopeworks.operators.words import count_words, tokenize
 from slopeworks.session import shuffle_partitions
 from slopeworks.sources.folders import Folder
 from slopeworks.sources.keyed_table import KeyedTable
-from slopeworks.streaming.runtime import BatchLog, for_each_batch
+from slopeworks.streaming.runtime import BatchLog, UpdateLog, for_each_batch
 
 COUNTS = "word string, count bigint"
 
@@ -25,7 +25,7 @@ class WordTotals:
 
     def __init__(self, folder: Folder):
         self._checkpoint = folder / "checkpoint"
-        self.updates = BatchLog(folder / "updates", COUNTS)
+        self.updates = UpdateLog(folder / "updates", COUNTS, "word")
 
     def start(self, lines: DataFrame, echo: bool = False) -> StreamingQuery:
         """With ``echo``, the changed totals are also printed."""
@@ -38,7 +38,7 @@ class WordTotals:
         return for_each_batch(count_words(lines), self._checkpoint, emit)
 
     def totals(self) -> DataFrame:
-        return self.updates.latest("word")
+        return self.updates.latest()
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slopeworks.functions.clock import as_clock_time, as_instant
 from slopeworks.operators.words import count_words, most_frequent, tokenize
 from slopeworks.sources.folders import Folder
-from slopeworks.streaming.runtime import BatchLog, append_to, for_each_batch
+from slopeworks.streaming.runtime import UpdateLog, append_to, for_each_batch
 
 WINDOWS_PER_ROW = 12
 
@@ -37,7 +37,7 @@ class HourlyWordCounts:
         self._folder = folder
         self._max_delay = max_delay
         schema = "hour_start timestamp_ntz, word string, count bigint"
-        self.updates = BatchLog(folder / "updates", schema)
+        self.updates = UpdateLog(folder / "updates", schema, "hour_start", "word")
 
     def start(self, lines: DataFrame) -> tuple[StreamingQuery, StreamingQuery]:
         """Start the counts and the side output."""
@@ -59,7 +59,7 @@ class HourlyWordCounts:
         )
 
     def counts(self) -> DataFrame:
-        return self.updates.latest("hour_start", "word")
+        return self.updates.latest()
 
     def set_aside(self) -> DataFrame:
         """The lines that were not counted, each with its ``reason``."""
@@ -87,7 +87,7 @@ class TopWords:
         self._limit = limit
         self._length, self._slide = (span // timedelta(microseconds=1) for span in (length, slide))
         schema = "window_start timestamp_ntz, word string, count bigint"
-        self._leaders = BatchLog(folder / "leaders", schema)
+        self._leaders = UpdateLog(folder / "leaders", schema, "window_start", "word")
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         def emit(changed: DataFrame, batch: int) -> None:
@@ -116,7 +116,7 @@ class TopWords:
 
     def ranking(self) -> DataFrame:
         """The top list of every window so far, the open ones included."""
-        top = self._top(self._leaders.latest("window_start", "word"))
+        top = self._top(self._leaders.latest())
         return top.select("window_start", "rank", "word", "count")
 
     def _top(self, counts: DataFrame) -> DataFrame:

@@ -83,6 +83,19 @@ def test_word_totals_emit_changes_and_resume_without_rereading(folder, lines):
     assert all(folder.spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
 
 
+def test_totals_are_read_from_a_snapshot_and_the_batches_after_it(folder, lines, monkeypatch):
+    monkeypatch.setattr("slopeworks.streaming.runtime.BATCHES_PER_SNAPSHOT", 2)
+    job = WordTotals(folder)
+    with running(job.start(lines.stream())) as (query,):
+        for text in ("a b", "a", "c", "a", "b"):
+            lines.add(line(text))
+            query.processAllAvailable()
+    assert job.updates.read().count() == 6
+    for path in Path(job.updates.folder.path).glob("batch=[0-3]/*.parquet"):
+        path.write_bytes(b"made unreadable by the test")
+    assert rows_of(job.totals()) == [("a", 3), ("b", 2), ("c", 1)]
+
+
 def test_every_occurrence_gets_its_own_running_count(folder, lines, monkeypatch):
     monkeypatch.setattr(word_totals, "OCCURRENCES_PER_SLICE", 3)
     texts = ["a b a", "--", "a " * 7 + "c", "b", "c a"]
