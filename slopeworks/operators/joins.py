@@ -38,9 +38,21 @@ def salted_lookup(
     facts: DataFrame, table: DataFrame, key: str, spread_by: str, hot: Sequence[int]
 ) -> DataFrame:
     """A left join that spreads each hot key's facts over all tasks and copies its row to them."""
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = f"xxhash64({key}) IN ({', '.join(f'{h}L' for h in hot)})" if hot else "false"
-    salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0)")
-    copies = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    salted = facts.withColumn("salt", salt)
+    return join_salted(with_salt(facts, key, spread_by, hot), table, key, hot)
+
+
+def with_salt(facts: DataFrame, key: str, spread_by: str, hot: Sequence[int]) -> DataFrame:
+    """The facts with a ``salt``, which is 0 unless their key is hot."""
+    salt = f"pmod(hash({spread_by}), {shuffle_partitions(facts.sparkSession)})"
+    return facts.withColumn("salt", F.expr(f"if({_is_hot(key, hot)}, {salt}, 0)"))
+
+
+def join_salted(salted: DataFrame, table: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """The second half of :func:`salted_lookup`, for facts that are joined again and again."""
+    last = shuffle_partitions(salted.sparkSession) - 1
+    copies = F.expr(f"explode(sequence(0, if({_is_hot(key, hot)}, {last}, 0)))")
     return salted.join(table.withColumn("salt", copies), [key, "salt"], "left").drop("salt")
+
+
+def _is_hot(key: str, hot: Sequence[int]) -> str:
+    return f"xxhash64({key}) IN ({', '.join(f'{h}L' for h in hot)})" if hot else "false"

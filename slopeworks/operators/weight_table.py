@@ -6,7 +6,8 @@ table that measures small is broadcast to score with, and a larger one is joined
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from slopeworks.functions.arrow import sparse_entries, sum_by
 from slopeworks.functions.numbers import double_sql, is_finite
 from slopeworks.model import INTERCEPT_INDEX, MAX_BROADCAST_WIDTH, LinearModel
-from slopeworks.operators.joins import hot_keys, salted_lookup
+from slopeworks.operators.joins import hot_keys, join_salted, with_salt
+from slopeworks.session import cached, shuffle_partitions
 from slopeworks.sources.folders import Folder, checkpointed
 from slopeworks.sources.tables import small_table
 
@@ -111,9 +113,8 @@ class WeightTable:
     def scored(self, rows: DataFrame, vectors: Column) -> DataFrame:
         """The rows with the ``score`` of their sound sparse vectors; the intercept for a null."""
         if self.weights.count() > MAX_BROADCAST_WIDTH:
-            numbered = checkpointed(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
-            hot = hot_keys(entries_of(numbered, vectors), "feature_index")
-            return self.joined(numbered, vectors, hot).select(*rows.drop("score").columns, "score")
+            joined = EntryJoin.of(rows, vectors, checkpointed).with_weights(self)
+            return joined.select(*rows.drop("score").columns, "score")
         # A last index beyond all others gives every search a place to end at.
         terms = self.weights.toArrow().sort_by("feature_index")
         shared = rows.sparkSession.sparkContext.broadcast(
@@ -129,27 +130,54 @@ class WeightTable:
 
         return rows.withColumn("score", dot(vectors) + self.intercept)
 
-    def joined(self, numbered: DataFrame, vectors: Column, hot: Sequence[int]) -> DataFrame:
-        """Rows that have a ``ROW_ID`` each, with their ``score`` and their entries' ``weights``.
 
-        The ``hot`` features are salted in the join.
-        """
-        entries = entries_of(numbered, vectors)
-        per_row = salted_lookup(entries, self.weights, "feature_index", ROW_ID, hot).groupBy(ROW_ID)
-        found = per_row.agg(
+@dataclass(frozen=True)
+class EntryJoin:
+    """Numbered ``rows``, and their ``entries`` with the ``hot`` features salted."""
+
+    rows: DataFrame
+    entries: DataFrame
+    hot: Sequence[int]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, vectors: Column, store: Callable[[DataFrame], DataFrame]
+    ) -> EntryJoin:
+        """The rows are stored with their numbers, so that a retried task sees the same ones."""
+        numbered = store(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+        pairs = numbered.select(ROW_ID, vectors.alias("vector")).selectExpr(
+            ROW_ID, "posexplode(arrays_zip(vector.indices, vector.values)) AS (place, pair)"
+        )
+        entries = pairs.selectExpr(
+            ROW_ID, "place", "bigint(pair.indices) AS feature_index", "pair.values AS value"
+        )
+        hot = hot_keys(entries, "feature_index")
+        return cls(numbered, with_salt(entries, "feature_index", ROW_ID, hot), hot)
+
+    @contextmanager
+    def in_place(self) -> Iterator[EntryJoin]:
+        """The same, with both sides cached in the order of their keys. No join moves them again."""
+
+        def arranged(side: DataFrame, *keys: str):
+            tasks = shuffle_partitions(side.sparkSession)
+            return cached(side.repartition(tasks, *keys).sortWithinPartitions(*keys), merge=False)
+
+        with (
+            arranged(self.rows, ROW_ID) as rows,
+            arranged(self.entries, "feature_index", "salt") as entries,
+        ):
+            # Spark knows how a cached table is partitioned only once it has been computed.
+            rows.count()
+            entries.count()
+            yield EntryJoin(rows, entries, self.hot)
+
+    def with_weights(self, model: WeightTable) -> DataFrame:
+        """The rows with their ``score`` and the ``weights`` of their entries."""
+        products = join_salted(self.entries, model.weights, "feature_index", self.hot)
+        found = products.groupBy(ROW_ID).agg(
             F.expr("sum(value * weight) AS score"),
             F.expr("sort_array(collect_list(struct(place, coalesce(weight, 0D) w))).w AS weights"),
         )
-        rows = numbered.drop("score", "weights").join(found, ROW_ID, "left")
-        score = F.expr(f"coalesce(score, 0D) + {double_sql(self.intercept)}")
+        rows = self.rows.drop("score", "weights").join(found, ROW_ID, "left")
+        score = F.expr(f"coalesce(score, 0D) + {double_sql(model.intercept)}")
         return rows.withColumns({"score": score, "weights": F.expr("coalesce(weights, array())")})
-
-
-def entries_of(numbered: DataFrame, vectors: Column) -> DataFrame:
-    """Each stored entry's row, ``place`` there, ``feature_index`` and ``value``."""
-    pairs = numbered.select(ROW_ID, vectors.alias("vector")).selectExpr(
-        ROW_ID, "posexplode(arrays_zip(vector.indices, vector.values)) AS (place, pair)"
-    )
-    return pairs.selectExpr(
-        ROW_ID, "place", "bigint(pair.indices) AS feature_index", "pair.values AS value"
-    )

@@ -48,13 +48,16 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def cached(rows: DataFrame, keep: bool = True) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. A lost executor's share is simply computed again."""
+def cached(rows: DataFrame, keep: bool = True, merge: bool = True) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. A lost executor's share is simply computed again.
+
+    Small partitions are merged, unless ``merge`` is off to keep their partitioning for a join.
+    """
     if not keep or rows.storageLevel.useMemory:
         yield rows
         return
     # Otherwise a small shuffle is cached in hundreds of partitions, and every pass pays for each.
-    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": str(merge).lower()}
     with preferring(rows.sparkSession, merge_small):
         rows.persist()
     try:

@@ -16,7 +16,7 @@ A :class:`Prediction` takes one of the last two.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from functools import cache
 from typing import NamedTuple
 
@@ -37,9 +37,8 @@ from slopeworks.model import INTERCEPT_INDEX, MAX_BROADCAST_WIDTH, LinearModel
 from slopeworks.operators import moments
 from slopeworks.operators.blocks import packed, sum_gradients
 from slopeworks.operators.examples import Examples, NoExamplesError
-from slopeworks.operators.joins import hot_keys
 from slopeworks.operators.scoring import Model, require_same_width
-from slopeworks.operators.weight_table import ROW_ID, WeightTable, entries_of
+from slopeworks.operators.weight_table import EntryJoin, WeightTable
 from slopeworks.session import cached
 from slopeworks.sources.folders import checkpointed, rolling_store, scratch
 
@@ -87,7 +86,7 @@ def evaluate(
     if isinstance(model, LinearModel) and model.width > MAX_BROADCAST_WIDTH:
         model = WeightTable.of(examples.rows.sparkSession, model)
     if isinstance(model, WeightTable):
-        opened = _over_joins(*_prepared(examples, loss, prediction), checkpointed)
+        opened = _over_joins(*_prepared(examples, loss, prediction), checkpointed, keep=False)
     else:
         opened = _by_passes(examples, loss, prediction, keep=False)
     with opened as objective:
@@ -104,7 +103,7 @@ def open_table_objective(
     """
     with (
         rolling_store(examples.rows.sparkSession, keep=4) as store,
-        _over_joins(*_prepared(examples, loss, prediction), store) as objective,
+        _over_joins(*_prepared(examples, loss, prediction), store, keep=True) as objective,
     ):
         yield objective
 
@@ -207,12 +206,12 @@ def _over_joins(
     loss: Loss,
     prediction: Prediction | None,
     store: Callable[[DataFrame], DataFrame],
+    keep: bool,
 ) -> Iterator[Objective]:
     """Neither the weights nor the gradient are ever held in one place."""
-    vectors = F.col("features")
 
     def objective(model: WeightTable, with_loss: bool) -> Evaluation:
-        rows = model.joined(numbered, vectors, hot)
+        rows = join.with_weights(model)
         terms = _gradient_terms(rows, model.intercept, loss, prediction, with_loss)
         sums = store(_sums_by_index(terms))
         totals = dict(sums.where("feature_index < 0").collect())
@@ -226,10 +225,9 @@ def _over_joins(
         return Evaluation(int(count), totals[LOSS_INDEX] / count, gradient)
 
     with scratch(examples.rows.sparkSession) as copy:
-        sparse = examples.as_sparse().rows
-        numbered = copy.publish(sparse.withColumn(ROW_ID, F.monotonically_increasing_id()))
-        hot = hot_keys(entries_of(numbered, vectors), "feature_index")
-        yield objective
+        join = EntryJoin.of(examples.as_sparse().rows, F.col("features"), copy.publish)
+        with join.in_place() if keep else nullcontext(join) as join:
+            yield objective
 
 
 def _gradient_terms(

@@ -6,12 +6,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from slopeworks import Examples, LinearModel, Settings, WeightTable, fit
 from slopeworks.functions.losses import LOGISTIC, SATURATING
 from slopeworks.operators.scoring import predict
+from slopeworks.operators.weight_table import EntryJoin
 from slopeworks.plans.fitting import wide_regression_job
-from slopeworks.sources.folders import shared_root
+from slopeworks.sources.folders import checkpointed, shared_root
 from slopeworks.sources.tables import small_table
 from slopeworks.training.estimator import GradientDescent
 from slopeworks.training.objectives import evaluate
@@ -21,6 +23,7 @@ from tests.support import (
     brute_force_descent,
     brute_force_saturation,
     noisy_plane,
+    plan_of,
     rows_of,
 )
 
@@ -82,6 +85,15 @@ def test_a_saved_model_scores_and_is_trained_further(spark, folder, route):
     assert_model(narrowed(done.model), *brute_force_descent(X, Y, 0.5, 2)[:2])
 
 
+def test_a_step_by_joins_shuffles_weights_and_sums_but_no_examples(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    model = WeightTable.of(spark, LinearModel.of([1.0]))
+    join = EntryJoin.of(wide_examples(spark).rows, F.col("features"), checkpointed)
+    assert plan_of(join.with_weights(model)).count("ENSURE_REQUIREMENTS") == 4
+    with join.in_place() as settled:
+        assert plan_of(settled.with_weights(model)).count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_a_rule_that_needs_the_whole_model_is_refused(spark):
     with pytest.raises(ValueError, match="entrywise"):
         fit(wide_examples(spark), Settings(penalty=lambda w, g, reg, rate: w / np.linalg.norm(w)))
