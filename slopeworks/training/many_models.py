@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ from pyspark.sql.types import StructType
 from slopeworks.functions.arrow import from_matrix
 from slopeworks.model import LinearModel
 from slopeworks.operators.examples import Examples
-from slopeworks.operators.moments import Moments, moments_of, moments_table
-from slopeworks.sources.folders import Folder
-from slopeworks.training.descent import fit_moments
+from slopeworks.operators.moments import Moments, moments_table
+from slopeworks.sources.folders import Folder, checkpointed
 from slopeworks.training.settings import Settings, UpdateRule
+from slopeworks.training.summaries import Passes, Summary, fit_summary, summary_of
 
 _log = logging.getLogger(__name__)
 
@@ -93,18 +94,23 @@ def fit_requested_runs(examples: Examples, requests: DataFrame) -> DataFrame:
     """One regression on all examples for each row of a settings table; nulls take the defaults.
 
     A row comes back with ``outcome`` ``trained`` and its model, or ``refused`` and a ``reason``.
-    The examples are scanned once, and the runs are spread over all cores.
+    Narrow examples are scanned once, and the runs are spread over all cores. On wide ones every
+    run needs the whole cluster, and they take turns.
     """
-    moments = moments_of(examples)
+    summary, spark = summary_of(examples), requests.sparkSession
     schema = StructType.fromDDL(_RUN_COLUMNS)
     fields = to_arrow_schema(schema)
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [request | _run(moments, request) for request in batch.to_pylist()]
+            runs = [request | _run(summary, request) for request in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(runs, fields)
 
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
+    if isinstance(summary, Passes):
+        singly = (pa.RecordBatch.from_pylist([row.asDict()]) for row in requests.toLocalIterator())
+        runs = (checkpointed(spark.createDataFrame(pa.table(run), schema)) for run in train(singly))
+        return reduce(DataFrame.union, runs, spark.createDataFrame([], schema))
+    tasks = spark.sparkContext.defaultParallelism
     return requests.repartition(tasks, "setting_id").mapInArrow(train, schema)
 
 
@@ -127,13 +133,13 @@ def load_run(folder: Folder, setting_id: int) -> LinearModel:
     return LinearModel.of(run.weights, run.intercept)
 
 
-def _run(moments: Moments, request: dict) -> dict:
+def _run(summary: Summary, request: dict) -> dict:
     given = {name: request[column] for column, name in _SETTING_COLUMNS.items()}
     try:
         settings = Settings(**{name: value for name, value in given.items() if value is not None})
     except ValueError as refusal:
         return {"outcome": "refused", "reason": str(refusal)}
-    done = fit_moments(moments, settings)
+    done = fit_summary(summary, settings)
     return {
         "outcome": "trained",
         "iterations": done.iterations,

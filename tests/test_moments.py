@@ -179,8 +179,9 @@ def test_promotion_adds_one_model_however_often_it_runs(spark, folder):
         newest_model(models, 3)
 
 
-def test_requested_runs_are_stored_with_their_refusals(spark, folder, caplog):
-    x, y = noisy_plane(20, 2)
+@pytest.mark.parametrize("width", [2, 600])
+def test_requested_runs_are_stored_with_their_refusals(spark, folder, caplog, width):
+    x, y = noisy_plane(20, width, density=2 / width)
     rows = [(1, *[None] * 7), (2, "L2", *[None] * 6)]
     requests = small_table(spark, rows, SCHEMAS["solver_settings"])
     trained = store_runs(fit_requested_runs(dense_examples(spark, x, y), requests), folder)
