@@ -68,6 +68,7 @@ class Page:
         self._current = 0
         self._open: Counter[str] = Counter()
         self._breaks = 0
+        self._line_is_empty = False
         position = 0
         while markup := _MARKUP.search(html, position):
             self._text(html[position : markup.start()])
@@ -90,7 +91,10 @@ class Page:
             while (enclosing := self.elements[self.elements[self._current].block].tag) in ended:
                 self._end(enclosing)
         if tag == "br":
+            # One line break is white space, and a second in a row ends the block.
+            self._breaks += self._line_is_empty
             self._text(" ")
+            self._line_is_empty = True
         elif tag == "a":
             self._end("a")
         if tag not in VOID and tag not in ("html", "head", "body"):
@@ -115,3 +119,4 @@ class Page:
             # Eight digits are as far out of range as thousands, which Python refuses to convert.
             short = _OVERLONG_REFERENCE.sub(r"0\1", raw) if "&#" in raw else raw
             self.texts.append((self._current, self._breaks, unescape(short)))
+            self._line_is_empty &= raw.isspace()

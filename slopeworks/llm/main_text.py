@@ -36,6 +36,8 @@ REGIONS = frozenset("article body center div form main section td".split())
 MIN_LINK_SHARE = 0.1
 # Another region belongs to the article only with this share of the largest density sum.
 MIN_PART = 0.5
+# A region that the markup calls an article counts this many times, so that a short one still wins.
+DECLARED_WEIGHT = 4
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -143,7 +145,10 @@ def _select(elements: list[Element], counts: list[Counts], link_share: float) ->
     for element, density in zip(elements[1:], densities[1:]):
         if element.parent in sums:
             sums[element.parent] += density
-    best = max(sums, key=sums.get)
+    declared = [False]
+    for element in elements[1:]:
+        declared.append(element.tag in ("article", "main") or declared[element.parent])
+    best = max(sums, key=lambda place: sums[place] * (DECLARED_WEIGHT if declared[place] else 1))
     path = [best]
     while path[-1]:
         path.append(elements[path[-1]].parent)
@@ -156,8 +161,15 @@ def _select(elements: list[Element], counts: list[Counts], link_share: float) ->
         own, beside = counts[place], heart and element.parent == elements[heart].parent
         weighty = dense[place] and sums.get(place, 0) >= MIN_PART * sums[best] and place not in path
         title = beside and element.tag in HEADINGS and place < heart
-        chapter = beside and element.tag == elements[heart].tag == "section"
+        chapter = beside and _are_alike(element, elements[heart])
         part = elements[heart].tag != "article" and (weighty or title or chapter)
         menu = not dense[place] and own.links > 2 and own.link_chars > 0.9 * own.chars
         chosen.append(place == heart or bool(part or chosen[element.parent]) and not menu)
     return chosen
+
+
+def _are_alike(one: Element, other: Element) -> bool:
+    """Whether two elements are sections, or have the same tag and a common class."""
+    name = one.attributes.get("class")
+    same_class = bool(name) and name == other.attributes.get("class")
+    return one.tag == other.tag and (one.tag == "section" or same_class)

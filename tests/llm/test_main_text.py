@@ -48,6 +48,19 @@ def test_an_article_in_two_parts_keeps_both():
     assert main_text(page) == "\n\n".join([A, B, C, B])
 
 
+def test_parts_of_one_class_stay_together_however_short():
+    parts = "".join(f'<div class="part"><p><b><i>{text}</i></b></div>' for text in (C, "Short."))
+    assert main_text(f"<div>{NOISE}</div><div>{parts}</div>") == f"{C}\n\nShort."
+
+
+def test_a_short_declared_article_wins_over_a_longer_notice():
+    assert main_text(f"<div>{A}</div><article><p>{B}</p></article>") == B
+
+
+def test_two_line_breaks_end_a_block():
+    assert main_text("<div>a<br>b<br> <br/>c</div>") == "a b\n\nc"
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&amp;amp; <b>bo<i>ld<br>x<p>next<ul><li>1<li>2"
     assert main_text(page) == "a&b <i> é&amp; bold x\n\nnext\n\n1\n\n2"
