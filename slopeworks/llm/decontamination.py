@@ -82,6 +82,8 @@ def contamination(
     exact or proximity matches. It is ``contaminated`` if exact matches cover at least one word
     and ``min_percent`` of all. A null or empty text has no words and is clean. A repeated item
     counts once, a repeated document is reported again, and one without an id is left out.
+    A text longer than a segment gets one of its own. Other columns are ignored. Without items all
+    documents are clean, and without documents there are no rows.
     """
     with scratch(docs.sparkSession) as folder:
         index = build_index(docs, folder)

@@ -44,6 +44,7 @@ def with_licenses(
     whatever its case and punctuation. It is overlooked with a probability below ``miss_rate``. Of
     matches that mostly overlap, the most complete stays, then that of the longest template.
     Offsets count code points. A null text has no licenses, and a column of that name is replaced.
+    Texts of any length are read whole. Repeated rows all stay, and an empty table stays empty.
     """
     scanner = Scanner(templates, min_containment, miss_rate)
     return annotate(docs, "text", lambda texts: [scanner.scan(texts)], f"licenses array<{_MATCH}>")

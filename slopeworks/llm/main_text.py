@@ -45,6 +45,8 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Blocks stand in page order with a blank line between them, and white space within a block is
     one space. A page that is null or empty, or has nothing but furniture, gives an empty text.
+    Pages of any length or depth are read whole, and of equally dense regions the first wins.
+    Repeated rows all stay, and an empty table stays empty.
     """
     return annotate(
         pages, html, lambda markup: [[main_text(page) for page in markup.tolist()]], "text string"

@@ -56,6 +56,7 @@ def nearest_neighbours(
 
     A row takes no part if its id or vector is null, or the vector is zero or has a component that
     is null or not finite. A repeated id counts once, and a short vector is filled up with zeros.
+    Other columns are ignored, and there are no rows if either table is empty.
     """
     if count < 1 or sample_queries < 1 or not 0 < recall <= 1:
         raise ValueError("count and sample_queries must be positive, and recall a share")

@@ -38,7 +38,8 @@ def pack(
     whole piece is left to fill a sequence. ``depth`` limits the pieces in a solved combination.
 
     A null or empty text is the end id alone. A repeated row is packed again, and a row without an
-    id is left out. The tokenizer file need only exist where this function is called.
+    id is left out. Pieces of equal length are placed by a hash of ``doc_id``. Other columns are
+    ignored, and an empty table has no pieces. Executors do not need the tokenizer file.
     """
     if window < 1 or depth < 1 or max_padding < 0:
         raise ValueError("window and depth must be positive, and max_padding not negative")

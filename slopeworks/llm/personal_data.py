@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slopeworks.llm.batches import annotate
 from slopeworks.llm.boosting import BoostedTrees, fit_trees
 from slopeworks.llm.calibration import fit_logistic, probabilities, threshold_for
-from slopeworks.llm.personal_candidates import FEATURES, KINDS, Span, features, find_spans
+from slopeworks.llm.personal_candidates import FEATURES, KINDS, features, find_spans
 
 JUDGED_AT_ONCE = 4096
 
@@ -57,7 +57,8 @@ def with_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """Every row with the ``personal_spans`` of its ``text``, and with that text ``redacted``.
 
     Offsets count code points. A null text has no spans and is redacted to an empty one. Columns
-    of the same names are replaced.
+    of the same names are replaced. Texts of any length are read whole. Repeated rows all stay, and
+    an empty table stays empty. Of two proposals for the same span, the more probable counts.
     """
 
     def describe(texts: pa.Array):

@@ -56,7 +56,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Earlier means in a document with a smaller id, or further up in the same one. Returns
     ``doc_id``, ``n_bytes``, the longest ``removed`` spans, and the bytes that are ``kept``. These
     are binary, since a cut may fall within a character. A null text is empty. A repeated row is
-    not earlier than itself and is reported again. A row without an id is left out.
+    not earlier than itself and is reported again. A row without an id is left out. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be positive")

@@ -29,7 +29,8 @@ class Sharding:
     """Rows are hashed by ``key``, and a shard may hold ``max_bytes`` of the column ``payload``.
 
     A null payload has no bytes, and a null key is a key like any other. A shard is ``oversized``
-    only if no split could help: it holds one row, or repeats of one row.
+    only if no split could help: it holds one row, or repeats of one row. Every row is kept, with
+    all its columns.
     """
 
     max_bytes: int = 16 << 20

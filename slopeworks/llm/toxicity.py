@@ -74,7 +74,8 @@ class ToxicityModel:
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with its ``toxicity``, the probability that its whole ``text`` is toxic.
 
-    A text that is null or has no words scores 0. A column of the same name is replaced.
+    A text that is null or has no words scores 0. A column of the same name is replaced. Equal
+    texts score the same, repeated rows all stay, and an empty table stays empty.
     """
     return annotate(docs, "text", lambda texts: [model.scores(texts)], "toxicity double")
 
@@ -85,9 +86,9 @@ def fit_toxicity(
     """Learn from ``text`` and ``toxic``, which is 0 or 1. Rows with another label teach nothing.
 
     The dictionaries come from a sample of at most ``sample_rows`` distinct texts and
-    ``sample_bytes`` of each class. Calibration uses all labelled rows, each compressed with
-    dictionaries that were trained without it and its near copies. Unless both classes have a text
-    with words, every text scores 0.
+    ``sample_bytes`` of each class. Calibration uses all labelled rows, with near copies counted
+    once. Each is compressed with dictionaries that were trained without it and its near copies.
+    Unless both classes have a text with words, every text scores 0.
     """
     labelled = labelled.where("double(toxic) IN (0, 1) AND text != ''").selectExpr(
         "text", "int(toxic) AS toxic", "xxhash64(text) AS draw", "octet_length(text) AS size"

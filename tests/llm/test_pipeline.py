@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from slopeworks.llm import jobs
-from tests.llm.support import CLASHING, edited, prose, table_rows
-from tests.llm.test_toxicity import insulting
+from tests.llm.support import CLASHING, edited, insulting, prose, table_rows
 from tests.support import rows_of, write_rows
 
 

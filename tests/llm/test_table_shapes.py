@@ -1,4 +1,4 @@
-"""Every operator on an empty table, and beside columns that have the names of its own."""
+"""What all operators share: empty tables, clashing columns, samples and the shared folder."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +56,21 @@ def test_the_command_line_writes_the_result_of_a_job(spark, data_root, folder):
     main(["page_texts", str(data_root / "sf0.001"), folder.path])
     expected = jobs.page_texts(spark, str(data_root / "sf0.001"))
     assert rows_of(spark.read.parquet(folder.path)) == rows_of(expected)
+
+
+def test_a_sample_is_bounded_distinct_and_the_same_for_any_partitioning(spark):
+    def sample(partitions, size):
+        rows = spark.range(0, 9000, 1, partitions).selectExpr("if(id % 3 = 0, 0, id) AS id")
+        return frames.hash_sample(rows, F.xxhash64("id"), size).collect()
+
+    assert sample(1, 20) == sample(7, 20) and len(set(sample(7, 20))) == 20
+    assert len(sample(3, 10_000)) == 6001
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("slopeworks.sources.folders.shared_root", lambda session: str(tmp_path))
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    groups = near_duplicate_groups(documents(spark, ["a b", "A b"]))
+    (result,) = tmp_path.iterdir()
+    assert all(str(result) in path for path in groups.inputFiles()) and groups.count() == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached

@@ -1,6 +1,5 @@
 """The compression classifier, on texts that it has not seen."""
 
-import random
 import zlib
 
 import numpy as np
@@ -17,21 +16,12 @@ from slopeworks.llm.toxicity import (
 )
 from slopeworks.llm.words import ALPHANUMERIC, Words
 from slopeworks.sources.tables import small_table
-from tests.llm.support import documents, prose, table_rows
+from tests.llm.support import documents, insulting, prose, table_rows
 from tests.support import rows_of, write_rows
 
-# These insults are made up for the test.
-INSULTS = ["grub", "snarfle", "blorg", "wibbler", "zog"]
 LABELLED = "text string, toxic int"
 
 
-def insulting(words, seed):
-    chance, text = random.Random(seed), prose(words, seed, 500).split()
-    for place in chance.sample(range(words), max(3, words // 40)):
-        text[place] = chance.choice(INSULTS)
-    return " ".join(text)
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(30 + n, n, 500), 0) for n in range(300)]
