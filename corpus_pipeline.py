@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 other tables. All but the last return the columns that they were given. A null or empty text passes
 through the filters unchanged and is packed as an end mark alone. A row without an id goes in the
-second stage, where repeats of a row also become one.
+second stage, where repeats of a row also become one. Texts of any length are read whole, columns
+named like an operator's own pass through untouched, and an empty table gives no sequences.
 """
 
 from __future__ import annotations

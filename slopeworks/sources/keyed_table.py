@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slopeworks.sources.folders import Folder
 from slopeworks.sources.tables import small_table
