@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from slopeworks.llm.arrays import mix, offsets_of, portions, ranges
 from slopeworks.llm.batches import Batches, as_binaries, as_bytes, as_lists, chunks, map_batches
 from slopeworks.llm.components import components
-from slopeworks.llm.frames import among, identified_texts, result_of, stored
+from slopeworks.llm.frames import among, broadcast_if_few, identified_texts, result_of, stored
 from slopeworks.llm.linking import link_within_groups
 from slopeworks.llm.words import NOT_SPACE, Words, shingle_hashes, shingle_sets
 from slopeworks.sources.folders import Folder, scratch
@@ -172,7 +172,10 @@ def _clusters(distinct: DataFrame, likeness: Likeness, folder: Folder) -> DataFr
     The text that copies were made from lies in more and larger buckets than any of them. That
     makes it the best hub.
     """
-    buckets = distinct.selectExpr("explode(bands) AS group", "doc_id", "1L AS weight", "0 AS merit")
+    keys = distinct.selectExpr("explode(bands) AS group", "doc_id")
+    shared = stored(keys.groupBy("group").count().where("count > 1").drop("count"), folder)
+    buckets = stored(keys.join(broadcast_if_few(shared), "group", "left_semi"), folder)
+    buckets = buckets.selectExpr("*", "1L AS weight", "0 AS merit")
     sketches = distinct.select("doc_id", "sketch")
     links = link_within_groups(buckets, sketches, likeness.by_sketch, SKETCHES_PER_BLOCK, folder)
     roots = components(links.select("doc_id", "label"), folder)
