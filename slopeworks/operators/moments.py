@@ -35,6 +35,7 @@ MERGE_SHARDS = 32
 TASK_BYTES = 32 << 20
 COLLECT_BYTES = 256 << 20
 
+_NUMBERS_PER_SLICE = 1 << 15
 _COLUMNS = "row_count bigint, mean array<double>, residue array<double>, root array<double>"
 
 
@@ -272,15 +273,16 @@ def _reduced_in_tasks(
     most = max(2, TASK_BYTES // _bytes_per_group(width))
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[_Groups] = []
+        held, count = [], 0
         for part in (part for batch in batches for part in groups_of(batch, width, most)):
             held.append(part)
-            if sum(len(keys) for keys, _ in held) > most:
+            count += len(part[0])
+            if count > most:
                 keys, groups = _merged_by_key(held)
                 if 2 * len(keys) > most:
                     yield _to_batch(keys[:-1], groups[:-1])
                     keys, groups = keys[-1:], groups[-1:]
-                held = [(keys, groups)]
+                held, count = [(keys, groups)], len(keys)
         if held:
             yield _to_batch(*_merged_by_key(held))
 
@@ -288,6 +290,13 @@ def _reduced_in_tasks(
 
 
 def _groups_of_examples(batch: pa.RecordBatch, width: int, most: int) -> Iterator[_Groups]:
+    # Slices that stay in the processor's cache are factored about twice as fast.
+    rows = max(_NUMBERS_PER_SLICE // (width + 1), 16 * width)
+    for first in range(0, batch.num_rows, rows):
+        yield from _groups_of_slice(batch.slice(first, rows), width, most)
+
+
+def _groups_of_slice(batch: pa.RecordBatch, width: int, most: int) -> Iterator[_Groups]:
     matrix = np.column_stack([to_matrix(batch["features"], width), batch["label"].to_numpy()])
     keys, rows = batch["key"], np.arange(batch.num_rows)
     if pa.types.is_list(keys.type):
