@@ -20,17 +20,18 @@ def components(links: DataFrame, folder: Folder) -> DataFrame:
     pairs = links.toDF("a", "b").where("a != b")
     edges = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     edges = stored(edges, folder)
-    while True:
+    while not _are_stars(edges):
         smallest = stored(edges.groupBy("node").agg(F.min("root").alias("target")), folder)
         handed_over = edges.join(smallest, "node").selectExpr(
-            "if(root = target, node, root) AS node", "target", "root != target AS moved"
+            "if(root = target, node, root) AS node", "target"
         )
         skipped = handed_over.join(smallest.toDF("target", "beyond"), "target", "left")
-        edges = stored(
-            skipped.groupBy("node", F.coalesce("beyond", "target").alias("root")).agg(
-                F.expr("any(moved OR beyond IS NOT NULL) AS moved")
-            ),
-            folder,
-        )
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+        edges = stored(skipped.selectExpr("node", "nvl(beyond, target) AS root").distinct(), folder)
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one target, and no target has one of its own."""
+    ends = edges.selectExpr("posexplode(array(node, root)) AS (is_root, id)").groupBy("id")
+    roles = ends.agg(F.expr("sum(1 - is_root) + max(is_root) AS roles"))
+    return roles.where("roles > 1").isEmpty()

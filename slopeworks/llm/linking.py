@@ -48,7 +48,7 @@ def link_within_groups(
     blocks = members.join(groups, "group").selectExpr(
         "group",
         f"explode(if({is_hub}, sequence(0, blocks - 1), array({_block('blocks')}))) AS tile",
-        f"NOT {is_hub} AS follows",
+        f"blocks = 1 OR NOT {is_hub} AS follows",
         "doc_id",
         "doc_id AS label",
         "weight",
