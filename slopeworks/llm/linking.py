@@ -35,7 +35,8 @@ def link_within_groups(
     ``members`` has ``group``, ``doc_id``, ``weight`` and ``merit``. A block weighs about
     ``capacity``, and the member of the highest merit is among the hubs. ``details`` has one row
     per ``doc_id``, with the columns that ``compare`` reads. A label is the id of a document in the
-    same group that a chain of similar members leads to.
+    same group that a chain of similar members leads to. A member may get several rows for a group,
+    and in all but one of them the size is 0.
     """
     drawn = ", ".join(f"min_by(doc_id, xxhash64(doc_id, {n}))" for n in range(RANDOM_HUBS))
     groups = members.groupBy("group").agg(
@@ -53,7 +54,9 @@ def link_within_groups(
         "doc_id AS label",
         "weight",
         "group_size",
+        f"{_block('blocks')} AS own",
     )
+    blocks = blocks.withColumn("group_size", F.expr("if(tile = own, group_size, 0)")).drop("own")
     linked = stored(_merge_tiles(blocks, details, compare, capacity), folder)
 
     divided = linked.join(groups.where("blocks > 1"), "group", "left_semi")
@@ -65,7 +68,7 @@ def link_within_groups(
     )
     cores = stored(cores.where("loose_blocks > 0"), folder)
     if not cores.isEmpty():
-        tiles = _loose_tiles(linked.distinct().join(cores, "group"))
+        tiles = _loose_tiles(linked.where("group_size > 0").join(cores, "group"))
         linked = linked.union(stored(_merge_tiles(tiles, details, compare, capacity), folder))
     return linked.select("doc_id", "label", "group_size")
 
@@ -86,7 +89,7 @@ def _loose_tiles(members: DataFrame) -> DataFrame:
         "doc_id",
         "label",
         "weight",
-        "group_size",
+        "0L AS group_size",
     )
 
 

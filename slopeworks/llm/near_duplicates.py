@@ -13,6 +13,7 @@ import hashlib
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -179,10 +180,18 @@ def _clusters(distinct: DataFrame, likeness: Likeness, folder: Folder) -> DataFr
     sketches = distinct.select("doc_id", "sketch")
     links = link_within_groups(buckets, sketches, likeness.by_sketch, SKETCHES_PER_BLOCK, folder)
     roots = components(links.select("doc_id", "label"), folder)
-    members = roots.selectExpr("explode(array(node, root)) AS doc_id", "root AS group").distinct()
-    merits = links.groupBy("doc_id").agg(F.expr("sum(DISTINCT group_size) AS merit"))
-    weights = distinct.selectExpr("doc_id", "n_bytes AS weight")
-    return stored(members.join(merits, "doc_id").join(weights, "doc_id"), folder)
+    facts = [
+        roots.selectExpr("explode(array(node, root)) AS doc_id", "root AS group"),
+        links.selectExpr("doc_id", "group_size AS merit"),
+        distinct.selectExpr("doc_id", "n_bytes AS weight"),
+    ]
+    by_text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    members = by_text.groupBy("doc_id").agg(
+        F.expr("max(group) AS group"),
+        F.expr("sum(merit) AS merit"),
+        F.expr("max(weight) AS weight"),
+    )
+    return stored(members.where("group IS NOT NULL"), folder)
 
 
 def _confirmed(
