@@ -73,7 +73,9 @@ class Page:
         while markup := _MARKUP.search(html, position):
             self._text(html[position : markup.start()])
             position, tag = markup.end(), (markup["tag"] or "").lower()
-            if markup["closing"]:
+            # Browsers read </br> as a line break, and a stray </p> as an empty paragraph.
+            if markup["closing"] and tag != "br":
+                self._breaks += tag == "p"
                 self._end(tag)
             elif tag:
                 self._start(tag, markup["attributes"])

@@ -23,14 +23,16 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead
+    menu modal nav navbar navigation newsletter notice pagination popup related replies share
+    sidebar social subscribe toolbar widget""".split()
 )
 # Elements that can hold a whole article, unlike a paragraph, a list or a quotation.
 REGIONS = frozenset("article body center div form main section td".split())
+# Those of them that say so.
+DECLARED = frozenset(["article", "main"])
 
 # The formula divides by a term that vanishes with the page's share of link text.
 MIN_LINK_SHARE = 0.1
@@ -39,6 +41,8 @@ MIN_PART = 0.5
 # A region that the markup calls an article counts this many times, so that a short one still wins.
 DECLARED_WEIGHT = 4
 
+_HIDING_STYLE = re.compile(r"(?i)(?<!-)(?:display\s*+:\s*+none|visibility\s*+:\s*+hidden)")
+
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Every row with the ``text`` of its article, which replaces a column of that name.
@@ -74,6 +78,7 @@ class Counts:
     links: int = 0
     own_chars: int = 0
     titles: int = 0
+    headings: int = 0
 
     def density(self, link_share: float) -> float:
         """The composite text density, on a page with the given share of link text."""
@@ -94,6 +99,7 @@ def _count(page: Page, shown: list[bool]) -> list[Counts]:
         element, own = page.elements[place], counts[place]
         own.chars += own.own_chars
         own.titles += element.tag in ("h1", "main")
+        own.headings += element.tag in HEADINGS
         if element.tag == "a" and "href" in element.attributes:
             own.link_chars, own.links = own.chars, own.links + 1
         if place and shown[place]:
@@ -103,35 +109,67 @@ def _count(page: Page, shown: list[bool]) -> list[Counts]:
             above.link_chars += own.link_chars
             above.links += own.links
             above.titles += own.titles
+            above.headings += own.headings
     return counts
 
 
 def _without_furniture(elements: list[Element], counts: list[Counts]) -> list[bool]:
+    wrappers = _wrappers(elements, counts)
     shown, in_article = [True], [False]
-    for element, own in zip(elements[1:], counts[1:]):
-        in_article.append(element.tag == "article" or in_article[element.parent])
-        # A form or a "content-and-sidebar" element may be wrapped around the whole page.
-        wraps = element.tag in REGIONS and own.titles and 2 * own.chars > counts[0].chars
+    for place, element in enumerate(elements[1:], 1):
+        in_article.append(element.tag in DECLARED or in_article[element.parent])
+        block = elements[element.block].tag
+        in_running_text = element.block != place and (
+            block == "pre" or (block not in REGIONS and counts[element.block].own_chars > 0)
+        )
+        telling = ADVERT_WORDS if in_running_text else FURNITURE_WORDS
         shown.append(
             shown[element.parent]
             and not _is_hidden(element)
-            and bool(wraps or not _is_furniture(element, in_article[-1]))
+            and (place in wrappers or not _is_furniture(element, telling, in_article[-1]))
         )
     return shown
 
 
+def _wrappers(elements: list[Element], counts: list[Counts]) -> set[int]:
+    """The regions that hold the article, even if they are forms or named "has-sidebar".
+
+    They lie around the longest declared article or all of its titles, or around any title and most
+    of the page. For a form, all of the page's headings do as well as a title.
+    """
+    titled = [n for n, own in enumerate(counts) if own.titles and elements[n].tag in DECLARED]
+    lead = max(titled, key=lambda n: counts[n].chars, default=0)
+    titles = counts[lead].titles - (elements[lead].tag == "main") if lead else 0
+    around, within = set(_path_to_body(elements, lead)), {lead}
+    for place, (element, own) in enumerate(zip(elements, counts)):
+        if element.parent in within and own.titles == titles > 0:
+            within.add(place)
+        headed_form = element.tag == "form" and own.headings == counts[0].headings > 0
+        if (own.titles or headed_form) and 2 * own.chars > counts[0].chars:
+            around.add(place)
+    return {place for place in around | within if elements[place].tag in REGIONS}
+
+
+def _path_to_body(elements: list[Element], place: int) -> list[int]:
+    path = [place]
+    while path[-1]:
+        path.append(elements[path[-1]].parent)
+    return path
+
+
 def _is_hidden(element: Element) -> bool:
-    style = (element.attributes.get("style") or "").replace(" ", "")
-    return element.tag in UNSEEN or "hidden" in element.attributes or "display:none" in style
+    style = element.attributes.get("style")
+    by_style = bool(style and _HIDING_STYLE.search(style))
+    return element.tag in UNSEEN or "hidden" in element.attributes or by_style
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
+def _is_furniture(element: Element, telling: frozenset[str], in_article: bool) -> bool:
     marks = {element.tag} & FURNITURE_TAGS
     if attributes := element.attributes:
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         words = re.findall("[A-Z]?[a-z]+|[A-Z]+", names if element.tag not in HEADINGS else "")
-        marks |= FURNITURE_WORDS.intersection(map(str.lower, words))
-        marks |= {attributes.get("role")} & FURNITURE_ROLES
+        marks |= telling.intersection(map(str.lower, words))
+        marks |= FURNITURE_ROLES.intersection((attributes.get("role") or "").lower().split())
     # An article's own header holds its title.
     return bool(marks - {"header"} if in_article else marks)
 
@@ -149,11 +187,9 @@ def _select(elements: list[Element], counts: list[Counts], link_share: float) ->
             sums[element.parent] += density
     declared = [False]
     for element in elements[1:]:
-        declared.append(element.tag in ("article", "main") or declared[element.parent])
+        declared.append(element.tag in DECLARED or declared[element.parent])
     best = max(sums, key=lambda place: sums[place] * (DECLARED_WEIGHT if declared[place] else 1))
-    path = [best]
-    while path[-1]:
-        path.append(elements[path[-1]].parent)
+    path = _path_to_body(elements, best)
     threshold = min(densities[place] for place in path)
     heart = next((place for place in path if elements[place].tag == "article"), best)
 

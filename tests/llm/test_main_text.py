@@ -18,6 +18,7 @@ from tests.support import rows_of
 A, B, C, NOISE = prose(70, 1), prose(40, 2), prose(90, 3), prose(14, 4)
 LINKS = "".join(f'<li><a href="/{n}">{prose(2, n)}</a>' for n in range(9))
 BODY = f"<p>{A}<p>Short.</p><p>{B}</p>"
+COMMENTS = f'<div class="comment"><p>{C}</div>' * 6
 ARTICLE = f"Title\n\n{A}\n\nShort.\n\n{B}"
 
 
@@ -43,6 +44,47 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f'<article class="post category-social tag-cookies"><h1>Title</h1>{BODY}</article>',
+        f'<div class="layout has-sidebar"><article><h1>Title</h1>{BODY}</article></div>',
+        f'<main class="with-nav"><header><h1>Title</h1></header>{BODY}</main>',
+        f'<main><article class="tag-ads"><h1>Title</h1>{BODY}</article>{COMMENTS}</main>',
+    ],
+    ids=["topics", "layout", "header of the main part", "within the main part"],
+)
+def test_an_article_named_like_furniture_survives_long_comments(story):
+    teaser = f'<div class="related"><article><h1>Other</h1><p>{C}</article></div>'
+    assert main_text(teaser + story + COMMENTS) == ARTICLE
+
+
+def test_a_form_is_a_wrapper_only_around_all_headings():
+    assert main_text(f"<form><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div></form>") == ARTICLE
+    survey = f"<form><h2>Tell us</h2><p>{C}<p>{C}</form>"
+    assert main_text(f"<div><h2>Title</h2>{BODY}</div>{survey}") == ARTICLE
+
+
+def test_only_adverts_are_cut_out_of_running_text():
+    page = (
+        '<article><p>See <a class="related" href="/">this</a> first.<span class="ad">Buy!</span>'
+        '<pre><code><b>x</b> <span class="comment"># why</span></code></pre>'
+        '<p><a class="share" href="/">Share</a></article>'
+    )
+    assert main_text(page) == "See this first.\n\nx # why"
+
+
+@pytest.mark.parametrize(
+    "attribute", ['style="DISPLAY:\tNone"', 'style="visibility: hidden"', 'role="Navigation list"']
+)
+def test_styles_and_roles_count_in_any_spelling(attribute):
+    assert main_text(f"<article><p>{A}</p><div {attribute}>{NOISE}</div></article>") == A
+
+
+def test_stray_end_tags_part_words_as_in_a_browser():
+    assert main_text("<div>a</p>b</br>c</i>d</div>") == "a\n\nb cd"
+
+
 def test_an_article_in_two_parts_keeps_both():
     page = f"<div><p>{A}<p>{B}</div><div><ul>{LINKS}</ul></div><div><p>{C}<p>{B}</div>"
     assert main_text(page) == "\n\n".join([A, B, C, B])
