@@ -2,6 +2,9 @@
 
 This is histogram packing by non-negative least squares (Krell et al., 2021). Its work depends on
 the window and not on the corpus, since pieces of one length are handled by the thousand at once.
+
+Common lengths are solved for first, with combinations that repeat them. What they leave is solved
+for again with combinations of distinct lengths, and only the rest of that is packed greedily.
 """
 
 from __future__ import annotations
@@ -14,7 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from slopeworks.llm.arrays import offsets_of
+
 SOLVER_STEPS = 500
+MIXED_ROUNDS = 8
 
 _length = attrgetter("length")
 
@@ -43,11 +49,23 @@ def plan_packing(histogram: np.ndarray, depth: int, max_padding: int) -> list[Sl
     """
     lots = {size: _Lot(size, 0, int(n), size) for size, n in enumerate(histogram) if n}
     plan = _Plan()
-    sizes, uses = combinations(histogram > 0, depth)
-    repeats = solve_repeats(sizes, uses, histogram)
-    for best in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0.5)]:
-        parts = zip(sizes[best].tolist(), uses[best].tolist())
-        plan.repeat([(lots[size], n, size) for size, n in parts if n], round(repeats[best]))
+
+    def place_solved(enumerate_ways) -> int:
+        """Solve for the pieces that are left, and return the number of sequences that they fill."""
+        left, before = np.zeros_like(histogram), plan.sequences
+        left[list(lots)] = [lot.pieces for lot in lots.values()]
+        sizes, uses = enumerate_ways(left > 0, depth)
+        repeats = solve_repeats(sizes, uses, left)
+        for best in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0.5)]:
+            parts = zip(sizes[best].tolist(), uses[best].tolist())
+            plan.repeat([(lots[size], n, size) for size, n in parts if n], round(repeats[best]))
+        return plan.sequences - before
+
+    place_solved(combinations)
+    # Sizes that are used up make room for new neighbours, and so for new combinations.
+    for _ in range(MIXED_ROUNDS):
+        if not place_solved(mixed_combinations):
+            break
 
     rest = [lot for lot in lots.values() if lot.pieces]
     while rest:
@@ -77,6 +95,25 @@ def combinations(present: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return table[:, :2], table[:, 2:]
 
 
+def mixed_combinations(present: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ways to fill the window exactly with two runs of neighbouring sizes, one piece of each.
+
+    They serve the sizes that are too rare to repeat in a sequence. Returns the ``depth`` sizes of
+    each way, filled up with zeros, and how often each is used.
+    """
+    window, sizes = len(present) - 1, np.flatnonzero(present)
+    so_far = offsets_of(sizes)
+    totals = {n: so_far[n:] - so_far[:-n] for n in range(1, depth)}
+    found = [np.zeros((0, depth), np.int64)]
+    for n in totals:
+        for m in range(1, depth - n + 1):
+            _, high, low = np.intersect1d(window - totals[n], totals[m], return_indices=True)
+            places = np.hstack([high[:, None] + np.arange(n), low[:, None] + np.arange(m)])
+            found.append(np.pad(sizes[places[low + m <= high]], ((0, 0), (0, depth - n - m))))
+    table = np.concatenate(found)
+    return table, np.sign(table)
+
+
 def solve_repeats(sizes: np.ndarray, uses: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The non-negative repeat counts whose pieces come closest to the histogram, in squares.
 

@@ -13,9 +13,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from slopeworks.llm import jobs, tokens
+from slopeworks.llm import jobs, packing_plan, tokens
 from slopeworks.llm.packing import pack, sequences
-from slopeworks.llm.packing_plan import combinations, plan_packing, solve_repeats
+from slopeworks.llm.packing_plan import (
+    combinations,
+    mixed_combinations,
+    plan_packing,
+    solve_repeats,
+)
 from slopeworks.llm.tokens import Encoder
 from tests.llm.support import documents, prose, table_rows
 
@@ -88,6 +93,31 @@ def test_solver_recovers_the_counts_of_a_perfect_packing():
     assert all(slot.length == slot.size for slot in plan_packing(histogram, 3, 0))
 
 
+@settings(deadline=None, database=None, max_examples=40)
+@given(st.sets(st.integers(1, 30)), st.integers(1, 5))
+def test_mixed_combinations_are_all_pairs_of_runs_that_fill_the_window(present, depth):
+    ordered = sorted(present)
+    runs = [ordered[low:high] for high in range(len(ordered) + 1) for low in range(high)]
+    pairs = (short + long for short in runs for long in runs if short[-1] < long[0])
+    expected = [way for way in pairs if sum(way) == 30 and len(way) <= depth]
+    ways = zip(*mixed_combinations(np.isin(np.arange(31), ordered), depth))
+    assert sorted(sorted(np.repeat(*way)) for way in ways) == sorted(expected)
+
+
+@pytest.mark.parametrize(("pieces", "share"), [(1000, 0.8), (10_000, 0.95)])
+def test_the_solver_places_most_pieces_although_few_sizes_repeat(monkeypatch, pieces, share):
+    left, fill = [0], packing_plan._fill_greedily
+
+    def counting(lots, *limits):
+        left.append(sum(lot.pieces for lot in lots))
+        return fill(lots, *limits)
+
+    monkeypatch.setattr(packing_plan, "_fill_greedily", counting)
+    lengths = np.random.default_rng(0).lognormal(6.3, 1, pieces).astype(int) % 4096 + 1
+    plan_packing(np.bincount(lengths, minlength=4097), 8, 4)
+    assert max(left) < (1 - share) * pieces
+
+
 def test_plan_for_billions_of_pieces_stays_small():
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 10**6).astype(int) % 4096 + 1
     histogram = np.bincount(lengths, minlength=4097) * 30_011
