@@ -7,7 +7,7 @@ and scatters over each block, and sums one vector per task in a tree. No row is
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -43,15 +43,21 @@ class SparseBlocks:
 
     def sums(self, model: LinearModel, loss: ArrayLoss) -> np.ndarray:
         """The gradient by each weight and the intercept, the loss and 1, summed over all rows."""
-        spark = self._blocks.sparkSession
+        return self.sums_for_each(np.append(model.weights, model.intercept)[None], [loss])[0]
+
+    def sums_for_each(self, models: np.ndarray, losses: Sequence[ArrayLoss]) -> np.ndarray:
+        """:meth:`sums` in one pass for rows of weights and an intercept, each with its loss."""
+        spark, (count, length) = self._blocks.sparkSession, models.shape
         # Sent as bytes: an unpickled array has a dtype of its own, which makes `np.add.at` slow.
-        shared = spark.sparkContext.broadcast(np.append(model.weights, model.intercept).tobytes())
-        per_task = self._blocks.mapInArrow(
-            lambda batches: _task_sums(batches, np.frombuffer(shared.value), loss), _VECTOR_SCHEMA
-        )
+        shared = spark.sparkContext.broadcast(models.tobytes())
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _task_sums(batches, np.frombuffer(shared.value).reshape(count, length), losses)
+
+        per_task = self._blocks.mapInArrow(add_up, _VECTOR_SCHEMA)
         try:
             with preferring(spark, _PASS_SETTINGS):
-                return _tree_sum(per_task, self._tasks, model.width + 3)
+                return _tree_sum(per_task, self._tasks, count * (length + 2)).reshape(count, -1)
         finally:
             shared.destroy()
 
@@ -108,14 +114,16 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 
 def _task_sums(
-    batches: Iterable[pa.RecordBatch], weights: np.ndarray, loss: ArrayLoss
+    batches: Iterable[pa.RecordBatch], models: np.ndarray, losses: Sequence[ArrayLoss]
 ) -> Iterator[pa.RecordBatch]:
-    """One vector: a task's summed gradient, then its summed loss and its row count."""
-    sums = np.zeros(len(weights) + 2)
+    """One vector: for each model, a task's summed gradient, its summed loss and its row count."""
+    sums = np.zeros((len(models), models.shape[1] + 2))
     for offsets, indices, values, labels in _unpack(batches):
-        losses, slopes = loss(np.add.reduceat(weights.take(indices) * values, offsets[:-1]), labels)
-        np.add.at(sums, indices, np.repeat(slopes, np.diff(offsets)) * values)
-        sums[-2:] += losses.sum(), len(labels)
+        for weights, loss, own in zip(models, losses, sums):
+            scores = np.add.reduceat(weights.take(indices) * values, offsets[:-1])
+            row_losses, slopes = loss(scores, labels)
+            np.add.at(own, indices, np.repeat(slopes, np.diff(offsets)) * values)
+            own[-2:] += row_losses.sum(), len(labels)
     yield pa.record_batch({"vector": [sums.tobytes()]})
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from functools import reduce
 
@@ -17,16 +17,20 @@ from pyspark.sql.types import StructType
 from slopeworks.functions.arrow import from_matrix
 from slopeworks.model import LinearModel
 from slopeworks.operators.examples import Examples
-from slopeworks.operators.moments import Moments, moments_table
+from slopeworks.operators.moments import MAX_WIDTH, Moments, moments_table
 from slopeworks.sources.folders import Folder, checkpointed
 from slopeworks.training.settings import Settings, UpdateRule
 from slopeworks.training.summaries import Passes, Summary, fit_summary, summary_of
+from slopeworks.training.wide_groups import fit_wide_groups
 
 _log = logging.getLogger(__name__)
 
 FIT_COLUMNS = "weights array<double>, intercept double, iterations int, final_loss double"
 _RUN_COLUMNS = f"setting_id bigint, {FIT_COLUMNS}, reason string, outcome string"
 
+Evaluator = Callable[[np.ndarray, LinearModel], tuple[np.ndarray, LinearModel]]
+"""From the numbers of some models and their stacked weights to their losses and gradients."""
+
 _SETTING_COLUMNS = {
     "penalty": "penalty",
     "reg_constant": "reg_constant",
@@ -42,8 +46,11 @@ def fit_per_group(examples: Examples, key: str, settings: Settings, min_rows: in
     """One regression for each key with at least ``min_rows`` rows, each stopping on its own.
 
     Rows are reduced to moments before the shuffle, so the largest group costs no more than the
-    smallest. Each task then steps a whole batch of groups side by side.
+    smallest. Each task then steps a whole batch of groups side by side. Rows too wide for moments
+    cost one pass for each step, however many groups there are.
     """
+    if examples.width > MAX_WIDTH:
+        return fit_wide_groups(examples, key, settings, min_rows)
     groups = moments_table(examples, F.col(key)).where(f"row_count >= {min_rows}")
     width = examples.width
 
@@ -58,22 +65,31 @@ def fit_per_group(examples: Examples, key: str, settings: Settings, min_rows: in
 
 def fit_side_by_side(groups: Moments, settings: Settings) -> dict:
     """The ``FIT_COLUMNS`` of a regression for each of many groups."""
+
+    def evaluate(running: np.ndarray, models: LinearModel) -> tuple[np.ndarray, LinearModel]:
+        own = groups if len(running) == len(groups.count) else groups[running]
+        return own.loss(models), own.gradient(models)
+
+    return step_side_by_side(evaluate, len(groups.count), groups.width, settings)
+
+
+def step_side_by_side(evaluate: Evaluator, size: int, width: int, settings: Settings) -> dict:
+    """The ``FIT_COLUMNS`` of ``size`` models that start at zero and stop each on its own."""
     if not settings.is_entrywise:
         settings = replace(settings, penalty=_for_each_group(settings.penalty))
-    size = len(groups.count)
-    weights, intercepts = np.zeros((size, groups.width)), np.zeros(size)
+    weights, intercepts = np.zeros((size, width)), np.zeros(size)
     iterations = np.zeros(size, dtype=np.int32)
-    losses = groups.loss(LinearModel(weights, intercepts))
     running = np.arange(size)
+    losses, gradient = evaluate(running, LinearModel(weights, intercepts))
     for number in range(1, settings.max_iterations + 1):
-        model = LinearModel(weights[running], intercepts[running])
-        model = settings.step(model, groups.gradient(model), number)
-        before, after = losses[running], groups.loss(model)
+        model = settings.step(LinearModel(weights[running], intercepts[running]), gradient, number)
+        before, (after, gradient) = losses[running], evaluate(running, model)
         weights[running], intercepts[running] = model.weights, model.intercept
         iterations[running], losses[running] = number, after
         if settings.threshold is not None:
             moving = settings.loss_still_moves(before, after)
-            running, groups = running[moving], groups[moving]
+            running = running[moving]
+            gradient = LinearModel(gradient.weights[moving], gradient.intercept[moving])
             if running.size == 0:
                 break
     return {

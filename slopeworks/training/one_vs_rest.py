@@ -5,21 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopeworks.functions.arrow import to_matrix
-from slopeworks.model import MAX_BROADCAST_WIDTH
-from slopeworks.operators.examples import Examples
-from slopeworks.operators.moments import Moments, moments_of
+from slopeworks.functions.arrow import sparse_entries, sum_by, to_matrix
+from slopeworks.functions.losses import SQUARED
+from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
+from slopeworks.operators.blocks import SparseBlocks, packed
+from slopeworks.operators.examples import Examples, require_rows
+from slopeworks.operators.moments import MAX_WIDTH, Moments, moments_of
 from slopeworks.sources.folders import checkpointed
-from slopeworks.training.many_models import FIT_COLUMNS, fit_side_by_side
+from slopeworks.training.many_models import FIT_COLUMNS, fit_side_by_side, step_side_by_side
 from slopeworks.training.settings import Settings
 
 _NUMBERS_AT_ONCE = 1 << 22
+_MODEL_COLUMNS = f"label double, {FIT_COLUMNS}"
 
 
 @dataclass(frozen=True)
@@ -33,8 +38,11 @@ class OneVsRest:
         """Regress "is this class" on the features for every distinct label.
 
         All classes share the moments of the features. Their covariance with a class's target
-        follows from that class's mean, so tasks fit the classes from a table of means.
+        follows from that class's mean, so tasks fit the classes from a table of means. On
+        rows too wide for moments, as many classes as one broadcast holds share each pass.
         """
+        if examples.width > MAX_WIDTH:
+            return cls(reduce(DataFrame.union, _fit_by_passes(examples, settings)))
         everything, width = moments_of(examples), examples.width
         means = ", ".join(f"avg(get(features, {i}))" for i in range(width))
         by_class = examples.as_dense().rows.groupBy(F.expr("label + 0D").alias("label"))
@@ -49,7 +57,7 @@ class OneVsRest:
                     fits = fit_side_by_side(targets, settings)
                     yield pa.record_batch({"label": part["label"], **fits})
 
-        return cls(checkpointed(classes.mapInArrow(train, f"label double, {FIT_COLUMNS}")))
+        return cls(checkpointed(classes.mapInArrow(train, _MODEL_COLUMNS)))
 
     def classify(self, examples: Examples) -> DataFrame:
         """The examples with ``predicted_label``, the lowest class of highest ``score``.
@@ -67,6 +75,30 @@ class OneVsRest:
         return rows.selectExpr(*examples.rows.columns, *best)
 
 
+def _fit_by_passes(examples: Examples, settings: Settings) -> Iterator[DataFrame]:
+    """The models as stored tables, one for each lot of classes that are trained side by side."""
+    rows, width = require_rows(examples, "usable").rows, examples.width
+    classes = rows.selectExpr("label + 0D").distinct().toLocalIterator()
+    with packed(examples) as blocks:
+        while labels := [label for (label,) in islice(classes, MAX_BROADCAST_WIDTH // width)]:
+            evaluate = partial(_evaluate_classes, blocks, np.array(labels))
+            fits = {"label": labels} | step_side_by_side(evaluate, len(labels), width, settings)
+            yield checkpointed(rows.sparkSession.createDataFrame(pa.table(fits), _MODEL_COLUMNS))
+
+
+def _evaluate_classes(
+    blocks: SparseBlocks, labels: np.ndarray, running: np.ndarray, models: LinearModel
+) -> tuple[np.ndarray, LinearModel]:
+    losses = [partial(_loss_of_class, label) for label in labels[running]]
+    sums = blocks.sums_for_each(np.column_stack([models.weights, models.intercept]), losses)
+    means = sums / sums[:, -1:]
+    return means[:, -2], LinearModel(means[:, :-3], means[:, -3])
+
+
+def _loss_of_class(label: float, scores: np.ndarray, labels: np.ndarray) -> tuple:
+    return SQUARED.on_arrays(scores, 1.0 * (labels == label))
+
+
 def _against_rest(shares: np.ndarray, means: np.ndarray, everything: Moments) -> Moments:
     """For each class, the moments of all rows with a label of 1 for it and 0 for the rest."""
     scale = np.where(everything.deviation == 0, np.inf, everything.deviation)[:-1]
@@ -91,10 +123,10 @@ def _best_of(models: DataFrame, width: int) -> Column:
     @F.arrow_udf("score double, precedence double")
     def best_class(vectors: pa.Array) -> pa.Array:
         classes, weights, intercepts = shared.value
-        matrix = to_matrix(vectors, width)
-        winners, highest = [], []
-        for rows in np.array_split(matrix, len(matrix) * len(classes) // _NUMBERS_AT_ONCE + 1):
-            scores = rows @ weights.T + intercepts
+        at_once = math.ceil(_NUMBERS_AT_ONCE / len(classes))
+        winners, highest = [np.zeros(0)], [np.zeros(0)]
+        for first in range(0, len(vectors), at_once):
+            scores = _products(vectors.slice(first, at_once), weights) + intercepts
             winners.append(classes[scores.argmax(axis=1)])
             highest.append(scores.max(axis=1))
         return pa.StructArray.from_arrays(
@@ -102,3 +134,12 @@ def _best_of(models: DataFrame, width: int) -> Column:
         )
 
     return best_class("features")
+
+
+def _products(vectors: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The product of every vector with every row of weights. Wide sparse vectors stay sparse."""
+    width = weights.shape[1]
+    if width <= MAX_WIDTH or not pa.types.is_struct(vectors.type):
+        return to_matrix(vectors, width) @ weights.T
+    rows, indices, values = sparse_entries(vectors)
+    return np.column_stack([sum_by(rows, own[indices] * values, len(vectors)) for own in weights])
