@@ -1,7 +1,6 @@
 """Models that are tables, trained with broadcast weights and by joins, against plain loops."""
 
 import math
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -53,15 +52,20 @@ def route(request, monkeypatch):
         monkeypatch.setattr("slopeworks.operators.weight_table.MAX_BROADCAST_WIDTH", 10)
 
 
-def test_a_penalized_classifier_on_a_billion_features(spark, route):
+def test_a_penalized_classifier_on_a_billion_features(spark, route, monkeypatch, tmp_path):
     def slope(score, label):
         return -label / (1 + np.exp(label * score))
 
+    def own_root(session):
+        shared_root(session)
+        return str(tmp_path)
+
+    monkeypatch.setattr("slopeworks.sources.folders.shared_root", own_root)
     settings = Settings(0.5, 3, threshold=0.0, penalty="l2", reg_constant=0.1)
     done = fit(wide_examples(spark, np.sign(Y)), settings, loss=LOGISTIC)
     assert (done.iterations, done.stop_reason) == (3, "max_iterations")
     assert_model(narrowed(done.model), *brute_force_descent(X, np.sign(Y), 0.5, 3, slope, 0.1)[:2])
-    assert not list(Path(shared_root(spark).removeprefix("file:")).glob("_draft-*"))
+    assert not list(tmp_path.glob("_draft-*"))
 
 
 def test_a_general_prediction_on_a_billion_features(spark, route):
