@@ -85,12 +85,32 @@ def packed(examples: Examples, keep: bool = True) -> Iterator[SparseBlocks]:
     """Pack the examples. With ``keep``, the blocks are cached until the ``with`` block ends."""
     if examples.width > MAX_BROADCAST_WIDTH:
         raise ValueError(f"a model of {examples.width} weights is too wide to broadcast")
-    rows, width = examples.as_sparse().rows.selectExpr("features", "label"), examples.width
-    blocks = rows.mapInArrow(lambda batches: _pack(batches, width), _BLOCK_SCHEMA)
-    with cached(blocks, keep):
+    with cached(as_blocks(examples), keep) as blocks:
         yield SparseBlocks(blocks, blocks.rdd.getNumPartitions())
 
 
+def as_blocks(examples: Examples) -> DataFrame:
+    """A row per block of examples, each of which lists the intercept at index ``width``."""
+    rows, width = examples.as_sparse().rows.selectExpr("features", "label"), examples.width
+    return rows.mapInArrow(lambda batches: _pack(batches, width), _BLOCK_SCHEMA)
+
+
+def block_arrays(cells: Iterable[bytes | pa.Buffer]) -> list[np.ndarray]:
+    """The row offsets, indices, values and labels in the cells of a block."""
+    return [np.frombuffer(cell, dtype) for cell, dtype in zip(cells, _BLOCK_TYPES.values())]
+
+
+def add_block_sums(
+    sums: np.ndarray, block: Sequence[np.ndarray], weights: np.ndarray, loss: ArrayLoss
+) -> None:
+    """Add a block's gradient by each weight, its loss and its row count to ``sums``."""
+    offsets, indices, values, labels = block
+    scores = np.add.reduceat(weights.take(indices) * values, offsets[:-1])
+    row_losses, slopes = loss(scores, labels)
+    np.add.at(sums, indices, np.repeat(slopes, np.diff(offsets)) * values)
+    sums[-2:] += row_losses.sum(), len(labels)
+
+
 def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, ROWS_PER_BLOCK):
@@ -107,10 +127,7 @@ def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     for batch in batches:
         for i in range(batch.num_rows):
-            yield [
-                np.frombuffer(batch[name][i].as_buffer(), dtype)
-                for name, dtype in _BLOCK_TYPES.items()
-            ]
+            yield block_arrays(batch[name][i].as_buffer() for name in _BLOCK_TYPES)
 
 
 def _task_sums(
@@ -118,12 +135,9 @@ def _task_sums(
 ) -> Iterator[pa.RecordBatch]:
     """One vector: for each model, a task's summed gradient, its summed loss and its row count."""
     sums = np.zeros((len(models), models.shape[1] + 2))
-    for offsets, indices, values, labels in _unpack(batches):
+    for block in _unpack(batches):
         for weights, loss, own in zip(models, losses, sums):
-            scores = np.add.reduceat(weights.take(indices) * values, offsets[:-1])
-            row_losses, slopes = loss(scores, labels)
-            np.add.at(own, indices, np.repeat(slopes, np.diff(offsets)) * values)
-            own[-2:] += row_losses.sum(), len(labels)
+            add_block_sums(own, block, weights, loss)
     yield pa.record_batch({"vector": [sums.tobytes()]})
 
 

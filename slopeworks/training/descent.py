@@ -12,6 +12,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
 from slopeworks.functions.losses import SQUARED, Link, Loss, Prediction
 from slopeworks.functions.vectors import renumbered
 from slopeworks.model import MAX_BROADCAST_WIDTH, LinearModel
@@ -139,20 +142,18 @@ def _fit_table(
     """Only the features that the examples or the start list can get a weight.
 
     If these are few enough to broadcast, they are numbered anew and trained as a narrow model,
-    without any shuffle. Otherwise every step is a join.
+    without any shuffle. Otherwise the weights stay spread over the cluster.
     """
     if not settings.is_entrywise:
         raise ValueError("a table of weights needs an update rule that is declared entrywise")
     spark = examples.rows.sparkSession
     listed = examples.rows.selectExpr("explode(features.indices) AS feature_index", "0D AS weight")
-    in_use = start.weights.union(listed).groupBy("feature_index").sum("weight")
-    with cached(in_use):
-        few = in_use.count() <= MAX_BROADCAST_WIDTH
-        terms = in_use.toArrow().sort_by("feature_index") if few else None
-    if not few:
-        with open_table_objective(examples, loss, prediction) as objective:
-            done = minimize(objective, settings, start, final_loss)
-            lasting = replace(done.model, weights=checkpointed(done.model.weights))
+    terms = _terms_if_few(start.weights.union(listed))
+    if terms is None:
+        with open_table_objective(examples, loss, prediction, start) as (objective, first):
+            done = minimize(objective, settings, first, final_loss)
+            table = done.model if isinstance(done.model, WeightTable) else done.model.as_table()
+            lasting = replace(table, weights=checkpointed(table.weights))
         return replace(done, model=lasting)
 
     features, weights = (column.to_numpy() for column in terms.columns)
@@ -164,6 +165,17 @@ def _fit_table(
     return replace(done, model=WeightTable.of_features(spark, done.model, features, start.width))
 
 
+def _terms_if_few(terms: DataFrame) -> pa.Table | None:
+    """The features in order with their summed weights, unless they are too many to broadcast."""
+    # An estimate needs no shuffle. It only chooses between routes that give the same model.
+    (estimate,) = terms.selectExpr("approx_count_distinct(feature_index)").first()
+    if estimate > MAX_BROADCAST_WIDTH:
+        return None
+    with cached(terms.groupBy("feature_index").sum("weight")) as in_use:
+        few = in_use.count() <= MAX_BROADCAST_WIDTH
+        return in_use.toArrow().sort_by("feature_index") if few else None
+
+
 def fit_moments(moments: Moments, settings: Settings, start: LinearModel | None = None) -> Fit:
     """:func:`fit` under squared loss for rows that have been summarized already."""
     start = start or LinearModel.zeros(moments.width)

@@ -7,10 +7,11 @@ up to 512           squared      one pass for the moments, then no pass per step
 up to 32            any          per step, one compiled aggregate over cached rows
 more                with NumPy   per step, one pass over packed blocks
 any                 any          per step, Column expressions and one sum per task
+a table of weights  with NumPy   per step, shards exchange the weights they share
 a table of weights  any          per step, a join of the entries with the weights
 ==================  ===========  ===================================================
 
-A :class:`Prediction` takes one of the last two.
+A :class:`Prediction` takes the Column expressions or the join.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from slopeworks.operators import moments
 from slopeworks.operators.blocks import packed, sum_gradients
 from slopeworks.operators.examples import Examples, NoExamplesError
 from slopeworks.operators.scoring import Model, require_same_width
+from slopeworks.operators.sharded_weights import ShardedGradient, ShardedWeights, sharded
 from slopeworks.operators.weight_table import EntryJoin, WeightTable
 from slopeworks.session import cached
 from slopeworks.sources.folders import checkpointed, rolling_store, scratch
@@ -54,7 +56,7 @@ class Evaluation(NamedTuple):
 
     row_count: int
     loss: float
-    gradient: Model
+    gradient: Model | ShardedGradient
 
 
 Objective = Callable[[Model, bool], Evaluation]
@@ -95,17 +97,27 @@ def evaluate(
 
 @contextmanager
 def open_table_objective(
-    examples: Examples, loss: Loss, prediction: Link | Prediction | None
-) -> Iterator[Objective]:
-    """An objective for tables of weights.
+    examples: Examples, loss: Loss, prediction: Link | Prediction | None, start: WeightTable
+) -> Iterator[tuple[Objective, WeightTable | ShardedWeights]]:
+    """An objective for a table of weights, and ``start`` in the form that it takes.
 
     Its gradients, and the models moved by them, are removed two steps later or with the block.
     """
-    with (
-        rolling_store(examples.rows.sparkSession, keep=4) as store,
-        _over_joins(*_prepared(examples, loss, prediction), store, keep=True) as objective,
-    ):
-        yield objective
+    examples, loss, prediction = _prepared(examples, loss, prediction)
+
+    def over_shards(model: ShardedWeights, _: bool) -> Evaluation:
+        gradient = model.gradient(loss.on_arrays)
+        return Evaluation(gradient.row_count, gradient.loss, gradient)
+
+    if prediction is None and loss.on_arrays:
+        with sharded(examples, start) as model:
+            yield over_shards, model
+    else:
+        with (
+            rolling_store(examples.rows.sparkSession, keep=4) as store,
+            _over_joins(examples, loss, prediction, store, keep=True) as objective,
+        ):
+            yield objective, start
 
 
 def _prepared(
