Search a shard for many queries at once in similar_embeddings

Symptom: similar_embeddings took 1,593 CPU seconds per input GB on 51,282 vectors, four fifths of them in Python workers.
Evidence: The stage that probes the shards took 27 task seconds, and no other more than 2. There each query searched the keys alone, then copied and scored every one of its candidates.
Fix: Queries look up their buckets together and share a matrix product over the rows their probes found. Only rows within rounding of a query's best are then scored in fixed order, so neighbours, scores and ties are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 261 -> 258 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5620 -> 3061 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 193 -> 196 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -8,6 +8,8 @@ queries visit every shard. What their probes find in any table is ranked by the
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopeworks.llm.arrays import find_all, owners, ranges
+from slopeworks.llm.arrays import changes, find_all, owners, ranges
 from slopeworks.llm.batches import Batches, map_batches
 from slopeworks.llm.frames import hash_sample, result_of, stored
 from slopeworks.llm.stable_hashing import TABLES, StableHashes, tune_hashes
@@ -28,6 +30,8 @@ NUMBERS_PER_SHARD = 2 << 20
 NUMBERS_PER_BLOCK = 1 << 20
 HASHED_AT_ONCE = 128
 GATHERED_AT_ONCE = 1 << 15
+# So many queries share a matrix product. More would waste work where they share few candidates.
+SCORED_AT_ONCE = 16
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
@@ -113,8 +117,63 @@ def _best(query_id: int, ids: np.ndarray, scores: np.ndarray, count: int) -> lis
 
 def _products(matrix: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Unlike a matrix product, this adds up every row in the same order, so ties stay ties."""
-    parts = np.array_split(rows, len(rows) * len(query) // GATHERED_AT_ONCE + 1)
-    return np.concatenate([np.einsum("ij,j->i", matrix.take(own, axis=0), query) for own in parts])
+    return np.concatenate([np.einsum("ij,j->i", part, query) for part in _gathered(matrix, rows)])
+
+
+def _gathered(matrix: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Some rows of a matrix, in parts that fit the processor's cache."""
+    step = math.ceil(GATHERED_AT_ONCE / matrix.shape[1])
+    for first in range(0, max(len(rows), 1), step):
+        yield matrix.take(rows[first : first + step], axis=0)
+
+
+def _shortlists(
+    matrix: np.ndarray, queries: np.ndarray, found: Iterator[np.ndarray], count: int, longest: float
+) -> Iterator[np.ndarray]:
+    """Of the rows found for each query, those that can be among its best.
+
+    A few queries score their rows in one matrix product. That rounds otherwise than ``_products``
+    does, so a row stays if rounding alone could have kept it from the best.
+    """
+    double = np.finfo(float)
+    for first in range(0, len(queries), SCORED_AT_ONCE):
+        group = queries[first : first + SCORED_AT_ONCE]
+        marks = np.array(list(islice(found, len(group))))
+        rows = np.flatnonzero(marks.any(axis=0))
+        products = np.hstack([group @ part.T for part in _gathered(matrix, rows)])
+        errors = matrix.shape[1] * (double.eps * longest * np.abs(group).sum(axis=1) + double.tiny)
+        for marked, scores, error in zip(marks.take(rows, axis=1), products, errors):
+            own = np.flatnonzero(marked)
+            if len(own) > count:
+                # The bar admits one row more, as the query may have found itself.
+                scores = scores[own]
+                own = own[scores >= np.partition(scores, -count - 1)[-count - 1] - 4 * error]
+            yield rows[own]
+
+
+class _Buckets:
+    """The rows of a shard, listed under each of their ``TABLES`` keys."""
+
+    def __init__(self, keys: np.ndarray):
+        self._holders = (np.argsort(keys) // TABLES).astype(np.int32)
+        keys = np.sort(keys)
+        self._borders = np.flatnonzero(np.append(changes(keys), True))
+        self._keys = keys[self._borders[:-1]]
+
+    def visit(self, probes: np.ndarray, count: int) -> Iterator[np.ndarray]:
+        """For each query's probes, a mask of the rows in their buckets."""
+        # Sorted together, the probes of all queries pass over the keys only once.
+        order = np.argsort(probes, axis=None)
+        hits, places = find_all(self._keys, probes.take(order))
+        buckets = np.full(probes.shape, -1)
+        buckets.put(order[hits], places)
+        for own in buckets:
+            own = own[own >= 0]
+            firsts, ends = self._borders[own], self._borders[own + 1]
+            found = np.zeros(len(self._holders) // TABLES, bool)
+            found[self._holders.take(ranges(firsts, ends - firsts))] = True
+            # A shard too small for its buckets to fill a result is read whole.
+            yield found if np.count_nonzero(found) > count else np.ones_like(found)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -151,15 +210,11 @@ def _probe_shards(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         (ids, matrix), (query_ids, asked) = _unpack(shard, width), _unpack(block, width)
-        keys = np.array(list(in_parts(hashes.keys, matrix)), np.int64).ravel()
-        order = np.argsort(keys)
-        keys, holders = keys[order], order // TABLES
+        buckets = _Buckets(np.array(list(in_parts(hashes.keys, matrix)), np.int64).ravel())
+        found = in_parts(lambda part: buckets.visit(hashes.probe_keys(part), count), asked)
+        shortlists = _shortlists(matrix, asked, found, count, hashes.longest)
         best = [[ids[:0], ids[:0], np.zeros(0)]]
-        for query_id, query, probes in zip(query_ids, asked, in_parts(hashes.probe_keys, asked)):
-            found = np.zeros(len(ids), bool)
-            found[holders[find_all(keys, np.sort(probes))[1]]] = True
-            # A shard too small for its buckets to fill a result is read whole.
-            rows = np.flatnonzero(found | (np.count_nonzero(found) <= count))
+        for query_id, query, rows in zip(query_ids, asked, shortlists):
             best.append(_best(query_id, ids[rows], _products(matrix, rows, query), count))
         return pa.table(list(map(np.concatenate, zip(*best))), ["query_id", "vec_id", "score"])
 

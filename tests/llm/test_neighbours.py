@@ -5,7 +5,7 @@ import pytest
 
 from slopeworks.llm import jobs, neighbours
 from slopeworks.llm.neighbours import nearest_neighbours
-from slopeworks.llm.stable_hashing import tune_hashes
+from slopeworks.llm.stable_hashing import TABLES, tune_hashes
 from slopeworks.sources.tables import small_table
 from tests.llm.support import table_rows
 from tests.support import INF, NAN, rows_of
@@ -58,6 +58,46 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(0, 1, 4, 2.0), (0, 2, 5, 2.0), (0, 3, 6, -1.0)]
 
 
+def test_buckets_give_each_query_the_rows_that_share_a_key_with_its_probes():
+    random = np.random.default_rng(0)
+    keys, probes = random.integers(-900, 900, (200, TABLES)), random.integers(-999, 999, (50, 3))
+    shared = np.array([np.isin(keys, own).any(axis=1) for own in probes])
+    too_few = shared.sum(axis=1, keepdims=True) <= 8
+    assert too_few.any() and not too_few.all()
+    found = list(neighbours._Buckets(keys.ravel()).visit(probes, 8))
+    np.testing.assert_array_equal(found, shared | too_few)
+
+
+@pytest.mark.parametrize("scale", [1e-160, 1.0, 1e150])
+def test_shortlists_lose_no_row_that_only_rounding_sets_apart(scale):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=37) * random.normal(1, 1e-15, (900, 37)) * scale
+    queries, found = matrix[:40], random.random((40, 900)) < np.linspace(0, 1, 40)[:, None]
+    longest = np.linalg.norm(matrix, axis=1).max()
+
+    def best(n, rows):
+        return neighbours._best(n, rows, neighbours._products(matrix, rows, queries[n]), 5)
+
+    shortlists = neighbours._shortlists(matrix, queries, iter(found), 5, longest)
+    for n, rows in zip(range(40), shortlists, strict=True):
+        np.testing.assert_array_equal(best(n, rows), best(n, np.flatnonzero(found[n])))
+
+
+def test_only_the_best_rows_found_are_left_to_be_scored_one_by_one():
+    random = np.random.default_rng(0)
+    matrix, found = random.normal(size=(3000, 24)), random.random((40, 3000)) < 0.5
+    scores = np.where(found, matrix[:40] @ matrix.T, -INF)
+    shortlists = list(neighbours._shortlists(matrix, matrix[:40], iter(found), 5, 9.0))
+    np.testing.assert_array_equal(shortlists, np.sort(np.argsort(-scores)[:, :6]))
+
+
+def test_many_queries_among_null_short_and_repeated_rows(spark):
+    queries = [(n, [float(n), 1.0]) for n in range(1, 200)] * 2 + [(None, [1.0]), (200, None)]
+    vectors = [(7, [2.0]), (7, [2.0]), (7, None), (None, [3.0]), (8, [])]
+    found = nearest_neighbours(*(small_table(spark, rows, VECTORS) for rows in (vectors, queries)))
+    assert rows_of(found.neighbours) == [(n, 1, 7, 2.0 * n) for n in range(1, 200) if n != 7]
+
+
 def test_a_vector_that_a_third_of_the_rows_share(spark):
     matrix = np.random.default_rng(0).normal(size=(900, 37))
     matrix[::3] = matrix[0]
