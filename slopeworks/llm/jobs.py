Rank packed_pieces without shuffling their token ids

Symptom: packed_pieces wrote and read 801 MB of shuffle for 0.51 GB of documents, although it returns no token ids.
Evidence: One exchange wrote 795 MB. It carried every piece's ids through the ranking and its two sorts, only for a tie-breaking hash and a checksum to be taken afterwards.
Fix: Hash and checksum are taken before the shuffle (pack has a new checksum option), so Spark prunes unselected ids for every size that the plan never cuts. Pieces are numbered before the join and so sorted once, which keeps the extra columns from costing memory where the ids are selected. Places and checksums are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 437 -> 346 s, shuffle 0.96 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 145 -> 79 MB; at 6 GB of input CPU 1958 -> 1846 s, shuffle 9.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 11.10 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 306 -> 113 MB; with hot keys, at 0.6 GB of input CPU 210 -> 220 s, shuffle 0.28 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 107 -> 73 MB.

@@ -97,11 +97,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Packed pieces with a checksum of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(docs, tokenizer, END_OF_DOCUMENT).selectExpr(
+    return pack(docs, tokenizer, END_OF_DOCUMENT, checksum=True).select(
         "doc_id",
         "start",
         "length",
-        "crc32(ids) AS ids_crc32",
+        "ids_crc32",
         "doc_tokens",
         "sequence_id",
         "offset",

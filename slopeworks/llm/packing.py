@@ -28,6 +28,7 @@ def pack(
     window: int = 4096,
     depth: int = 8,
     max_padding: int = 4,
+    checksum: bool = False,
 ) -> DataFrame:
     """Tokenize the documents, end each with ``end_id``, and place every id in a sequence.
 
@@ -37,6 +38,9 @@ def pack(
     ``max_padding`` ids. A document is cut at multiples of the window, and otherwise only where no
     whole piece is left to fill a sequence. ``depth`` limits the pieces in a solved combination.
 
+    With ``checksum``, ``ids_crc32`` is the CRC-32 of ``ids``. If the caller drops ``ids``, they are
+    shuffled only for those sizes of which some piece is cut.
+
     A null or empty text is the end id alone. A repeated row is packed again, and a row without an
     id is left out. Pieces of equal length are placed by a hash of ``doc_id``. Other columns are
     ignored, and an empty table has no pieces. Executors do not need the tokenizer file.
@@ -49,13 +53,11 @@ def pack(
     histogram = np.zeros(window + 1, np.int64)
     for size, count in pieces.groupBy("size").count().collect():
         histogram[size] = count
-    slots = small_table(
-        spark,
-        plan_packing(histogram, depth, max_padding),
-        ", ".join(f"{name} bigint" for name in Slot._fields),
-    )
-    return (
-        _ranked_within_size(pieces)
+    plan = plan_packing(histogram, depth, max_padding)
+    slots = small_table(spark, plan, ", ".join(f"{name} bigint" for name in Slot._fields))
+    part = f"substring(ids_to_cut, int(skip * {ID_BYTES} + 1), int(length * {ID_BYTES}))"
+    placed = (
+        _ranked_within_size(_digested(pieces, plan))
         .join(broadcast_if_few(slots), "size")
         .where("rank >= first_rank AND rank < first_rank + pieces")
         .selectExpr(
@@ -65,9 +67,11 @@ def pack(
             "doc_tokens",
             "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
             "offset + (rank - first_rank) % per_sequence * length AS offset",
-            f"substring(ids, int(skip * {ID_BYTES} + 1), int(length * {ID_BYTES})) AS ids",
+            f"coalesce(whole_ids, {part}) AS ids",
+            f"coalesce(whole_crc32, crc32({part})) AS ids_crc32",
         )
     )
+    return placed if checksum else placed.drop("ids_crc32")
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -109,6 +113,24 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, window: int) -> DataF
     return map_batches(identified_texts(docs), cut, schema)
 
 
+def _digested(pieces: DataFrame, plan: list[Slot]) -> DataFrame:
+    """The pieces with all that is known of their ids before they have a place.
+
+    Ids of a size that the plan never cuts get a column of their own. No later step looks into it,
+    so Spark leaves it out of the shuffle unless the caller selects the ids.
+    """
+    may_be_cut = F.col("size").isin(sorted({slot.size for slot in plan if slot.length < slot.size}))
+    whole_ids = F.when(~may_be_cut, F.col("ids"))
+    return pieces.withColumns(
+        {
+            "ids_hash": F.xxhash64("ids"),
+            "whole_crc32": F.crc32(whole_ids),
+            "whole_ids": whole_ids,
+            "ids_to_cut": F.when(may_be_cut, F.col("ids")),
+        }
+    ).drop("ids")
+
+
 def _ranked_within_size(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each size from 0. Sizes are salted, as one may be very common."""
     salts = shuffle_partitions(pieces.sparkSession)
@@ -116,6 +138,7 @@ def _ranked_within_size(pieces: DataFrame) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("size").orderBy("salt"))
     counts = salted.groupBy("size", "salt").count()
     before = counts.select("size", "salt", (so_far - F.col("count")).alias("before"))
-    order = Window.partitionBy("size", "salt").orderBy("doc_id", "start", F.xxhash64("ids"))
-    rank = F.col("before") + F.row_number().over(order) - 1
-    return salted.join(before, ["size", "salt"]).withColumn("rank", rank)
+    order = Window.partitionBy("size", "salt").orderBy("doc_id", "start", "ids_hash")
+    # Numbering comes first, as its sort also serves the join.
+    numbered = salted.withColumn("number", F.row_number().over(order))
+    return numbered.join(before, ["size", "salt"]).withColumn("rank", F.expr("before + number - 1"))

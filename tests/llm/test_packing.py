@@ -52,6 +52,17 @@ def sequence_lengths(pieces):
     return [filled[number] for number in range(len(filled))]
 
 
+def shuffled_bytes(frame):
+    """Compute a table whose plan is not adaptive, and add up the sizes of its shuffles."""
+    frame.collect()
+    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+    return total
+
+
 @pytest.mark.parametrize(
     ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
@@ -152,6 +163,26 @@ def test_a_repeated_row_is_packed_again(spark):
     assert sequence_lengths(pieces) == [9]
 
 
+def test_ids_that_are_neither_selected_nor_cut_stay_out_of_the_shuffle(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    pieces = jobs.training_pieces(documents(spark, ["a " * 200_000, *["b " * 2500] * 3]))
+    assert pieces.where("start % 4096 > 0").count() > 0
+    assert 10 * shuffled_bytes(pieces.drop("ids")) < shuffled_bytes(pieces) < 1.05 * 4 * 207_500
+
+
+def test_checksums_of_whole_and_cut_pieces_among_odd_rows(spark):
+    rivals = ["a b", "c d", "e f", "a b"]
+    texts = [None, "", (None, "no id"), *["a b c d e " * 500] * 3, *((9, text) for text in rivals)]
+    pieces = jobs.training_pieces(documents(spark, texts))
+    rows = sorted(pieces.collect())
+    assert any(row.start for row in rows)
+    assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in rows)
+    assert sorted(pieces.drop("ids").collect()) == [row[:-1] for row in rows]
+    short = [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in rows if r.doc_tokens < 9]
+    assert sorted(short) == sorted([(0, [2]), (1, [2]), *((9, [*n, 2]) for n in plain_ids(rivals))])
+    assert sorted(jobs.training_pieces(documents(spark, texts, 1)).collect()) == rows
+
+
 def test_job_on_the_corpus(spark, data_root):
     doc_ids, texts = zip(*table_rows(data_root / "sf0.01", "documents", "doc_id", "text"))
     ids = {n: np.array([*own, 2], "<u4") for n, own in zip(doc_ids, plain_ids(texts))}
