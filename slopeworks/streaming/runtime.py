Shuffle lines without their digests in stream_word_count_once

Symptom: stream_word_count_once wrote and read 82 MB of shuffle for 0.04 GB of lines.
Evidence: The exchange before the deduplication wrote 73 MB for 977,590 lines. Each row carried its text and also that text's 32-byte SHA-256 digest, which does not compress.
Fix: Rows are partitioned by id and digest as before, but get the digest as a column only after the shuffle. The state keeps its keys, so existing checkpoints resume. A resumed count takes its partition count from its state, so a changed setting cannot add a second shuffle.
Effect: at 1 GB of input CPU 461 -> 453 s, shuffle 0.83 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1236 -> 1228 s, shuffle 4.71 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 441 -> 443 s, shuffle 0.83 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -40,6 +40,26 @@ def _start(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
         return writer.start(checkpointLocation=checkpoint.path)
 
 
+@contextmanager
+def partitioned_like_state(checkpoint: Folder) -> Iterator[None]:
+    """A stateful stream resumed in this block shuffles into as many partitions as its state has.
+
+    State keeps the number that it began with. Rows dealt into another would be shuffled again.
+    """
+    spark, key = checkpoint.spark, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key, None)
+    if (checkpoint / "commits").names():
+        if state := spark.read.format("state-metadata").load(checkpoint.path).first():
+            spark.conf.set(key, state.numPartitions)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:

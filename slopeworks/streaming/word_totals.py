@@ -13,7 +13,7 @@ from slopeworks.operators.words import count_words, tokenize
 from slopeworks.session import shuffle_partitions
 from slopeworks.sources.folders import Folder
 from slopeworks.sources.keyed_table import KeyedTable
-from slopeworks.streaming.runtime import BatchLog, UpdateLog, for_each_batch
+from slopeworks.streaming.runtime import BatchLog, UpdateLog, for_each_batch, partitioned_like_state
 
 COUNTS = "word string, count bigint"
 
@@ -35,7 +35,8 @@ class WordTotals:
             if echo:
                 self.updates.print(batch)
 
-        return for_each_batch(count_words(lines), self._checkpoint, emit)
+        with partitioned_like_state(self._checkpoint):
+            return for_each_batch(count_words(lines), self._checkpoint, emit)
 
     def totals(self) -> DataFrame:
         return self.updates.latest()
@@ -54,10 +55,11 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     with_text = lines.where("line != ''").select("line_id", "line")
-    digested = with_text.mapInArrow(thinned, with_text.schema).selectExpr(
-        "*", "unhex(sha2(line, 256)) AS digest"
-    )
-    return digested.dropDuplicates(["line_id", "digest"]).drop("digest")
+    digest = F.expr("unhex(sha2(line, 256))")
+    # Rows are dealt by the state's key, but get the digest as a column only where they arrive. Its
+    # 32 bytes do not compress, and would double the shuffle of a short line.
+    dealt = with_text.mapInArrow(thinned, with_text.schema).repartition("line_id", digest)
+    return dealt.withColumn("digest", digest).dropDuplicates(["line_id", "digest"]).drop("digest")
 
 
 def _sum_by_word(rows: DataFrame) -> DataFrame:

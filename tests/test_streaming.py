@@ -156,6 +156,26 @@ def test_resent_lines_count_once_across_restarts(folder, lines):
     assert rows_of(WordTotals(folder).totals()) == [("a", 3), ("b", 2)]
 
 
+def test_lines_are_shuffled_once_and_without_their_digests(spark, folder, lines, configure, capsys):
+    for partitions in (3, 5):
+        configure("spark.sql.shuffle.partitions", partitions)
+        lines.add(*(line("a", line_id) for line_id in range(10 * partitions)))
+        drain(query := WordTotals(folder).start(word_totals.first_deliveries(lines.stream())))
+        query.explain()
+        _, by_word, by_line = capsys.readouterr().out.split("Exchange hashpartitioning")
+        assert by_word.startswith("(word") and "digest#" not in by_line
+        assert rows_of(WordTotals(folder).totals()) == [("a", 10 * partitions)]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(partitions)
+
+
+def test_first_deliveries_of_null_empty_and_repeated_rows(folder, lines):
+    rows = [(None, "a"), (None, "a b"), (None, None), (1, None), (1, ""), (1, "c"), (1, "c ")]
+    for _ in range(2):
+        lines.add(*(line(text, line_id) for line_id, text in rows * 2))
+    drain(WordTotals(folder).start(word_totals.first_deliveries(lines.stream())))
+    assert rows_of(WordTotals(folder).totals()) == [("a", 2), ("b", 1), ("c", 2)]
+
+
 def test_a_replayed_batch_is_upserted_once(spark, folder, lines):
     for text in ("a c", "c d"):
         table = WordCountTable(folder)
